@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.experiments.trials import plan_trials, run_trials
-from factorloom.operators.factors import Factorization
-from factorloom.operators.hals import HalsRun, normalize_trained, require_at_least, training_matrix
+from factorloom.operators.factors import Factorization, collect_sums, rescale
+from factorloom.operators.hals import HalsRun, final_scales, require_at_least, training_matrix
 from factorloom.operators.ratings import count_usable
 from factorloom.sources.committed import AppendTable
 from factorloom.sources.filesystem import child
@@ -57,8 +57,9 @@ def train_resumably(
                 run.advance(stretch)
                 done += stretch
                 state = progress.publish(f"{_SAVE_PREFIX}{done}", run.raw_model())
+    scales = final_scales(collect_sums(state.users, rank), collect_sums(state.items, rank), ridge)
     final = ModelStore(spark, child(folder, "final"))
-    return final.publish(f"{_SAVE_PREFIX}{done}", normalize_trained(state, ridge))
+    return final.publish(f"{_SAVE_PREFIX}{done}", rescale(state, scales))
 
 
 def best_restart(

@@ -27,14 +27,9 @@ def elements(lists: ArrowColumn) -> pa.Array:
     return flat.combine_chunks() if isinstance(flat, pa.ChunkedArray) else flat
 
 
-def numbers(lists: ArrowColumn) -> np.ndarray:
-    """The numbers of all lists, end to end."""
-    return elements(lists).to_numpy()
-
-
 def to_matrix(lists: ArrowColumn, width: int) -> np.ndarray:
     """The numbers of all lists as doubles, ``width`` to a row."""
-    return numbers(lists).astype(np.float64, copy=False).reshape(-1, width)
+    return elements(lists).to_numpy().astype(np.float64, copy=False).reshape(-1, width)
 
 
 def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray | list[int]) -> pa.ListArray:
@@ -53,6 +48,29 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
+def to_blobs(values: np.ndarray, lengths: np.ndarray | list[int]) -> pa.BinaryArray:
+    """Like :func:`to_lists`, but as bytes, which the JVM copies whole and not number by number."""
+    ends = np.cumsum(lengths, dtype=np.int64) * values.itemsize
+    offsets = pa.array(np.concatenate([[0], ends]), pa.int32()).buffers()[1]
+    data = pa.py_buffer(np.ascontiguousarray(values))
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, offsets, data])
+
+
+def one_blob(values: np.ndarray, dtype: type) -> pa.BinaryArray:
+    """A column of one row that holds all ``values`` as the bytes of ``dtype``."""
+    return to_blobs(values.astype(dtype, copy=False), [len(values)])
+
+
+def from_blobs(blobs: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The numbers in all rows, end to end."""
+    whole = blobs.combine_chunks()
+    if not whole.total_values_length:
+        return np.empty(0, dtype)
+    _, offsets, data = whole.buffers()
+    start = int(np.frombuffer(offsets, np.int32, count=whole.offset + 1)[-1])
+    return np.frombuffer(data.slice(start, whole.total_values_length), dtype)
+
+
 def positions(values: ArrowColumn, among: pa.Array) -> np.ndarray:
     """Where each value stands in ``among``; -1 if it is absent."""
     return pc.index_in(values, value_set=among).fill_null(-1).to_numpy()

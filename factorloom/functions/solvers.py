@@ -9,7 +9,7 @@ from __future__ import annotations
 import numpy as np
 
 # Rows solved together; their working set stays in the processor's cache.
-_CHUNK_ROWS = 4096
+_CHUNK_ROWS = 8192
 
 
 def hals_sweeps(

@@ -84,7 +84,9 @@ def random_start(id_name: str, side: str, rank: int, seed: int) -> Column:
     key = f"xxhash64(string({id_name}), '{side}', {int(seed)}L)"
 
     def uniform(draw: int) -> str:
-        return f"(shiftrightunsigned(xxhash64(key, j, {draw}), 12) + 0.5D) / {2**52}D"
+        return f"(shiftrightunsigned(xxhash64({key}, {draw}), 12) + 0.5D) * {2.0**-52!r}D"
 
-    normal = f"sqrt(-2 * ln({uniform(0)})) * cos(2 * pi() * {uniform(1)})"
-    return F.expr(f"transform(array_repeat({key}, {rank}), (key, j) -> greatest(0D, {normal}))")
+    return vector(
+        f"greatest(0D, sqrt(-2 * ln({uniform(2 * j)})) * cos(2 * pi() * {uniform(2 * j + 1)}))"
+        for j in range(rank)
+    )

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark import StorageLevel
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.solvers import hals_sweeps, projected_gradient
-from factorloom.operators.factors import Factorization, collect_sums, random_factors, rescale
+from factorloom.operators.factors import Factorization, random_factors
 from factorloom.operators.matrix import SIDES
 from factorloom.operators.ratings import RowCounts, count_usable, usable
 from factorloom.plans.block_tasks import HalfStep
@@ -128,22 +129,21 @@ class HalsRun:
 
     def model(self) -> Factorization:
         """The current model, normalised unless it is still the start."""
-        raw = self.raw_model()
-        return normalize_trained(raw, self.ridge) if self.iterations else raw
+        if not self.iterations:
+            return self.raw_model()
+        tables = self._state.factor_tables(partial(final_scales, ridge=self.ridge))
+        return Factorization(*tables, self.rank)
 
 
-def normalize_trained(raw: Factorization, ridge: float) -> Factorization:
-    """Scale each live user component to sum to 1.
+def final_scales(user_sums: np.ndarray, item_sums: np.ndarray, ridge: float) -> np.ndarray:
+    """What to divide the users by, and multiply the items by, so that user components sum to 1.
 
     Without a penalty the updates do not depend on how scale is split between the sides, so this
     equals normalising each side after each of its updates. That would also leave a component
     that has no users summing to 1 over the items.
     """
-    user_sums = collect_sums(raw.users, raw.rank)
-    if not ridge and not user_sums.all():
-        item_sums = collect_sums(raw.items, raw.rank)
-        user_sums = np.where(user_sums > 0, user_sums, 1 / np.where(item_sums > 0, item_sums, 1))
-    return rescale(raw, user_sums)
+    without_users = 1.0 if ridge else 1 / np.where(item_sums > 0, item_sums, 1)
+    return np.where(user_sums > 0, user_sums, without_users)
 
 
 def train(

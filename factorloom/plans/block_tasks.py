@@ -1,36 +1,48 @@
 """What one task does with one block of a :class:`~factorloom.plans.blocks.BlockedMatrix`.
 
-Blocks talk in rows ``(block, sender, kind, values)``, shuffled by ``block``. The kinds are:
+Blocks talk in rows ``(block, sender, kind, values)``, shuffled by ``block``. The values are a
+matrix of doubles with a column per component. These kinds go to the other side:
 
 ``vectors``
     the sender's vectors that the receiver's cells refer to;
 ``products``
     the sums of rating times vector over the sender's cells, one per id of the receiver;
 ``moments``
-    the sender's share of its side's Gram matrix and column sums;
+    the sender's share of its side's Gram matrix and column sums.
+
+These a block addresses to its own number, to keep them for later:
+
 ``user``, ``item``
-    the block's own vectors, which it addresses to its own number until their next update.
+    its own vectors;
+``fixed_sums``
+    the column sums of the side that it was last updated against.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 
 from factorloom.functions.arrow import (
     elements,
+    from_blobs,
     from_matrix,
-    numbers,
+    one_blob,
     one_list,
     positions,
     prepare_worker,
+    to_blobs,
     to_lists,
     to_matrix,
 )
 
+CELL_FIELDS = ("rows", "cols", "ratings", "partner_counts")
+
 
 class HalfStep(NamedTuple):
     """Everything needed to update one block of vectors against the fixed other side."""
@@ -41,6 +53,10 @@ class HalfStep(NamedTuple):
     fixed_sums: np.ndarray
 
 
+Rule = Callable[[HalfStep], np.ndarray]
+Scales = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
 def pack(cells: pa.Table, blocks: int) -> pa.Table:
     """One row for a block's ratings: cells by position, and their partners listed by block.
 
@@ -61,9 +77,10 @@ def pack(cells: pa.Table, blocks: int) -> pa.Table:
         {
             "block": cells["block"][:1],
             "ids": one_list(ids),
-            "rows": one_list(rows.astype(np.int32)),
-            "cols": one_list(cols.astype(np.int32)),
-            "ratings": one_list(np.bincount(cell, cells["rating"].to_numpy())),
+            "rows": one_blob(rows, np.int32),
+            "cols": one_blob(cols, np.int32),
+            "ratings": one_blob(np.bincount(cell, cells["rating"].to_numpy()), np.float64),
+            "partner_counts": one_blob(partner_counts, np.int32),
             "partners": one_list(to_lists(partner_ids, partner_counts)),
         }
     )
@@ -78,11 +95,10 @@ def link(key: tuple[pa.Scalar], packed: pa.Table, requests: pa.Table) -> pa.Tabl
     ids = pc.unique(pa.concat_arrays([elements(packed["ids"]), requested]))
     layout = {
         "size": pa.array([len(ids)], pa.int32()),
-        **{name: one_list(elements(packed[name])) for name in ("rows", "cols", "ratings")},
-        "partner_counts": one_list(elements(packed["partner_counts"])),
-        "requested": one_list(positions(requested, ids)),
-        "requesters": one_list(requests["sender"].to_numpy()),
-        "request_counts": one_list(pc.list_value_length(requests["ids"]).to_numpy()),
+        **{name: one_blob(from_blobs(packed[name], np.uint8), np.uint8) for name in CELL_FIELDS},
+        "requested": one_blob(positions(requested, ids), np.int32),
+        "requesters": one_blob(requests["sender"].to_numpy(), np.int32),
+        "request_counts": one_blob(pc.list_value_length(requests["ids"]).to_numpy(), np.int32),
     }
     return pa.table(
         {
@@ -98,16 +114,25 @@ class Block:
 
     def __init__(self, key: tuple[pa.Scalar], linked: pa.Table, side: str, blocks: int, rank: int):
         prepare_worker()
-        layout = pa.Table.from_struct_array(linked["layout"].combine_chunks())
+        layout = linked.select(["layout"]).flatten()
+
+        def integers(name: str) -> np.ndarray:
+            return from_blobs(layout[f"layout.{name}"], np.int32).astype(np.intp)
+
         self.number, self.side, self.blocks, self.rank = key[0].as_py(), side, blocks, rank
-        self.size = sum(layout["size"].to_pylist())
-        self.rows = numbers(layout["rows"]).astype(np.intp)
-        self.cols = numbers(layout["cols"]).astype(np.intp)
-        self.ratings = numbers(layout["ratings"])
-        self.partner_counts = numbers(layout["partner_counts"])
-        self.requested = numbers(layout["requested"]).astype(np.intp)
-        self.requesters = numbers(layout["requesters"])
-        self.request_counts = numbers(layout["request_counts"])
+        self.size = sum(layout["layout.size"].to_pylist())
+        self.rows, self.cols = integers("rows"), integers("cols")
+        self.ratings = from_blobs(layout["layout.ratings"], np.float64)
+        self.partner_counts = integers("partner_counts")
+        self.requested = integers("requested")
+        self.requesters, self.request_counts = integers("requesters"), integers("request_counts")
+
+    def update(self, messages: pa.Table, rule: Rule) -> pa.Table:
+        """One half-step: receive, apply ``rule`` and send. The other side's vectors pass through."""
+        step = self.receive(messages)
+        resting = _of_kind(messages, "item" if self.side == "user" else "user")
+        fixed_sums = self._address("fixed_sums", step.fixed_sums, [self.number], [1])
+        return pa.concat_tables([self.send(rule(step)), fixed_sums, resting.cast(fixed_sums.schema)])
 
     def receive(self, messages: pa.Table) -> HalfStep:
         """Add up what the other side sent."""
@@ -115,9 +140,8 @@ class Block:
         products = _multiply(self.rows, self.cols, self.ratings, partners, self.size)
         for j, remote in enumerate(_read(messages, "products", self.rank).T):
             products[:, j] += np.bincount(self.requested, remote, self.size)
-        shares = _read(messages, "moments", self.rank).reshape(-1, self.rank + 1, self.rank)
-        moments = shares.sum(axis=0)
-        return HalfStep(_read(messages, self.side, self.rank), products, moments[:-1], moments[-1])
+        factors = _read(messages, self.side, self.rank)
+        return HalfStep(factors, products, *_moments(messages, self.rank))
 
     def keep(self, factors: np.ndarray) -> pa.Table:
         """The row that holds this block's vectors."""
@@ -140,13 +164,15 @@ class Block:
             ]
         )
 
-    def _address(self, kind: str, matrix: np.ndarray, receivers, row_counts) -> pa.Table:
+    def _address(
+        self, kind: str, matrix: np.ndarray, receivers: ArrayLike, row_counts: ArrayLike
+    ) -> pa.Table:
         return pa.table(
             {
                 "block": pa.array(receivers, pa.int32()),
                 "sender": np.full(len(receivers), self.number, np.int32),
                 "kind": pa.repeat(kind, len(receivers)),
-                "values": to_lists(matrix.ravel(), np.asarray(row_counts, np.int64) * self.rank),
+                "values": to_blobs(matrix.ravel(), np.multiply(row_counts, self.rank)),
             }
         )
 
@@ -161,33 +187,43 @@ def align(ids: pa.Array, table: pa.Table, rank: int) -> np.ndarray:
     return factors
 
 
-def unpack(ids: pa.Table, messages: pa.Table, rank: int) -> pa.Table:
+def unpack(ids: pa.Table, messages: pa.Table, rank: int, scales: Scales | None) -> pa.Table:
     """One row ``(side, user, item, features)`` per id, with the other side's id null."""
     prepare_worker()
+    users, items = _read(messages, "user", rank), _read(messages, "item", rank)
+    if scales:
+        scale = scales(_moments(messages, rank)[1], _read(messages, "fixed_sums", rank)[0])
+        users, items = users / scale, items * scale
     tables = []
-    for side in ("user", "item"):
-        own = elements(ids[side])
+    for side, factors in (("user", users), ("item", items)):
+        own, label = elements(ids[side]), pa.repeat(side, len(factors))
         absent = {name: pa.nulls(len(own), ids[name].type.value_type) for name in ("user", "item")}
-        features = from_matrix(_read(messages, side, rank))
-        tables.append(
-            pa.table({"side": pa.repeat(side, len(own)), **absent, side: own, "features": features})
-        )
+        tables.append(pa.table({"side": label, **absent, side: own, "features": from_matrix(factors)}))
     return pa.concat_tables(tables)
 
 
-def of_kind(messages: pa.Table, kind: str) -> pa.Table:
-    return messages.filter(pc.equal(messages["kind"], kind))
+def _of_kind(messages: pa.Table, kind: str) -> pa.Table:
+    rows = np.flatnonzero(pc.equal(messages["kind"], kind).to_numpy())
+    return messages.take(rows[np.argsort(messages["sender"].to_numpy()[rows])])
 
 
 def _read(messages: pa.Table, kind: str, rank: int) -> np.ndarray:
-    return to_matrix(of_kind(messages, kind).sort_by("sender")["values"], rank)
+    return from_blobs(_of_kind(messages, kind)["values"], np.float64).reshape(-1, rank)
+
+
+def _moments(messages: pa.Table, rank: int) -> tuple[np.ndarray, np.ndarray]:
+    """The Gram matrix and the column sums of the whole side that sent the messages."""
+    moments = _read(messages, "moments", rank).reshape(-1, rank + 1, rank).sum(axis=0)
+    return moments[:-1], moments[-1]
 
 
 def _multiply(
     rows: np.ndarray, cols: np.ndarray, values: np.ndarray, dense: np.ndarray, height: int
 ) -> np.ndarray:
     """The product of a sparse matrix, given by its cells, and a dense one."""
-    result = np.empty((dense.shape[1], height))
+    result, terms = np.empty((dense.shape[1], height)), np.empty(len(values))
     for j, weights in enumerate(dense.T.copy()):
-        result[j] = np.bincount(rows, values * weights[cols], height)
+        np.take(weights, cols, out=terms, mode="clip")
+        terms *= values
+        result[j] = np.bincount(rows, terms, height)
     return result.T

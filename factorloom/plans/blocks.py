@@ -14,37 +14,43 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructType
+from pyspark.sql.types import BinaryType, IntegerType, StringType, StructType
 
 from factorloom.functions.arrow import elements
-from factorloom.plans import block_tasks
-from factorloom.plans.block_tasks import Block, HalfStep, align, of_kind, pack, unpack
+from factorloom.plans.block_tasks import (
+    CELL_FIELDS,
+    Block,
+    Rule,
+    Scales,
+    align,
+    link,
+    pack,
+    unpack,
+)
 from factorloom.plans.lineage import RollingCheckpoint, scratch_folder
 from factorloom.plans.skew import find_hot_keys
 from factorloom.settings import BLOCK_VALUES, CHECKPOINT_INTERVAL, overridden
 from factorloom.sources.filesystem import child
 
-Rule = Callable[[HalfStep], np.ndarray]
-
 _OTHER = {"user": "item", "item": "user"}
 _MESSAGES = (
     StructType()
     .add("block", IntegerType())
     .add("sender", IntegerType())
     .add("kind", StringType())
-    .add("values", ArrayType(DoubleType()))
-)
-_CELLS = "rows array<int>, cols array<int>, ratings array<double>"
-_LAYOUT = (
-    f"struct<size int, {_CELLS}, partner_counts array<int>, "
-    "requested array<int>, requesters array<int>, request_counts array<int>>"
+    .add("values", BinaryType())
 )
+_CELLS = ", ".join(f"{name} binary" for name in CELL_FIELDS)
+_LAYOUT = f"struct<size int, {_CELLS}, requested binary, requesters binary, request_counts binary>"
+# Batches of narrow rows need no byte limit, and checking one after each row triples their cost.
+_BATCHES_BY_ROW_COUNT = ("spark.sql.execution.arrow.maxBytesPerBatch", str(2**31 - 1))
 # A task with fewer ratings than this spends more time starting than computing.
 _FEWEST_BLOCK_RATINGS = 50_000
 
@@ -80,14 +86,16 @@ class BlockedMatrix:
 
         hot = find_hot_keys(ratings, ["user"], blocks)
         hot_cells = ratings.where(hot.match).groupBy("user", "item")
-        packed = {
-            "user": self._pack(ratings.where(~hot.match), "user"),
-            "item": self._pack(hot_cells.agg(F.sum("rating").alias("rating")), "item"),
-        }
+        with_users = self._pack(ratings.where(~hot.match), "user")
+        with_items = self._pack(hot_cells.agg(F.sum("rating").alias("rating")), "item")
         # A block that is lost with its executor is rebuilt from here, position for position.
-        for side in _OTHER if hot else ["user"]:
-            packed[side] = self.new_checkpoint().take(packed[side])
-        self.linked = {side: self._link(packed, side).persist(storage_level) for side in _OTHER}
+        with self.fixed_plan(), overridden(self.spark, *_BATCHES_BY_ROW_COUNT):
+            packed = {
+                "user": self.new_checkpoint().take(with_users),
+                "item": self.new_checkpoint().take(with_items) if hot else _empty_like(with_items),
+            }
+        with self.fixed_plan():
+            self.linked = {side: self._link(packed, side).persist(storage_level) for side in _OTHER}
 
     def __enter__(self) -> BlockedMatrix:
         return self
@@ -124,6 +132,11 @@ class BlockedMatrix:
         """Group rows by their ``block``, in the partition that caches that block."""
         return rows.repartitionById(self.blocks, self._block).groupBy(self._block)
 
+    def fixed_plan(self) -> AbstractContextManager[None]:
+        """Plan without adaptive execution, which would hide the partitioning of the cached blocks
+        and plan again after every half-step, although the blocks leave it nothing to decide."""
+        return overridden(self.spark, "spark.sql.adaptive.enabled", "false")
+
     def _pack(self, ratings: DataFrame, side: str) -> DataFrame:
         other, blocks = _OTHER[side], self.blocks
         cells = ratings.selectExpr(
@@ -140,9 +153,6 @@ class BlockedMatrix:
         )
 
     def _link(self, packed: dict[str, DataFrame], side: str) -> DataFrame:
-        own = packed[side].selectExpr(
-            "* EXCEPT (partners)", "transform(partners, ids -> size(ids)) AS partner_counts"
-        )
         requests = (
             packed[_OTHER[side]]
             .selectExpr("block AS sender", "partners")
@@ -150,11 +160,9 @@ class BlockedMatrix:
             .where("size(ids) > 0")
         )
         linked = (
-            self.by_block(own)
+            self.by_block(packed[side].drop("partners"))
             .cogroup(self.by_block(requests))
-            .applyInArrow(
-                block_tasks.link, f"block int, ids array<{self.id_types[side]}>, layout {_LAYOUT}"
-            )
+            .applyInArrow(link, f"block int, ids array<{self.id_types[side]}>, layout {_LAYOUT}")
         )
         return linked.repartitionById(self.blocks, self._block).sortWithinPartitions(self._block)
 
@@ -181,7 +189,7 @@ class Alternation:
             messages = self._messages
             for side in ("item", "user") * min(interval, iterations - done):
                 messages = self._half_step(side, messages, rule)
-            with self._fixed_plan():
+            with self.matrix.fixed_plan():
                 self._messages = self._checkpoint.take(messages)
 
     def inspect(self, measure: Rule, aggregate: Callable[[str], Column] = F.sum) -> np.ndarray:
@@ -195,12 +203,16 @@ class Alternation:
         measured = self._cogroup("item", self._messages).applyInArrow(
             task, "position long, value double"
         )
-        with self._fixed_plan():
+        with self.matrix.fixed_plan():
             totals = measured.groupBy("position").agg(aggregate("value")).collect()
         return np.array([value for _, value in sorted(totals)])
 
-    def factor_tables(self) -> tuple[DataFrame, DataFrame]:
-        """Write the current vectors as user and item factor tables."""
+    def factor_tables(self, scales: Scales | None = None) -> tuple[DataFrame, DataFrame]:
+        """Write the current vectors as user and item factor tables.
+
+        After an iteration, ``scales`` may turn the column sums of the users and of the items into
+        a number per component by which the users are divided and the items multiplied.
+        """
         matrix, rank = self.matrix, self.rank
         user_ids, item_ids = (
             matrix.linked[side].selectExpr("block", f"ids AS {side}") for side in _OTHER
@@ -208,15 +220,15 @@ class Alternation:
         columns = f"user {matrix.id_types['user']}, item {matrix.id_types['item']}"
         rows = (
             matrix.by_block(user_ids.unionByName(item_ids, allowMissingColumns=True))
-            .cogroup(matrix.by_block(self._messages.where("kind IN ('user', 'item')")))
+            .cogroup(matrix.by_block(self._messages.where("kind NOT IN ('vectors', 'products')")))
             .applyInArrow(
-                lambda ids, messages: unpack(ids, messages, rank),
+                lambda ids, messages: unpack(ids, messages, rank, scales),
                 f"side string, {columns}, features array<double>",
             )
         )
         folder = scratch_folder(matrix.spark)
-        with self._fixed_plan():
-            rows.write.partitionBy("side").parquet(folder)
+        with self.matrix.fixed_plan():
+            rows.write.option("parquet.enable.dictionary", False).parquet(folder, partitionBy="side")
         reader = matrix.spark.read.schema(f"{columns}, features array<double>")
         users, items = (
             reader.parquet(child(folder, f"side={side}")).selectExpr(f"{side} AS id", "features")
@@ -239,22 +251,20 @@ class Alternation:
         return blocks.cogroup(matrix.by_block(placed)).applyInArrow(task, _MESSAGES)
 
     def _half_step(self, side: str, messages: DataFrame, rule: Rule) -> DataFrame:
-        open_block, resting = self._opener(side), _OTHER[side]
-
-        def task(key, linked, received):
-            block = open_block(key, linked)
-            sent = block.send(rule(block.receive(received)))
-            return pa.concat_tables([sent, of_kind(received, resting).cast(sent.schema)])
-
-        return self._cogroup(side, messages).applyInArrow(task, _MESSAGES)
+        open_block = self._opener(side)
+        return self._cogroup(side, messages).applyInArrow(
+            lambda key, linked, received: open_block(key, linked).update(received, rule), _MESSAGES
+        )
 
-    def _cogroup(self, side: str, messages: DataFrame):
+    def _cogroup(self, side: str, messages: DataFrame) -> PandasCogroupedOps:
         return self._layouts[side].cogroup(self.matrix.by_block(messages))
 
     def _opener(self, side: str) -> Callable[[tuple[pa.Scalar], pa.Table], Block]:
         blocks, rank = self.matrix.blocks, self.rank
         return lambda key, linked: Block(key, linked, side, blocks, rank)
 
-    def _fixed_plan(self):
-        """The blocks fix every partitioning, so planning again after each stage gains nothing."""
-        return overridden(self.matrix.spark, "spark.sql.adaptive.enabled", "false")
+
+def _empty_like(rows: DataFrame) -> DataFrame:
+    """No rows and, unlike ``limit(0)``, no lineage for each later step to analyse again."""
+    nulls = (f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in rows.dtypes)
+    return rows.sparkSession.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
