@@ -4,5 +4,36 @@ import sys
 
 from pyspark import cloudpickle
 
+from factorloom.experiments.launch import iteration_sweep, restarts
+from factorloom.ml import NMF, NMFModel
+from factorloom.operators.als import train_als
+from factorloom.operators.factors import Factorization
+from factorloom.operators.hals import train
+from factorloom.operators.metrics import all_cells_error, reconstruction_error
+from factorloom.operators.ratings import to_ratings, usable, validate
+from factorloom.operators.recommend import most_similar, recommend
+from factorloom.operators.scoring import predict
+from factorloom.sources.ratings import convert_ratings, load_ratings
+
+__all__ = [
+    "NMF",
+    "Factorization",
+    "NMFModel",
+    "all_cells_error",
+    "convert_ratings",
+    "iteration_sweep",
+    "load_ratings",
+    "most_similar",
+    "predict",
+    "recommend",
+    "reconstruction_error",
+    "restarts",
+    "to_ratings",
+    "train",
+    "train_als",
+    "usable",
+    "validate",
+]
+
 # Task code travels inside the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
