@@ -20,9 +20,9 @@ def number_text(field: Column) -> Column:
     return F.when(field.rlike(_NUMBER_FIELD), F.btrim(field, F.lit(' "')))
 
 
-def to_finite(number: Column) -> Column:
-    """The result of :func:`number_text` as a double; null if it is too large for one."""
-    value = number.try_cast("double")
+def to_finite(number: str) -> Column:
+    """The number in the text column ``number`` as a double; null unless that is finite."""
+    value = F.col(number).try_cast("double")
     return F.when(is_finite(value), value)
 
 

@@ -58,10 +58,10 @@ def index_ratings(ratings: DataFrame, folder: str, rows_per_code: int | None = N
         side: write_table(dictionary(ratings, side, rows_per_code), child(folder, f"{side}_ids"))
         for side in SIDES
     }
-    rows = ratings
+    rows = ratings.withColumn("_row", F.monotonically_increasing_id())
     for side in SIDES:
         codes = dictionaries[side].selectExpr(f"name AS {side}", "code", "codes")
-        spread = "code + int(pmod(xxhash64(user, item, spark_partition_id()), codes))"
+        spread = f"code + pmod(hash(_row, '{side}'), codes)"
         rows = lookup(rows, codes, side, keys_from=ratings)
         rows = rows.withColumn(side, F.expr(spread if rows_per_code else "code"))
         rows = rows.drop("code", "codes")

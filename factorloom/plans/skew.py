@@ -93,14 +93,14 @@ def lookup(
     hot = find_hot_keys(rows if keys_from is None else keys_from, keys, salts)
     if not hot:
         return rows.join(table, keys, how)
-    # The source partition also separates equal rows, and a retried task gives the same salts.
-    salt = F.when(hot.match, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(hot.match, salts - 1).otherwise(0))
-    return (
-        rows.withColumn("_salt", salt)
-        .join(table.withColumn("_salt", F.explode(every_salt)), [*keys, "_salt"], how)
-        .drop("_salt")
-    )
+    # The salt is the number of the task. For a hot row it follows from the source partition, which
+    # separates even equal rows and, unlike a random number, is the same when a task is retried.
+    by_key = F.expr(f"int(pmod({hot.key_hash}, {salts}))")
+    salt = F.when(hot.match, F.spark_partition_id() % salts).otherwise(by_key)
+    copies = F.when(hot.match, F.expr(f"sequence(0, {salts - 1})")).otherwise(F.array(by_key))
+    left = rows.withColumn("_salt", salt).repartitionById(salts, "_salt")
+    right = table.withColumn("_salt", F.explode(copies)).repartitionById(salts, "_salt")
+    return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
 def count_before(
@@ -141,7 +141,8 @@ def _aggregate_before(
     window of its own, and the aggregate of the earlier ranges is carried in."""
     keys = [column(key) for key in group]
     whole_group = combine(aggregate(value).over(_earlier(keys, order)), F.lit(None))
-    hot = find_hot_keys(rows, group, shuffle_partitions(rows))
+    ranges = shuffle_partitions(rows)
+    hot = find_hot_keys(rows, group, ranges)
     if not hot:
         return rows.withColumn(name, whole_group)
 
@@ -149,7 +150,7 @@ def _aggregate_before(
     ranged = materialize(
         rows.where(hot.match)
         .withColumn("_range", F.spark_partition_id())
-        .repartitionByRange(*keys, *order, "_range")
+        .repartitionByRange(ranges, *keys, *order, "_range")
         .withColumn("_range", F.spark_partition_id())
     )
     carried = (

@@ -23,8 +23,12 @@ def parse_results(lines: DataFrame) -> DataFrame:
     """
     fields = F.split("line", ",")
     typed = {name: F.get(fields, i).try_cast("long") for i, name in enumerate(_COUNTS)}
-    typed["relative_error"] = to_finite(F.get(fields, len(_COUNTS)))
-    return lines.where(is_result_line()).withColumns(typed).drop("line")
+    return (
+        lines.where(is_result_line())
+        .withColumns({**typed, "relative_error": F.get(fields, len(_COUNTS))})
+        .withColumn("relative_error", to_finite("relative_error"))
+        .drop("line")
+    )
 
 
 def format_results(results: DataFrame) -> DataFrame:

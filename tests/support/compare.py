@@ -26,16 +26,17 @@ def assert_matches_sql(result, data_dir, statement):
 
 def rows_of(result):
     """The rows as sorted tuples, nulls first."""
-    return sorted(map(tuple, result.collect()), key=lambda row: _order(list(row)))
+    return sorted(map(tuple, result.collect()), key=lambda row: _order(list(row), digits=17))
 
 
-def _order(value):
+def _order(value, digits=6):
+    """A sort key. By default it ignores the digits in which two engines may round differently."""
     if isinstance(value, dict):
-        return _order(list(value.values()))
+        return _order(list(value.values()), digits)
     if isinstance(value, list):
-        return 2, [_order(each) for each in value]
+        return 2, [_order(each, digits) for each in value]
     if isinstance(value, float):
-        return (1, 0) if math.isnan(value) else (2, float(f"{value:.6g}"))
+        return (1, 0) if math.isnan(value) else (2, float(f"{value:.{digits}g}"))
     return (0, 0) if value is None else (2, value)
 
 
