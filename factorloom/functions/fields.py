@@ -17,7 +17,7 @@ _LONGEST_ID = 19
 
 def number_text(field: Column) -> Column:
     """The number in a field, without padding or quotes; null if the field holds anything else."""
-    return F.when(field.rlike(_NUMBER_FIELD), F.btrim(field, F.lit(' "')))
+    return F.when(field.rlike(_NUMBER_FIELD), F.trim(F.replace(field, F.lit('"'))))
 
 
 def to_finite(number: str) -> Column:
@@ -39,6 +39,9 @@ def to_id(number: str) -> Column:
     whole_digits = f"length({digits}) - {decimals} + {exponent}"
     shifted = f"rpad({digits}, int(least(greatest({whole_digits}, 0), {_LONGEST_ID + 1})), '0')"
     sign = f"if(startswith({number}, '-'), '-0', '0')"
-    before_point = f"substring_index(btrim({number}, '+-'), '.', 1)"
-    has_exponent = f"contains({number}, 'e') OR contains({number}, 'E')"
-    return F.expr(f"try_cast({sign} || if({has_exponent}, {shifted}, {before_point}) AS bigint)")
+    before_point = f"substring_index({number}, '.', 1)"
+    return F.expr(
+        f"""CASE WHEN contains({number}, 'e') OR contains({number}, 'E') THEN {sign} || {shifted}
+                 WHEN {before_point} IN ('', '+', '-') THEN '0'
+                 ELSE {before_point} END"""
+    ).try_cast("long")

@@ -7,12 +7,15 @@ model can be saved over the folder that it is being read from.
 
 from __future__ import annotations
 
+import json
+import time
 from collections.abc import Callable
 from typing import Generic, TypeVar
 
 from pyspark.ml.param import Params
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReader, MLWriter
+from pyspark.ml.util import DefaultParamsReader, MLReader, MLWriter
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from factorloom.operators.factors import Factorization
 from factorloom.sources import filesystem
@@ -37,12 +40,27 @@ class VersionWriter(MLWriter):
     def saveImpl(self, path: str) -> None:
         spark = self.sparkSession
         with CommittedFolder(spark, path).commit("version") as version:
-            DefaultParamsWriter.saveMetadata(self._stage, version.folder, spark)
+            self._write_metadata(version.folder)
             if self._factors is not None:
                 write_factors(self._factors, version.folder)
             # A saved pipeline looks here for the class of its stage.
             if not filesystem.exists(spark, filesystem.child(path, "metadata")):
-                DefaultParamsWriter.saveMetadata(self._stage, path, spark, paramMap={})
+                self._write_metadata(path)
+
+    def _write_metadata(self, folder: str) -> None:
+        """Write the parameters in the format of ``pyspark.ml``, without starting Python workers."""
+        stage, spark = self._stage, self.sparkSession
+        values = stage.extractParamMap()
+        metadata = {
+            "class": _class_name(type(stage)),
+            "timestamp": time.time_ns() // 1_000_000,
+            "sparkVersion": spark.version,
+            "uid": stage.uid,
+            "paramMap": {p.name: value for p, value in values.items() if stage.isSet(p)},
+            "defaultParamMap": {p.name: value for p, value in values.items() if not stage.isSet(p)},
+        }
+        row = spark.range(1, numPartitions=1).select(F.lit(json.dumps(metadata)))
+        row.write.text(filesystem.child(folder, "metadata"))
 
 
 class VersionReader(MLReader[Stage], Generic[Stage]):
@@ -50,7 +68,7 @@ class VersionReader(MLReader[Stage], Generic[Stage]):
 
     def __init__(self, stage_class: type[Stage], build: Callable[[SparkSession, str], Stage]):
         super().__init__()
-        self._class_name = f"{stage_class.__module__}.{stage_class.__name__}"
+        self._class_name = _class_name(stage_class)
         self._build = build
 
     def load(self, path: str) -> Stage:
@@ -64,3 +82,7 @@ class VersionReader(MLReader[Stage], Generic[Stage]):
         stage = self._build(spark, version.folder)._resetUid(metadata["uid"])
         DefaultParamsReader.getAndSetParams(stage, metadata)
         return stage
+
+
+def _class_name(stage_class: type) -> str:
+    return f"{stage_class.__module__}.{stage_class.__name__}"

@@ -18,7 +18,6 @@ from factorloom.functions import vectors
 from factorloom.functions.arrow import from_matrix, prepare_worker, to_matrix
 from factorloom.functions.solvers import hals_sweeps
 from factorloom.operators.matrix import SIDES, distinct_ids, other_side
-from factorloom.plans.lineage import materialize
 from factorloom.plans.skew import lookup
 
 
@@ -52,9 +51,9 @@ class Factorization:
 
 def weights(factors: DataFrame, floor: float = 0.0) -> DataFrame:
     """One row per vector and ``component``; a ``weight`` below a positive ``floor`` becomes 0."""
-    exploded = factors.selectExpr(
-        "* EXCEPT (features)", "posexplode(CAST(features AS array<double>)) AS (component, weight)"
-    )
+    # For a plain posexplode Spark adds a filter on emptiness, which computes the vectors twice.
+    rows = "posexplode_outer(CAST(features AS array<double>)) AS (component, weight)"
+    exploded = factors.selectExpr("* EXCEPT (features)", rows)
     if floor > 0:
         return exploded.withColumn("weight", F.expr(f"if(weight < {floor!r}D, 0D, weight)"))
     return exploded
@@ -183,8 +182,3 @@ def update(ratings: DataFrame, model: Factorization, side: str, sweeps: int = 10
     """
     problem, fixed_gram = least_squares_problem(ratings, model, side)
     return problem.select("id", swept(fixed_gram, sweeps).alias("features"))
-
-
-def materialized(model: Factorization) -> Factorization:
-    """The same model, computed once and kept in scratch tables."""
-    return Factorization(materialize(model.users), materialize(model.items), model.rank)

@@ -56,7 +56,7 @@ def training_matrix(
     require_at_least(1, rank=rank, partitions=partitions)
     if storage_level == StorageLevel.NONE:
         raise ValueError("training needs its ratings cached; the storage level cannot be NONE")
-    blocks = count_blocks(ratings, entries, rank, partitions)
+    blocks = count_blocks(ratings.sparkSession, entries, rank, partitions)
     with BlockedMatrix(usable(ratings), blocks, storage_level) as matrix:
         yield matrix
 

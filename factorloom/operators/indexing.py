@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.operators.matrix import SIDES
+from factorloom.plans.concurrency import concurrently
 from factorloom.plans.lineage import materialize, write_table
 from factorloom.plans.skew import lookup, sum_before
 from factorloom.sources.filesystem import child
@@ -15,7 +17,7 @@ from factorloom.sources.filesystem import child
 
 @dataclass(frozen=True)
 class IndexedMatrix:
-    """Ratings whose ids are codes, and the dictionary of each side."""
+    """Ratings with codes for ids, and the dictionary of each side that was recoded."""
 
     ratings: DataFrame
     dictionaries: dict[str, DataFrame]
@@ -23,7 +25,7 @@ class IndexedMatrix:
     def decode(self) -> DataFrame:
         """The ratings under their original ids."""
         rows = self.ratings
-        for side in SIDES:
+        for side in self.dictionaries:
             names = self.names(side).withColumnRenamed("code", side)
             rows = lookup(rows, names, side, keys_from=self.ratings)
             rows = rows.withColumn(side, F.col("name")).drop("name")
@@ -39,31 +41,36 @@ def dictionary(ratings: DataFrame, side: str, rows_per_code: int | None = None)
     """Each id of ``side`` as ``name``, with its number of ``entries`` and its ``code``.
 
     Codes count from 0 in the order of the names, so they depend on the set of names alone. An id
-    with more than ``rows_per_code`` entries gets several consecutive codes; ``codes`` says how many.
+    with over ``rows_per_code`` entries gets several consecutive codes; ``codes`` says how many.
     """
     codes = f"int(ceil(entries / {rows_per_code}))" if rows_per_code else "1"
     names = ratings.groupBy(F.col(side).alias("name")).agg(F.count("*").alias("entries"))
     names = materialize(names.selectExpr(f"'{side}' AS side", "*", f"{codes} AS codes"))
-    numbered = sum_before(names, F.col("codes"), ["side"], ["name"], "code")
     overflow = f"raise_error('too many {side} ids for 32-bit codes')"
-    return numbered.withColumn("code", F.expr(f"if(code + codes <= {2**31}, int(code), {overflow})"))
+    return sum_before(names, F.col("codes"), ["side"], ["name"], "code").withColumn(
+        "code", F.expr(f"if(code + codes <= {2**31}, int(code), {overflow})")
+    )
 
 
-def index_ratings(ratings: DataFrame, folder: str, rows_per_code: int | None = None) -> IndexedMatrix:
-    """Write both dictionaries and the recoded ratings below ``folder``, which must be new.
+def index_ratings(
+    ratings: DataFrame, folder: str, rows_per_code: int | None = None, sides: Sequence[str] = SIDES
+) -> IndexedMatrix:
+    """Write the dictionaries of ``sides`` and the recoded ratings below the new ``folder``.
 
     The rows of an id with several codes are spread evenly over them.
     """
-    dictionaries = {
-        side: write_table(dictionary(ratings, side, rows_per_code), child(folder, f"{side}_ids"))
-        for side in SIDES
-    }
+
+    def write_dictionary(side: str) -> DataFrame:
+        return write_table(dictionary(ratings, side, rows_per_code), child(folder, f"{side}_ids"))
+
+    dictionaries = dict(zip(sides, concurrently(ratings.sparkSession, write_dictionary, sides)))
     rows = ratings.withColumn("_row", F.monotonically_increasing_id())
-    for side in SIDES:
-        codes = dictionaries[side].selectExpr(f"name AS {side}", "code", "codes")
+    for side, names in dictionaries.items():
         spread = f"code + pmod(hash(_row, '{side}'), codes)"
-        rows = lookup(rows, codes, side, keys_from=ratings)
-        rows = rows.withColumn(side, F.expr(spread if rows_per_code else "code"))
-        rows = rows.drop("code", "codes")
+        rows = (
+            lookup(rows, names.selectExpr(f"name AS {side}", "code", "codes"), side, keys_from=ratings)
+            .withColumn(side, F.expr(spread if rows_per_code else "code"))
+            .drop("code", "codes")
+        )
     recoded = write_table(rows.select(ratings.columns), child(folder, "ratings.parquet"))
     return IndexedMatrix(recoded, dictionaries)

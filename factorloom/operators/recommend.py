@@ -49,14 +49,14 @@ def most_similar(
     All-zero vectors take no part. With a ``tolerance``, a listed neighbour is at most
     ``1 + tolerance`` times as far away as the true one of its place (Arya et al., 1998).
     """
+    direction = vectors.vector(f"features[{j}] / length" for j in range(rank))
     directions = (
         factors.where("array_max(features) > 0")
         .withColumn("length", F.sqrt(vectors.dot("features", "features", rank)))
-        .select("id", vectors.vector(f"features[{j}] / length" for j in range(rank)).alias("features"))
+        .select("id", direction.alias("features"))
     )
-    itself = factors.selectExpr("id", "id AS match")
     similarity = Similarity(cosine=True, tolerance=tolerance, with_zeros=True)
-    found = top_matches(directions, directions, itself, rank, count, similarity)
+    found = top_matches(directions, directions, None, rank, count, similarity)
     return found.selectExpr("id", "place", "match AS similar_id", "score AS cosine")
 
 

@@ -19,7 +19,7 @@ from contextlib import AbstractContextManager
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, StringType, StructType
 
@@ -55,13 +55,12 @@ _BATCHES_BY_ROW_COUNT = ("spark.sql.execution.arrow.maxBytesPerBatch", str(2**31
 _FEWEST_BLOCK_RATINGS = 50_000
 
 
-def count_blocks(ratings: DataFrame, entries: int, rank: int, partitions: int | None) -> int:
+def count_blocks(spark: SparkSession, entries: int, rank: int, partitions: int | None) -> int:
     """How many blocks a matrix needs: ``partitions`` or one per core, more if they are too large.
 
     Every block sends its Gram matrix to every other. Blocks of a very large matrix grow beyond
     the block setting so that these copies stay under a quarter of a vector per rating.
     """
-    spark = ratings.sparkSession
     if partitions is None:
         worthwhile = max(2, math.ceil(entries / _FEWEST_BLOCK_RATINGS))
         partitions = min(spark.sparkContext.defaultParallelism, worthwhile)

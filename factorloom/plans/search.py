@@ -14,7 +14,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +24,7 @@ from factorloom.plans.search_tasks import BoxTree, ShardSearch, Similarity, Spli
 from factorloom.plans.skew import lookup
 from factorloom.settings import SHARD_VECTORS
 
-# Together these bound what is collected and broadcast, whatever the number of candidates.
+# Together these bound the sample and the tree that tasks carry, whatever the number of candidates.
 _MAX_SHARD_DEPTH = 15
 _SAMPLE_PER_SHARD = 32
 # A task with fewer queries than this spends more time on its shard than on them.
@@ -35,7 +34,7 @@ _FEWEST_TASK_QUERIES = 500
 def top_matches(
     queries: DataFrame,
     candidates: DataFrame,
-    excluded: DataFrame,
+    excluded: DataFrame | None,
     rank: int,
     count: int,
     similarity: Similarity = Similarity(),
@@ -46,7 +45,8 @@ def top_matches(
 
     Args:
         queries, candidates: factor tables.
-        excluded: pairs ``(id, match)`` that must not be listed; they may repeat.
+        excluded: pairs ``(id, match)`` that must not be listed; they may repeat. None stands for
+            the pairs of each id with itself.
     """
     if count < 1 or not similarity.tolerance >= 0:
         raise ValueError("count must be at least 1 and the tolerance at least 0")
@@ -73,7 +73,7 @@ class _Search:
     def __init__(
         self,
         candidates: DataFrame,
-        excluded: DataFrame,
+        excluded: DataFrame | None,
         rank: int,
         count: int,
         similarity: Similarity,
@@ -81,19 +81,14 @@ class _Search:
         self.spark = candidates.sparkSession
         self.rank, self.count, self.similarity = rank, count, similarity
         self.shard_vectors = SHARD_VECTORS.of(self.spark)
-        self.tree: Broadcast[BoxTree] | None = None
+        self.tree: BoxTree | None = None
         size = candidates.count()
         if size > self.shard_vectors:
             self.shards = materialize(self._cut(candidates, size))
-            self.tree = self.spark.sparkContext.broadcast(self._bound_shards())
+            self.tree = self._bound_shards()
         else:
             self.shards = candidates.withColumn("shard", F.lit(0))
-        # A list holds distinct ids of one shard, so the shard's size bounds it.
-        self.excluded = (
-            lookup(excluded, self.shards.selectExpr("id AS match", "shard", "id AS own"), "match")
-            .groupBy("id", "shard")
-            .agg(F.collect_set("own").alias("excluded"))
-        )
+        self.excluded = None if excluded is None else self._list_by_shard(excluded)
 
     def route_home(self, queries: DataFrame) -> DataFrame:
         """One visit per query, to its most promising shard."""
@@ -103,7 +98,7 @@ class _Search:
             return visits
 
         def home(features: pa.Array) -> pa.Array:
-            return pa.array(tree.value.most_promising(to_matrix(features, rank)), pa.int32())
+            return pa.array(tree.most_promising(to_matrix(features, rank)), pa.int32())
 
         return materialize(visits.withColumn("shard", F.arrow_udf(home, "int")("features")))
 
@@ -117,9 +112,9 @@ class _Search:
                 points = to_matrix(batch["features"], rank)
                 floor = batch["floor"].fill_null(-math.inf).to_numpy()
                 # Without a floor there is no tie to break, and any id will do.
-                floor_id = _ids(batch["match"].fill_null(tree.value.first[1]))
-                home = tree.value.most_promising(points)
-                for shard, rows in tree.value.contenders(points, floor, floor_id, similarity):
+                floor_id = _ids(batch["match"].fill_null(tree.first[1]))
+                home = tree.most_promising(points)
+                for shard, rows in tree.contenders(points, floor, floor_id, similarity):
                     rows = rows[home[rows] != shard]
                     visits = batch.select(["id", "features"]).take(rows)
                     visits = visits.append_column("shard", np.full(len(rows), shard, np.int32))
@@ -132,9 +127,12 @@ class _Search:
         """The best matches of each visit within its shard."""
         rank, count, similarity = self.rank, self.count, self.similarity
         plan, tasks = self._plan_tasks(visits)
+        if self.excluded is None:
+            visits = visits.withColumn("excluded", F.array("id"))
+        else:
+            visits = visits.join(self.excluded, ["id", "shard"], "left")
         visitors = (
-            visits.join(self.excluded, ["id", "shard"], "left")
-            .join(plan, "shard")
+            visits.join(plan, "shard")
             .withColumn("task", F.expr("first_task + int(pmod(xxhash64(id), tasks))"))
             .select("task", "id", "features", "floor", "excluded")
         )
@@ -168,15 +166,22 @@ class _Search:
         fraction = min(1.0, _SAMPLE_PER_SHARD * max(2**depth, 64) / size)
         sample = candidates.sample(fraction, seed=0).toArrow().sort_by("id")
         depth = min(depth, len(sample).bit_length() - 1)
-        splits = self.spark.sparkContext.broadcast(
-            Splits(to_matrix(sample["features"], rank), _ids(sample["id"]), depth)
-        )
+        splits = Splits(to_matrix(sample["features"], rank), _ids(sample["id"]), depth)
 
         def assign(ids: pa.Array, features: pa.Array) -> pa.Array:
-            return pa.array(splits.value.assign(to_matrix(features, rank), _ids(ids)), pa.int32())
+            return pa.array(splits.assign(to_matrix(features, rank), _ids(ids)), pa.int32())
 
         return candidates.withColumn("shard", F.arrow_udf(assign, "int")("id", "features"))
 
+    def _list_by_shard(self, excluded: DataFrame) -> DataFrame:
+        """A list holds distinct ids of one shard, so the shard's size bounds it."""
+        lists = (
+            lookup(excluded, self.shards.selectExpr("id AS match", "shard", "id AS own"), "match")
+            .groupBy("id", "shard")
+            .agg(F.collect_set("own").alias("excluded"))
+        )
+        return lists if self.tree is None else materialize(lists)
+
     def _bound_shards(self) -> BoxTree:
         components = range(self.rank)
         boxes = self.shards.groupBy("shard").agg(
@@ -197,14 +202,12 @@ def _search_shard(
     shard = shard.sort_by("match")
     ids = shard["match"].combine_chunks()
     list_lengths = pc.list_value_length(queries["excluded"]).fill_null(0).to_numpy()
-    excluded = (
-        np.repeat(np.arange(len(queries)), list_lengths),
-        positions(elements(queries["excluded"]), ids),
-    )
+    barred = positions(elements(queries["excluded"]), ids)
+    barred_for = np.repeat(np.arange(len(queries)), list_lengths)
     found = ShardSearch(
         to_matrix(queries["features"], rank),
         to_matrix(shard["vector"], rank),
-        excluded,
+        (barred_for[barred >= 0], barred[barred >= 0]),
         queries["floor"].to_numpy(),
         count,
         similarity,

@@ -74,10 +74,13 @@ class Splits:
         members = {1: np.arange(len(points))}
         for node in range(1, 2**depth):
             rows = members.pop(node)
-            self.axis[node] = points[rows].var(axis=0).argmax()
-            rows = rows[np.lexsort((rows, points[rows, self.axis[node]]))]
-            members[2 * node], members[2 * node + 1] = np.array_split(rows, 2)
-            pivot[node] = members[2 * node][-1]
+            self.axis[node] = points[rows[:: len(rows) // 1024 + 1]].var(axis=0).argmax()
+            values, half = points[rows, self.axis[node]], (len(rows) + 1) // 2
+            median = np.partition(values, half - 1)[half - 1]
+            left = values < median
+            ties = np.flatnonzero(values == median)[: half - np.count_nonzero(left)]
+            left[ties], pivot[node] = True, rows[ties[-1]]
+            members[2 * node], members[2 * node + 1] = rows[left], rows[~left]
         self.value, self.id = points[pivot, self.axis], ids[pivot]
 
     def assign(self, vectors: np.ndarray, ids: np.ndarray) -> np.ndarray:

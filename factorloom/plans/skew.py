@@ -17,6 +17,8 @@ from factorloom.settings import HOT_KEY_ROWS
 
 # The sample expects this many rows of a key that is just hot.
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+# A table is not sampled if, even at this row size, all of it would not make one hot key.
+_FEWEST_BYTES_PER_ROW = 8
 
 
 class HotKeys(NamedTuple):
@@ -36,10 +38,15 @@ class HotKeys(NamedTuple):
         return F.expr(f"{self.key_hash} IN ({', '.join(f'{value}L' for value in self.hashes)})")
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The planner's size of a table: that of its files, or a huge number if it cannot tell."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's size is known to be within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(table) <= limit
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -54,9 +61,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], parts: int) -> HotKeys:
     """
     types = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'try_cast({quoted(k)} AS {types[k]})' for k in keys)})"
-    if fits_broadcast(rows):
-        return HotKeys(key_hash, [])
     threshold = HOT_KEY_ROWS.of(rows.sparkSession)
+    if estimated_bytes(rows) < threshold * _FEWEST_BYTES_PER_ROW:
+        return HotKeys(key_hash, [])
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
     frequent = (
         rows.selectExpr(f"{key_hash} AS hash")
@@ -160,7 +167,8 @@ def _aggregate_before(
     )
     within_range = aggregate(value).over(_earlier([*keys, "_range"], order))
     split = (
-        ranged.withColumns({name: within_range, "_group": F.struct(*keys)})
+        ranged.repartitionById(ranges, "_range")
+        .withColumns({name: within_range, "_group": F.struct(*keys)})
         # At most one row per range plus one per hot group.
         .join(F.broadcast(carried), ["_range", "_group"])
         .withColumn(name, combine(F.col(name), F.col("_carry")))

@@ -2,27 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.operators.factors import Factorization
+from factorloom.operators.matrix import SIDES
+from factorloom.plans.concurrency import concurrently
 from factorloom.plans.lineage import write_table
 from factorloom.sources.committed import Commit, CommittedFolder
 from factorloom.sources.filesystem import child
 
-_TABLES = ("userFactors", "itemFactors")
-
 
 def write_factors(model: Factorization, folder: str) -> Factorization:
     """Write both factor tables below ``folder`` and return the model as read from there."""
-    users, items = (
-        write_table(table.withMetadata("features", {"rank": model.rank}), child(folder, name))
-        for table, name in zip((model.users, model.items), _TABLES)
-    )
-    return Factorization(users, items, model.rank)
+
+    def write(side: str) -> DataFrame:
+        table = model.side(side).withMetadata("features", {"rank": model.rank})
+        return write_table(table, child(folder, f"{side}Factors"))
+
+    return Factorization(*concurrently(model.users.sparkSession, write, SIDES), model.rank)
 
 
 def read_factors(spark: SparkSession, folder: str) -> Factorization:
-    users, items = (spark.read.parquet(child(folder, name)) for name in _TABLES)
+    users, items = (spark.read.parquet(child(folder, f"{side}Factors")) for side in SIDES)
     return Factorization(users, items, users.schema["features"].metadata["rank"])
 
 

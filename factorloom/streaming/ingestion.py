@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from factorloom.sources.committed import AppendTable, KeyedTable
-from factorloom.sources.deliveries import sort_lines
+from factorloom.sources.deliveries import land_lines
 from factorloom.streaming.runner import start
 
 
@@ -21,7 +21,7 @@ def convert_lines(
     """Append each line of a streaming lines table to ``ratings``, typed, or to ``quarantine``."""
 
     def apply(batch: DataFrame, name: str) -> None:
-        delivery = sort_lines(batch, header)
+        delivery = land_lines(batch, header)
         quarantine.append(name, delivery.rejected)
         ratings.append(name, delivery.accepted)
 

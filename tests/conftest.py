@@ -1,3 +1,4 @@
+import contextlib
 import os
 from pathlib import Path
 
@@ -9,7 +10,8 @@ from tests.support.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
+    """A session whose workers start in an empty folder, where they cannot import the library."""
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
@@ -21,7 +23,8 @@ def spark():
         "spark.python.unix.domain.socket.enabled": "true",
         "spark.sql.codegen.cache.maxEntries": "2000",
     }
-    return start_session("factorloom-tests", "local[*]", options)
+    with contextlib.chdir(tmp_path_factory.mktemp("workers")):
+        return start_session("factorloom-tests", "local[*]", options)
 
 
 @pytest.fixture(scope="session")

@@ -25,7 +25,8 @@ def problem():
 
 def test_a_seed_fixes_the_result(spark, problem):
     entries, _ = problem
-    trainer, matrix = AlsTrainer(ratings_table(spark, entries, SCHEMA)), dense.dense(entries)
+    trainer = AlsTrainer(ratings_table(spark, entries, SCHEMA), len(entries))
+    matrix = dense.dense(entries)
     first, again, other = (arrays_of(trainer.fit(2, 2, seed=seed), matrix)[0] for seed in (1, 1, 2))
     np.testing.assert_allclose(first, again, atol=1e-5)
     assert not np.allclose(first, other, atol=1e-3)

@@ -179,7 +179,7 @@ def test_input_without_usable_rows_is_refused(spark, entries):
 
 @pytest.mark.parametrize("entries", [10**8, 10**10, 4 * 10**12])
 def test_blocks_stay_small_and_their_gram_copies_stay_a_fraction_of_the_data(spark, entries):
-    blocks = count_blocks(ratings_table(spark, TOY), entries, rank=10, partitions=4)
+    blocks = count_blocks(spark, entries, rank=10, partitions=4)
     assert entries / blocks * 10 * 8 < 2**30
     assert (blocks - 1) ** 2 * 10**2 <= entries * 10 / 4
 
