@@ -29,6 +29,12 @@ class Factorization:
     items: DataFrame
     rank: int
 
+    @classmethod
+    def empty(cls, ratings: DataFrame, rank: int) -> Factorization:
+        """A model that knows no id, with the id types of a ratings table."""
+        no_rows = ratings.limit(0).withColumn("features", vectors.zeros(rank))
+        return cls(*(no_rows.selectExpr(f"{side} AS id", "features") for side in SIDES), rank)
+
     def side(self, name: str) -> DataFrame:
         return {"user": self.users, "item": self.items}[name]
 

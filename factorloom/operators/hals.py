@@ -6,6 +6,7 @@ Every cell of ``X`` counts: repeated cells add up and missing cells are zeros.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -23,6 +24,8 @@ from factorloom.operators.ratings import RowCounts, count_usable, usable
 from factorloom.plans.block_tasks import HalfStep
 from factorloom.plans.blocks import Alternation, BlockedMatrix, count_blocks
 
+_ROUNDING_NOISE = 1e-9
+
 
 @dataclass(frozen=True)
 class Training:
@@ -195,8 +198,11 @@ def train_rank_one(ratings: DataFrame, tol: float = 1e-13, max_iter: int = 10_00
         # No part of the matrix can be missed from a start that is positive everywhere.
         start = Factorization(matrix.ones("user"), matrix.ones("item"), rank=1)
         run = HalsRun(matrix, rank=1, sweeps=1, initial=start)
+        change = math.inf
         while run.iterations < max_iter:
             run.advance(min(5 if run.iterations else 10, max_iter - run.iterations))
-            if run.next_change() <= tol:
+            before, change = change, run.next_change()
+            # In very long sums the rounding noise may exceed ``tol``; the change then levels off.
+            if change <= tol or before <= change <= _ROUNDING_NOISE:
                 return Training(run.model(), rows, run.iterations)
     raise RuntimeError(f"the rank-1 factorization did not converge in {max_iter} iterations")

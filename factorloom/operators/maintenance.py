@@ -16,6 +16,7 @@ from factorloom.operators.factors import (
     swept,
     with_current,
 )
+from factorloom.operators.matrix import distinct_ids, other_side
 from factorloom.plans.lineage import materialize
 from factorloom.plans.skew import lookup
 from factorloom.sources.committed import KeyedTable
@@ -33,6 +34,16 @@ def fold_in(ratings: DataFrame, model: Factorization) -> DataFrame:
     return products.select("id", solved.alias("features"))
 
 
+def refit(
+    ratings: DataFrame, model: Factorization, side: str, ids: DataFrame, sweeps: int = 10
+) -> DataFrame:
+    """A factor table for just these ``ids`` of ``side``, updated against the whole other side."""
+    theirs = lookup(ratings, ids.withColumnRenamed("id", side), side, "left_semi")
+    fixed, rank = model.side(other_side(side)), model.rank
+    problem = with_current(cross_product(theirs, fixed, side, rank), model.side(side), rank)
+    return problem.select("id", swept(collect_gram(fixed, rank), sweeps).alias("features"))
+
+
 def refresh_users(
     table: KeyedTable,
     name: str,
@@ -49,10 +60,9 @@ def refresh_users(
     """
     if table.has(name):
         return
-    theirs = lookup(ratings, materialize(fresh.select("user").distinct()), "user", "left_semi")
-    problem = with_current(cross_product(theirs, items, "user", rank), table.read(), rank)
-    refitted = problem.select("id", swept(collect_gram(items, rank), sweeps).alias("features"))
-    table.upsert(name, refitted)
+    ids = materialize(distinct_ids(fresh, "user"))
+    model = Factorization(table.fetch(ids), items, rank)
+    table.upsert(name, refit(ratings, model, "user", ids, sweeps))
 
 
 def merge_latest(table: KeyedTable, name: str, ratings: DataFrame, recency: Sequence[str]) -> None:
@@ -64,6 +74,7 @@ def merge_latest(table: KeyedTable, name: str, ratings: DataFrame, recency: Sequ
     cell, version = ["user", "item"], F.struct(*recency, "rating")
     winners = ratings.groupBy(cell).agg(F.max(version).alias("version"))
     if table.exists():
-        stored = table.read().select(*cell, version.alias("stored"))
+        winners = materialize(winners)
+        stored = table.fetch(winners).select(*cell, version.alias("stored"))
         winners = winners.join(stored, cell, "left").where("stored IS NULL OR version > stored")
     table.upsert(name, winners.select(*cell, "version.*"))

@@ -2,7 +2,7 @@
 
 Updating one side needs the product of the ratings and the other side's vectors. As a join, that
 would shuffle every rating in every half-step. Here ids are hashed into blocks and the ratings are
-shuffled once, into the block of their user, where they stay cached. A half-step is then a single
+placed once, in the block of their user, where they stay cached. A half-step is then a single
 cogroup of those blocks with what the other side sent: one vector or one partial sum per id and
 block, however many ratings it stands for.
 
@@ -199,7 +199,7 @@ class Alternation:
             values = np.asarray(measure(open_block(key, linked).receive(messages)), np.float64)
             return pa.table({"position": np.arange(len(values)), "value": values})
 
-        measured = self._cogroup("item", self._messages).applyInArrow(
+        measured = self._cogroup("item", self._messages.where("kind != 'user'")).applyInArrow(
             task, "position long, value double"
         )
         with self.matrix.fixed_plan():

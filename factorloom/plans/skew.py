@@ -19,6 +19,8 @@ from factorloom.settings import HOT_KEY_ROWS
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 # A table is not sampled if, even at this row size, all of it would not make one hot key.
 _FEWEST_BYTES_PER_ROW = 8
+# The usual size of the part of a Parquet file that cannot be split between tasks.
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 class HotKeys(NamedTuple):
@@ -53,6 +55,13 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def on_every_core(rows: DataFrame, key: str) -> DataFrame:
+    """Before costly work per row, spread a table that is so small that one task might read it."""
+    if estimated_bytes(rows) > _ROW_GROUP_BYTES:
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column(key))
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], parts: int) -> HotKeys:
     """Find the keys that would unbalance a split of ``rows`` into ``parts``.
 

@@ -15,6 +15,7 @@ from factorloom.experiments.validation import (
     split_at,
 )
 from factorloom.operators.als import train_als
+from factorloom.operators.factors import Factorization
 from factorloom.operators.hals import train
 from factorloom.operators.matrix import cells
 from factorloom.operators.ratings import to_ratings
@@ -94,13 +95,15 @@ def best_restart_model(
 def als_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train ALS on the ratings up to May and predict the later ones, to see how it generalises."""
     training, held_out = split_at(all_ratings(spark, data_dir), F.col("rated_at"), HOLDOUT_START)
-    return film_names(predict(held_out, train_als(training)))
+    model = Factorization.empty(training, RANK) if training.isEmpty() else train_als(training)
+    return film_names(predict(held_out, model))
 
 
 def nmf_holdout_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the ratings up to May, recommend ten movies, and mark those that were then rated."""
     training, held_out = split_at(all_ratings(spark, data_dir), F.col("rated_at"), HOLDOUT_START)
-    return film_names(confirmed_recommendations(train(training).model, training, held_out, 10))
+    model = Factorization.empty(training, RANK) if training.isEmpty() else train(training).model
+    return film_names(confirmed_recommendations(model, training, held_out, count=10))
 
 
 def als_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,9 +24,10 @@ from factorloom.sources.committed import AppendTable, KeyedTable
 from factorloom.sources.filesystem import child
 from factorloom.sources.models import ModelStore
 from factorloom.streaming.ingestion import convert_lines, count_events
-from factorloom.streaming.learning import track_users, train_online
+from factorloom.streaming.learning import train_online
 from factorloom.streaming.runner import read_parquet_stream
 from factorloom.streaming.serving import answer_stream, monitor_error
+from factorloom.streaming.user_tracking import track_users
 
 
 def stream_convert_ratings(

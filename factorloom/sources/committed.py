@@ -34,10 +34,12 @@ class CommittedFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, str(path)
+        self._markers: list[str] = []
 
     def commits(self) -> list[Commit]:
         """The complete writes, oldest first."""
-        markers = map(_SUBFOLDER.fullmatch, list_names(self.spark, child(self.path, _MARKERS)))
+        self._markers = list_names(self.spark, child(self.path, _MARKERS), known=self._markers)
+        markers = map(_SUBFOLDER.fullmatch, self._markers)
         return [Commit(int(m["number"]), m["name"], child(self.path, m[0])) for m in markers if m]
 
     def latest(self) -> Commit | None:
@@ -59,6 +61,7 @@ class CommittedFolder:
         subfolder = f"{number:010d}-{name}-{uuid.uuid4().hex[:12]}"
         yield Commit(number, name, child(self.path, subfolder))
         create_marker(self.spark, child(self.path, _MARKERS, subfolder))
+        self._markers = sorted({*self._markers, subfolder})
 
     def _read(self, commits: Sequence[Commit]) -> DataFrame:
         if not commits:
@@ -75,8 +78,9 @@ class AppendTable(CommittedFolder):
             with self.commit(name) as commit:
                 rows.write.parquet(commit.folder)
 
-    def read(self) -> DataFrame:
-        return self._read(self.commits())
+    def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
+        """The rows of some of the :meth:`commits`, by default of all."""
+        return self._read(self.commits() if commits is None else commits)
 
 
 class KeyedTable(CommittedFolder):
@@ -105,22 +109,33 @@ class KeyedTable(CommittedFolder):
 
     def read(self, as_of: str | None = None) -> DataFrame:
         """The current rows, or those right after the upsert named ``as_of``."""
-        commits = self._since_snapshot(self._up_to(as_of))
-        base = self._read(commits[:1]).drop("_commit")
-        if len(commits) == 1:
-            return base
-        changes = (
-            self._read(commits[1:])
-            .groupBy(self.keys)
-            .agg(F.max_by(F.struct(*base.drop(*self.keys).columns), "_commit").alias("_newest"))
-            .select(*self.keys, "_newest.*")
-        )
-        return base.join(changes, self.keys, "left_anti").unionByName(changes).select(base.columns)
+        base, *later = self._since_snapshot(self._up_to(as_of))
+        rows = self._read([base]).drop("_commit")
+        if not later:
+            return rows
+        changes = self._newest(self._read(later), len(later))
+        return rows.join(changes, self.keys, "left_anti").unionByName(changes).select(rows.columns)
+
+    def fetch(self, wanted: DataFrame) -> DataFrame:
+        """The current rows for the unique keys of ``wanted``.
+
+        If those are few, the table is only scanned and none of its other rows is shuffled.
+        """
+        commits = self._since_snapshot(self.commits())
+        found = self._read(commits).join(wanted.select(self.keys), self.keys, "left_semi")
+        return self._newest(found, len(commits))
 
     def changes(self, name: str) -> DataFrame:
         """The rows that the upsert ``name`` wrote."""
         return self._read(self._up_to(name)[-1:]).drop("_commit")
 
+    def _newest(self, rows: DataFrame, commits: int) -> DataFrame:
+        if commits == 1:
+            return rows.drop("_commit")
+        values = F.struct(*rows.drop(*self.keys, "_commit").columns)
+        newest = rows.groupBy(self.keys).agg(F.max_by(values, "_commit").alias("_newest"))
+        return newest.select(*self.keys, "_newest.*")
+
     def _write(self, name: str, rows: DataFrame) -> None:
         with self.commit(name) as commit:
             rows.withColumn("_commit", F.lit(commit.number)).write.parquet(commit.folder)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -27,12 +29,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location) and filesystem.getFileStatus(location).isFile()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in ``folder``; none if it does not exist."""
+def list_names(spark: SparkSession, folder: str, known: Sequence[str] = ()) -> list[str]:
+    """The sorted names in a folder that only grows; none if it does not exist.
+
+    Each name costs calls into the JVM, so none is fetched if there are no more than the ``known``.
+    """
     filesystem, location = locate(spark, folder)
-    if not filesystem.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+    entries = filesystem.listStatus(location) if filesystem.exists(location) else []
+    if len(entries) == len(known):
+        return sorted(known)
+    return sorted(entry.getPath().getName() for entry in entries)
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

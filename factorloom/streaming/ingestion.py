@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,8 +37,9 @@ def count_events(events: DataFrame, matrix: KeyedTable, interval: str | None = N
     The stream has the columns ``event_id``, ``user``, ``item`` and ``time``. An event may be
     delivered again after any delay, so there is no watermark and its id stays in the state store.
     """
+    complete = events.select("event_id", "user", "item", "time").dropna(subset=["user", "item"])
     counts = (
-        events.dropna(subset=["user", "item"])
+        complete.mapInArrow(_without_copies, complete.schema)
         .dropDuplicates(["event_id"])
         .groupBy("user", "item")
         .agg(F.count("*").alias("events"), F.max("time").alias("last_time"))
@@ -45,3 +49,13 @@ def count_events(events: DataFrame, matrix: KeyedTable, interval: str | None = N
         matrix.upsert(name, changed)
 
     return start(counts, matrix, apply, interval, stateful=True)
+
+
+def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop copies within each Arrow batch, before the shuffle.
+
+    A stream's ``dropDuplicates`` does not, and would send a flood of one event to a single task.
+    """
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()

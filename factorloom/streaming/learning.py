@@ -1,60 +1,36 @@
-"""Streams that keep factors fitted to all ratings so far."""
+"""A stream that keeps both sides of a model fitted to all ratings so far.
+
+Old ratings never lose weight, so each batch's cells join a stored matrix. Training on all of it
+after every batch would make small batches as costly as the whole history. So HALS continues on
+the whole matrix only once enough has arrived to matter, which happens ever more rarely as the
+matrix grows. In between, a batch refits just its own users and its new items.
+"""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from factorloom.functions import vectors
-from factorloom.operators.factors import Factorization, collect_gram, collect_sums, swept
+from factorloom.operators.factors import Factorization, collect_sums, normalize
 from factorloom.operators.hals import HalsRun, training_matrix
-from factorloom.operators.matrix import cells
+from factorloom.operators.maintenance import refit
+from factorloom.operators.matrix import cells, distinct_ids, norms
+from factorloom.operators.metrics import prediction_totals
 from factorloom.operators.ratings import usable
 from factorloom.plans.blocks import BlockedMatrix
-from factorloom.plans.skew import lookup
-from factorloom.sources.committed import AppendTable, KeyedTable
+from factorloom.plans.lineage import materialize
+from factorloom.sources import filesystem
+from factorloom.sources.committed import AppendTable, Commit
 from factorloom.sources.filesystem import child
-from factorloom.sources.models import ModelStore
+from factorloom.sources.models import ModelStore, write_factors
 from factorloom.streaming.runner import start
 
 _ITERATIONS_PER_CHECK = 4
-
-
-def track_users(
-    ratings: DataFrame,
-    items: DataFrame,
-    rank: int,
-    users: KeyedTable,
-    sweeps: int = 10,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Keep a factor table, keyed by ``id``, of each user's update from zeros against fixed items.
-
-    The update needs only the user's sum of rating times item vector. The table keeps that sum as
-    ``products``, so old ratings are never read again. Ratings of unknown items are ignored.
-    """
-    item_gram = collect_gram(items, rank)
-
-    def apply(batch: DataFrame, name: str) -> None:
-        sums = (
-            lookup(batch, items.selectExpr("id AS item", "features"), "item")
-            .groupBy(F.col("user").alias("id"))
-            .agg(
-                F.count("*").alias("entries"),
-                vectors.sum_of_vectors("features", rank, times="rating").alias("products"),
-            )
-        )
-        if users.exists():
-            earlier = users.read().selectExpr("id", "entries AS counted", "products AS summed")
-            added = vectors.vector(f"products[{j}] + coalesce(summed[{j}], 0)" for j in range(rank))
-            sums = sums.join(earlier, "id", "left").select(
-                "id", F.expr("entries + coalesce(counted, 0) AS entries"), added.alias("products")
-            )
-        from_zeros = sums.withColumn("features", vectors.zeros(rank))
-        users.upsert(name, from_zeros.withColumn("features", swept(item_gram, sweeps)))
-
-    return start(usable(ratings).select("user", "item", "rating"), users, apply, interval)
+# An empty file that marks a version as trained on the whole matrix.
+_FULLY_TRAINED = "_FULLY_TRAINED"
 
 
 def train_online(
@@ -62,39 +38,79 @@ def train_online(
     initial: Factorization,
     models: ModelStore,
     sweeps: int = 10,
+    *,
+    retrain_share: float = 0.05,
     tol: float = 0.01,
     max_iter: int = 20,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """After each batch, publish a factorization of all ratings so far to ``models``.
+    """After each batch, publish a normalised factorization of all ratings so far to ``models``.
 
-    Old ratings never lose weight, so the batch's cells join a stored matrix and HALS continues on
-    all of it from the last published model. It goes on, for at most ``max_iter`` iterations, while
-    they add more than the share ``tol`` to what the model explains.
+    Args:
+        retrain_share: train on the whole matrix once the cells that arrived since the last time
+            have this share of the sum of squares that the model explains.
+        tol, max_iter: such training goes on while a few iterations add more than the share ``tol``
+            to what the model explains, for at most ``max_iter`` iterations.
     """
     history = AppendTable(ratings.sparkSession, child(models.path, "_cells"))
 
     def apply(batch: DataFrame, name: str) -> None:
         history.append(name, cells(batch))
-        so_far = history.read()
-        entries = so_far.count()
-        last = models.load() if models.exists() else initial
-        if not entries:
-            models.publish(name, Factorization(last.users.limit(0), last.items.limit(0), last.rank))
-            return
-        with training_matrix(so_far, entries, last.rank) as matrix:
-            warm = _revived(initial if last.users.isEmpty() else last, matrix)
-            run = HalsRun(matrix, last.rank, sweeps, initial=warm)
-            run.advance(1)
-            before, explained = 0.0, run.explained()
-            while explained - before > tol * explained and run.iterations < max_iter:
-                run.advance(min(_ITERATIONS_PER_CHECK, max_iter - run.iterations))
-                before, explained = explained, run.explained()
-            models.publish(name, run.model())
+        batches, trained = history.commits(), _last_fully_trained(models)
+        so_far, last, is_full = history.read(), models.load() if trained else initial, False
+        # Both folders gain one commit per batch, so their numbers correspond.
+        if trained and _weight(history.read(batches[trained.number :]), last) < retrain_share:
+            model = _touch_up(so_far, history.read(batches[-1:]), last, sweeps)
+        elif entries := so_far.count():
+            with training_matrix(so_far, entries, last.rank) as matrix:
+                model, is_full = _converge(matrix, last, sweeps, tol, max_iter), True
+        else:
+            model = Factorization.empty(so_far, last.rank)
+        with models.commit(name) as version:
+            write_factors(model, version.folder)
+            if is_full:
+                filesystem.create_marker(models.spark, child(version.folder, _FULLY_TRAINED))
 
     return start(usable(ratings).select("user", "item", "rating"), models, apply, interval)
 
 
+def _last_fully_trained(models: ModelStore) -> Commit | None:
+    for version in reversed(models.commits()):
+        if filesystem.exists(models.spark, child(version.folder, _FULLY_TRAINED)):
+            return version
+    return None
+
+
+def _weight(ratings: DataFrame, model: Factorization) -> float:
+    """The ratings' sum of squared cells, relative to that of the model's predictions."""
+    explained = prediction_totals(model).first().squared_predictions
+    return norms(ratings).first().cell_norm ** 2 / explained if explained else float("inf")
+
+
+def _touch_up(
+    ratings: DataFrame, batch: DataFrame, model: Factorization, sweeps: int
+) -> Factorization:
+    """Refit the batch's users on all their ratings, and then give vectors to its new items."""
+    touched = materialize(distinct_ids(batch, "user"))
+    refitted = materialize(refit(ratings, model, "user", touched, sweeps))
+    model = replace(model, users=model.users.join(touched, "id", "left_anti").union(refitted))
+    new = materialize(distinct_ids(batch, "item").join(model.items, "id", "left_anti"))
+    items = model.items.union(refit(batch, model, "item", new, sweeps))
+    return normalize(replace(model, items=items))
+
+
+def _converge(
+    matrix: BlockedMatrix, model: Factorization, sweeps: int, tol: float, max_iter: int
+) -> Factorization:
+    run = HalsRun(matrix, model.rank, sweeps, initial=_revived(model, matrix))
+    run.advance(1)
+    before, explained = 0.0, run.explained()
+    while explained - before > tol * explained and run.iterations < max_iter:
+        run.advance(min(_ITERATIONS_PER_CHECK, max_iter - run.iterations))
+        before, explained = explained, run.explained()
+    return run.model()
+
+
 def _revived(model: Factorization, matrix: BlockedMatrix) -> Factorization:
     """The model with random weights in every component that no user of the matrix has.
 
@@ -109,4 +125,4 @@ def _revived(model: Factorization, matrix: BlockedMatrix) -> Factorization:
         for j, keep in enumerate(alive)
     )
     users = users.withColumn("random", vectors.random_start("id", "user", model.rank, seed=0))
-    return Factorization(users.select("id", mixed.alias("features")), model.items, model.rank)
+    return replace(model, users=users.select("id", mixed.alias("features")))

@@ -4,6 +4,7 @@ import shutil
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +14,9 @@ from factorloom.queries.preparation_sql import CSV_REJECTS
 from factorloom.sources import committed
 from factorloom.sources.committed import AppendTable
 from factorloom.sources.models import ModelStore
-from tests.support.compare import assert_matches_sql
+from factorloom.streaming import learning
+from tests.support.compare import assert_matches_sql, run_sql
+from tests.support.dense import dense
 from tests.support.matrices import RATINGS, assert_good_fit, matrix_of, sides_of
 
 
@@ -86,3 +89,21 @@ def test_online_training_recovers_from_tiny_first_batches(spark, small_dir, tmp_
     assert_good_fit(matrix, *sides_of(feed.run(), matrix))
     published = [version.name for version in ModelStore(spark, feed.output).commits()]
     assert published == [f"batch-{number}" for number in range(5)]
+
+
+def test_light_batches_add_up_to_a_full_training(spark, small_dir, tmp_path, monkeypatch):
+    feed = Feed(spark, streams.stream_online_nmf, small_dir, "ratings", tmp_path)
+    schema = feed.waiting.schema
+    feed.deliver()
+    users, items = sides_of(feed.run(), matrix_of(small_dir, RATINGS))
+    three_percent = float(np.sqrt(0.03 * np.sum((users @ items.T) ** 2)))
+
+    trainings, converge = [], learning._converge
+    monkeypatch.setattr(learning, "_converge", lambda *given: trainings.append(1) or converge(*given))
+    for new_id, expected_trainings in ((-1, 0), (-2, 1)):
+        row = {"user_id": new_id, "movie_id": new_id, "rating": three_percent}
+        feed.waiting = pa.Table.from_pylist([row], schema)
+        feed.deliver()
+        matrix = dense(run_sql(feed.inbox.parent, RATINGS))
+        assert_good_fit(matrix, *sides_of(feed.run(), matrix))
+        assert len(trainings) == expected_trainings
