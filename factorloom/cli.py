@@ -200,9 +200,8 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("target", help="a new folder")
 
     listing = "\n".join(f"  {name}\n      {job.__doc__}" for name, job in jobs().items())
-    job = command(
-        "job", _job, epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
-    )
+    as_written = argparse.RawDescriptionHelpFormatter
+    job = command("job", _job, epilog=f"jobs:\n{listing}", formatter_class=as_written)
     job.add_argument("name", choices=jobs(), metavar="name")
     job.add_argument("data_dir")
     job.add_argument("--output-dir", help="where the job keeps its tables and resumes from")

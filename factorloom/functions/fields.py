@@ -30,7 +30,7 @@ def to_id(number: str) -> Column:
     """The result of :func:`number_text`, in the column ``number``, truncated toward zero.
 
     Null unless it fits 64 bits. The fraction is cut off the text, because a double would lose
-    digits above 2**53 and a decimal would round 1.999... up.
+    digits above 2**53 and a decimal would turn 1.999... into 2.
     """
     mantissa = f"substring_index(translate(btrim({number}, '+-'), 'E', 'e'), 'e', 1)"
     exponent = f"double(regexp_extract({number}, '[eE](.*)'))"

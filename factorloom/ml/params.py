@@ -21,8 +21,10 @@ def _param(name: str, doc: str, convert: Callable[[Any], Any] = TypeConverters.t
 
 
 def _number(name: str, doc: str, minimum: int | float) -> Param:
+    to_number = TypeConverters.toInt if isinstance(minimum, int) else TypeConverters.toFloat
+
     def convert(value: Any) -> int | float:
-        number = (TypeConverters.toInt if isinstance(minimum, int) else TypeConverters.toFloat)(value)
+        number = to_number(value)
         require_at_least(minimum, **{name: number})
         return number
 

@@ -67,8 +67,9 @@ def index_ratings(
     rows = ratings.withColumn("_row", F.monotonically_increasing_id())
     for side, names in dictionaries.items():
         spread = f"code + pmod(hash(_row, '{side}'), codes)"
+        codes = names.selectExpr(f"name AS {side}", "code", "codes")
         rows = (
-            lookup(rows, names.selectExpr(f"name AS {side}", "code", "codes"), side, keys_from=ratings)
+            lookup(rows, codes, side, keys_from=ratings)
             .withColumn(side, F.expr(spread if rows_per_code else "code"))
             .drop("code", "codes")
         )

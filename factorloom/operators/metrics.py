@@ -30,7 +30,9 @@ def relative_error() -> Column:
     return F.sqrt(ratio("squared_error", "squared_ratings")).alias("relative_error")
 
 
-def reconstruction_error(ratings: DataFrame, model: Factorization, strict: bool = False) -> DataFrame:
+def reconstruction_error(
+    ratings: DataFrame, model: Factorization, strict: bool = False
+) -> DataFrame:
     """One row with the error over the stored entries, each repeat on its own.
 
     Rows with an id that has no vector are counted apart or, with ``strict``, fail the job.
@@ -48,7 +50,9 @@ def reconstruction_error(ratings: DataFrame, model: Factorization, strict: bool
     )
 
 
-def sampled_error(ratings: DataFrame, model: Factorization, fraction: float, seed: int) -> DataFrame:
+def sampled_error(
+    ratings: DataFrame, model: Factorization, fraction: float, seed: int
+) -> DataFrame:
     """One row with the relative error of a random sample, which is drawn before any join."""
     sums = residuals(ratings.sample(fraction, seed), model).agg(*error_sums())
     return sums.select(F.col("scored_rows").alias("sample_rows"), relative_error())

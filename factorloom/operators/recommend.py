@@ -60,7 +60,9 @@ def most_similar(
     return found.selectExpr("id", "place", "match AS similar_id", "score AS cosine")
 
 
-def ranking_quality(model: Factorization, seen: DataFrame, later: DataFrame, count: int) -> DataFrame:
+def ranking_quality(
+    model: Factorization, seen: DataFrame, later: DataFrame, count: int
+) -> DataFrame:
     """How well each user's top ``count`` unseen items anticipate their ``later`` unseen items.
 
     One row per user with a vector and such an item: ``relevant``, ``hits``, ``precision``,
@@ -78,7 +80,8 @@ def ranking_quality(model: Factorization, seen: DataFrame, later: DataFrame, cou
     )
     active = model.users.join(later.selectExpr("user AS id").distinct(), "id", "left_semi")
     listed = recommend(Factorization(active, model.items, model.rank), seen, "user", count)
-    ideal = f"aggregate(sequence(1, least(relevant, {count})), 0D, (sum, p) -> sum + 1 / log2(p + 1))"
+    best_places = f"sequence(1, least(relevant, {count}))"
+    ideal = f"aggregate({best_places}, 0D, (sum, place) -> sum + 1 / log2(place + 1))"
     return (
         relevant.join(listed, pair, "left")
         .groupBy("user")

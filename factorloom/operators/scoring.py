@@ -55,7 +55,9 @@ def answer_requests(requests: DataFrame, model: Factorization) -> DataFrame:
         .otherwise("scored")
     )
     return with_vectors(requests, model).select(
-        *map(column, requests.columns), status.alias("status"), prediction(model).alias("prediction")
+        *map(column, requests.columns),
+        status.alias("status"),
+        prediction(model).alias("prediction"),
     )
 
 

@@ -65,7 +65,8 @@ def cluster_stability(restarts: DataFrame) -> DataFrame:
     ``stability`` is the mean Jaccard index of its clusters over all pairs of the restarts that
     assign it. The indices come from each pair's contingency table, of at most rank squared cells.
     """
-    assigned = restarts.select("id", "trial", vectors.leading_component("features").alias("cluster"))
+    cluster = vectors.leading_component("features").alias("cluster")
+    assigned = restarts.select("id", "trial", cluster)
     members = assigned.where("cluster IS NOT NULL")
     others = members.toDF("id", "other_trial", "other_cluster")
     pairs = members.join(others, "id").where("trial < other_trial")

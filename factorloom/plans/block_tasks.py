@@ -128,11 +128,12 @@ class Block:
         self.requesters, self.request_counts = integers("requesters"), integers("request_counts")
 
     def update(self, messages: pa.Table, rule: Rule) -> pa.Table:
-        """One half-step: receive, apply ``rule`` and send. The other side's vectors pass through."""
+        """Receive, apply ``rule`` and send. The other side's vectors pass through."""
         step = self.receive(messages)
         resting = _of_kind(messages, "item" if self.side == "user" else "user")
         fixed_sums = self._address("fixed_sums", step.fixed_sums, [self.number], [1])
-        return pa.concat_tables([self.send(rule(step)), fixed_sums, resting.cast(fixed_sums.schema)])
+        sent = self.send(rule(step))
+        return pa.concat_tables([sent, fixed_sums, resting.cast(sent.schema)])
 
     def receive(self, messages: pa.Table) -> HalfStep:
         """Add up what the other side sent."""
@@ -195,10 +196,10 @@ def unpack(ids: pa.Table, messages: pa.Table, rank: int, scales: Scales | None)
         scale = scales(_moments(messages, rank)[1], _read(messages, "fixed_sums", rank)[0])
         users, items = users / scale, items * scale
     tables = []
-    for side, factors in (("user", users), ("item", items)):
-        own, label = elements(ids[side]), pa.repeat(side, len(factors))
+    for side, matrix in (("user", users), ("item", items)):
+        own, label, vectors = elements(ids[side]), pa.repeat(side, len(matrix)), from_matrix(matrix)
         absent = {name: pa.nulls(len(own), ids[name].type.value_type) for name in ("user", "item")}
-        tables.append(pa.table({"side": label, **absent, side: own, "features": from_matrix(factors)}))
+        tables.append(pa.table({"side": label, **absent, side: own, "features": vectors}))
     return pa.concat_tables(tables)
 
 

@@ -226,8 +226,9 @@ class Alternation:
             )
         )
         folder = scratch_folder(matrix.spark)
-        with self.matrix.fixed_plan():
-            rows.write.option("parquet.enable.dictionary", False).parquet(folder, partitionBy="side")
+        with matrix.fixed_plan():
+            writer = rows.write.partitionBy("side").option("parquet.enable.dictionary", False)
+            writer.parquet(folder)
         reader = matrix.spark.read.schema(f"{columns}, features array<double>")
         users, items = (
             reader.parquet(child(folder, f"side={side}")).selectExpr(f"{side} AS id", "features")

@@ -156,7 +156,7 @@ class ShardSearch:
         count: int,
         similarity: Similarity,
     ):
-        """``excluded`` pairs positions of queries and candidates; lower than ``floor`` is no use."""
+        """``excluded`` pairs up positions. No query wants a score below its ``floor``."""
         self._queries, self._candidates, self._similarity = queries, candidates, similarity
         nobody = len(candidates)
         self.scores = np.repeat(floor[:, None], count, axis=1)

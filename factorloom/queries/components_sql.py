@@ -69,7 +69,8 @@ LEFT JOIN best back ON back.trial = best.other_trial AND back.other_trial = best
 RESTART_CLUSTER_STABILITY = """
 WITH clusters AS (
     SELECT id, trial,
-           list(id) OVER (PARTITION BY trial, list_position(features, list_max(features))) AS members
+           list(id) OVER (PARTITION BY trial, list_position(features, list_max(features)))
+               AS members
     FROM restart_factors WHERE list_max(features) > 0)
 SELECT id AS movie_id,
        (SELECT count(*) FROM clusters WHERE clusters.id = movie.id) AS assigned_trials,

@@ -68,7 +68,8 @@ def film_names(rows: DataFrame) -> DataFrame:
 def both_sides(compute: Callable[[str], DataFrame]) -> DataFrame:
     """The results for the users and for the movies in one table, told apart by ``side``."""
     users, movies = (
-        compute(side).selectExpr(f"'{label}' AS side", "*") for side, label in zip(SIDES, FILM_SIDES)
+        compute(side).selectExpr(f"'{label}' AS side", "*")
+        for side, label in zip(SIDES, FILM_SIDES)
     )
     return users.union(movies)
 

@@ -1,4 +1,4 @@
-"""The tables of a data folder, each stored as ``<name>.parquet``, with the columns that are read."""
+"""The tables of a data folder, each stored as ``<name>.parquet``, and the columns in use."""
 
 from __future__ import annotations
 

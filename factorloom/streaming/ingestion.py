@@ -31,7 +31,9 @@ def convert_lines(
     return start(lines, ratings, apply, interval)
 
 
-def count_events(events: DataFrame, matrix: KeyedTable, interval: str | None = None) -> StreamingQuery:
+def count_events(
+    events: DataFrame, matrix: KeyedTable, interval: str | None = None
+) -> StreamingQuery:
     """Keep each cell's number of ``events`` and their ``last_time`` in a table keyed by the cell.
 
     The stream has the columns ``event_id``, ``user``, ``item`` and ``time``. An event may be

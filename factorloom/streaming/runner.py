@@ -32,7 +32,8 @@ def read_parquet_stream(
         # The file source takes only folders and patterns.
         folder, name = posixpath.split(path)
         path = posixpath.join(folder, f"{{{name}}}")
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def start(

@@ -34,7 +34,7 @@ def small_dir():
 
 @pytest.fixture(scope="session")
 def data_dir():
-    """Tables that are large enough to judge what a model has learned. TEST_SCALE picks others."""
+    """Tables that are large enough to show what a model has learned. TEST_SCALE picks others."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_SCALE", "sf0.01"))
 
 

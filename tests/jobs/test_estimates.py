@@ -42,15 +42,16 @@ def test_residual_quantiles_are_within_a_tenth_of_a_percent_in_rank(spark, folde
 
 
 def test_sampled_error_is_near_the_whole_error(spark, folder):
-    whole = f"WITH {SCORED} SELECT count(*), sqrt(sum(residual ** 2) / sum(rating ** 2)) FROM scored"
-    rows, error = run_sql(folder, whole).to_pylist()[0].values()
+    whole = "SELECT count(*), sqrt(sum(residual ** 2) / sum(rating ** 2)) FROM scored"
+    rows, error = run_sql(folder, f"WITH {SCORED} {whole}").to_pylist()[0].values()
     sample = evaluation.sampled_relative_error(spark, folder).first()
     assert abs(sample.sample_rows - rows / 10) <= 2 * rows**0.5
     assert sample.relative_error == pytest.approx(error, rel=3 / sample.sample_rows**0.5)
 
 
 def test_approximate_recommendations_are_mostly_the_best(spark, folder):
-    (users, left), (movies, right) = (stored_vectors(folder, f"{s}_factors") for s in ("user", "movie"))
+    users, left = stored_vectors(folder, "user_factors")
+    movies, right = stored_vectors(folder, "movie_factors")
     scores = left @ right.T
     rated = run_sql(
         folder,

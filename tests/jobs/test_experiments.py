@@ -100,7 +100,7 @@ def test_als_predicts_later_ratings_better_than_the_mean(spark, data_dir):
 def test_recommendations_are_confirmed_more_often_than_popular_movies(spark, data_dir):
     earlier, later = (run_sql(data_dir, part).to_pandas() for part in (EARLIER, LATER))
     seen, wanted = (part.groupby("user_id").movie_id.agg(set) for part in (earlier, later))
-    popular = earlier.movie_id.value_counts().sort_index().sort_values(ascending=False, kind="stable")
+    popular = earlier.groupby("movie_id").size().sort_values(ascending=False, kind="stable")
     rows = experiments.nmf_holdout_recommendations(spark, data_dir).toArrow().to_pandas()
     assert set(rows.user_id) == set(seen.index) & set(wanted.index)
     popular_hits = 0

@@ -1,4 +1,4 @@
-"""Jobs that train are judged by what they achieve, against dense NumPy."""
+"""Jobs that train are checked for what they achieve, against dense NumPy."""
 
 import numpy as np
 import pytest
@@ -27,12 +27,13 @@ EVENTS = """SELECT user_id::VARCHAR, event_type, 1 FROM events
 @pytest.mark.parametrize(
     ("job", "statement", "sides", "rank", "share"),
     [
-        pytest.param(training.nmf_train, RATINGS, ("user", "movie"), 10, 0.85, id="ratings"),
-        pytest.param(training.nmf_string_ids, TERMS, ("story", "term"), 10, 0.85, id="terms"),
-        pytest.param(training.purchase_patterns, PURCHASES, ("customer", "part"), 10, 0.8, id="parts"),
-        pytest.param(training.activity_patterns, EVENTS, ("user", "event_type"), 3, 0.85, id="events"),
-        pytest.param(streams.stream_online_nmf, RATINGS, ("user", "movie"), 10, 0.85, id="stream"),
+        (training.nmf_train, RATINGS, ("user", "movie"), 10, 0.85),
+        (training.nmf_string_ids, TERMS, ("story", "term"), 10, 0.85),
+        (training.purchase_patterns, PURCHASES, ("customer", "part"), 10, 0.8),
+        (training.activity_patterns, EVENTS, ("user", "event_type"), 3, 0.85),
+        (streams.stream_online_nmf, RATINGS, ("user", "movie"), 10, 0.85),
     ],
+    ids=["ratings", "terms", "purchases", "events", "stream"],
 )
 def test_factors_come_near_the_best_fit(spark, data_dir, job, statement, sides, rank, share):
     matrix = matrix_of(data_dir, statement)

@@ -30,7 +30,7 @@ def rows_of(result):
 
 
 def _order(value, digits=6):
-    """A sort key. By default it ignores the digits in which two engines may round differently."""
+    """A sort key. By default it ignores the digits in which two engines' arithmetic may differ."""
     if isinstance(value, dict):
         return _order(list(value.values()), digits)
     if isinstance(value, list):

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 NAN, INF = math.nan, math.inf
 USERS = [-7, 0, *range(1, 25), 2**40]
 MOVIES = [-1, *range(1, 20), 2**33]
+RATINGS = [0.5, 1, 2, 3, 3.5, 4, 4.5, 5] * 4 + [0, -0.0, -1, NAN, INF, -INF, None]
 LONG, TIME, TEXT, VECTOR = pa.int64(), pa.timestamp("us"), pa.string(), pa.list_(pa.float32())
 
 CSV_LINES = [
@@ -46,7 +47,7 @@ CSV_LINES = [
     "0x10,9,2",
     "\t8,9,2",
     "٣,9,2",
-    "8,9,2 ",
+    "8,9,2\u2028",
     "#8,9,2",
     "userId,movieId,rating",
 ]
@@ -106,7 +107,7 @@ def _ratings(rng):
         received = _time(rng)
         delay = rng.choice([0, 0, 0, -5, 24, 24.001, 400, None])
         rated = None if delay is None else received - timedelta(hours=delay)
-        rating = rng.choice([0.5, 1, 2, 3, 3.5, 4, 4.5, 5] * 4 + [0, -0.0, -1, NAN, INF, -INF, None])
+        rating = rng.choice(RATINGS)
         rows.append((_skewed(rng, USERS), _skewed(rng, MOVIES), rating, rated, received))
     rows += rows[:40] + [rows[0]] * 30 + [(500, 500, 2.0, None, datetime(2025, 6, 24))]
     return _table(
@@ -127,16 +128,16 @@ def _panel_scores(rng):
         (entry, member, rng.choice(numbers), rng.choice([Decimal("7.25"), None]), None)
         for entry, member in enumerate(numbers * 3)
     ]
-    number = pa.float64()
+    number, decimal = pa.float64(), pa.decimal128(5, 2)
     return _table(
-        rows, entry_id=LONG, member_no=number, title_no=number, score=pa.decimal128(5, 2), remark=TEXT
+        rows, entry_id=LONG, member_no=number, title_no=number, score=decimal, remark=TEXT
     )
 
 
 def _plays(rng):
     rows = [
-        (play, _skewed(rng, USERS), _skewed(rng, MOVIES), rng.choice([None, _time(rng), _time(rng)]))
-        for play in range(300)
+        (n, _skewed(rng, USERS), _skewed(rng, MOVIES), rng.choice([None, _time(rng), _time(rng)]))
+        for n in range(300)
     ]
     rows += rows[:50] + [rows[1]] * 40
     return _table(rows, play_id=LONG, user_id=LONG, movie_id=LONG, played_at=TIME)
@@ -173,7 +174,7 @@ def _restart_factors(rng):
 
 
 def _term_counts(rng):
-    terms = ["", "a", "the", "The", "the ", "é", "é", "語", "1", '"a,b"', "x" * 3000]
+    terms = ["", "a", "the", "The", "the ", "é", "e\u0301", "語", "1", '"a,b"', "x" * 3000]
     stories = ["", *(f"s/{number}" for number in range(12))]
     rows = [
         (_skewed(rng, stories), _skewed(rng, terms), rng.choice([1, 1, 2, 5, 0, -1, None]))
@@ -194,6 +195,7 @@ def _trial_logs(rng):
             (f"log-{log}", number, dataset, algorithm, 10, line)
             for number, line in enumerate(results + LOG_LINES, 1)
         ]
+    rank = pa.int32()
     return _table(
-        rows, log_name=TEXT, line_no=LONG, dataset=TEXT, algorithm=TEXT, model_rank=pa.int32(), line=TEXT
+        rows, log_name=TEXT, line_no=LONG, dataset=TEXT, algorithm=TEXT, model_rank=rank, line=TEXT
     )

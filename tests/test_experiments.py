@@ -86,13 +86,14 @@ def test_a_stopped_sweep_finishes_the_missing_runs_only(spark, csv_file, tmp_pat
 
 
 def test_a_continued_run_equals_one_from_the_start(spark):
-    planned = trials.plan_trials("HALS", 2, [1, 2], trials=1) + trials.plan_trials("HALS", 2, [0], 1)
+    planned = [trials.plan_trials("HALS", 2, [count], trials=1)[0] for count in (1, 2, 0)]
     for row in trials.run_trials(ratings_table(spark, ENTRIES), planned).collect():
         assert_errors(row, *dense_model(spark, row.seed, row.max_iter, sweeps=10))
 
 
 def test_als_restarts_report_the_objective_of_their_seed(spark, csv_file):
-    [row] = restarts(spark, csv_file, "ALS", 2, 2, 3, header=True, columns=("a", "b", "c")).collect()
+    results = restarts(spark, csv_file, "ALS", 2, 2, 3, header=True, columns=("a", "b", "c"))
+    [row] = results.collect()
     assert (row.entries, row.unusable_rows, row.sweeps) == (len(ENTRIES), 1, None)
     model = train_als(ratings_table(spark, ENTRIES), 2, 3, seed=row.seed, partitions=2)
     sides = arrays_of(model, MATRIX)

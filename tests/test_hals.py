@@ -30,12 +30,13 @@ def assert_close(found, wanted, tolerance=1e-8):
 def skewed_entries(count=900):
     """User 0 and item 0 each hold a third of the rows, and their shared cell repeats often."""
     rng = np.random.default_rng(0)
-    users, items = (rng.integers(1, size, count) * (rng.random(count) > 1 / 3) for size in (90, 200))
+    users, items = (rng.integers(1, n, count) * (rng.random(count) > 1 / 3) for n in (90, 200))
     return list(zip(users.tolist(), items.tolist(), rng.uniform(-0.5, 5, count).tolist()))
 
 
 def test_single_steps_on_the_toy_matrix(spark):
-    ratings, start = ratings_table(spark, TOY), model_of(spark, [[1, 0.5], [0.5, 1]], np.ones((4, 2)))
+    ratings = ratings_table(spark, TOY)
+    start = model_of(spark, [[1, 0.5], [0.5, 1]], np.ones((4, 2)))
     assert reconstruction_error(ratings, start).first().relative_error == pytest.approx(0.330718914)
     assert all_cells_error(ratings, start).first().cell_error == pytest.approx(0.5)
     assert factors.collect_gram(start.users, 2).tolist() == [[1.25, 1], [1, 1.25]]
@@ -96,7 +97,8 @@ def test_a_hot_user_is_spread_over_the_item_blocks_without_changing_the_result(s
         start = arrays_of(run.model(), matrix)
         run.advance(2)
         trained = arrays_of(run.model(), matrix)
-        held = [row[0] for row in blocked.linked["item"].selectExpr("len(layout.rows) / 4").collect()]
+        cell_counts = blocked.linked["item"].selectExpr("len(layout.rows) / 4")
+        held = [count for (count,) in cell_counts.collect()]
     assert_close(trained, dense.hals(matrix.values, *start, 2, sweeps=2))
     assert sum(held) == np.count_nonzero(matrix.values[0])
     assert max(held) < sum(held) / 2
@@ -120,7 +122,8 @@ def test_training_survives_the_loss_of_its_cached_blocks_and_cleans_up(spark):
 
 def test_no_iterations_return_the_start_and_count_the_unusable_rows(spark):
     odd = [(None, 1, 1.0), (5, None, 1.0), (5, 1, None), (5, 1, math.nan), (5, 9, math.inf)]
-    training, matrix = train(ratings_table(spark, TOY + odd), 3, max_iter=0, seed=42), dense.dense(TOY)
+    training = train(ratings_table(spark, TOY + odd), 3, max_iter=0, seed=42)
+    matrix = dense.dense(TOY)
     assert training.rows == (7, 5)
     narrow = ratings_table(spark, TOY, "user int, item short, rating double")
     start = arrays_of(factors.initialize(narrow, 3, seed=42), matrix)

@@ -16,7 +16,8 @@ from tests.support.dense import model_of, ratings_table, table
 
 
 def test_any_table_becomes_a_ratings_table(spark):
-    sheet = table(spark, [(1, "a", Decimal("2.50"))], "`a.b` int, `the item` string, r decimal(5,2)")
+    schema = "`a.b` int, `the item` string, r decimal(5,2)"
+    sheet = table(spark, [(1, "a", Decimal("2.50"))], schema)
     assert rows_of(to_ratings(sheet, "a.b", "the item", "r")) == [(1, "a", 2.5)]
     assert rows_of(to_ratings(sheet, "a.b", "the item", "")) == [(1, "a", 1.0)]
 
@@ -98,7 +99,8 @@ def test_truncation_keeps_the_largest_id_of_an_exact_type(spark):
 
 def test_predictions_keep_the_callers_columns_whatever_their_names(spark):
     model = model_of(spark, [[1, 2]], [[3, 4], [0, 0]])
-    pairs = table(spark, [(0, 0, "x"), (0, 1, "y"), (9, 0, None)], "item int, `b.c` int, user string")
+    schema = "item int, `b.c` int, user string"
+    pairs = table(spark, [(0, 0, "x"), (0, 1, "y"), (9, 0, None)], schema)
     scored = predict(pairs, model, user_col="item", item_col="b.c", prediction_col="row")
     assert scored.columns == ["item", "b.c", "user", "row"]
     assert rows_of(scored) == [(0, 0, "x", 11), (0, 1, "y", 0), (9, 0, None, None)]

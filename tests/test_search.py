@@ -17,6 +17,11 @@ def odd_vectors(rng, count):
     return vectors
 
 
+def directions(vectors):
+    vectors = vectors[vectors.any(axis=1)]
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def all_scores(queries, candidates):
     return sum(np.outer(queries[:, j], candidates[:, j]) for j in range(queries.shape[1]))
 
@@ -45,8 +50,7 @@ def test_one_shard_is_searched_exactly(similarity, size, count):
     rng = np.random.default_rng(size)
     queries, candidates = odd_vectors(rng, 1500), odd_vectors(rng, size)
     if similarity.cosine:
-        queries, candidates = (v[v.any(axis=1)] for v in (queries, candidates))
-        queries, candidates = (v / np.linalg.norm(v, axis=1)[:, None] for v in (queries, candidates))
+        queries, candidates = directions(queries), directions(candidates)
     barred = rng.random((len(queries), len(candidates))) < rng.random((len(queries), 1)) ** 4
     scores = similarity.score(all_scores(queries, candidates))
     scores[barred | (scores < similarity.lowest)] = -np.inf
@@ -68,9 +72,7 @@ def test_most_pairs_are_never_scored_even_among_copies(monkeypatch):
         scan(self, leaf, visitors)
 
     monkeypatch.setattr(ShardSearch, "_scan", counting)
-    vectors = odd_vectors(rng, 30_000)
-    vectors = vectors[vectors.any(axis=1)]
-    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    vectors = directions(odd_vectors(rng, 30_000))
     search(vectors, vectors, np.zeros((0, 0)), 10, Similarity(cosine=True, with_zeros=True))
     assert sum(scored) < 0.05 * len(vectors) ** 2
 
@@ -90,7 +92,8 @@ def test_many_shards_with_string_ids_are_searched_exactly(spark, with_zero_score
     barred = rng.random((150, 400)) < 0.05
     barred[0], barred[1, :-3] = True, True
     pairs = [(int(user), names[item]) for user, item in np.argwhere(barred)]
-    seen = table(spark, pairs * 2 + [(None, "item 001"), (2, None), (3, "?")], "user int, item string")
+    unknown = [(None, "item 001"), (2, None), (3, "?")]
+    seen = table(spark, pairs * 2 + unknown, "user int, item string")
     model = Factorization(
         factor_table(spark, range(150), users), factor_table(spark, names, items, "string"), 5
     )

@@ -41,4 +41,5 @@ def test_exact_solver_recovers_weights_of_nearly_parallel_and_badly_scaled_compo
     fixed = (1 + 0.01 * rng.random((200, 10))) * scales
     weights = np.maximum(0, rng.normal(size=(9000, 10)))
     gram = fixed.T @ fixed
-    np.testing.assert_allclose(exact_nnls(weights / scales @ gram, gram) * scales, weights, atol=1e-6)
+    solved = exact_nnls(weights / scales @ gram, gram)
+    np.testing.assert_allclose(solved * scales, weights, atol=1e-6)

@@ -2,6 +2,7 @@
 
 import shutil
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -48,9 +49,10 @@ class Feed:
             if is_last:
                 raise RuntimeError("stopped by the test")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch:
             patch.setattr(committed, "create_marker", stopping)
-            self.run()
+            with pytest.raises(StreamingQueryException, match="stopped by the test"):
+                self.run()
 
 
 @pytest.mark.parametrize(
@@ -98,12 +100,12 @@ def test_light_batches_add_up_to_a_full_training(spark, small_dir, tmp_path, mon
     users, items = sides_of(feed.run(), matrix_of(small_dir, RATINGS))
     three_percent = float(np.sqrt(0.03 * np.sum((users @ items.T) ** 2)))
 
-    trainings, converge = [], learning._converge
-    monkeypatch.setattr(learning, "_converge", lambda *given: trainings.append(1) or converge(*given))
+    converge = Mock(wraps=learning._converge)
+    monkeypatch.setattr(learning, "_converge", converge)
     for new_id, expected_trainings in ((-1, 0), (-2, 1)):
         row = {"user_id": new_id, "movie_id": new_id, "rating": three_percent}
         feed.waiting = pa.Table.from_pylist([row], schema)
         feed.deliver()
         matrix = dense(run_sql(feed.inbox.parent, RATINGS))
         assert_good_fit(matrix, *sides_of(feed.run(), matrix))
-        assert len(trainings) == expected_trainings
+        assert converge.call_count == expected_trainings
