@@ -7,9 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factorloom.arguments import require_at_least
 from factorloom.experiments.trials import plan_trials, run_trials
 from factorloom.operators.factors import Factorization, collect_sums, rescale
-from factorloom.operators.hals import HalsRun, final_scales, require_at_least, training_matrix
+from factorloom.operators.hals import HalsRun, final_scales, training_matrix
 from factorloom.operators.ratings import count_usable
 from factorloom.sources.committed import AppendTable
 from factorloom.sources.filesystem import child

@@ -9,7 +9,7 @@ from pyspark import StorageLevel
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasPredictionCol, HasSeed
 
-from factorloom.operators.hals import require_at_least
+from factorloom.arguments import require_at_least
 
 STORAGE_LEVELS = {
     name: level for name, level in vars(StorageLevel).items() if isinstance(level, StorageLevel)

@@ -17,6 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factorloom.arguments import require_at_least
 from factorloom.functions.solvers import hals_sweeps, projected_gradient
 from factorloom.operators.factors import Factorization, random_factors
 from factorloom.operators.matrix import SIDES
@@ -40,13 +41,6 @@ class Training:
     gradient_norms: tuple[float, ...] = ()
 
 
-def require_at_least(minimum: float, **values: float | None) -> None:
-    """Refuse any of the named parameters that is set and below ``minimum``."""
-    for name, value in values.items():
-        if value is not None and not value >= minimum:
-            raise ValueError(f"{name} must be at least {minimum}, not {value}")
-
-
 @contextmanager
 def training_matrix(
     ratings: DataFrame,
@@ -85,46 +79,43 @@ class HalsRun:
             users, items = initial.users, initial.items
         else:
             raise ValueError(f"cannot train at rank {rank} from a model of rank {initial.rank}")
-        self.rank, self.sweeps, self.ridge = rank, sweeps, ridge
+        self.rank, self.ridge = rank, ridge
         self.iterations = 0
+        self._rule = partial(_update, sweeps=sweeps, ridge=ridge)
         self._state = Alternation(matrix, users, items, rank)
 
     def advance(self, iterations: int = 1) -> None:
-        sweeps, penalty = self.sweeps, self.ridge * np.eye(self.rank)
-        self._state.advance(
-            lambda step: hals_sweeps(step.factors, step.products, step.gram + penalty, sweeps),
-            iterations,
-        )
+        """Run more iterations, each over the items and then the users."""
+        self._state.advance(self._rule, iterations)
         self.iterations += iterations
 
     def gradient_norm(self) -> float:
         """The norm of the items' projected gradient, with the user components summing to 1."""
         penalty = self.ridge * np.eye(self.rank)
 
-        def squares(step: HalfStep) -> list[float]:
+        def squares(step: HalfStep) -> float:
             gradient = projected_gradient(step.factors, step.products, step.gram + penalty)
-            return [np.square(gradient / np.where(step.fixed_sums > 0, step.fixed_sums, 1)).sum()]
+            return np.square(gradient / np.where(step.fixed_sums > 0, step.fixed_sums, 1)).sum()
 
-        return float(np.sqrt(self._state.inspect(squares)[0]))
+        return math.sqrt(self._state.inspect(F.sum, squares)[0])
 
     def explained(self) -> float:
         """By how much the model's squared error over all cells is below that of predicting 0."""
 
-        def gain(step: HalfStep) -> list[float]:
-            return [np.sum(step.factors * (2 * step.products - step.factors @ step.gram))]
+        def gain(step: HalfStep) -> float:
+            return np.sum(step.factors * (2 * step.products - step.factors @ step.gram))
 
-        return float(self._state.inspect(gain)[0])
+        return self._state.inspect(F.sum, gain)[0]
 
     def next_change(self) -> float:
         """The most that the next update would move an item weight, relative to the largest."""
-        sweeps, penalty = self.sweeps, self.ridge * np.eye(self.rank)
-
-        def extremes(step: HalfStep) -> list[float]:
-            updated = hals_sweeps(step.factors, step.products, step.gram + penalty, sweeps)
-            return [np.abs(updated - step.factors).max(initial=0), updated.max(initial=0)]
-
-        change, largest = self._state.inspect(extremes, F.max)
-        return float(change / largest) if largest else 0.0
+        rule = self._rule
+        change, largest = self._state.inspect(
+            F.max,
+            lambda step: np.abs(rule(step) - step.factors).max(initial=0),
+            lambda step: step.factors.max(initial=0),
+        )
+        return change / largest if largest else 0.0
 
     def raw_model(self) -> Factorization:
         """The current vectors at the scale of training; a run started from them continues this."""
@@ -138,6 +129,11 @@ class HalsRun:
         return Factorization(*tables, self.rank)
 
 
+def _update(step: HalfStep, sweeps: int, ridge: float) -> np.ndarray:
+    gram = step.gram + ridge * np.eye(len(step.gram))
+    return hals_sweeps(step.factors, step.products, gram, sweeps)
+
+
 def final_scales(user_sums: np.ndarray, item_sums: np.ndarray, ridge: float) -> np.ndarray:
     """What to divide the users by, and multiply the items by, so that user components sum to 1.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from factorloom.arguments import require_at_least
 from factorloom.functions.columns import total
 from factorloom.plans.skew import count_before
 
@@ -58,6 +59,7 @@ def growth(ratings: DataFrame, period: Column, precision: int = 14) -> DataFrame
             for name, ids in counted.items()
         ],
     )
+    # One row per period is left, so this window needs no partitioning.
     so_far = Window.orderBy("period").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return sketches.select(
         "period",
@@ -86,8 +88,7 @@ def sparse_lists(ratings: DataFrame, side: str, chunk_size: int = 1000) -> DataF
 
     A list is cut into consecutive chunks, numbered from 0, so that no row outgrows a task.
     """
-    if chunk_size < 1:
-        raise ValueError(f"chunk_size must be at least 1, not {chunk_size}")
+    require_at_least(1, chunk_size=chunk_size)
     entry = [other_side(side), "rating"]
     return (
         count_before(ratings.select(side, *entry), [side], entry, "position")

@@ -34,7 +34,7 @@ def dense_core(ratings: DataFrame, min_cells: int) -> DataFrame:
     with training_matrix(matrix_cells.withColumn("rating", F.lit(1.0)), size, rank=1) as pattern:
         flags = Alternation(pattern, *(pattern.ones(side) for side in SIDES), rank=1)
         flags.advance(remaining, _PASSES_PER_CHECK)
-        while flags.inspect(lambda step: [np.sum(step.factors - remaining(step))])[0]:
+        while flags.inspect(F.sum, lambda step: np.sum(step.factors - remaining(step)))[0]:
             flags.advance(remaining, _PASSES_PER_CHECK)
         survivors = flags.factor_tables()
 

@@ -16,7 +16,6 @@ import math
 from collections.abc import Callable
 from contextlib import AbstractContextManager
 
-import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps, SparkSession
@@ -27,6 +26,7 @@ from factorloom.functions.arrow import elements
 from factorloom.plans.block_tasks import (
     CELL_FIELDS,
     Block,
+    HalfStep,
     Rule,
     Scales,
     align,
@@ -191,20 +191,21 @@ class Alternation:
             with self.matrix.fixed_plan():
                 self._messages = self._checkpoint.take(messages)
 
-    def inspect(self, measure: Rule, aggregate: Callable[[str], Column] = F.sum) -> np.ndarray:
-        """Take a few numbers from what each item block would see next, and aggregate each."""
-        open_block = self._opener("item")
+    def inspect(
+        self, aggregate: Callable[[str], Column], *measures: Callable[[HalfStep], float]
+    ) -> tuple[float, ...]:
+        """Apply each measure to what each item block would see next, and aggregate over blocks."""
+        open_block, names = self._opener("item"), [f"measure_{n}" for n in range(len(measures))]
 
         def task(key, linked, messages):
-            values = np.asarray(measure(open_block(key, linked).receive(messages)), np.float64)
-            return pa.table({"position": np.arange(len(values)), "value": values})
+            step = open_block(key, linked).receive(messages)
+            return pa.table([[float(measure(step))] for measure in measures], names)
 
         measured = self._cogroup("item", self._messages.where("kind != 'user'")).applyInArrow(
-            task, "position long, value double"
+            task, ", ".join(f"{name} double" for name in names)
         )
         with self.matrix.fixed_plan():
-            totals = measured.groupBy("position").agg(aggregate("value")).collect()
-        return np.array([value for _, value in sorted(totals)])
+            return tuple(measured.agg(*map(aggregate, names)).first())
 
     def factor_tables(self, scales: Scales | None = None) -> tuple[DataFrame, DataFrame]:
         """Write the current vectors as user and item factor tables.

@@ -8,6 +8,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +21,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _lock = threading.RLock()
 _scratch_folders: dict[tuple[str, str], str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,7 +42,9 @@ def output_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """An unused path in the shared folder, removed when the application ends."""
+    """An unused path in the shared folder, removed when the application or a scope ends."""
+    if scope := _scope.get():
+        return child(scope, uuid.uuid4().hex)
     owner = (spark.sparkContext.applicationId, shared_folder(spark))
     with _lock:
         if owner not in _scratch_folders:
@@ -48,6 +54,18 @@ def scratch_folder(spark: SparkSession) -> str:
     return child(_scratch_folders[owner], uuid.uuid4().hex)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made within the block when it ends, as an endless job must."""
+    folder = scratch_folder(spark)
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        _remove_own(spark, folder)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` to a new Parquet folder and return them as read from there."""
     rows.write.parquet(path)
@@ -80,6 +98,11 @@ class RollingCheckpoint:
         if self._latest is not None:
             written = self._latest._jdf.queryExecution().logical().rdd().getCheckpointFile()
             if written.isDefined():
-                storage, folder = filesystem.locate(self._latest.sparkSession, written.get())
-                storage.delete(folder, True)
+                _remove_own(self._latest.sparkSession, written.get())
             self._latest = None
+
+
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a uniquely named folder that this module had written earlier in this run."""
+    storage, location = filesystem.locate(spark, folder)
+    storage.delete(location, True)

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from factorloom.arguments import require_at_least
 from factorloom.functions import vectors
 from factorloom.functions.arrow import elements, positions, prepare_worker, to_matrix
 from factorloom.plans.lineage import materialize
@@ -48,8 +49,8 @@ def top_matches(
         excluded: pairs ``(id, match)`` that must not be listed; they may repeat. None stands for
             the pairs of each id with itself.
     """
-    if count < 1 or not similarity.tolerance >= 0:
-        raise ValueError("count must be at least 1 and the tolerance at least 0")
+    require_at_least(1, count=count)
+    require_at_least(0, tolerance=similarity.tolerance)
     queries, candidates = queries.select("id", "features"), candidates.select("id", "features")
     search = _Search(candidates, excluded, rank, count, similarity)
     first = search.visit(search.route_home(queries))
@@ -157,6 +158,7 @@ class _Search:
         tasks = np.ceil(visitors / per_task).astype(np.int32)
         first_task = np.cumsum(tasks, dtype=np.int32) - tasks
         plan = pa.table({"shard": load["shard"], "first_task": first_task, "tasks": tasks})
+        # The plan has one row per shard, and their number is capped.
         return F.broadcast(self.spark.createDataFrame(plan)), max(1, int(tasks.sum()))
 
     def _cut(self, candidates: DataFrame, size: int) -> DataFrame:

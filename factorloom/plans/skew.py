@@ -62,15 +62,17 @@ def on_every_core(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column(key))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], parts: int) -> HotKeys:
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], parts: int, threshold: int | None = None
+) -> HotKeys:
     """Find the keys that would unbalance a split of ``rows`` into ``parts``.
 
-    At most ``4 * parts`` come back. Any other key has fewer rows than the hot-key setting or
-    than a quarter of an even share.
+    At most ``4 * parts`` come back. Any other key has under a quarter of an even share, or fewer
+    rows than ``threshold``, which defaults to the hot-key setting.
     """
     types = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'try_cast({quoted(k)} AS {types[k]})' for k in keys)})"
-    threshold = HOT_KEY_ROWS.of(rows.sparkSession)
+    threshold = threshold or HOT_KEY_ROWS.of(rows.sparkSession)
     if estimated_bytes(rows) < threshold * _FEWEST_BYTES_PER_ROW:
         return HotKeys(key_hash, [])
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from factorloom.plans.lineage import scratch_scope
 from factorloom.settings import overridden
 from factorloom.sources import filesystem
 from factorloom.sources.committed import CommittedFolder
@@ -53,16 +54,17 @@ def start(
             it has caught up.
         stateful: the stream aggregates, and a batch holds the rows that changed.
     """
+    spark = stream.sparkSession
 
     def apply_once(batch: DataFrame, number: int) -> None:
         name = f"batch-{number}"
         if not target.has(name):
-            apply(batch, name)
+            with scratch_scope(spark):
+                apply(batch, name)
         elif stateful:
             # State only advances when the batch is computed.
             batch.write.format("noop").mode("append").save()
 
-    spark = stream.sparkSession
     writer = (
         stream.writeStream.foreachBatch(apply_once)
         .outputMode("update" if stateful else "append")

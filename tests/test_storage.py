@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from factorloom.operators.maintenance import merge_latest
-from factorloom.plans.lineage import RollingCheckpoint, materialize, shared_folder
+from factorloom.plans.lineage import RollingCheckpoint, materialize, scratch_scope, shared_folder
 from factorloom.queries import factors, factors_sql, preparation, preparation_sql
 from factorloom.queries.inputs import usable_ratings
 from factorloom.settings import overridden
@@ -80,6 +80,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
         assert local_path(file).is_relative_to(local_path(shared_folder(spark)))
 
 
+def test_a_scope_removes_only_its_own_scratch_tables(spark):
+    kept = materialize(spark.range(3))
+    with scratch_scope(spark):
+        files = materialize(kept).inputFiles()
+    assert files and not any(local_path(file).exists() for file in files)
+    assert kept.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
