@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 
 LEAF_VECTORS = 256
-_QUERIES_PER_SCAN = 1024
+_QUERIES_PER_SCAN = 512
 # More than the relative rounding error of a dot product, in whatever order it is summed.
 _SLACK = 1e-12
 _TINY = float(np.finfo(np.float64).tiny)
@@ -105,20 +105,11 @@ class BoxTree:
         self.low, self.first = _upwards(low, np.minimum), _upwards(first, np.minimum)
         self.high, self.radius = _upwards(high, np.maximum), _upwards(radius, np.maximum)
 
-    def bound(self, node: int | np.ndarray, queries: np.ndarray) -> np.ndarray:
-        """The lesser of the dot product with the box's top corner, and that with a vector of the
-        greatest length at the box's distance from the query's direction."""
-        length, radius = np.sqrt(np.einsum("ij,ij->i", queries, queries)), self.radius[node]
-        aim = queries * (radius / np.where(length > 0, length, 1))[:, None]
-        gap = aim - np.minimum(np.maximum(aim, self.low[node]), self.high[node])
-        reach = radius * (1 + _SLACK) - np.einsum("ij,ij->i", gap, gap) / (2 * radius + _TINY)
-        return np.minimum(ordered_dot(queries, self.high[node]), length * reach)
-
     def most_promising(self, queries: np.ndarray) -> np.ndarray:
         """For each query, the leaf reached by always following the higher bound."""
-        node = np.ones(len(queries), np.intp)
+        coordinates, node = _with_length(queries).T.copy(), np.ones(len(queries), np.intp)
         for _ in range(self.leaves.bit_length() - 1):
-            left, right = self.bound(2 * node, queries), self.bound(2 * node + 1, queries)
+            left, right = self._bound(2 * node, coordinates), self._bound(2 * node + 1, coordinates)
             node = 2 * node + (right > left * (1 + _SLACK))
         return node - self.leaves
 
@@ -129,17 +120,37 @@ class BoxTree:
 
         The caller may raise the floors between leaves.
         """
-        pending = [(1, np.arange(len(queries)))]
+        coordinates, pending = _with_length(queries).T.copy(), [(1, np.arange(len(queries)))]
         while pending:
             node, rows = pending.pop()
-            promise = similarity.promise(self.bound(node, queries[rows]))
-            wins_tie = (promise == floor[rows]) & (self.first[node] < floor_id[rows])
-            rows = rows[((promise > floor[rows]) | wins_tie) & (promise >= similarity.lowest)]
+            promise = similarity.promise(self._bound(node, coordinates.take(rows, axis=1)))
+            to_beat = floor[rows]
+            wins, tied = promise > to_beat, np.flatnonzero(promise == to_beat)
+            wins[tied] = self.first[node] < floor_id[rows[tied]]
+            rows = rows[wins & (promise >= similarity.lowest)]
             if len(rows) and node >= self.leaves:
                 yield node - self.leaves, rows
             elif len(rows):
                 pending += [(2 * node + 1, rows), (2 * node, rows)]
 
+    def _bound(self, node: int | np.ndarray, coordinates: np.ndarray) -> np.ndarray:
+        """The lesser of the dot product with the box's top corner, and that with a vector of the
+        greatest length at the box's distance from the query's direction.
+
+        ``coordinates`` has a row per component and a last row with the queries' lengths.
+        """
+        *components, length = coordinates
+        radius = self.radius[node]
+        stretch = radius / np.where(length > 0, length, 1)
+        at_corner, squared_gap = np.zeros((2, len(length)))
+        for j, weights in enumerate(components):
+            low, high, aim = self.low[:, j][node], self.high[:, j][node], weights * stretch
+            at_corner += weights * high
+            aim -= np.minimum(np.maximum(aim, low), high)
+            squared_gap += aim * aim
+        reach = radius * (1 + _SLACK) - squared_gap / (2 * radius + _TINY)
+        return np.minimum(at_corner, length * reach)
+
 
 class ShardSearch:
     """The ``count`` best candidates of one shard for each query, ties to the earlier candidate.
