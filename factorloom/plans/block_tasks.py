@@ -15,7 +15,9 @@ These a block addresses to its own number, to keep them for later:
 ``user``, ``item``
     its own vectors;
 ``fixed_sums``
-    the column sums of the side that it was last updated against.
+    the column sums of the side that it was last updated against;
+``summed``
+    its ids' complete sums of rating times vector, in place of ``vectors`` and ``products``.
 """
 
 from __future__ import annotations
@@ -137,13 +139,26 @@ class Block:
 
     def receive(self, messages: pa.Table) -> HalfStep:
         """Add up what the other side sent."""
-        partners = _read(messages, "vectors", self.rank)
-        products = _multiply(self.rows, self.cols, self.ratings, partners, self.size)
-        for j, remote in enumerate(_read(messages, "products", self.rank).T):
-            products[:, j] += np.bincount(self.requested, remote, self.size)
+        products = _read(messages, "summed", self.rank)
+        if not len(products):
+            partners = _read(messages, "vectors", self.rank)
+            products = _multiply(self.rows, self.cols, self.ratings, partners, self.size)
+            for j, remote in enumerate(_read(messages, "products", self.rank).T):
+                products[:, j] += np.bincount(self.requested, remote, self.size)
         factors = _read(messages, self.side, self.rank)
         return HalfStep(factors, products, *_moments(messages, self.rank))
 
+    def condense(self, messages: pa.Table) -> pa.Table:
+        """Messages that mean the same but hold one sum per id, instead of one per id and sender."""
+        step = self.receive(messages)
+        moments = np.vstack([step.gram, step.fixed_sums])
+        rows = [
+            self._address("summed", step.products, [self.number], [self.size]),
+            self._address("moments", moments, [self.number], [self.rank + 1]),
+            *(_of_kind(messages, kind) for kind in ("user", "item", "fixed_sums")),
+        ]
+        return pa.concat_tables(table.cast(rows[0].schema) for table in rows)
+
     def keep(self, factors: np.ndarray) -> pa.Table:
         """The row that holds this block's vectors."""
         return self._address(self.side, factors, [self.number], [self.size])

@@ -53,10 +53,13 @@ _LAYOUT = f"struct<size int, {_CELLS}, requested binary, requesters binary, requ
 _BATCHES_BY_ROW_COUNT = ("spark.sql.execution.arrow.maxBytesPerBatch", str(2**31 - 1))
 # A task with fewer ratings than this spends more time starting than computing.
 _FEWEST_BLOCK_RATINGS = 50_000
+# With more blocks, their partial sums are added up before a checkpoint. That takes one more stage
+# and keeps the checkpoint to the size of the model.
+_MOST_UNCONDENSED_BLOCKS = 16
 
 
 def count_blocks(spark: SparkSession, entries: int, rank: int, partitions: int | None) -> int:
-    """How many blocks a matrix needs: ``partitions`` or one per core, more if they are too large.
+    """How many blocks a matrix needs: ``partitions``, by default one per core, or a multiple.
 
     Every block sends its Gram matrix to every other. Blocks of a very large matrix grow beyond
     the block setting so that these copies stay under a quarter of a vector per rating.
@@ -65,7 +68,7 @@ def count_blocks(spark: SparkSession, entries: int, rank: int, partitions: int |
         worthwhile = max(2, math.ceil(entries / _FEWEST_BLOCK_RATINGS))
         partitions = min(spark.sparkContext.defaultParallelism, worthwhile)
     block_ratings = max(BLOCK_VALUES.of(spark) / rank, 2 * math.sqrt(entries * rank))
-    return max(partitions, math.ceil(entries / block_ratings))
+    return partitions * math.ceil(entries / block_ratings / partitions)
 
 
 class BlockedMatrix:
@@ -188,6 +191,8 @@ class Alternation:
             messages = self._messages
             for side in ("item", "user") * min(interval, iterations - done):
                 messages = self._half_step(side, messages, rule)
+            if self.matrix.blocks > _MOST_UNCONDENSED_BLOCKS:
+                messages = self._condense(messages)
             with self.matrix.fixed_plan():
                 self._messages = self._checkpoint.take(messages)
 
@@ -218,9 +223,10 @@ class Alternation:
             matrix.linked[side].selectExpr("block", f"ids AS {side}") for side in _OTHER
         )
         columns = f"user {matrix.id_types['user']}, item {matrix.id_types['item']}"
+        kept = self._messages.where("kind IN ('user', 'item', 'moments', 'fixed_sums')")
         rows = (
             matrix.by_block(user_ids.unionByName(item_ids, allowMissingColumns=True))
-            .cogroup(matrix.by_block(self._messages.where("kind NOT IN ('vectors', 'products')")))
+            .cogroup(matrix.by_block(kept))
             .applyInArrow(
                 lambda ids, messages: unpack(ids, messages, rank, scales),
                 f"side string, {columns}, features array<double>",
@@ -257,6 +263,12 @@ class Alternation:
             lambda key, linked, received: open_block(key, linked).update(received, rule), _MESSAGES
         )
 
+    def _condense(self, messages: DataFrame) -> DataFrame:
+        open_block = self._opener("item")
+        return self._cogroup("item", messages).applyInArrow(
+            lambda key, linked, received: open_block(key, linked).condense(received), _MESSAGES
+        )
+
     def _cogroup(self, side: str, messages: DataFrame) -> PandasCogroupedOps:
         return self._layouts[side].cogroup(self.matrix.by_block(messages))
 

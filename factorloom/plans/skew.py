@@ -19,6 +19,8 @@ from factorloom.settings import HOT_KEY_ROWS
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 # A table is not sampled if, even at this row size, all of it would not make one hot key.
 _FEWEST_BYTES_PER_ROW = 8
+# The most of a table's files that one task of a shuffled join holds in a hash table.
+_TASK_HASH_BYTES = 16 * 2**20
 # The usual size of the part of a Parquet file that cannot be split between tasks.
 _ROW_GROUP_BYTES = 128 * 2**20
 
@@ -52,7 +54,10 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """How many partitions the session gives a shuffle before it merges small ones."""
+    conf = rows.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or conf.get("spark.sql.shuffle.partitions"))
 
 
 def on_every_core(rows: DataFrame, key: str) -> DataFrame:
@@ -107,18 +112,31 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    salts = shuffle_partitions(rows)
-    hot = find_hot_keys(rows if keys_from is None else keys_from, keys, salts)
-    if not hot:
-        return rows.join(table, keys, how)
-    # The salt is the number of the task. For a hot row it follows from the source partition, which
-    # separates even equal rows and, unlike a random number, is the same when a task is retried.
+    tasks = shuffle_partitions(rows)
+    hot = find_hot_keys(rows if keys_from is None else keys_from, keys, tasks)
+    # Hashing the table saves sorting the rows, but a hash table cannot spill.
+    fits_hash = estimated_bytes(table) <= tasks * _TASK_HASH_BYTES
+    if hot:
+        rows, table = _salted(rows, table, hot, tasks)
+        keys.append("_salt")
+    return rows.join(table.hint("shuffle_hash") if fits_hash else table, keys, how).drop("_salt")
+
+
+def _salted(
+    rows: DataFrame, table: DataFrame, hot: HotKeys, salts: int
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with a column ``_salt``, the number of the task that they go to.
+
+    A hot row's salt follows from its source partition. That separates even equal rows and, unlike
+    a random number, is the same when a task is retried.
+    """
     by_key = F.expr(f"int(pmod({hot.key_hash}, {salts}))")
     salt = F.when(hot.match, F.spark_partition_id() % salts).otherwise(by_key)
     copies = F.when(hot.match, F.expr(f"sequence(0, {salts - 1})")).otherwise(F.array(by_key))
-    left = rows.withColumn("_salt", salt).repartitionById(salts, "_salt")
-    right = table.withColumn("_salt", F.explode(copies)).repartitionById(salts, "_salt")
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+    return (
+        rows.withColumn("_salt", salt).repartitionById(salts, "_salt"),
+        table.withColumn("_salt", F.explode(copies)).repartitionById(salts, "_salt"),
+    )
 
 
 def count_before(

@@ -79,7 +79,7 @@ def test_known_error_on_the_purchases_from_a_fixed_start(spark, small_dir):
     assert error == pytest.approx(0.830457178, abs=1e-9)
 
 
-@pytest.mark.parametrize(("partitions", "reverse"), [(1, False), (5, True)])
+@pytest.mark.parametrize(("partitions", "reverse"), [(1, False), (5, True), (17, False)])
 def test_result_equals_dense_training_for_any_partitioning(spark, partitions, reverse):
     entries = skewed_entries()
     ratings, matrix = ratings_table(spark, entries[:: -1 if reverse else 1]), dense.dense(entries)
@@ -88,11 +88,12 @@ def test_result_equals_dense_training_for_any_partitioning(spark, partitions, re
     assert_close(arrays_of(model, matrix), dense.hals(matrix.values, *start, 6, sweeps=3))
 
 
-def test_a_hot_user_is_spread_over_the_item_blocks_without_changing_the_result(spark, large_scale):
+@pytest.mark.parametrize("partitions", [4, 17])
+def test_a_hot_user_is_spread_over_the_item_blocks(spark, large_scale, partitions):
     entries = [(user, f"item {item}", rating) for user, item, rating in skewed_entries()]
     ratings = ratings_table(spark, entries, "user int, item string, rating double")
     matrix = dense.dense(entries)
-    with training_matrix(ratings, len(entries), rank=3, partitions=4) as blocked:
+    with training_matrix(ratings, len(entries), rank=3, partitions=partitions) as blocked:
         run = HalsRun(blocked, rank=3, sweeps=2)
         start = arrays_of(run.model(), matrix)
         run.advance(2)
@@ -104,7 +105,7 @@ def test_a_hot_user_is_spread_over_the_item_blocks_without_changing_the_result(s
     assert max(held) < sum(held) / 2
 
 
-def test_training_survives_the_loss_of_its_cached_blocks_and_cleans_up(spark):
+def test_training_survives_the_loss_of_its_executor_state_and_cleans_up(spark):
     entries = skewed_entries()
     matrix, cached = dense.dense(entries), spark.sparkContext._jsc.getPersistentRDDs
     before = set(cached())
@@ -112,8 +113,10 @@ def test_training_survives_the_loss_of_its_cached_blocks_and_cleans_up(spark):
         run = HalsRun(blocked, rank=2)
         start = arrays_of(run.model(), matrix)
         run.advance()
+        executor = spark.sparkContext._jsc.sc().env()
+        executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
         for key in set(cached()) - before:
-            spark.sparkContext._jsc.sc().env().blockManager().master().removeRdd(key, True)
+            executor.blockManager().master().removeRdd(key, True)
         run.advance()
         model = run.model()
     assert set(cached()) <= before
