@@ -63,7 +63,7 @@ def one_blob(values: np.ndarray, dtype: type) -> pa.BinaryArray:
 
 def from_blobs(blobs: pa.ChunkedArray, dtype: type) -> np.ndarray:
     """The numbers in all rows, end to end."""
-    whole = blobs.combine_chunks()
+    whole = blobs.cast(pa.binary()).combine_chunks()
     if not whole.total_values_length:
         return np.empty(0, dtype)
     _, offsets, data = whole.buffers()

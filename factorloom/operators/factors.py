@@ -117,15 +117,24 @@ def normalize(model: Factorization) -> Factorization:
     return rescale(model, collect_sums(model.users, model.rank))
 
 
-def cross_product(ratings: DataFrame, partners: DataFrame, side: str, rank: int) -> DataFrame:
+def cross_product(
+    ratings: DataFrame,
+    partners: DataFrame,
+    side: str,
+    rank: int,
+    how: str = "left",
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
     """The product of the ratings and the other side's factor table ``partners``.
 
     One row per ``id`` of ``side`` with its number of ``entries`` and its ``products``, the sum of
-    rating times partner vector. A partner without a vector adds nothing.
+    rating times partner vector. A row whose partner has no vector adds nothing; with ``how`` set
+    to ``inner`` it is not counted either.
     """
     partner = other_side(side)
+    vectors_by_partner = partners.selectExpr(f"id AS {partner}", "features")
     return (
-        lookup(ratings, partners.selectExpr(f"id AS {partner}", "features"), partner, "left")
+        lookup(ratings, vectors_by_partner, partner, how, keys_from)
         .groupBy(F.col(side).alias("id"))
         .agg(
             F.count("*").alias("entries"),

@@ -22,15 +22,16 @@ from factorloom.plans.skew import lookup
 from factorloom.sources.committed import KeyedTable
 
 
-def fold_in(ratings: DataFrame, model: Factorization) -> DataFrame:
-    """A factor table for the users that the model lacks, fitted to convergence against its items.
+def fold_in(ratings: DataFrame, model: Factorization, side: str = "user") -> DataFrame:
+    """A factor table for the ids of ``side`` that the model lacks, fitted to convergence.
 
-    As in training, the items a user has not rated count as zeros.
+    The other side stays as it is and, as in training, its ids without a rating count as zeros.
     """
-    newcomers = lookup(ratings, model.users.selectExpr("id AS user"), "user", "left_anti")
-    item_gram = collect_gram(model.items, model.rank)
-    solved = per_vector(lambda products: exact_nnls(products, item_gram), model.rank, "products")
-    products = cross_product(newcomers, model.items, "user", model.rank)
+    newcomers = lookup(ratings, model.keyed(side).select(side), side, "left_anti")
+    fixed, rank = model.side(other_side(side)), model.rank
+    fixed_gram = collect_gram(fixed, rank)
+    solved = per_vector(lambda products: exact_nnls(products, fixed_gram), rank, "products")
+    products = cross_product(newcomers, fixed, side, rank, keys_from=ratings)
     return products.select("id", solved.alias("features"))
 
 
@@ -40,7 +41,8 @@ def refit(
     """A factor table for just these ``ids`` of ``side``, updated against the whole other side."""
     theirs = lookup(ratings, ids.withColumnRenamed("id", side), side, "left_semi")
     fixed, rank = model.side(other_side(side)), model.rank
-    problem = with_current(cross_product(theirs, fixed, side, rank), model.side(side), rank)
+    products = cross_product(theirs, fixed, side, rank, keys_from=ratings)
+    problem = with_current(products, model.side(side), rank)
     return problem.select("id", swept(collect_gram(fixed, rank), sweeps).alias("features"))
 
 

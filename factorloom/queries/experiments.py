@@ -80,6 +80,13 @@ def rank_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sweep_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report error and time after five iterations against the number of sweeps per update."""
+    trials = [t for sweeps in (1, 3, 10) for t in plan_trials("HALS", RANK, [5], 1, sweeps)]
+    results = run_trials(all_ratings(spark, data_dir), trials)
+    return results.select("sweeps", "entries", "train_ms", "relative_error", "cell_error")
+
+
 def best_restart_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -70,6 +70,12 @@ def fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights(users, floor=1e-12).withColumnRenamed("id", "user_id")
 
 
+def fold_in_new_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give vectors to the movies that the stored model lacks, so that they can be recommended."""
+    movies = fold_in(usable_ratings(spark, data_dir), stored_model(spark, data_dir), "item")
+    return weights(movies, floor=1e-12).withColumnRenamed("id", "movie_id")
+
+
 def refresh_user_factors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from factorloom.functions import vectors
-from factorloom.operators.factors import collect_gram, swept
+from factorloom.operators.factors import collect_gram, cross_product, swept
 from factorloom.operators.ratings import usable
 from factorloom.plans.lineage import materialize
-from factorloom.plans.skew import lookup
 from factorloom.sources.committed import KeyedTable
 from factorloom.streaming.runner import start
 
@@ -31,14 +30,7 @@ def track_users(
     item_gram = collect_gram(items, rank)
 
     def apply(batch: DataFrame, name: str) -> None:
-        sums = (
-            lookup(batch, items.selectExpr("id AS item", "features"), "item")
-            .groupBy(F.col("user").alias("id"))
-            .agg(
-                F.count("*").alias("entries"),
-                vectors.sum_of_vectors("features", rank, times="rating").alias("products"),
-            )
-        )
+        sums = cross_product(batch, items, "user", rank, how="inner")
         if users.exists():
             sums = materialize(sums)
             earlier = users.fetch(sums).selectExpr("id", "entries AS counted", "products AS summed")

@@ -77,6 +77,13 @@ def test_rank_selection(spark, data_dir):
         assert_explains(row, matrix_of(data_dir, TERMS), row.model_rank, 0.8)
 
 
+def test_sweep_selection(spark, small_dir):
+    rows = sorted(experiments.sweep_selection(spark, small_dir).collect())
+    assert [row.sweeps for row in rows] == [1, 3, 10]
+    assert rows[-1].cell_error < rows[0].cell_error
+    assert_explains(rows[-1], matrix_of(small_dir, RATINGS), 10, 0.85)
+
+
 def test_best_restart_reports_the_error_of_the_model_it_returns(spark, data_dir):
     matrix, result = matrix_of(data_dir, PLAYS), experiments.best_restart_model(spark, data_dir)
     users, items = sides_of(result, matrix)

@@ -112,17 +112,20 @@ def test_start_vectors_are_clipped_standard_normals(spark, data_dir):
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
-def test_folded_in_users_meet_the_conditions_of_optimality(spark, request, folder):
+@pytest.mark.parametrize(("side", "other"), [("user", "movie"), ("movie", "user")])
+def test_folded_in_vectors_meet_the_conditions_of_optimality(spark, request, folder, side, other):
     folder = request.getfixturevalue(folder)
-    matrix = matrix_of(folder, RATINGS)
-    new = ~np.isin(matrix.users, stored_vectors(folder, "user_factors")[0])
-    rows = factors.fold_in_new_users(spark, folder).toArrow().to_pandas()
-    wide = rows.pivot(index="user_id", columns="component", values="weight")
-    assert list(wide.index) == list(np.array(matrix.users)[new])
-
-    weights, movies = wide.to_numpy(), stored_vectors(folder, "movie_factors")[1]
-    products = matrix.values[new] @ stored_vectors(folder, "movie_factors", matrix.items)
-    gradient = weights @ (movies.T @ movies) - products
+    values, ids, partners = matrix_of(folder, RATINGS)
+    if side == "movie":
+        values, ids, partners = values.T, partners, ids
+    new = ~np.isin(ids, stored_vectors(folder, f"{side}_factors")[0])
+    rows = getattr(factors, f"fold_in_new_{side}s")(spark, folder).toArrow().to_pandas()
+    wide = rows.pivot(index=f"{side}_id", columns="component", values="weight")
+    assert list(wide.index) == list(np.array(ids)[new])
+
+    weights, fixed = wide.to_numpy(), stored_vectors(folder, f"{other}_factors")[1]
+    products = values[new] @ stored_vectors(folder, f"{other}_factors", partners)
+    gradient = weights @ (fixed.T @ fixed) - products
     assert (weights >= 0).all() and (gradient > -1e-9).all()
     assert np.abs(gradient[weights > 0]).max() < 1e-9
-    assert not weights[:, ~movies.any(axis=0)].any()
+    assert not weights[:, ~fixed.any(axis=0)].any()

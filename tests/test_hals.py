@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from factorloom.operators.matrix import cells
 from factorloom.operators.metrics import gradient_norm
 from factorloom.operators.pruning import dense_core
 from factorloom.plans.blocks import count_blocks
+from factorloom.plans.lineage import RollingCheckpoint
 from factorloom.queries.inputs import purchases
 from tests.support import dense
 from tests.support.compare import rows_of
@@ -123,6 +125,28 @@ def test_training_survives_the_loss_of_its_executor_state_and_cleans_up(spark):
     assert_close(arrays_of(model, matrix), dense.hals(matrix.values, *start, 2, sweeps=10))
 
 
+def test_a_half_step_is_one_shuffle_and_plans_do_not_grow(spark, monkeypatch):
+    plans, take = [], RollingCheckpoint.take
+
+    def recording(checkpoint, rows):
+        plans.append(operators(rows._jdf.queryExecution().executedPlan()))
+        return take(checkpoint, rows)
+
+    def operators(plan):
+        children = [plan.children().apply(at) for at in range(plan.children().size())]
+        return sum(map(operators, children), Counter([plan.nodeName()]))
+
+    with training_matrix(ratings_table(spark, TOY), len(TOY), rank=2) as blocked:
+        run = HalsRun(blocked, rank=2)
+        run.advance()
+        monkeypatch.setattr(RollingCheckpoint, "take", recording)
+        run.advance()
+        run.advance()
+    assert plans[0] == plans[1]
+    assert plans[0]["Exchange"] == plans[0]["InMemoryTableScan"] == 2
+    assert not plans[0]["BroadcastExchange"]
+
+
 def test_no_iterations_return_the_start_and_count_the_unusable_rows(spark):
     odd = [(None, 1, 1.0), (5, None, 1.0), (5, 1, None), (5, 1, math.nan), (5, 9, math.inf)]
     training = train(ratings_table(spark, TOY + odd), 3, max_iter=0, seed=42)
