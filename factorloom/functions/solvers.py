@@ -41,10 +41,11 @@ def projected_gradient(factors: np.ndarray, products: np.ndarray, gram: np.ndarr
     return np.where(factors > 0, gradient, np.minimum(gradient, 0.0))
 
 
-def exact_nnls(products: np.ndarray, gram: np.ndarray) -> np.ndarray:
+def exact_nnls(products: np.ndarray, gram: np.ndarray, definite: bool = False) -> np.ndarray:
     """Solve to convergence by the active-set method of Lawson and Hanson.
 
-    ``gram`` is one matrix for all rows or a stack with one per row, and may be singular.
+    ``gram`` is one matrix for all rows or a stack with one per row. It may be singular; if it
+    is known to be ``definite``, a start from all components rather than none saves most passes.
     """
     grams = np.broadcast_to(gram, (*products.shape, products.shape[1]))
     result = np.empty(products.shape)
@@ -54,14 +55,14 @@ def exact_nnls(products: np.ndarray, gram: np.ndarray) -> np.ndarray:
         length = np.sqrt(np.einsum("nii->ni", grams[chunk]))
         scale = np.divide(1.0, length, out=np.zeros_like(length), where=length > 0)
         balanced = grams[chunk] * scale[:, :, None] * scale[:, None, :]
-        result[chunk] = _active_set(products[chunk] * scale, balanced) * scale
+        result[chunk] = _active_set(products[chunk] * scale, balanced, definite) * scale
     return result
 
 
-def _active_set(products: np.ndarray, grams: np.ndarray) -> np.ndarray:
+def _active_set(products: np.ndarray, grams: np.ndarray, definite: bool) -> np.ndarray:
     count, rank = products.shape
-    weights = np.zeros((count, rank))
-    free = np.zeros((count, rank), dtype=bool)
+    weights = _drop_negatives(products, grams) if definite else np.zeros((count, rank))
+    free = weights > 0
     noise = 1e-13 * np.abs(products).max(axis=1)
     rows = np.arange(count)
     # Few rows need more than ``rank`` passes; the limit only ends cycling on rounding noise.
@@ -82,6 +83,15 @@ def _active_set(products: np.ndarray, grams: np.ndarray) -> np.ndarray:
     return weights
 
 
+def _drop_negatives(products: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """Solve without the constraint, and again without the negative weights until there are none."""
+    weights, rows = np.ones(products.shape), np.arange(len(products))
+    while len(rows):
+        weights[rows] = _solve_free(products[rows], grams[rows], weights[rows] > 0)
+        rows = rows[(weights[rows] < 0).any(axis=1)]
+    return weights
+
+
 def _solve_free(products: np.ndarray, grams: np.ndarray, free: np.ndarray) -> np.ndarray:
     """The unconstrained optimum over the free components, with the others held at zero."""
     identity = np.eye(free.shape[1])

@@ -43,3 +43,11 @@ def test_exact_solver_recovers_weights_of_nearly_parallel_and_badly_scaled_compo
     gram = fixed.T @ fixed
     solved = exact_nnls(weights / scales @ gram, gram)
     np.testing.assert_allclose(solved * scales, weights, atol=1e-6)
+
+
+def test_the_quick_start_for_definite_matrices_reaches_the_same_solution():
+    rng = np.random.default_rng(0)
+    fixed, products = rng.random((2000, 4, 10)), rng.normal(1, 1, (2000, 10))
+    grams = fixed.transpose(0, 2, 1) @ fixed + 0.04 * np.eye(10)
+    quick, careful = (exact_nnls(products, grams, definite) for definite in (True, False))
+    np.testing.assert_allclose(quick, careful, atol=1e-10)
