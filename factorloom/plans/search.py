@@ -30,6 +30,8 @@ _MAX_SHARD_DEPTH = 15
 _SAMPLE_PER_SHARD = 32
 # A task with fewer queries than this spends more time on its shard than on them.
 _FEWEST_TASK_QUERIES = 500
+# The most copies of a shard that a single task may have to write.
+_MOST_COPIES = 16
 
 
 def top_matches(
@@ -137,7 +139,9 @@ class _Search:
             .withColumn("task", F.expr("first_task + int(pmod(xxhash64(id), tasks))"))
             .select("task", "id", "features", "floor", "excluded")
         )
-        hosts = self.shards.join(plan, "shard").selectExpr(
+        cores = self.spark.sparkContext.defaultParallelism
+        shards = self.shards.repartition(cores, "id") if tasks > _MOST_COPIES else self.shards
+        hosts = shards.join(plan, "shard").selectExpr(
             "explode(sequence(first_task, first_task + tasks - 1)) AS task",
             "id AS match",
             "features AS vector",

@@ -72,8 +72,8 @@ def find_hot_keys(
 ) -> HotKeys:
     """Find the keys that would unbalance a split of ``rows`` into ``parts``.
 
-    At most ``4 * parts`` come back. Any other key has under a quarter of an even share, or fewer
-    rows than ``threshold``, which defaults to the hot-key setting.
+    At most ``4 * parts`` come back. Up to sampling error, any other key has under a quarter of an
+    even share, or fewer rows than ``threshold``, which defaults to the hot-key setting.
     """
     types = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'try_cast({quoted(k)} AS {types[k]})' for k in keys)})"

@@ -36,15 +36,15 @@ def csv_file(tmp_path):
 @pytest.fixture
 def started(monkeypatch):
     """The ``(max_iter, trial)`` of every trial started. The third to start is interrupted."""
-    calls, run = [], trials._Bench.run
+    calls, run = [], trials._TrialRunner.run
 
-    def recording(bench, trial):
+    def recording(runner, trial):
         calls.append((trial.max_iter, trial.trial))
         if len(calls) == 3:
             raise KeyboardInterrupt
-        return run(bench, trial)
+        return run(runner, trial)
 
-    monkeypatch.setattr(trials._Bench, "run", recording)
+    monkeypatch.setattr(trials._TrialRunner, "run", recording)
     return calls
 
 
