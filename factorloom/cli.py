@@ -55,6 +55,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command; by default the one on the process's command line."""
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     options = _parser().parse_args(arguments)
     options.run(start_session(master=options.master), options)

@@ -20,6 +20,8 @@ _SAVE_PREFIX = "iteration-"
 
 
 class BestRestart(NamedTuple):
+    """The published model, with the number and the error of the trial that made it."""
+
     model: Factorization
     trial: int
     relative_error: float | None

@@ -119,10 +119,12 @@ class NMFModel(Model, NMFParams, MLWritable, MLReadable["NMFModel"]):
 
     @property
     def userFactors(self) -> DataFrame:
+        """The users' factor table, ``(id, features)``."""
         return self.factors.users
 
     @property
     def itemFactors(self) -> DataFrame:
+        """The items' factor table, ``(id, features)``."""
         return self.factors.items
 
     def write(self) -> VersionWriter:

@@ -36,6 +36,7 @@ class Factorization:
         return cls(*(no_rows.selectExpr(f"{side} AS id", "features") for side in SIDES), rank)
 
     def side(self, name: str) -> DataFrame:
+        """The factor table of ``user`` or ``item``."""
         return {"user": self.users, "item": self.items}[name]
 
     def keyed(self, name: str) -> DataFrame:

@@ -24,6 +24,7 @@ def cells(ratings: DataFrame) -> DataFrame:
 
 
 def distinct_ids(ratings: DataFrame, side: str) -> DataFrame:
+    """The ids of ``side`` that occur in the ratings, in the column ``id``."""
     return ratings.select(F.col(side).alias("id")).distinct()
 
 

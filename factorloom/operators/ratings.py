@@ -17,6 +17,8 @@ log = logging.getLogger(__name__)
 
 
 class RowCounts(NamedTuple):
+    """How many rows have both ids and a finite rating, and how many do not."""
+
     usable: int
     unusable: int
 
@@ -49,6 +51,7 @@ def is_usable() -> Column:
 
 
 def usable(ratings: DataFrame) -> DataFrame:
+    """The rows that have both ids and a finite rating."""
     return ratings.where(is_usable())
 
 

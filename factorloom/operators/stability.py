@@ -6,7 +6,7 @@ pairs of restarts; ids are never paired, and the work is linear in their number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorloom.functions import vectors
@@ -40,7 +40,7 @@ def match_components(restarts: DataFrame, rank: int) -> DataFrame:
         .selectExpr(*_TRIALS, "component", "other_component", "round(dot / lengths, 9) AS cosine")
     )
 
-    def is_best(chooser: str, choice: str):
+    def is_best(chooser: str, choice: str) -> Column:
         by_cosine = Window.partitionBy(*_TRIALS, chooser).orderBy(F.desc("cosine"), choice)
         return F.row_number().over(by_cosine) == 1
 

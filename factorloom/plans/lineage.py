@@ -87,6 +87,7 @@ class RollingCheckpoint:
         self._latest: DataFrame | None = None
 
     def take(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` into the shared folder and return them without their lineage."""
         shared_folder(rows.sparkSession)
         saved = rows.checkpoint()
         self.release()

@@ -34,6 +34,7 @@ class Similarity(NamedTuple):
 
     @property
     def lowest(self) -> float:
+        """The least score that may be listed."""
         return 0.0 if self.with_zeros else _TINY
 
     def score(self, dots: np.ndarray) -> np.ndarray:

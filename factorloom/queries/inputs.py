@@ -37,6 +37,7 @@ def usable_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_model(spark: SparkSession, data_dir: str) -> Factorization:
+    """The older model of rank 10 that the data folder holds."""
     users, movies = (read_table(spark, data_dir, f"{side}_factors") for side in FILM_SIDES)
     return Factorization(users, movies, RANK)
 

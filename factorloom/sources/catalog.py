@@ -41,4 +41,5 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table under its declared schema, which saves the job that would infer one."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

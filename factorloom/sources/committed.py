@@ -24,6 +24,8 @@ _SUBFOLDER = re.compile(rf"(?P<number>\d{{10}})-(?P<name>{_NAME})-[0-9a-f]{{12}}
 
 
 class Commit(NamedTuple):
+    """One write: its place in the order, from 1, the name it was given, and its subfolder."""
+
     number: int
     name: str
     folder: str
@@ -46,9 +48,11 @@ class CommittedFolder:
         return max(self.commits(), default=None)
 
     def exists(self) -> bool:
+        """Whether any write is complete."""
         return bool(self.commits())
 
     def has(self, name: str) -> bool:
+        """Whether a write of this name is complete."""
         return any(commit.name == name for commit in self.commits())
 
     @contextmanager

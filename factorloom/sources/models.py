@@ -23,6 +23,7 @@ def write_factors(model: Factorization, folder: str) -> Factorization:
 
 
 def read_factors(spark: SparkSession, folder: str) -> Factorization:
+    """The model that :func:`write_factors` wrote below ``folder``."""
     users, items = (spark.read.parquet(child(folder, f"{side}Factors")) for side in SIDES)
     return Factorization(users, items, users.schema["features"].metadata["rank"])
 
@@ -31,6 +32,7 @@ class ModelStore(CommittedFolder):
     """Named versions of a model. Readers see both factor tables of a version or neither."""
 
     def publish(self, name: str, model: Factorization) -> Factorization:
+        """Add ``model`` as the latest version and return it as read from there."""
         with self.commit(name) as commit:
             return write_factors(model, commit.folder)
 

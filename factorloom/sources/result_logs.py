@@ -13,6 +13,7 @@ _RESULT_LINE = rf"\A(?:[0-9]{{1,18}},){{3}}(?:{DECIMAL}|NaN|Infinity)\z"
 
 
 def is_result_line() -> Column:
+    """True if ``line`` is exactly three counts and an error, without spaces."""
     return F.col("line").rlike(_RESULT_LINE)
 
 

@@ -58,8 +58,7 @@ def train_online(
         history.append(name, cells(batch))
         batches, trained = history.commits(), _last_fully_trained(models)
         so_far, last, is_full = history.read(), models.load() if trained else initial, False
-        # Both folders gain one commit per batch, so their numbers correspond.
-        if trained and _weight(history.read(batches[trained.number :]), last) < retrain_share:
+        if trained and _weight(history.read(_after(trained.name, batches)), last) < retrain_share:
             model = _touch_up(so_far, history.read(batches[-1:]), last, sweeps)
         elif entries := so_far.count():
             with training_matrix(so_far, entries, last.rank) as matrix:
@@ -81,6 +80,10 @@ def _last_fully_trained(models: ModelStore) -> Commit | None:
     return None
 
 
+def _after(name: str, commits: list[Commit]) -> list[Commit]:
+    return commits[[commit.name for commit in commits].index(name) + 1 :]
+
+
 def _weight(ratings: DataFrame, model: Factorization) -> float:
     """The ratings' sum of squared cells, relative to that of the model's predictions."""
     explained = prediction_totals(model).first().squared_predictions
