@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions import vectors
 from factorloom.operators.factors import Factorization
-from factorloom.operators.matrix import other_side
+from factorloom.operators.matrix import distinct_ids, other_side
+from factorloom.plans.lineage import materialize
 from factorloom.plans.search import top_matches
 from factorloom.plans.search_tasks import Similarity
+from factorloom.plans.skew import lookup
 
 
 def recommend(
@@ -40,6 +44,15 @@ def recommend(
     return found.selectExpr(f"id AS {side}", "place", f"match AS {partner}", "score")
 
 
+def only_users_of(
+    rows: DataFrame, model: Factorization, seen: DataFrame
+) -> tuple[Factorization, DataFrame]:
+    """Narrow the inputs of :func:`recommend` to the users who occur in ``rows``."""
+    ids = materialize(distinct_ids(rows, "user"))
+    users = model.users.join(ids, "id", "left_semi")
+    return replace(model, users=users), lookup(seen, ids.toDF("user"), "user", "left_semi")
+
+
 def most_similar(
     factors: DataFrame, rank: int, count: int = 10, *, tolerance: float = 0.0
 ) -> DataFrame:
@@ -69,8 +82,8 @@ def ranking_quality(
     ``recall`` and ``ndcg``, the normalised discounted cumulative gain.
     """
     pair = ["user", "item"]
-    seen = seen.select(pair).dropna()
     later = later.select(pair).dropna()
+    active, seen = only_users_of(later, model, seen.select(pair).dropna())
     relevant = (
         later.withColumn("seen", F.lit(False))
         .union(seen.withColumn("seen", F.lit(True)))
@@ -78,8 +91,7 @@ def ranking_quality(
         .agg(F.max("seen").alias("seen"))
         .where("NOT seen")
     )
-    active = model.users.join(later.selectExpr("user AS id").distinct(), "id", "left_semi")
-    listed = recommend(Factorization(active, model.items, model.rank), seen, "user", count)
+    listed = recommend(active, seen, "user", count)
     best_places = f"sequence(1, least(relevant, {count}))"
     ideal = f"aggregate({best_places}, 0D, (sum, place) -> sum + 1 / log2(place + 1))"
     return (
