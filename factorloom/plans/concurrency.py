@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,8 +17,11 @@ Result = TypeVar("Result")
 def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int = 4
 ) -> list[Result]:
-    """Apply ``work`` to each item, in threads that inherit the caller's job group and tags."""
+    """Apply ``work`` to each item, in threads that inherit the job group and scratch scope."""
     with ThreadPoolExecutor(threads) as pool:
-        # Wrapping once per item gives each thread its own copy of the job properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        # Wrapping once per item gives each thread its own copy of what it inherits.
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        ]
         return [future.result() for future in futures]

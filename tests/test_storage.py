@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from factorloom.operators.maintenance import merge_latest
+from factorloom.plans.concurrency import concurrently
 from factorloom.plans.lineage import RollingCheckpoint, materialize, scratch_scope, shared_folder
 from factorloom.queries import factors, factors_sql, preparation, preparation_sql
 from factorloom.queries.inputs import usable_ratings
@@ -83,7 +84,8 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
 def test_a_scope_removes_only_its_own_scratch_tables(spark):
     kept = materialize(spark.range(3))
     with scratch_scope(spark):
-        files = materialize(kept).inputFiles()
+        tables = [materialize(kept), *concurrently(spark, materialize, [kept])]
+        files = [file for made in tables for file in made.inputFiles()]
     assert files and not any(local_path(file).exists() for file in files)
     assert kept.count() == 3
 
