@@ -87,8 +87,9 @@ class BlockedMatrix:
         self._checkpoints: list[RollingCheckpoint] = []
 
         hot = find_hot_keys(ratings, ["user"], blocks)
-        hot_cells = ratings.where(hot.match).groupBy("user", "item")
-        with_users = self._pack(ratings.where(~hot.match), "user")
+        ordinary, crowded = hot.split(ratings)
+        hot_cells = crowded.groupBy("user", "item")
+        with_users = self._pack(ordinary, "user")
         with_items = self._pack(hot_cells.agg(F.sum("rating").alias("rating")), "item")
         # A block that is lost with its executor is rebuilt from here, position for position.
         with self.fixed_plan(), overridden(self.spark, *_BATCHES_BY_ROW_COUNT):

@@ -5,9 +5,13 @@ A sample only decides how the work is split. Every row takes part in every resul
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -17,6 +21,9 @@ from factorloom.settings import HOT_KEY_ROWS
 
 # The sample expects this many rows of a key that is just hot.
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+# A key is hot above half of a task's even share, and is then cut into quarters of that share.
+_HOT_SHARE = 1 / 2
+_PIECE_SHARE = 1 / 4
 # A table is not sampled if, even at this row size, all of it would not make one hot key.
 _FEWEST_BYTES_PER_ROW = 8
 # The most of a table's files that one task of a shuffled join holds in a hash table.
@@ -26,20 +33,37 @@ _ROW_GROUP_BYTES = 128 * 2**20
 
 
 class HotKeys(NamedTuple):
-    """The most frequent keys of a table, as 64-bit hashes so that any key takes eight bytes."""
+    """The hot keys of a table by their 64-bit hash, and over how many tasks each should spread."""
 
     key_hash: str
-    hashes: list[int]
+    salts: dict[int, int]
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.salts)
 
-    @property
-    def match(self) -> Column:
-        """True for the rows of a hot key, in any table that has the key columns."""
-        if not self.hashes:
-            return F.lit(False)
-        return F.expr(f"{self.key_hash} IN ({', '.join(f'{value}L' for value in self.hashes)})")
+    def marked(self, rows: DataFrame) -> DataFrame:
+        """Any table that has the key columns, with ``_salts``: 1 unless the row's key is hot."""
+        if not self:
+            return rows.withColumn("_salts", F.lit(1))
+        # At most two rows per task of the split that the keys were found for.
+        hot = pa.table({"_hot": list(self.salts), "_salts": list(self.salts.values())})
+        small = F.broadcast(rows.sparkSession.createDataFrame(hot))
+        joined = rows.join(small, F.expr(f"{self.key_hash} = _hot"), "left")
+        return joined.withColumn("_salts", F.expr("coalesce(_salts, 1)")).drop("_hot")
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the ordinary keys, and those of the hot ones."""
+        marked = self.marked(rows)
+        return marked.where("_salts = 1").drop("_salts"), marked.where("_salts > 1").drop("_salts")
+
+
+@dataclass(frozen=True)
+class _KeyColumn:
+    """The key hashes of a table, equal to others that come from the same plan and bytes."""
+
+    plan: int
+    size: int
+    hashes: DataFrame = field(compare=False)
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -67,30 +91,41 @@ def on_every_core(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column(key))
 
 
-def find_hot_keys(
-    rows: DataFrame, keys: Sequence[str], parts: int, threshold: int | None = None
-) -> HotKeys:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], parts: int) -> HotKeys:
     """Find the keys that would unbalance a split of ``rows`` into ``parts``.
 
-    At most ``4 * parts`` come back. Up to sampling error, any other key has under a quarter of an
-    even share, or fewer rows than ``threshold``, which defaults to the hot-key setting.
+    Up to sampling error, they are those with over half of an even share and at least as many rows
+    as the hot-key setting. There are at most ``2 * parts`` of them, with ``6 * parts`` salts in
+    all. An input is sampled once, however many joins ask about it.
     """
     types = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'try_cast({quoted(k)} AS {types[k]})' for k in keys)})"
-    threshold = threshold or HOT_KEY_ROWS.of(rows.sparkSession)
-    if estimated_bytes(rows) < threshold * _FEWEST_BYTES_PER_ROW:
-        return HotKeys(key_hash, [])
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
+    fewest_rows, size = HOT_KEY_ROWS.of(rows.sparkSession), estimated_bytes(rows)
+    if parts == 1 or size < fewest_rows * _FEWEST_BYTES_PER_ROW:
+        return HotKeys(key_hash, {})
+    hashes = rows.selectExpr(f"{key_hash} AS hash")
+    source = _KeyColumn(hashes.semanticHash(), size, hashes)
+    return HotKeys(key_hash, _sample_salts(source, parts, fewest_rows))
+
+
+@lru_cache(maxsize=32)
+def _sample_salts(source: _KeyColumn, parts: int, fewest_rows: int) -> dict[int, int]:
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / fewest_rows)
     frequent = (
-        rows.selectExpr(f"{key_hash} AS hash")
-        .sample(fraction, seed=0)
-        .groupBy("hash")
+        source.hashes.sample(fraction, seed=0)
+        .rollup("hash")
         .count()
-        .where(F.col("count") >= round(threshold * fraction))
+        .where(F.col("count") >= round(fewest_rows * fraction))
         .orderBy(F.desc("count"), "hash")
-        .limit(4 * parts)
+        .limit(math.ceil(parts / _HOT_SHARE) + 1)
     )
-    return HotKeys(key_hash, [row.hash for row in frequent.collect()])
+    counts = dict(frequent.collect())
+    even_share = counts.pop(None, 0) / parts
+    return {
+        key: min(parts, math.ceil(count / (_PIECE_SHARE * even_share)))
+        for key, count in counts.items()
+        if count > _HOT_SHARE * even_share
+    }
 
 
 def lookup(
@@ -102,8 +137,8 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key.
 
-    A small table is broadcast. Otherwise both sides are shuffled, the rows of hot keys under a
-    salt, and only those keys' table rows are repeated for each salt.
+    A small table is broadcast. Otherwise both sides are shuffled. A hot key gets salts in
+    proportion to its rows, and only its table row is repeated, once for each salt.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
@@ -123,19 +158,22 @@ def lookup(
 
 
 def _salted(
-    rows: DataFrame, table: DataFrame, hot: HotKeys, salts: int
+    rows: DataFrame, table: DataFrame, hot: HotKeys, tasks: int
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides of a join with a column ``_salt``, the number of the task that they go to.
 
     A hot row's salt follows from its source partition. That separates even equal rows and, unlike
     a random number, is the same when a task is retried.
     """
-    by_key = F.expr(f"int(pmod({hot.key_hash}, {salts}))")
-    salt = F.when(hot.match, F.spark_partition_id() % salts).otherwise(by_key)
-    copies = F.when(hot.match, F.expr(f"sequence(0, {salts - 1})")).otherwise(F.array(by_key))
+
+    def placed(side: DataFrame, salt: str) -> DataFrame:
+        task = F.expr(f"int((pmod({hot.key_hash}, {tasks}) + _salt) % {tasks})")
+        salted = hot.marked(side).withColumn("_salt", F.expr(salt)).drop("_salts")
+        return salted.withColumn("_salt", task).repartitionById(tasks, "_salt")
+
     return (
-        rows.withColumn("_salt", salt).repartitionById(salts, "_salt"),
-        table.withColumn("_salt", F.explode(copies)).repartitionById(salts, "_salt"),
+        placed(rows, "spark_partition_id() % _salts"),
+        placed(table, "explode(sequence(0, _salts - 1))"),
     )
 
 
@@ -183,9 +221,9 @@ def _aggregate_before(
         return rows.withColumn(name, whole_group)
 
     # Range bounds come from a sample, so the ranges are fixed in a table before their two uses.
+    ordinary, crowded = hot.split(rows)
     ranged = materialize(
-        rows.where(hot.match)
-        .withColumn("_range", F.spark_partition_id())
+        crowded.withColumn("_range", F.spark_partition_id())
         .repartitionByRange(ranges, *keys, *order, "_range")
         .withColumn("_range", F.spark_partition_id())
     )
@@ -203,7 +241,7 @@ def _aggregate_before(
         .withColumn(name, combine(F.col(name), F.col("_carry")))
         .drop("_range", "_group", "_carry")
     )
-    return rows.where(~hot.match).withColumn(name, whole_group).unionByName(split)
+    return ordinary.withColumn(name, whole_group).unionByName(split)
 
 
 def _earlier(keys: Sequence[Column | str], order: Sequence[Column | str]) -> WindowSpec:

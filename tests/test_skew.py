@@ -31,7 +31,26 @@ def largest_task(result):
 
 def test_only_frequent_keys_are_hot(rows, large_scale):
     hot = find_hot_keys(rows, ["key"], parts=8)
-    assert rows_of(rows.where(hot.match).select("key").distinct()) == [(None,), (0,)]
+    assert rows_of(hot.split(rows)[1].select("key").distinct()) == [(None,), (0,)]
+
+
+def test_evenly_loaded_keys_are_not_copied_however_many_rows_they_have(spark, large_scale):
+    even = spark.range(80_000).selectExpr("id % 800 AS key")
+    assert not find_hot_keys(even, ["key"], parts=200)
+
+
+@pytest.mark.parametrize("parts", [20, 200])
+def test_salts_follow_the_size_of_a_key_and_add_up_to_a_few_per_task(spark, large_scale, parts):
+    uneven = spark.range(1, 2**16).selectExpr("int(log2(id) * 4) AS key")
+    marked = find_hot_keys(uneven, ["key"], parts).marked(uneven.groupBy("key").count())
+    salts = [row["_salts"] for row in marked.orderBy("count").collect()]
+    assert salts == sorted(salts) and salts[0] == 1 and len(set(salts)) > 5
+    assert sum(salts) - len(salts) <= 6 * parts
+
+
+def test_an_input_is_sampled_once(rows, large_scale):
+    first, second = (find_hot_keys(rows.where("value >= 0"), ["key"], 8) for _ in range(2))
+    assert first and first.salts is second.salts
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
