@@ -10,6 +10,11 @@ import numpy as np
 
 # Rows solved together; their working set stays in the processor's cache.
 _CHUNK_ROWS = 8192
+# Few rows need more than one pass of the active-set method per component.
+_PASSES_PER_COMPONENT = 10
+# A gradient below this share of a row's largest product is rounding noise. A row on which the
+# method cycles is still accepted up to the second share.
+_NOISE, _MOST_NOISE = 1e-13, 1e-9
 
 
 def hals_sweeps(
@@ -46,6 +51,9 @@ def exact_nnls(products: np.ndarray, gram: np.ndarray, definite: bool = False) -
 
     ``gram`` is one matrix for all rows or a stack with one per row. It may be singular; if it
     is known to be ``definite``, a start from all components rather than none saves most passes.
+
+    Raises:
+        ArithmeticError: if a row is still not optimal when the passes are used up.
     """
     grams = np.broadcast_to(gram, (*products.shape, products.shape[1]))
     result = np.empty(products.shape)
@@ -63,23 +71,29 @@ def _active_set(products: np.ndarray, grams: np.ndarray, definite: bool) -> np.n
     count, rank = products.shape
     weights = _drop_negatives(products, grams) if definite else np.zeros((count, rank))
     free = weights > 0
-    noise = 1e-13 * np.abs(products).max(axis=1)
+    largest = np.abs(products).max(axis=1)
+
+    def descent(rows: np.ndarray) -> np.ndarray:
+        """How fast the objective falls along each weight that is held at zero."""
+        slopes = products[rows] - np.einsum("nij,nj->ni", grams[rows], weights[rows])
+        return np.where(free[rows], -np.inf, slopes)
+
     rows = np.arange(count)
-    # Few rows need more than ``rank`` passes; the limit only ends cycling on rounding noise.
-    for _ in range(10 * rank):
-        descent = products[rows] - np.einsum("nij,nj->ni", grams[rows], weights[rows])
-        descent[free[rows]] = -np.inf
-        improvable = descent.max(axis=1) > noise[rows]
+    for _ in range(_PASSES_PER_COMPONENT * rank):
+        slopes = descent(rows)
+        improvable = slopes.max(axis=1) > _NOISE * largest[rows]
         rows = rows[improvable]
         if not len(rows):
             break
-        free[rows, descent[improvable].argmax(axis=1)] = True
+        free[rows, slopes[improvable].argmax(axis=1)] = True
         moving = rows
         while len(moving):
             target = _solve_free(products[moving], grams[moving], free[moving])
             weights[moving], arrived = _step_towards(weights[moving], target)
             free[moving] = weights[moving] > 0
             moving = moving[~arrived]
+    if unsolved := np.count_nonzero(descent(rows).max(axis=1) > _MOST_NOISE * largest[rows]):
+        raise ArithmeticError(f"non-negative least squares did not converge for {unsolved} vectors")
     return weights
 
 

@@ -4,6 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
+from factorloom.functions import solvers
 from factorloom.functions.solvers import exact_nnls, hals_sweeps
 from tests.support import dense
 
@@ -51,3 +52,10 @@ def test_the_quick_start_for_definite_matrices_reaches_the_same_solution():
     grams = fixed.transpose(0, 2, 1) @ fixed + 0.04 * np.eye(10)
     quick, careful = (exact_nnls(products, grams, definite) for definite in (True, False))
     np.testing.assert_allclose(quick, careful, atol=1e-10)
+
+
+def test_a_solution_that_is_not_optimal_is_never_returned(monkeypatch):
+    monkeypatch.setattr(solvers, "_PASSES_PER_COMPONENT", 0)
+    assert not exact_nnls(-np.ones((1, 2)), np.eye(2)).any()
+    with pytest.raises(ArithmeticError, match="did not converge for 1 vectors"):
+        exact_nnls(np.ones((1, 2)), np.eye(2))
