@@ -1,9 +1,11 @@
-"""Top-k search between two tables of non-negative vectors, without forming all pairs.
+"""Top-k search between two tables of non-negative vectors, by bounds on groups of candidates.
 
 Candidates are cut into shards of similar vectors, each small enough for a task. A query first
 visits its most promising shard. The k-th score found there rules out every shard whose bound is
 lower, and the query then visits the rest. No candidate is skipped unless a bound proves that it
 cannot be listed. The queries of a popular shard are spread over as many tasks as they need.
+
+The bounds weaken as the rank grows. Pairs are never shuffled, but at high ranks most are scored.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from factorloom.functions import vectors
 from factorloom.functions.arrow import elements, positions, prepare_worker, to_matrix
 from factorloom.plans.lineage import materialize
 from factorloom.plans.search_tasks import BoxTree, ShardSearch, Similarity, Splits
-from factorloom.plans.skew import lookup
+from factorloom.plans.skew import count_before, lookup
 from factorloom.settings import SHARD_VECTORS
 
 # Together these bound the sample and the tree that tasks carry, whatever the number of candidates.
@@ -55,13 +57,17 @@ def top_matches(
     require_at_least(0, tolerance=similarity.tolerance)
     queries, candidates = queries.select("id", "features"), candidates.select("id", "features")
     search = _Search(candidates, excluded, rank, count, similarity)
-    first = search.visit(search.route_home(queries))
     if search.tree is None:
-        return first
+        return search.visit(search.route_home(queries))
 
-    first = materialize(first)
+    # A vector of zeros ties with every candidate, and would visit every shard to learn that.
+    is_zero = F.expr("array_max(features) = 0")
+    queries, zeros = queries.where(~is_zero), queries.where(is_zero).select("id")
+    first = materialize(search.visit(search.route_home(queries)))
     last_listed = first.where(F.col("place") == count).selectExpr("id", "score AS floor", "match")
     second = search.visit(search.route_onward(queries.join(last_listed, "id", "left")))
+    if similarity.with_zeros and not zeros.isEmpty():
+        second = second.union(_first_allowed(zeros, candidates, excluded, count))
     by_score = Window.partitionBy("id").orderBy(F.desc("score"), "match")
     return (
         first.union(second)
@@ -70,6 +76,27 @@ def top_matches(
     )
 
 
+def _first_allowed(
+    ids: DataFrame, candidates: DataFrame, excluded: DataFrame | None, count: int
+) -> DataFrame:
+    """Matches of score 0 that include each id's ``count`` smallest candidates that it may list.
+
+    Those lie among the first ``count`` candidates and one more for each excluded one.
+    """
+    if excluded is None:
+        excluded = ids.selectExpr("id", "id AS match")
+    barred = materialize(lookup(excluded, ids, "id", "left_semi").distinct())
+    further = count_before(barred, ["id"], ["match"], "position")
+    positions = ids.selectExpr("id", f"explode(sequence(0L, {count - 1})) AS position").union(
+        further.select("id", F.col("position") + count)
+    )
+    in_order = candidates.selectExpr("id AS match", "0 AS place")
+    numbered = materialize(count_before(in_order, ["place"], ["match"], "position"))
+    allowed = lookup(positions, numbered, "position").join(barred, ["id", "match"], "left_anti")
+    own_id = F.col("id").cast(ids.schema["id"].dataType)
+    return allowed.select(own_id, "place", "match", F.lit(0.0).alias("score"))
+
+
 class _Search:
     """The sharded candidates. A *visit* is a row ``(id, features, shard, floor)``."""
 

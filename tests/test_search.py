@@ -4,10 +4,11 @@ import numpy as np
 import pytest
 
 from factorloom import Factorization, most_similar, recommend
+from factorloom.plans.search import _Search
 from factorloom.plans.search_tasks import ShardSearch, Similarity
 from factorloom.settings import SHARD_VECTORS, overridden
 from tests.support.compare import rows_of
-from tests.support.dense import factor_table, table
+from tests.support.dense import factor_table, model_of, table
 
 
 def odd_vectors(rng, count):
@@ -105,6 +106,20 @@ def test_many_shards_with_string_ids_are_searched_exactly(spark, with_zero_score
     assert listed == [(u, place, names[i], score) for u, place, i, score in brute_force(scores, 7)]
 
 
+def test_a_vector_of_zeros_visits_no_shard(spark, large_scale, monkeypatch):
+    visitors, visit = set(), _Search.visit
+
+    def recording(search, visits):
+        visitors.update(row.id for row in visits.collect())
+        return visit(search, visits)
+
+    monkeypatch.setattr(_Search, "visit", recording)
+    model = model_of(spark, [[0] * 5, [1] * 5], odd_vectors(np.random.default_rng(0), 60))
+    seen = table(spark, [(0, 0), (0, 2), (0, 2), (0, 50)], "user long, item long")
+    listed = recommend(model, seen, count=3, with_zero_scores=True).where("user = 0")
+    assert rows_of(listed) == [(0, 1, 1, 0.0), (0, 2, 3, 0.0), (0, 3, 4, 0.0)] and visitors == {1}
+
+
 def test_neighbours_of_tiny_tables(spark):
     assert most_similar(factor_table(spark, [], []), rank=2).isEmpty()
     factors = factor_table(spark, [1, 2, 3], [[2, 0], [0, 0], [0, 5]])
