@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.operators import metrics
-from factorloom.operators.matrix import SIDES
 from factorloom.operators.scoring import explain, predict
-from factorloom.plans.skew import lookup
 from factorloom.queries.inputs import film_names, stored_model, usable_ratings
 from factorloom.sources.catalog import read_table
 
@@ -43,12 +41,8 @@ def reconstruction_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def residual_norm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the residual norm in the strict form, on the part of the matrix the model covers."""
-    ratings, model = usable_ratings(spark, data_dir), stored_model(spark, data_dir)
-    covered = ratings
-    for side in SIDES:
-        covered = lookup(covered, model.keyed(side).select(side), side, "left_semi", ratings)
-    return metrics.reconstruction_error(covered, model, strict=True).select("residual_norm")
+    """Measure the residual norm of the ratings that the stored model covers, and count the rest."""
+    return reconstruction_error(spark, data_dir).select("residual_norm", "unscored_rows")
 
 
 def monthly_relative_error(spark: SparkSession, data_dir: str) -> DataFrame:

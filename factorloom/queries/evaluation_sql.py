@@ -40,9 +40,7 @@ SELECT count(*) AS scored_rows, (SELECT count(*) FROM usable) - count(*) AS unsc
 FROM scored
 """
 
-RESIDUAL_NORM = f"""
-WITH {SCORED} SELECT sqrt(coalesce(sum(residual * residual), 0)) AS residual_norm FROM scored
-"""
+RESIDUAL_NORM = f"SELECT residual_norm, unscored_rows FROM ({RECONSTRUCTION_ERROR})"
 
 MONTHLY_RELATIVE_ERROR = f"""
 WITH {SCORED}

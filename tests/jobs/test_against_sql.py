@@ -5,6 +5,7 @@ from importlib import import_module
 import pytest
 
 from factorloom.cli import jobs
+from factorloom.queries.evaluation import residual_norm
 from tests.support.compare import assert_matches_sql
 
 
@@ -29,3 +30,8 @@ def test_on_odd_rows_with_large_scale_plans(spark, odd_dir, large_scale, job):
     plan = result._jdf.queryExecution().executedPlan().toString()
     for slow in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert slow not in plan
+
+
+def test_the_residual_norm_takes_two_joins(spark, odd_dir):
+    plan = residual_norm(spark, odd_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 2
