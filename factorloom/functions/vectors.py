@@ -81,12 +81,20 @@ def random_start(id_name: str, side: str, rank: int, seed: int) -> Column:
     it does not depend on partitioning, so a retried task draws the same values. The id is hashed
     as text, which makes the integer width irrelevant.
     """
-    key = f"xxhash64(string({id_name}), '{side}', {int(seed)}L)"
-
-    def uniform(draw: int) -> str:
-        return f"(shiftrightunsigned(xxhash64({key}, {draw}), 12) + 0.5D) * {2.0**-52!r}D"
-
+    draws = [_uniform(id_name, side, seed, draw) for draw in range(2 * rank)]
     return vector(
-        f"greatest(0D, sqrt(-2 * ln({uniform(2 * j)})) * cos(2 * pi() * {uniform(2 * j + 1)}))"
-        for j in range(rank)
+        f"greatest(0D, sqrt(-2 * ln({radius})) * cos(2 * pi() * {angle}))"
+        for radius, angle in zip(draws[0::2], draws[1::2])
     )
+
+
+def positive_start(id_name: str, side: str, rank: int, seed: int) -> Column:
+    """Uniform weights above 0, as reproducible as :func:`random_start`, of about unit length."""
+    scale = (3 / rank) ** 0.5
+    return vector(f"{_uniform(id_name, side, seed, j)} * {scale!r}D" for j in range(rank))
+
+
+def _uniform(id_name: str, side: str, seed: int, draw: int) -> str:
+    """SQL for a number strictly between 0 and 1."""
+    key = f"xxhash64(string({id_name}), '{side}', {int(seed)}L)"
+    return f"(shiftrightunsigned(xxhash64({key}, {draw}), 12) + 0.5D) * {2.0**-52!r}D"

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
+from factorloom.arguments import STORAGE_LEVELS
 from factorloom.functions.ids import checked_id
-from factorloom.ml.params import STORAGE_LEVELS, NMFParams
+from factorloom.ml.params import NMFParams
 from factorloom.ml.persistence import VersionReader, VersionWriter
 from factorloom.operators.factors import Factorization
 from factorloom.operators.hals import train

@@ -5,15 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import Any, Self
 
-from pyspark import StorageLevel
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasPredictionCol, HasSeed
 
-from factorloom.arguments import require_at_least
-
-STORAGE_LEVELS = {
-    name: level for name, level in vars(StorageLevel).items() if isinstance(level, StorageLevel)
-}
+from factorloom.arguments import STORAGE_LEVELS, require_at_least
 
 
 def _param(name: str, doc: str, convert: Callable[[Any], Any] = TypeConverters.toString) -> Param:

@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.arguments import require_at_least
+from factorloom.arguments import cache_level, require_at_least
 from factorloom.functions.solvers import hals_sweeps, projected_gradient
 from factorloom.operators.factors import Factorization, random_factors
 from factorloom.operators.matrix import SIDES
@@ -47,14 +47,12 @@ def training_matrix(
     entries: int,
     rank: int,
     partitions: int | None = None,
-    storage_level: StorageLevel = StorageLevel.MEMORY_AND_DISK,
+    storage_level: StorageLevel | str = "MEMORY_AND_DISK",
 ) -> Iterator[BlockedMatrix]:
     """The ``entries`` usable ratings, laid out once for any number of runs up to ``rank``."""
     require_at_least(1, rank=rank, partitions=partitions)
-    if storage_level == StorageLevel.NONE:
-        raise ValueError("training needs its ratings cached; the storage level cannot be NONE")
     blocks = count_blocks(ratings.sparkSession, entries, rank, partitions)
-    with BlockedMatrix(usable(ratings), blocks, storage_level) as matrix:
+    with BlockedMatrix(usable(ratings), blocks, cache_level(storage_level)) as matrix:
         yield matrix
 
 
@@ -156,7 +154,7 @@ def train(
     tol: float = 0.0,
     initial: Factorization | None = None,
     partitions: int | None = None,
-    storage_level: StorageLevel = StorageLevel.MEMORY_AND_DISK,
+    storage_level: StorageLevel | str = "MEMORY_AND_DISK",
     strict: bool = False,
 ) -> Training:
     """Factorize a ratings table. Ids may be integers or strings, and the two sides may differ.

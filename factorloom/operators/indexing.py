@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,67 +10,52 @@ from pyspark.sql import functions as F
 from factorloom.operators.matrix import SIDES
 from factorloom.plans.concurrency import concurrently
 from factorloom.plans.lineage import materialize, write_table
-from factorloom.plans.skew import lookup, sum_before
+from factorloom.plans.skew import count_before, lookup
 from factorloom.sources.filesystem import child
 
 
 @dataclass(frozen=True)
 class IndexedMatrix:
-    """Ratings with codes for ids, and the dictionary of each side that was recoded."""
+    """Ratings with codes for ids, and the dictionary of each side."""
 
     ratings: DataFrame
     dictionaries: dict[str, DataFrame]
 
     def decode(self) -> DataFrame:
         """The ratings under their original ids."""
-        rows = self.ratings
-        for side in self.dictionaries:
-            names = self.names(side).withColumnRenamed("code", side)
-            rows = lookup(rows, names, side, keys_from=self.ratings)
-            rows = rows.withColumn(side, F.col("name")).drop("name")
-        return rows.select(self.ratings.columns)
+        return _translated(self.ratings, self.dictionaries, "code", "name")
 
-    def names(self, side: str) -> DataFrame:
-        """Each ``code`` of ``side`` with the ``name`` it stands for."""
-        codes = "explode(sequence(code, code + codes - 1)) AS code"
-        return self.dictionaries[side].selectExpr(codes, "name")
 
-
-def dictionary(ratings: DataFrame, side: str, rows_per_code: int | None = None) -> DataFrame:
+def dictionary(ratings: DataFrame, side: str) -> DataFrame:
     """Each id of ``side`` as ``name``, with its number of ``entries`` and its ``code``.
 
-    Codes count from 0 in the order of the names, so they depend on the set of names alone. An id
-    with over ``rows_per_code`` entries gets several consecutive codes; ``codes`` says how many.
+    Codes count from 0 in the order of the names, so they depend on the set of names alone.
     """
-    codes = f"int(ceil(entries / {rows_per_code}))" if rows_per_code else "1"
     names = ratings.groupBy(F.col(side).alias("name")).agg(F.count("*").alias("entries"))
-    names = materialize(names.selectExpr(f"'{side}' AS side", "*", f"{codes} AS codes"))
+    names = materialize(names.selectExpr(f"'{side}' AS side", "*"))
     overflow = f"raise_error('too many {side} ids for 32-bit codes')"
-    return sum_before(names, F.col("codes"), ["side"], ["name"], "code").withColumn(
-        "code", F.expr(f"if(code + codes <= {2**31}, int(code), {overflow})")
+    return count_before(names, ["side"], ["name"], "code").withColumn(
+        "code", F.expr(f"if(code < {2**31}, int(code), {overflow})")
     )
 
 
-def index_ratings(
-    ratings: DataFrame, folder: str, rows_per_code: int | None = None, sides: Sequence[str] = SIDES
-) -> IndexedMatrix:
-    """Write the dictionaries of ``sides`` and the recoded ratings below the new ``folder``.
-
-    The rows of an id with several codes are spread evenly over them.
-    """
+def index_ratings(ratings: DataFrame, folder: str) -> IndexedMatrix:
+    """Write both dictionaries and the recoded ratings below the new ``folder``."""
 
     def write_dictionary(side: str) -> DataFrame:
-        return write_table(dictionary(ratings, side, rows_per_code), child(folder, f"{side}_ids"))
+        return write_table(dictionary(ratings, side), child(folder, f"{side}_ids"))
+
+    dictionaries = dict(zip(SIDES, concurrently(ratings.sparkSession, write_dictionary, SIDES)))
+    recoded = _translated(ratings, dictionaries, "name", "code")
+    return IndexedMatrix(write_table(recoded, child(folder, "ratings.parquet")), dictionaries)
+
 
-    dictionaries = dict(zip(sides, concurrently(ratings.sparkSession, write_dictionary, sides)))
-    rows = ratings.withColumn("_row", F.monotonically_increasing_id())
+def _translated(
+    ratings: DataFrame, dictionaries: dict[str, DataFrame], source: str, target: str
+) -> DataFrame:
+    rows = ratings
     for side, names in dictionaries.items():
-        spread = f"code + pmod(hash(_row, '{side}'), codes)"
-        codes = names.selectExpr(f"name AS {side}", "code", "codes")
-        rows = (
-            lookup(rows, codes, side, keys_from=ratings)
-            .withColumn(side, F.expr(spread if rows_per_code else "code"))
-            .drop("code", "codes")
-        )
-    recoded = write_table(rows.select(ratings.columns), child(folder, "ratings.parquet"))
-    return IndexedMatrix(recoded, dictionaries)
+        pairs = names.selectExpr(f"{source} AS {side}", f"{target} AS _translation")
+        rows = lookup(rows, pairs, side, keys_from=ratings)
+        rows = rows.withColumn(side, F.col("_translation")).drop("_translation")
+    return rows.select(ratings.columns)

@@ -8,7 +8,9 @@ matrix of doubles with a column per component. These kinds go to the other side:
 ``products``
     the sums of rating times vector over the sender's cells, one per id of the receiver;
 ``moments``
-    the sender's share of its side's Gram matrix and column sums.
+    terms or rows that together make up the sending side's Gram matrix and column sums;
+``shares``
+    the sender's term of some of those rows, for the one block that adds them up.
 
 These a block addresses to its own number, to keep them for later:
 
@@ -43,7 +45,9 @@ from factorloom.functions.arrow import (
     to_matrix,
 )
 
-CELL_FIELDS = ("rows", "cols", "ratings", "partner_counts")
+CELL_FIELDS = ("rows", "cols", "ratings", "partner_blocks", "partner_counts")
+# Up to this many blocks send their share of the moments straight to each other.
+MOST_DIRECT_BLOCKS = 16
 
 
 class HalfStep(NamedTuple):
@@ -59,7 +63,7 @@ Rule = Callable[[HalfStep], np.ndarray]
 Scales = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def pack(cells: pa.Table, blocks: int) -> pa.Table:
+def pack(cells: pa.Table) -> pa.Table:
     """One row for a block's ratings: cells by position, and their partners listed by block.
 
     Repeated cells add up. Ids and cells are sorted, so the order of arrival leaves no trace.
@@ -69,7 +73,8 @@ def pack(cells: pa.Table, blocks: int) -> pa.Table:
     partners = cells.group_by(["partner_block", "partner"], use_threads=False).aggregate([])
     partners = partners.sort_by([("partner_block", "ascending"), ("partner", "ascending")])
     partner_ids = partners["partner"].combine_chunks()
-    partner_counts = np.bincount(partners["partner_block"].to_numpy(), minlength=blocks)
+    partner_blocks, partner_counts = np.unique(partners["partner_block"], return_counts=True)
+    by_block = {"block": partner_blocks, "ids": to_lists(partner_ids, partner_counts)}
 
     rows = positions(cells["id"], ids).astype(np.int64)
     flat = rows * len(partner_ids) + positions(cells["partner"], partner_ids)
@@ -82,8 +87,9 @@ def pack(cells: pa.Table, blocks: int) -> pa.Table:
             "rows": one_blob(rows, np.int32),
             "cols": one_blob(cols, np.int32),
             "ratings": one_blob(np.bincount(cell, cells["rating"].to_numpy()), np.float64),
+            "partner_blocks": one_blob(partner_blocks, np.int32),
             "partner_counts": one_blob(partner_counts, np.int32),
-            "partners": one_list(to_lists(partner_ids, partner_counts)),
+            "partners": one_list(pa.record_batch(by_block).to_struct_array()),
         }
     )
 
@@ -125,6 +131,7 @@ class Block:
         self.size = sum(layout["layout.size"].to_pylist())
         self.rows, self.cols = integers("rows"), integers("cols")
         self.ratings = from_blobs(layout["layout.ratings"], np.float64)
+        self.partner_blocks = integers("partner_blocks")
         self.partner_counts = integers("partner_counts")
         self.requested = integers("requested")
         self.requesters, self.request_counts = integers("requesters"), integers("request_counts")
@@ -146,18 +153,17 @@ class Block:
             for j, remote in enumerate(_read(messages, "products", self.rank).T):
                 products[:, j] += np.bincount(self.requested, remote, self.size)
         factors = _read(messages, self.side, self.rank)
-        return HalfStep(factors, products, *_moments(messages, self.rank))
+        return HalfStep(factors, products, *moments(messages, self.rank))
 
     def condense(self, messages: pa.Table) -> pa.Table:
-        """Messages that mean the same but hold one sum per id, instead of one per id and sender."""
-        step = self.receive(messages)
-        moments = np.vstack([step.gram, step.fixed_sums])
-        rows = [
-            self._address("summed", step.products, [self.number], [self.size]),
-            self._address("moments", moments, [self.number], [self.rank + 1]),
-            *(_of_kind(messages, kind) for kind in ("user", "item", "fixed_sums")),
-        ]
-        return pa.concat_tables(table.cast(rows[0].schema) for table in rows)
+        """Keep one sum per id instead of one per id and sender. If shares of the moments came,
+        send their sum to every block."""
+        sent = [self._address("summed", self.receive(messages).products, [self.number], [self.size])]
+        if len(shares := _of_kind(messages, "shares")):
+            terms = _read(shares, "shares", self.rank).reshape(len(shares), -1, self.rank)
+            sent.append(self._to_everyone(terms.sum(axis=0)))
+        kept = [_of_kind(messages, kind) for kind in ("user", "item", "fixed_sums")]
+        return pa.concat_tables(table.cast(sent[0].schema) for table in sent + kept)
 
     def keep(self, factors: np.ndarray) -> pa.Table:
         """The row that holds this block's vectors."""
@@ -165,21 +171,28 @@ class Block:
 
     def send(self, factors: np.ndarray) -> pa.Table:
         """Keep ``factors`` and tell the other side what it needs to know about them."""
-        receivers = np.flatnonzero(self.partner_counts)
-        counts = self.partner_counts[receivers]
+        counts = self.partner_counts
         products = _multiply(self.cols, self.rows, self.ratings, factors, counts.sum())
         vectors = factors[self.requested]
-        moments = np.tile(np.vstack([factors.T @ factors, factors.sum(axis=0)]), (self.blocks, 1))
-        everyone = np.arange(self.blocks)
         return pa.concat_tables(
             [
                 self.keep(factors),
-                self._address("products", products, receivers, counts),
+                self._address("products", products, self.partner_blocks, counts),
                 self._address("vectors", vectors, self.requesters, self.request_counts),
-                self._address("moments", moments, everyone, np.full(self.blocks, self.rank + 1)),
+                self._contribute(np.vstack([factors.T @ factors, factors.sum(axis=0)])),
             ]
         )
 
+    def _contribute(self, share: np.ndarray) -> pa.Table:
+        if self.blocks <= MOST_DIRECT_BLOCKS:
+            return self._to_everyone(share)
+        parts = np.array_split(share, min(self.blocks, len(share)))
+        return self._address("shares", share, range(len(parts)), list(map(len, parts)))
+
+    def _to_everyone(self, rows: np.ndarray) -> pa.Table:
+        copies = np.tile(rows, (self.blocks, 1))
+        return self._address("moments", copies, range(self.blocks), [len(rows)] * self.blocks)
+
     def _address(
         self, kind: str, matrix: np.ndarray, receivers: ArrayLike, row_counts: ArrayLike
     ) -> pa.Table:
@@ -208,7 +221,7 @@ def unpack(ids: pa.Table, messages: pa.Table, rank: int, scales: Scales | None)
     prepare_worker()
     users, items = _read(messages, "user", rank), _read(messages, "item", rank)
     if scales:
-        scale = scales(_moments(messages, rank)[1], _read(messages, "fixed_sums", rank)[0])
+        scale = scales(moments(messages, rank)[1], _read(messages, "fixed_sums", rank)[0])
         users, items = users / scale, items * scale
     tables = []
     for side, matrix in (("user", users), ("item", items)):
@@ -227,10 +240,10 @@ def _read(messages: pa.Table, kind: str, rank: int) -> np.ndarray:
     return from_blobs(_of_kind(messages, kind)["values"], np.float64).reshape(-1, rank)
 
 
-def _moments(messages: pa.Table, rank: int) -> tuple[np.ndarray, np.ndarray]:
+def moments(messages: pa.Table, rank: int) -> tuple[np.ndarray, np.ndarray]:
     """The Gram matrix and the column sums of the whole side that sent the messages."""
-    moments = _read(messages, "moments", rank).reshape(-1, rank + 1, rank).sum(axis=0)
-    return moments[:-1], moments[-1]
+    total = _read(messages, "moments", rank).reshape(-1, rank + 1, rank).sum(axis=0)
+    return total[:-1], total[-1]
 
 
 def _multiply(

@@ -8,13 +8,16 @@ block, however many ratings it stands for.
 
 A hot item is therefore summed up within each block before anything moves. The ratings of a hot
 user are stored with their items instead, where the same holds for that user.
+
+Every block also needs the other side's Gram matrix. A handful of blocks just send each other their
+shares of it. More blocks take a second stage per half-step, in which the shares are added up once
+and each block is sent the sum, so that this traffic grows with the blocks and not with their square.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyspark import StorageLevel
@@ -25,16 +28,19 @@ from pyspark.sql.types import BinaryType, IntegerType, StringType, StructType
 from factorloom.functions.arrow import elements
 from factorloom.plans.block_tasks import (
     CELL_FIELDS,
+    MOST_DIRECT_BLOCKS,
     Block,
     HalfStep,
     Rule,
     Scales,
     align,
     link,
+    moments,
     pack,
     unpack,
 )
 from factorloom.plans.lineage import RollingCheckpoint, scratch_folder
+from factorloom.plans.sessions import fixed_plan_session, in_session
 from factorloom.plans.skew import find_hot_keys
 from factorloom.settings import BLOCK_VALUES, CHECKPOINT_INTERVAL, overridden
 from factorloom.sources.filesystem import child
@@ -53,22 +59,14 @@ _LAYOUT = f"struct<size int, {_CELLS}, requested binary, requesters binary, requ
 _BATCHES_BY_ROW_COUNT = ("spark.sql.execution.arrow.maxBytesPerBatch", str(2**31 - 1))
 # A task with fewer ratings than this spends more time starting than computing.
 _FEWEST_BLOCK_RATINGS = 50_000
-# With more blocks, their partial sums are added up before a checkpoint. That takes one more stage
-# and keeps the checkpoint to the size of the model.
-_MOST_UNCONDENSED_BLOCKS = 16
 
 
 def count_blocks(spark: SparkSession, entries: int, rank: int, partitions: int | None) -> int:
-    """How many blocks a matrix needs: ``partitions``, by default one per core, or a multiple.
-
-    Every block sends its Gram matrix to every other. Blocks of a very large matrix grow beyond
-    the block setting so that these copies stay under a quarter of a vector per rating.
-    """
+    """How many blocks a matrix needs: ``partitions``, by default one per core, or a multiple."""
     if partitions is None:
         worthwhile = max(2, math.ceil(entries / _FEWEST_BLOCK_RATINGS))
         partitions = min(spark.sparkContext.defaultParallelism, worthwhile)
-    block_ratings = max(BLOCK_VALUES.of(spark) / rank, 2 * math.sqrt(entries * rank))
-    return partitions * math.ceil(entries / block_ratings / partitions)
+    return partitions * math.ceil(entries * rank / BLOCK_VALUES.of(spark) / partitions)
 
 
 class BlockedMatrix:
@@ -80,25 +78,25 @@ class BlockedMatrix:
         blocks: int,
         storage_level: StorageLevel = StorageLevel.MEMORY_AND_DISK,
     ):
-        self.spark = ratings.sparkSession
+        self.caller = ratings.sparkSession
+        self.spark = fixed_plan_session(self.caller)
         self.blocks = blocks
         self.id_types = {side: dict(ratings.dtypes)[side] for side in _OTHER}
         self._block = F.col("block")
         self._checkpoints: list[RollingCheckpoint] = []
 
         hot = find_hot_keys(ratings, ["user"], blocks)
-        ordinary, crowded = hot.split(ratings)
+        ordinary, crowded = hot.split(in_session(ratings, self.spark))
         hot_cells = crowded.groupBy("user", "item")
         with_users = self._pack(ordinary, "user")
         with_items = self._pack(hot_cells.agg(F.sum("rating").alias("rating")), "item")
         # A block that is lost with its executor is rebuilt from here, position for position.
-        with self.fixed_plan(), overridden(self.spark, *_BATCHES_BY_ROW_COUNT):
+        with overridden(self.spark, *_BATCHES_BY_ROW_COUNT):
             packed = {
                 "user": self.new_checkpoint().take(with_users),
                 "item": self.new_checkpoint().take(with_items) if hot else _empty_like(with_items),
             }
-        with self.fixed_plan():
-            self.linked = {side: self._link(packed, side).persist(storage_level) for side in _OTHER}
+        self.linked = {side: self._link(packed, side).persist(storage_level) for side in _OTHER}
 
     def __enter__(self) -> BlockedMatrix:
         return self
@@ -115,7 +113,7 @@ class BlockedMatrix:
 
     def ids(self, side: str) -> DataFrame:
         """The distinct ids of ``side``, in the column ``id``."""
-        return self.linked[side].selectExpr("explode(ids) AS id")
+        return in_session(self.linked[side], self.caller).selectExpr("explode(ids) AS id")
 
     def ones(self, side: str) -> DataFrame:
         """A factor table of rank 1 that gives each id of ``side`` the weight 1."""
@@ -135,13 +133,8 @@ class BlockedMatrix:
         """Group rows by their ``block``, in the partition that caches that block."""
         return rows.repartitionById(self.blocks, self._block).groupBy(self._block)
 
-    def fixed_plan(self) -> AbstractContextManager[None]:
-        """Plan without adaptive execution, which would hide the partitioning of the cached blocks
-        and plan again after every half-step, although the blocks leave it nothing to decide."""
-        return overridden(self.spark, "spark.sql.adaptive.enabled", "false")
-
     def _pack(self, ratings: DataFrame, side: str) -> DataFrame:
-        other, blocks = _OTHER[side], self.blocks
+        other = _OTHER[side]
         cells = ratings.selectExpr(
             f"{self.block_of(side)} AS block",
             f"{side} AS id",
@@ -150,18 +143,14 @@ class BlockedMatrix:
             "double(rating) AS rating",
         )
         return self.by_block(cells).applyInArrow(
-            lambda group: pack(group, blocks),
+            pack,
             f"block int, ids array<{self.id_types[side]}>, {_CELLS}, "
-            f"partners array<array<{self.id_types[other]}>>",
+            f"partners array<struct<block int, ids array<{self.id_types[other]}>>>",
         )
 
     def _link(self, packed: dict[str, DataFrame], side: str) -> DataFrame:
-        requests = (
-            packed[_OTHER[side]]
-            .selectExpr("block AS sender", "partners")
-            .selectExpr("sender", "posexplode(partners) AS (block, ids)")
-            .where("size(ids) > 0")
-        )
+        askers = packed[_OTHER[side]].selectExpr("block AS sender", "partners")
+        requests = askers.selectExpr("sender", "inline(partners)")
         linked = (
             self.by_block(packed[side].drop("partners"))
             .cogroup(self.by_block(requests))
@@ -183,7 +172,8 @@ class Alternation:
         self._layouts = {
             side: linked.drop("ids").groupBy("block") for side, linked in matrix.linked.items()
         }
-        self._messages = self._start("user", users).union(self._start("item", items))
+        started = self._start("user", users).union(self._start("item", items))
+        self._messages = self._delivered("item", started)
 
     def advance(self, rule: Rule, iterations: int) -> None:
         """Replace each side's vectors by what ``rule`` returns for them, ``iterations`` times."""
@@ -191,11 +181,13 @@ class Alternation:
         for done in range(0, iterations, interval):
             messages = self._messages
             for side in ("item", "user") * min(interval, iterations - done):
-                messages = self._half_step(side, messages, rule)
-            if self.matrix.blocks > _MOST_UNCONDENSED_BLOCKS:
-                messages = self._condense(messages)
-            with self.matrix.fixed_plan():
-                self._messages = self._checkpoint.take(messages)
+                messages = self._delivered(_OTHER[side], self._half_step(side, messages, rule))
+            self._messages = self._checkpoint.take(messages)
+
+    def user_gram(self) -> np.ndarray:
+        """The Gram matrix of the users' current vectors."""
+        sent = self._messages.where("kind = 'moments' AND block = 0")
+        return moments(sent.toArrow(), self.rank)[0]
 
     def inspect(
         self, aggregate: Callable[[str], Column], *measures: Callable[[HalfStep], float]
@@ -210,8 +202,7 @@ class Alternation:
         measured = self._cogroup("item", self._messages.where("kind != 'user'")).applyInArrow(
             task, ", ".join(f"{name} double" for name in names)
         )
-        with self.matrix.fixed_plan():
-            return tuple(measured.agg(*map(aggregate, names)).first())
+        return tuple(measured.agg(*map(aggregate, names)).first())
 
     def factor_tables(self, scales: Scales | None = None) -> tuple[DataFrame, DataFrame]:
         """Write the current vectors as user and item factor tables.
@@ -234,10 +225,8 @@ class Alternation:
             )
         )
         folder = scratch_folder(matrix.spark)
-        with matrix.fixed_plan():
-            writer = rows.write.partitionBy("side").option("parquet.enable.dictionary", False)
-            writer.parquet(folder)
-        reader = matrix.spark.read.schema(f"{columns}, features array<double>")
+        rows.write.partitionBy("side").option("parquet.enable.dictionary", False).parquet(folder)
+        reader = matrix.caller.read.schema(f"{columns}, features array<double>")
         users, items = (
             reader.parquet(child(folder, f"side={side}")).selectExpr(f"{side} AS id", "features")
             for side in _OTHER
@@ -252,9 +241,11 @@ class Alternation:
             vectors = align(elements(linked["ids"]), table, block.rank)
             return block.send(vectors) if side == "user" else block.keep(vectors)
 
-        placed = factors.selectExpr(
-            f"try_cast(id AS {matrix.id_types[side]}) AS id", "features"
-        ).selectExpr(f"{matrix.block_of('id')} AS block", "id", "features")
+        placed = (
+            in_session(factors, matrix.spark)
+            .selectExpr(f"try_cast(id AS {matrix.id_types[side]}) AS id", "features")
+            .selectExpr(f"{matrix.block_of('id')} AS block", "id", "features")
+        )
         blocks = matrix.linked[side].groupBy("block")
         return blocks.cogroup(matrix.by_block(placed)).applyInArrow(task, _MESSAGES)
 
@@ -264,9 +255,12 @@ class Alternation:
             lambda key, linked, received: open_block(key, linked).update(received, rule), _MESSAGES
         )
 
-    def _condense(self, messages: DataFrame) -> DataFrame:
-        open_block = self._opener("item")
-        return self._cogroup("item", messages).applyInArrow(
+    def _delivered(self, side: str, messages: DataFrame) -> DataFrame:
+        """The messages to ``side`` in the form in which its blocks can use them."""
+        if self.matrix.blocks <= MOST_DIRECT_BLOCKS:
+            return messages
+        open_block = self._opener(side)
+        return self._cogroup(side, messages).applyInArrow(
             lambda key, linked, received: open_block(key, linked).condense(received), _MESSAGES
         )
 

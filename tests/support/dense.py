@@ -120,6 +120,19 @@ def least_objective(gram, products):
     return best
 
 
+def als_half_step(row, col, ratings, fixed, penalty=0.1):
+    """The best non-negative vector for each row number, by coordinate descent."""
+    rank, partners = fixed.shape[1], fixed[col]
+    best = np.zeros((row.max() + 1, rank))
+    grams, products = np.zeros((len(best), rank, rank)), np.zeros_like(best)
+    np.add.at(grams, row, partners[:, :, None] * partners[:, None, :] + penalty * np.eye(rank))
+    np.add.at(products, row, ratings[:, None] * partners)
+    for j in list(range(rank)) * 1000:
+        change = (products[:, j] - np.sum(grams[:, j] * best, axis=1)) / grams[:, j, j]
+        best[:, j] = np.maximum(0, best[:, j] + change)
+    return best
+
+
 def als_objective(row, col, ratings, users, items, penalty=0.1):
     residuals = ratings - np.sum(users[row] * items[col], axis=1)
     return np.sum(residuals**2) + penalty * (np.sum(users[row] ** 2) + np.sum(items[col] ** 2))
@@ -127,12 +140,6 @@ def als_objective(row, col, ratings, users, items, penalty=0.1):
 
 def als_gain_from_better_users(row, col, ratings, users, items, penalty=0.1):
     """By what share the ALS objective falls if the users are solved to convergence."""
-    rank, better = users.shape[1], users.copy()
-    grams, products = np.zeros((len(users), rank, rank)), np.zeros_like(users)
-    np.add.at(grams, row, items[col][:, :, None] * items[col][:, None, :] + penalty * np.eye(rank))
-    np.add.at(products, row, ratings[:, None] * items[col])
-    for j in list(range(rank)) * 200:
-        change = (products[:, j] - np.sum(grams[:, j] * better, axis=1)) / grams[:, j, j]
-        better[:, j] = np.maximum(0, better[:, j] + change)
+    better = als_half_step(row, col, ratings, items, penalty)
     before, after = (als_objective(row, col, ratings, u, items, penalty) for u in (users, better))
     return 1 - after / before

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from factorloom import train_als
-from factorloom.operators.als import AlsTrainer
+from factorloom.operators.als import AlsRun, AlsTrainer
 from factorloom.operators.indexing import index_ratings
 from factorloom.settings import HOT_KEY_ROWS, overridden
 from tests.support import dense
@@ -23,34 +23,50 @@ def problem():
     return entries, (row, col, ratings)
 
 
-def test_a_seed_fixes_the_result(spark, problem):
-    entries, _ = problem
-    trainer = AlsTrainer(ratings_table(spark, entries, SCHEMA), len(entries))
-    matrix = dense.dense(entries)
-    first, again, other = (arrays_of(trainer.fit(2, 2, seed=seed), matrix)[0] for seed in (1, 1, 2))
-    np.testing.assert_allclose(first, again, atol=1e-5)
-    assert not np.allclose(first, other, atol=1e-3)
+@pytest.mark.parametrize(
+    ("partitions", "hot_rows", "broadcast"), [(1, 10**6, "10m"), (8, 20, "10m"), (5, 20, "-1")]
+)
+def test_factors_equal_dense_als_however_the_work_is_split(
+    spark, problem, partitions, hot_rows, broadcast
+):
+    entries, (row, col, values) = problem
+    ratings, matrix = ratings_table(spark, entries, SCHEMA).repartition(8), dense.dense(entries)
+    with (
+        overridden(spark, HOT_KEY_ROWS.key, str(hot_rows)),
+        overridden(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast),
+        AlsTrainer(ratings, len(entries), 3, partitions) as trainer,
+    ):
+        run, losses = AlsRun(trainer, rank=3, seed=5), []
+        users, _ = arrays_of(train_als(ratings.coalesce(1), 3, max_iter=0, seed=5), matrix)
+        for _ in range(3):
+            items = dense.als_half_step(col, row, values, users)
+            users = dense.als_half_step(row, col, values, items)
+            run.advance()
+            found = arrays_of(run.model(), matrix)
+            for side, wanted in zip(found, (users, items)):
+                np.testing.assert_allclose(side, wanted, atol=1e-6)
+            losses.append(dense.als_objective(row, col, values, *found))
+    assert losses == sorted(losses, reverse=True)
 
 
-def test_splitting_hot_ids_reaches_the_same_objective(spark, problem):
-    entries, arrays = problem
-    ratings, matrix = ratings_table(spark, entries, SCHEMA), dense.dense(entries)
-    whole = arrays_of(train_als(ratings, rank=2, partitions=4), matrix)
-    with overridden(spark, HOT_KEY_ROWS.key, "500"):
-        split = arrays_of(train_als(ratings, rank=2, partitions=4), matrix)
-    assert dense.als_objective(*arrays, *split) == pytest.approx(
-        dense.als_objective(*arrays, *whole), rel=0.03
-    )
-    assert dense.als_gain_from_better_users(*arrays, *split) < 1e-12
+def test_the_sums_of_a_hot_id_are_spread_over_tasks(spark, problem, large_scale):
+    ratings = ratings_table(spark, problem[0], SCHEMA).repartition(16)
+    with AlsTrainer(ratings, len(problem[0]), partitions=8) as trainer:
+        for side in trainer.sides.values():
+            loads = side.rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+            assert max(load for _, load in loads.collect()) < len(problem[0]) / 4
 
 
-@pytest.mark.parametrize("rows_per_code", [None, 500])
-def test_indexing_is_dense_and_reversible(spark, large_scale, problem, tmp_path, rows_per_code):
+def test_another_seed_gives_another_start(spark, problem):
+    ratings, matrix = ratings_table(spark, problem[0], SCHEMA), dense.dense(problem[0])
+    first, other = (arrays_of(train_als(ratings, 2, 0, seed=seed), matrix)[0] for seed in (1, 2))
+    assert (first > 0).all() and not np.allclose(first, other, atol=1e-3)
+
+
+def test_indexing_is_dense_and_reversible(spark, large_scale, problem, tmp_path):
     ratings = ratings_table(spark, problem[0], SCHEMA)
-    indexed = index_ratings(ratings, str(tmp_path), rows_per_code)
+    indexed = index_ratings(ratings, str(tmp_path))
     assert rows_of(indexed.decode()) == rows_of(ratings)
-    for side in ("user", "item"):
-        codes = sorted(row.code for row in indexed.names(side).collect())
+    for names in indexed.dictionaries.values():
+        codes = sorted(row.code for row in names.collect())
         assert codes == list(range(len(codes)))
-        busiest = max(row["count"] for row in indexed.ratings.groupBy(side).count().collect())
-        assert busiest < 2 * rows_per_code if rows_per_code else busiest > 1800

@@ -25,7 +25,7 @@ SETTINGS = {
     "tol": 0.9,
     "seed": -(2**62),
     "intermediateStorageLevel": "DISK_ONLY",
-    "finalStorageLevel": "MEMORY_ONLY",
+    "finalStorageLevel": "MEMORY_ONLY_SER",
 }
 
 

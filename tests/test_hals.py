@@ -3,20 +3,22 @@
 import hashlib
 import math
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark import StorageLevel
 
-from factorloom import Factorization, all_cells_error, reconstruction_error, train
+from factorloom import Factorization, all_cells_error, reconstruction_error, train, train_als
 from factorloom.operators import factors
 from factorloom.operators.hals import HalsRun, train_rank_one, training_matrix
 from factorloom.operators.matrix import cells
 from factorloom.operators.metrics import gradient_norm
 from factorloom.operators.pruning import dense_core
-from factorloom.plans.blocks import count_blocks
+from factorloom.plans.blocks import Alternation, count_blocks
 from factorloom.plans.lineage import RollingCheckpoint
 from factorloom.queries.inputs import purchases
+from factorloom.settings import BLOCK_VALUES
 from tests.support import dense
 from tests.support.compare import rows_of
 from tests.support.dense import arrays_of, factor_table, model_of, ratings_table, vectors_of
@@ -193,6 +195,7 @@ def test_a_component_without_users_is_normalised_over_its_items(spark):
         {"ridge": -0.1},
         {"tol": math.nan},
         {"storage_level": StorageLevel.NONE},
+        {"storage_level": "IN_THE_CLOUDS"},
     ],
     ids=lambda bad: next(iter(bad)),
 )
@@ -208,10 +211,38 @@ def test_input_without_usable_rows_is_refused(spark, entries):
 
 
 @pytest.mark.parametrize("entries", [10**8, 10**10, 4 * 10**12])
-def test_blocks_stay_small_and_their_gram_copies_stay_a_fraction_of_the_data(spark, entries):
+def test_blocks_keep_to_their_setting_at_any_size(spark, entries):
     blocks = count_blocks(spark, entries, rank=10, partitions=4)
-    assert entries / blocks * 10 * 8 < 2**30
-    assert (blocks - 1) ** 2 * 10**2 <= entries * 10 / 4
+    assert 0.9 < entries * 10 / blocks / BLOCK_VALUES.default <= 1
+
+
+@pytest.mark.parametrize("blocks", [20, 60])
+def test_gram_rows_grow_linearly_with_the_blocks(spark, monkeypatch, blocks):
+    sent, delivered = [], Alternation._delivered
+
+    def recording(alternation, side, messages):
+        sent.extend([messages, delivered(alternation, side, messages)])
+        return sent[-1]
+
+    monkeypatch.setattr(Alternation, "_delivered", recording)
+    ratings = spark.range(2000).selectExpr("id AS user", "id AS item", "1D AS rating")
+    with training_matrix(ratings, 2000, rank=2, partitions=blocks) as blocked:
+        HalsRun(blocked, rank=2)
+        rows = [messages.where("kind IN ('shares', 'moments')").count() for messages in sent]
+    assert rows == [3 * blocks, 3 * blocks]
+
+
+@pytest.mark.parametrize("fit", [lambda ratings: train(ratings, 2, 1).model, partial(train_als, max_iter=1)])
+def test_training_never_touches_the_callers_settings(spark, monkeypatch, fit):
+    before, during, take = spark.conf.getAll, [], RollingCheckpoint.take
+
+    def recording(checkpoint, rows):
+        during.append(spark.conf.getAll)
+        return take(checkpoint, rows)
+
+    monkeypatch.setattr(RollingCheckpoint, "take", recording)
+    assert fit(ratings_table(spark, TOY)).users.sparkSession is spark
+    assert during and all(settings == before for settings in during)
 
 
 def test_pruning_follows_a_long_chain_to_its_end(spark):
