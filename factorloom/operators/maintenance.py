@@ -19,7 +19,7 @@ from factorloom.operators.factors import (
 from factorloom.operators.matrix import distinct_ids, other_side
 from factorloom.plans.lineage import materialize
 from factorloom.plans.skew import lookup
-from factorloom.sources.committed import KeyedTable
+from factorloom.sources.keyed import KeyedTable
 
 
 def fold_in(ratings: DataFrame, model: Factorization, side: str = "user") -> DataFrame:

@@ -21,7 +21,7 @@ from factorloom.queries.inputs import (
     stored_model,
     usable_ratings,
 )
-from factorloom.sources.committed import KeyedTable
+from factorloom.sources.keyed import KeyedTable
 
 # Users with a rating received from this day on have their vector refreshed.
 REFRESH_START = "2025-06-24"

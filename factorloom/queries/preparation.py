@@ -20,9 +20,9 @@ from factorloom.queries.inputs import (
     usable_ratings,
 )
 from factorloom.sources.catalog import read_table
-from factorloom.sources.committed import KeyedTable
 from factorloom.sources.deliveries import sort_lines
 from factorloom.sources.filesystem import child
+from factorloom.sources.keyed import KeyedTable
 
 
 def csv_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -20,8 +20,9 @@ from factorloom.queries.inputs import (
     stored_model,
 )
 from factorloom.sources.catalog import SCHEMAS, read_table, table_path
-from factorloom.sources.committed import AppendTable, KeyedTable
+from factorloom.sources.committed import AppendTable
 from factorloom.sources.filesystem import child
+from factorloom.sources.keyed import KeyedTable
 from factorloom.sources.models import ModelStore
 from factorloom.streaming.ingestion import convert_lines, count_events
 from factorloom.streaming.learning import train_online

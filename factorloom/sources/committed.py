@@ -9,12 +9,11 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from factorloom.sources.filesystem import child, create_marker, list_names
 
@@ -67,11 +66,6 @@ class CommittedFolder:
         create_marker(self.spark, child(self.path, _MARKERS, subfolder))
         self._markers = sorted({*self._markers, subfolder})
 
-    def _read(self, commits: Sequence[Commit]) -> DataFrame:
-        if not commits:
-            raise FileNotFoundError(f"{self.path} holds no complete write")
-        return self.spark.read.parquet(*(commit.folder for commit in commits))
-
 
 class AppendTable(CommittedFolder):
     """A table that only gains rows."""
@@ -82,77 +76,8 @@ class AppendTable(CommittedFolder):
             with self.commit(name) as commit:
                 rows.write.parquet(commit.folder)
 
-    def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
-        """The rows of some of the :meth:`commits`, by default of all."""
-        return self._read(self.commits() if commits is None else commits)
-
-
-class KeyedTable(CommittedFolder):
-    """A table with one row per non-null key.
-
-    An upsert writes only the changed rows, and reading takes each key's newest. After every
-    ``snapshot_every`` upserts the table is written out whole, and reading starts from there.
-    """
-
-    _SNAPSHOT = "snapshot"
-
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 20
-    ):
-        super().__init__(spark, path)
-        self.keys, self.snapshot_every = list(keys), snapshot_every
-
-    def upsert(self, name: str, rows: DataFrame) -> None:
-        """Insert or replace ``rows``, whose keys are unique, unless ``name`` was applied before."""
-        if name == self._SNAPSHOT:
-            raise ValueError(f"the name {name!r} is reserved")
-        if not self.has(name):
-            self._write(name, rows)
-            if len(self._since_snapshot(self.commits())) > self.snapshot_every:
-                self._write(self._SNAPSHOT, self.read())
-
-    def read(self, as_of: str | None = None) -> DataFrame:
-        """The current rows, or those right after the upsert named ``as_of``."""
-        base, *later = self._since_snapshot(self._up_to(as_of))
-        rows = self._read([base]).drop("_commit")
-        if not later:
-            return rows
-        changes = self._newest(self._read(later), len(later))
-        return rows.join(changes, self.keys, "left_anti").unionByName(changes).select(rows.columns)
-
-    def fetch(self, wanted: DataFrame) -> DataFrame:
-        """The current rows for the unique keys of ``wanted``.
-
-        If those are few, the table is only scanned and none of its other rows is shuffled.
-        """
-        commits = self._since_snapshot(self.commits())
-        found = self._read(commits).join(wanted.select(self.keys), self.keys, "left_semi")
-        return self._newest(found, len(commits))
-
-    def changes(self, name: str) -> DataFrame:
-        """The rows that the upsert ``name`` wrote."""
-        return self._read(self._up_to(name)[-1:]).drop("_commit")
-
-    def _newest(self, rows: DataFrame, commits: int) -> DataFrame:
-        if commits == 1:
-            return rows.drop("_commit")
-        values = F.struct(*rows.drop(*self.keys, "_commit").columns)
-        newest = rows.groupBy(self.keys).agg(F.max_by(values, "_commit").alias("_newest"))
-        return newest.select(*self.keys, "_newest.*")
-
-    def _write(self, name: str, rows: DataFrame) -> None:
-        with self.commit(name) as commit:
-            rows.withColumn("_commit", F.lit(commit.number)).write.parquet(commit.folder)
-
-    def _up_to(self, name: str | None) -> list[Commit]:
-        commits = self.commits()
-        if name is None:
-            return commits
-        names = [commit.name for commit in commits]
-        if name not in names:
-            raise KeyError(f"{self.path} has no upsert named {name!r}")
-        return commits[: names.index(name) + 1]
-
-    def _since_snapshot(self, commits: list[Commit]) -> list[Commit]:
-        snapshots = [i for i, commit in enumerate(commits) if commit.name == self._SNAPSHOT]
-        return commits[max(snapshots, default=0) :]
+    def read(self) -> DataFrame:
+        """The rows of all complete writes."""
+        if not (commits := self.commits()):
+            raise FileNotFoundError(f"{self.path} holds no complete write")
+        return self.spark.read.parquet(*(commit.folder for commit in commits))

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from factorloom.sources.committed import AppendTable, KeyedTable
+from factorloom.plans.lineage import materialize
+from factorloom.sources.committed import AppendTable
 from factorloom.sources.deliveries import land_lines
+from factorloom.sources.keyed import KeyedTable
 from factorloom.streaming.runner import start
 
 
@@ -39,25 +38,21 @@ def count_events(
     The stream has the columns ``event_id``, ``user``, ``item`` and ``time``. An event may be
     delivered again after any delay, so there is no watermark and its id stays in the state store.
     """
-    complete = events.select("event_id", "user", "item", "time").dropna(subset=["user", "item"])
-    counts = (
-        complete.mapInArrow(_without_copies, complete.schema)
-        .dropDuplicates(["event_id"])
-        .groupBy("user", "item")
-        .agg(F.count("*").alias("events"), F.max("time").alias("last_time"))
+    # Unlike dropDuplicates, an aggregate merges a flood of one event before the shuffle. The time
+    # is that of the batch, also when it is replayed, so an event is new while it has only one.
+    deliveries = (
+        events.dropna(subset=["user", "item"])
+        .withColumn("arrival", F.current_timestamp())
+        .groupBy("event_id", "user", "item", "time")
+        .agg(F.expr("min(arrival) = max(arrival) AS is_new"))
     )
 
-    def apply(changed: DataFrame, name: str) -> None:
-        matrix.upsert(name, changed)
-
-    return start(counts, matrix, apply, interval, stateful=True)
-
+    def apply(delivered: DataFrame, name: str) -> None:
+        new = delivered.where("is_new").selectExpr("user", "item", "1L AS events", "time AS last_time")
+        if matrix.exists():
+            new = materialize(new)
+            new = new.unionByName(matrix.fetch(new))
+        totals = F.sum("events").alias("events"), F.max("last_time").alias("last_time")
+        matrix.upsert(name, new.groupBy("user", "item").agg(*totals))
 
-def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop copies within each Arrow batch, before the shuffle.
-
-    A stream's ``dropDuplicates`` does not, and would send a flood of one event to a single task.
-    """
-    for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+    return start(deliveries, matrix, apply, interval, stateful=True)

@@ -1,36 +1,44 @@
 """A stream that keeps both sides of a model fitted to all ratings so far.
 
-Old ratings never lose weight, so each batch's cells join a stored matrix. Training on all of it
-after every batch would make small batches as costly as the whole history. So HALS continues on
-the whole matrix only once enough has arrived to matter, which happens ever more rarely as the
-matrix grows. In between, a batch refits just its own users and its new items.
+Old ratings never lose weight, so each batch is added to a stored matrix, on which HALS continues
+from the last model. That alone would keep the components on the patterns that came first. So the
+weakest component is then started afresh where the model falls shortest, for as long as that pays.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from factorloom.arguments import require_at_least
 from factorloom.functions import vectors
-from factorloom.operators.factors import Factorization, collect_sums, normalize
+from factorloom.operators.factors import Factorization, collect_gram
 from factorloom.operators.hals import HalsRun, training_matrix
-from factorloom.operators.maintenance import refit
-from factorloom.operators.matrix import cells, distinct_ids, norms
-from factorloom.operators.metrics import prediction_totals
+from factorloom.operators.matrix import SIDES, cells
 from factorloom.operators.ratings import usable
+from factorloom.operators.scoring import residuals
 from factorloom.plans.blocks import BlockedMatrix
 from factorloom.plans.lineage import materialize
-from factorloom.sources import filesystem
-from factorloom.sources.committed import AppendTable, Commit
 from factorloom.sources.filesystem import child
-from factorloom.sources.models import ModelStore, write_factors
+from factorloom.sources.keyed import KeyedTable
+from factorloom.sources.models import ModelStore
 from factorloom.streaming.runner import start
 
-_ITERATIONS_PER_CHECK = 4
-# An empty file that marks a version as trained on the whole matrix.
-_FULLY_TRAINED = "_FULLY_TRAINED"
+_ITERATIONS_PER_CHECK = 3
+# The mean of a random start weight, max(0, z) for a standard normal z.
+_MEAN_START_WEIGHT = 0.4
+
+
+class _Fit(NamedTuple):
+    """A model, and by how much its squared error over all cells is below that of predicting 0."""
+
+    model: Factorization
+    explained: float
 
 
 def train_online(
@@ -39,93 +47,93 @@ def train_online(
     models: ModelStore,
     sweeps: int = 10,
     *,
-    retrain_share: float = 0.05,
     tol: float = 0.01,
-    max_iter: int = 20,
+    max_iter: int = 300,
     interval: str | None = None,
 ) -> StreamingQuery:
     """After each batch, publish a normalised factorization of all ratings so far to ``models``.
 
     Args:
-        retrain_share: train on the whole matrix once the cells that arrived since the last time
-            have this share of the sum of squares that the model explains.
-        tol, max_iter: such training goes on while a few iterations add more than the share ``tol``
-            to what the model explains, for at most ``max_iter`` iterations.
+        tol: a few more iterations, or one more fresh component, are worth it while they add more
+            than this share to what the model explains.
+        max_iter: the stream fails, and publishes nothing, if one fit needs more iterations.
     """
-    history = AppendTable(ratings.sparkSession, child(models.path, "_cells"))
+    require_at_least(1, sweeps=sweeps, max_iter=max_iter)
+    history = KeyedTable(ratings.sparkSession, child(models.path, "_cells"), SIDES)
 
     def apply(batch: DataFrame, name: str) -> None:
-        history.append(name, cells(batch))
-        batches, trained = history.commits(), _last_fully_trained(models)
-        so_far, last, is_full = history.read(), models.load() if trained else initial, False
-        if trained and _weight(history.read(_after(trained.name, batches)), last) < retrain_share:
-            model = _touch_up(so_far, history.read(batches[-1:]), last, sweeps)
-        elif entries := so_far.count():
-            with training_matrix(so_far, entries, last.rank) as matrix:
-                model, is_full = _converge(matrix, last, sweeps, tol, max_iter), True
-        else:
-            model = Factorization.empty(so_far, last.rank)
-        with models.commit(name) as version:
-            write_factors(model, version.folder)
-            if is_full:
-                filesystem.create_marker(models.spark, child(version.folder, _FULLY_TRAINED))
+        changed = cells(batch)
+        if history.exists() and not history.has(name):
+            changed = materialize(changed)
+            changed = cells(changed.unionByName(history.fetch(changed)))
+        history.upsert(name, changed)
+        last = models.load() if models.exists() else initial
+        models.publish(name, refit_all(materialize(history.read()), last, sweeps, tol, max_iter))
 
     return start(usable(ratings).select("user", "item", "rating"), models, apply, interval)
 
 
-def _last_fully_trained(models: ModelStore) -> Commit | None:
-    for version in reversed(models.commits()):
-        if filesystem.exists(models.spark, child(version.folder, _FULLY_TRAINED)):
-            return version
-    return None
-
-
-def _after(name: str, commits: list[Commit]) -> list[Commit]:
-    return commits[[commit.name for commit in commits].index(name) + 1 :]
-
-
-def _weight(ratings: DataFrame, model: Factorization) -> float:
-    """The ratings' sum of squared cells, relative to that of the model's predictions."""
-    explained = prediction_totals(model).first().squared_predictions
-    return norms(ratings).first().cell_norm ** 2 / explained if explained else float("inf")
-
-
-def _touch_up(
-    ratings: DataFrame, batch: DataFrame, model: Factorization, sweeps: int
+def refit_all(
+    matrix_cells: DataFrame, last: Factorization, sweeps: int, tol: float, max_iter: int
 ) -> Factorization:
-    """Refit the batch's users on all their ratings, and then give vectors to its new items."""
-    touched = materialize(distinct_ids(batch, "user"))
-    refitted = materialize(refit(ratings, model, "user", touched, sweeps))
-    model = replace(model, users=model.users.join(touched, "id", "left_anti").union(refitted))
-    new = materialize(distinct_ids(batch, "item").join(model.items, "id", "left_anti"))
-    items = model.items.union(refit(batch, model, "item", new, sweeps))
-    return normalize(replace(model, items=items))
+    """A normalised model of exactly the ids of a table of cells, trained on from ``last``."""
+    entries = matrix_cells.count()
+    if not entries:
+        return Factorization.empty(matrix_cells, last.rank)
+    with training_matrix(matrix_cells, entries, last.rank) as matrix:
+        best = _converge(matrix, _with_random_starts(last, matrix), sweeps, tol, max_iter)
+        while True:
+            other = _converge(matrix, _reseeded(best.model, matrix_cells), sweeps, tol, max_iter)
+            if other.explained <= (1 + tol) * max(best.explained, 0):
+                return max(best, other, key=lambda fit: fit.explained).model
+            best = other
 
 
 def _converge(
-    matrix: BlockedMatrix, model: Factorization, sweeps: int, tol: float, max_iter: int
-) -> Factorization:
-    run = HalsRun(matrix, model.rank, sweeps, initial=_revived(model, matrix))
+    matrix: BlockedMatrix, initial: Factorization, sweeps: int, tol: float, max_iter: int
+) -> _Fit:
+    run = HalsRun(matrix, initial.rank, sweeps, initial=initial)
     run.advance(1)
-    before, explained = 0.0, run.explained()
-    while explained - before > tol * explained and run.iterations < max_iter:
+    explained = run.explained()
+    while run.iterations < max_iter:
         run.advance(min(_ITERATIONS_PER_CHECK, max_iter - run.iterations))
         before, explained = explained, run.explained()
-    return run.model()
+        if explained - before <= tol * abs(explained):
+            return _Fit(run.model(), explained)
+    raise RuntimeError(f"the online model did not converge in {max_iter} iterations")
 
 
-def _revived(model: Factorization, matrix: BlockedMatrix) -> Factorization:
-    """The model with random weights in every component that no user of the matrix has.
+def _with_random_starts(model: Factorization, matrix: BlockedMatrix) -> Factorization:
+    """Give random weights, at the model's scale, to new and all-zero users and to dead components.
 
-    A few early ratings may leave a component at zero, from where no update would bring it back.
+    No update would move a group of new users and items away from zero. The items need no start of
+    their own, because they are updated first.
     """
     users = matrix.ids("user").join(model.users, "id", "left")
-    alive = collect_sums(users, model.rank) > 0
-    if alive.all():
-        return model
+    means = users.agg(*(F.avg(F.col("features")[j]) for j in range(model.rank))).first()
     mixed = vectors.vector(
-        f"coalesce(double(features[{j}]), 0D)" if keep else f"random[{j}]"
-        for j, keep in enumerate(alive)
+        f"if(array_max(features) > 0, features[{j}], random[{j}] * {mean / _MEAN_START_WEIGHT!r}D)"
+        if mean
+        else f"random[{j}]"
+        for j, mean in enumerate(means)
     )
     users = users.withColumn("random", vectors.random_start("id", "user", model.rank, seed=0))
     return replace(model, users=users.select("id", mixed.alias("features")))
+
+
+def _reseeded(model: Factorization, matrix_cells: DataFrame) -> Factorization:
+    """Start the weakest component again, from each user's share of what is predicted too low."""
+    squares = [collect_gram(model.side(side), model.rank).diagonal() for side in SIDES]
+    weakest = np.argmin(squares[0] * squares[1])
+
+    def replaced(table: DataFrame, weight: str) -> DataFrame:
+        kept = (weight if j == weakest else f"features[{j}]" for j in range(model.rank))
+        return table.select("id", vectors.vector(kept).alias("features"))
+
+    shortfalls = (
+        residuals(matrix_cells, model)
+        .groupBy(F.col("user").alias("id"))
+        .agg(F.expr("sum(pow(greatest(residual, 0), 2)) AS shortfall"))
+    )
+    users = replaced(model.users.join(shortfalls, "id"), "shortfall")
+    return Factorization(users, replaced(model.items, "0D"), model.rank)

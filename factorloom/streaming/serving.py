@@ -13,7 +13,8 @@ from factorloom.operators.factors import Factorization
 from factorloom.operators.metrics import error_sums, relative_error
 from factorloom.operators.ratings import usable
 from factorloom.operators.scoring import answer_requests, residuals
-from factorloom.sources.committed import AppendTable, KeyedTable
+from factorloom.sources.committed import AppendTable
+from factorloom.sources.keyed import KeyedTable
 from factorloom.streaming.runner import start
 
 

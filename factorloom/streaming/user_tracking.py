@@ -10,7 +10,7 @@ from factorloom.functions import vectors
 from factorloom.operators.factors import collect_gram, cross_product, swept
 from factorloom.operators.ratings import usable
 from factorloom.plans.lineage import materialize
-from factorloom.sources.committed import KeyedTable
+from factorloom.sources.keyed import KeyedTable
 from factorloom.streaming.runner import start
 
 

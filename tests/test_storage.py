@@ -11,7 +11,8 @@ from factorloom.plans.lineage import RollingCheckpoint, materialize, scratch_sco
 from factorloom.queries import factors, factors_sql, preparation, preparation_sql
 from factorloom.queries.inputs import usable_ratings
 from factorloom.settings import overridden
-from factorloom.sources.committed import AppendTable, KeyedTable
+from factorloom.sources.committed import AppendTable
+from factorloom.sources.keyed import KeyedTable
 from factorloom.sources.models import ModelStore
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.dense import model_of, table

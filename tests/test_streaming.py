@@ -1,23 +1,28 @@
 """Streams give the batch answer for any batching and order, and across stops at the worst time."""
 
+import os
 import shutil
 from pathlib import Path
-from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from factorloom import Factorization
 from factorloom.queries import streams, streams_sql
 from factorloom.queries.preparation_sql import CSV_REJECTS
 from factorloom.sources import committed
 from factorloom.sources.committed import AppendTable
+from factorloom.sources.keyed import KeyedTable
 from factorloom.sources.models import ModelStore
-from factorloom.streaming import learning
+from factorloom.streaming.learning import refit_all
+from factorloom.streaming.runner import read_parquet_stream
+from factorloom.streaming.user_tracking import track_users
 from tests.support.compare import assert_matches_sql, run_sql
-from tests.support.dense import dense
+from tests.support.dense import dense, factor_table, ratings_table
 from tests.support.matrices import RATINGS, assert_good_fit, matrix_of, sides_of
 
 
@@ -93,19 +98,54 @@ def test_online_training_recovers_from_tiny_first_batches(spark, small_dir, tmp_
     assert published == [f"batch-{number}" for number in range(5)]
 
 
-def test_light_batches_add_up_to_a_full_training(spark, small_dir, tmp_path, monkeypatch):
+def test_a_new_group_of_users_and_movies_gets_its_components(spark, small_dir, tmp_path):
     feed = Feed(spark, streams.stream_online_nmf, small_dir, "ratings", tmp_path)
-    schema = feed.waiting.schema
+    shifted = feed.waiting
+    for place, name in enumerate(["user_id", "movie_id"]):
+        shifted = shifted.set_column(place, name, pc.add(shifted[name], 2**50))
+    feed.waiting = pa.concat_tables([feed.waiting, shifted])
     feed.deliver()
-    users, items = sides_of(feed.run(), matrix_of(small_dir, RATINGS))
-    three_percent = float(np.sqrt(0.03 * np.sum((users @ items.T) ** 2)))
-
-    converge = Mock(wraps=learning._converge)
-    monkeypatch.setattr(learning, "_converge", converge)
-    for new_id, expected_trainings in ((-1, 0), (-2, 1)):
-        row = {"user_id": new_id, "movie_id": new_id, "rating": three_percent}
-        feed.waiting = pa.Table.from_pylist([row], schema)
+    matrix = dense(run_sql(feed.inbox.parent, RATINGS))
+    assert_good_fit(matrix, *sides_of(feed.run(), matrix))
+
+
+def test_a_cell_that_outgrows_the_others_takes_over_a_component(spark, odd_dir, tmp_path):
+    feed = Feed(spark, streams.stream_online_nmf, odd_dir, "ratings", tmp_path)
+    stored = pa.table({"id": range(10), "features": list(np.eye(10, dtype=np.float32))})
+    for side in ("user", "movie"):
+        pq.write_table(stored, feed.inbox.parent / f"{side}_factors.parquet")
+    for batch in ([(n, 5.0) for n in range(11)], [(10, 3.5)], [(10, 50.0)]):
+        rows = [{"user_id": n, "movie_id": n, "rating": rating} for n, rating in batch]
+        feed.waiting = pa.Table.from_pylist(rows, feed.waiting.schema)
         feed.deliver()
         matrix = dense(run_sql(feed.inbox.parent, RATINGS))
-        assert_good_fit(matrix, *sides_of(feed.run(), matrix))
-        assert converge.call_count == expected_trainings
+        assert_good_fit(matrix, *sides_of(feed.run(), matrix), share=0.99)
+
+
+def test_a_fit_that_has_not_converged_is_not_returned(spark):
+    cells = ratings_table(spark, [(n % 9, n % 7, 1.0 + n % 5) for n in range(40)])
+    with pytest.raises(RuntimeError, match="did not converge"):
+        refit_all(cells, Factorization.empty(cells, 3), sweeps=1, tol=1e-12, max_iter=2)
+
+
+def test_a_batch_reads_only_the_parts_that_it_touches(spark, tmp_path, monkeypatch):
+    schema, inbox = "user long, item long, rating double", tmp_path / "in"
+    inbox.mkdir()
+    for number, ids in enumerate([range(200), *([n % 2] for n in range(24))]):
+        rows = {"user": ids, "item": [0] * len(ids), "rating": [1.0] * len(ids)}
+        pq.write_table(pa.table(rows), inbox / f"{number}.parquet")
+        os.utime(inbox / f"{number}.parquet", (number, number))
+    users, files = KeyedTable(spark, tmp_path / "out", ["id"], snapshot_every=4), []
+
+    def fetch(wanted):
+        found = KeyedTable.fetch(users, wanted)
+        files.append(sum(users.path in file for file in found.inputFiles()))
+        return found
+
+    monkeypatch.setattr(users, "fetch", fetch)
+    stream = read_parquet_stream(spark, inbox, schema, files_per_batch=1)
+    track_users(stream, factor_table(spark, [0], [[1]]), 1, users).awaitTermination()
+    assert len(files) == 24 and max(files) == 4
+    written = [len(list(Path(commit.folder).rglob("*.parquet"))) for commit in users.commits()]
+    assert written[0] == 8 and set(written[1:]) == {1}
+    assert rows_of(users.read().select("id", "entries")) == [(n, 1 + 12 * (n < 2)) for n in range(200)]
