@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.experiments.launch import restarts
+from factorloom.experiments.launch import iteration_sweep, restarts
 from factorloom.experiments.long_runs import best_restart
+from factorloom.experiments.promotion import ModelRegistry, promote
 from factorloom.experiments.reports import frontier, summarize
 from factorloom.experiments.trials import ALGORITHMS, plan_trials, run_trials
 from factorloom.experiments.validation import (
@@ -20,7 +23,8 @@ from factorloom.operators.hals import train
 from factorloom.operators.matrix import cells
 from factorloom.operators.ratings import to_ratings
 from factorloom.operators.scoring import predict
-from factorloom.plans.lineage import materialize, output_folder
+from factorloom.operators.spectrum import error_floors
+from factorloom.plans.lineage import materialize, output_folder, scratch_folder
 from factorloom.queries.inputs import (
     HOLDOUT_START,
     RANK,
@@ -28,7 +32,8 @@ from factorloom.queries.inputs import (
     distinct_plays,
     film_names,
     model_rows,
-    purchases,
+    purchase_lines,
+    stored_model,
     story_terms,
 )
 from factorloom.sources.catalog import read_table, table_path
@@ -52,16 +57,39 @@ def als_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """See how much the start matters to a quick fit of the purchases: rank 3, two iterations."""
-    trials = plan_trials("HALS", rank=3, grid=[2], trials=2, sweeps=2)
-    return run_trials(purchases(spark, data_dir), trials).select(*_RESTART_COLUMNS, "cell_error")
+    """See how much the start matters to the purchases: three fits of ten iterations and sweeps."""
+    results = restarts(spark, _purchases_file(spark, data_dir), "HALS", RANK, trials=3)
+    return results.select(*_RESTART_COLUMNS, "cell_error")
 
 
-def purchase_iteration_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare both algorithms on the purchases at rank 3, after one and three iterations."""
-    trials = [t for name in ALGORITHMS for t in plan_trials(name, 3, range(1, 5, 2), 1, sweeps=5)]
-    return run_trials(purchases(spark, data_dir), trials).select(
-        "algorithm", "model_rank", "max_iter", "trial", "seed", "train_ms", "relative_error"
+def purchase_iteration_sweep(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Log both algorithms' time and error on the purchases after 1, 2, 4, 8 and 16 iterations."""
+    path, log = _purchases_file(spark, data_dir), output_dir or output_folder(spark, "sweep")
+    hals, als = (iteration_sweep(spark, path, name, RANK, log=log) for name in ALGORITHMS)
+    return hals.union(als).select(
+        "algorithm", "model_rank", "max_iter", "trial", "seed", "train_ms", "loss", "relative_error"
+    )
+
+
+def _purchases_file(spark: SparkSession, data_dir: str) -> str:
+    path = child(scratch_folder(spark), "purchases.parquet")
+    purchase_lines(spark, data_dir).write.parquet(path)
+    return path
+
+
+def partition_scaling(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Log both algorithms in 4, 10 and 20 partitions: the time depends on them, the errors do not."""
+    path, log = table_path(data_dir, "ratings"), output_dir or output_folder(spark, "scaling")
+    for name, partitions in product(ALGORITHMS, (4, 10, 20)):
+        # The one trial, number 1, adds its number to the seed.
+        iteration_sweep(spark, path, name, RANK, partitions, 10, 11, log=log, seed=-1)
+    logged = AppendTable(spark, log).read()
+    return logged.select(
+        "algorithm", "partitions", "entries", "train_ms", "relative_error", "cell_error"
     )
 
 
@@ -80,6 +108,11 @@ def rank_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def singular_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the lowest error that any factorization of the ratings can reach at ranks 1 to 20."""
+    return error_floors(all_ratings(spark, data_dir), max_rank=20)
+
+
 def sweep_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report error and time after five iterations against the number of sweeps per update."""
     trials = [t for sweeps in (1, 3, 10) for t in plan_trials("HALS", RANK, [5], 1, sweeps)]
@@ -113,6 +146,15 @@ def nmf_holdout_recommendations(spark: SparkSession, data_dir: str) -> DataFrame
     return film_names(confirmed_recommendations(model, training, held_out, count=10))
 
 
+def model_promotion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Retrain on what came up to May, and replace the stored model if June confirms more lists."""
+    training, held_out = split_at(all_ratings(spark, data_dir), F.col("received_at"), HOLDOUT_START)
+    candidate = train(training).model
+    registry = ModelRegistry(spark, output_dir or output_folder(spark, "registry"))
+    registry.add("stored", stored_model(spark, data_dir))
+    return promote(registry, "candidate", candidate, training, held_out)
+
+
 def als_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the ALS penalty by three-fold cross-validation, with folds by day of the month."""
     fold = F.dayofmonth("rated_at") % 3

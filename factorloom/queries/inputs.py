@@ -54,11 +54,16 @@ def story_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_ratings(counts, "story_key", "term", "freq")
 
 
-def purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order line as its customer's rating of the part, by quantity."""
     orders = read_table(spark, data_dir, "orders").withColumnRenamed("o_orderkey", "l_orderkey")
     lines = lookup(read_table(spark, data_dir, "lineitem"), orders, "l_orderkey")
-    return materialize(to_ratings(lines, "o_custkey", "l_partkey", "l_quantity"))
+    return to_ratings(lines, "o_custkey", "l_partkey", "l_quantity")
+
+
+def purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The :func:`purchase_lines`, joined once for a job that reads them several times."""
+    return materialize(purchase_lines(spark, data_dir))
 
 
 def film_names(rows: DataFrame) -> DataFrame:

@@ -27,15 +27,21 @@ def spark(tmp_path_factory):
         return start_session("factorloom-tests", "local[*]", options)
 
 
+def given_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the given tables")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def data_dir():
     """Tables that are large enough to show what a model has learned. TEST_SCALE picks others."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_SCALE", "sf0.01"))
+    return given_tables(os.environ.get("TEST_SCALE", "sf0.01"))
 
 
 @pytest.fixture(scope="session")

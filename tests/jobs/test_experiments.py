@@ -15,6 +15,7 @@ from tests.support.matrices import (
     assert_good_fit,
     matrix_of,
     sides_of,
+    stored_vectors,
 )
 
 EARLIER = f"{RATINGS} WHERE rated_at < TIMESTAMP '2025-06-01'"
@@ -52,12 +53,57 @@ def test_als_restarts(spark, data_dir):
     assert max(row.relative_error for row in rows) < 0.65 * error_of_the_mean(ratings)
 
 
-def test_quick_experiments_on_purchases(spark, small_dir):
-    for row in experiments.purchase_restarts(spark, small_dir).collect():
-        assert_explains(row, matrix_of(small_dir, PURCHASES), 3, 0.8)
-    sweep = experiments.purchase_iteration_sweep(spark, small_dir).collect()
-    errors = {(row.algorithm, row.max_iter): row.relative_error for row in sweep}
-    assert errors["ALS", 3] < errors["ALS", 1] < errors["HALS", 3] < errors["HALS", 1]
+def test_restarts_on_purchases(spark, small_dir):
+    rows = experiments.purchase_restarts(spark, small_dir).collect()
+    assert_three_restarts(rows, run_sql(small_dir, PURCHASES)[2].to_numpy())
+    for row in rows:
+        assert_explains(row, matrix_of(small_dir, PURCHASES), 10, 0.85)
+
+
+def test_the_doubling_grid_on_purchases(spark, small_dir):
+    rows = experiments.purchase_iteration_sweep(spark, small_dir).toArrow().to_pandas()
+    assert set(rows.algorithm) == {"HALS", "ALS"} and set(rows.model_rank) == {10}
+    for _, curve in rows.sort_values("max_iter").groupby("algorithm"):
+        assert list(curve.max_iter) == [1, 2, 4, 8, 16] and (curve.loss.diff()[1:] < 0).all()
+
+
+def test_errors_do_not_depend_on_the_partitions(spark, small_dir):
+    rows = sorted(experiments.partition_scaling(spark, small_dir).collect())
+    assert [row[:2] for row in rows] == [(name, n) for name in ("ALS", "HALS") for n in (4, 10, 20)]
+    for first, *others in (rows[:3], rows[3:]):
+        assert all(row[-2:] == pytest.approx(first[-2:], rel=1e-8) for row in others)
+    assert rows[0].relative_error < 0.65 * error_of_the_mean(run_sql(small_dir, RATINGS)[2].to_numpy())
+    assert_explains(rows[-1], matrix_of(small_dir, RATINGS), 10, 0.85)
+
+
+@pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
+def test_the_spectrum_equals_a_dense_decomposition(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    values = matrix_of(folder, RATINGS).values
+    wanted = np.append(np.linalg.svd(values, compute_uv=False), np.zeros(20))[:20]
+    wanted[wanted < 1e-6 * wanted[0]] = 0
+    rows = experiments.singular_spectrum(spark, folder).toArrow().to_pandas()
+    np.testing.assert_allclose(rows.singular_value, wanted, rtol=1e-4)
+    np.testing.assert_allclose(rows.explained_share, np.cumsum(wanted**2) / np.sum(values**2), 1e-4)
+    np.testing.assert_allclose(rows.error_floor**2, 1 - rows.explained_share, atol=1e-12)
+
+
+def test_the_model_with_more_hits_is_current(spark, small_dir):
+    earlier, later = (
+        run_sql(small_dir, part.replace("WHERE rated_at", "WHERE received_at")).to_pandas()
+        for part in (EARLIER, LATER)
+    )
+    seen, wanted = (part.groupby("user_id").movie_id.agg(set) for part in (earlier, later))
+    movies, vectors = stored_vectors(small_dir, "movie_factors")
+    served = hits = 0
+    for user, vector in zip(*stored_vectors(small_dir, "user_factors")):
+        ranked = sorted((-score, movie) for score, movie in zip(vectors @ vector, movies) if score > 0)
+        listed = [movie for _, movie in ranked if movie not in seen.get(user, ())][:10]
+        if user in wanted.index:
+            served, hits = served + bool(listed), hits + len(wanted[user].intersection(listed))
+    candidate, stored = sorted(experiments.model_promotion(spark, small_dir).collect())
+    assert stored == ("stored", len(wanted), served, hits, hits >= candidate.hits)
+    assert candidate.hits > 0 and candidate.is_current != stored.is_current
 
 
 def test_each_algorithm_wins_on_the_error_it_minimises(spark, data_dir):

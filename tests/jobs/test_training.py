@@ -3,7 +3,10 @@
 import numpy as np
 import pytest
 
+from factorloom import to_ratings
+from factorloom.operators.factors import initialize
 from factorloom.queries import factors, streams, training
+from factorloom.queries.inputs import distinct_plays
 from factorloom.sources.models import ModelStore
 from tests.support import dense
 from tests.support.compare import run_sql
@@ -53,13 +56,18 @@ def test_estimator_fits_the_good_rows_and_quarantines_the_rest(spark, data_dir,
     assert sorted(quarantined["entry_id"].to_pylist()) == sorted(bad["entry_id"].to_pylist())
 
 
-def test_play_model_scores_exactly_the_requests_it_knows(spark, small_dir):
+def test_play_model_scores_the_requests_it_knows_like_dense_training(spark, small_dir):
     matrix = matrix_of(small_dir, PLAYS)
+    plays = to_ratings(distinct_plays(spark, small_dir), "user_id", "movie_id", rating_col="")
+    users, items = dense.hals(matrix.values, *dense.arrays_of(initialize(plays, 10), matrix), 10, 10)
+    users, items = dict(zip(matrix.users, users)), dict(zip(matrix.items, items))
     rows = training.predict_play_counts(spark, small_dir).collect()
     assert len(rows) == len(run_sql(small_dir, "FROM score_requests"))
+    assert max(row.prediction or 0 for row in rows) > 0.1
     for row in rows:
-        known = row.user_id in matrix.users and row.movie_id in matrix.items
-        assert row.prediction >= 0 if known else row.prediction is None
+        known = row.user_id in users and row.movie_id in items
+        wanted = users[row.user_id] @ items[row.movie_id] if known else None
+        assert row.prediction == pytest.approx(wanted, abs=1e-8)
 
 
 def test_early_stop_follows_the_dense_trace_and_publishes_its_end(spark, small_dir, tmp_path):

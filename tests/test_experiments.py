@@ -1,5 +1,8 @@
 """Sweeps, restarts and long runs: their figures, and what happens after a stop."""
 
+from pathlib import Path
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
@@ -8,6 +11,7 @@ from factorloom.cli import main
 from factorloom.experiments import trials
 from factorloom.experiments.launch import iteration_grid
 from factorloom.experiments.long_runs import best_restart, train_resumably
+from factorloom.experiments.promotion import ModelRegistry, promote
 from factorloom.experiments.validation import cross_validate_als
 from factorloom.operators.factors import initialize
 from factorloom.operators.hals import HalsRun
@@ -16,7 +20,7 @@ from factorloom.sources.models import ModelStore
 from factorloom.sources.result_logs import parse_results
 from tests.support import dense
 from tests.support.compare import rows_of
-from tests.support.dense import arrays_of, ratings_table
+from tests.support.dense import arrays_of, model_of, ratings_table
 
 ENTRIES = [(n % 9, n * n % 11 % 6, 1.0 + n % 5) for n in range(60)]
 MATRIX = dense.dense(ENTRIES)
@@ -85,6 +89,22 @@ def test_a_stopped_sweep_finishes_the_missing_runs_only(spark, csv_file, tmp_pat
     assert rows_of(rejected.select("line", "reason")) == [("1,2,oops", "bad_rating")]
 
 
+def test_new_partitions_or_new_ratings_train_and_append_again(spark, csv_file, tmp_path):
+    def sweep(partitions):
+        options = {"header": True, "log": str(tmp_path / "log"), "storage_level": "MEMORY_ONLY_SER"}
+        return iteration_sweep(spark, csv_file, "HALS", 2, partitions, 1, 2, **options).first()
+
+    first, resumed, repartitioned = sweep(2), sweep(2), sweep(4)
+    Path(csv_file).write_text(Path(csv_file).read_text().replace("5.0", "9.0").replace("oops", "?"))
+    rewritten = sweep(4)
+    assert first == resumed and (first.partitions, repartitioned.partitions) == (2, 4)
+    assert rewritten.rating_norm == pytest.approx(np.linalg.norm(np.where(VALUES == 5, 9, VALUES)))
+    logged = AppendTable(spark, tmp_path / "log").read().collect()
+    assert sorted(logged) == sorted([first, repartitioned, rewritten])
+    rejected = AppendTable(spark, tmp_path / "log" / "_rejected").read()
+    assert rows_of(rejected.select("line")) == [("1,2,?",), ("1,2,oops",)]
+
+
 def test_a_continued_run_equals_one_from_the_start(spark):
     planned = [trials.plan_trials("HALS", 2, [count], trials=1)[0] for count in (1, 2, 0)]
     for row in trials.run_trials(ratings_table(spark, ENTRIES), planned).collect():
@@ -139,6 +159,24 @@ def test_training_resumes_from_the_last_complete_save(spark, tmp_path, monkeypat
         np.testing.assert_allclose(found, wanted, atol=1e-10)
 
 
+def test_only_a_better_model_is_promoted_and_a_stop_leaves_the_old_one(spark, tmp_path, monkeypatch):
+    old, better = (model_of(spark, [[1]], items) for items in ([[3], [2], [1]], [[3], [1], [2]]))
+    split = ratings_table(spark, [(0, 0, 5.0)]), ratings_table(spark, [(0, 2, 4.0), (7, 1, 4.0)] * 2)
+    registry = ModelRegistry(spark, str(tmp_path))
+    registry.add("old", old)
+    tied = promote(registry, "same", old, *split, count=1)
+    assert rows_of(tied) == [("old", 2, 1, 0, True), ("same", 2, 1, 0, False)]
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(registry, "make_current", Mock(side_effect=KeyboardInterrupt))
+        promote(registry, "better", better, *split, count=1)
+    assert rows_of(registry.load().items) == rows_of(old.items)
+    won = promote(registry, "better", better, *split, count=1)
+    assert rows_of(won) == [("better", 2, 1, 1, True), ("old", 2, 1, 0, False)]
+    assert rows_of(registry.load().items) == rows_of(better.items)
+    assert rows_of(registry.load("old").items) == rows_of(old.items)
+
+
 def test_cross_validation_with_empty_folds(spark):
     ratings = ratings_table(spark, ENTRIES)
     scores = cross_validate_als(ratings, ratings.user * 0, 2, [0.1, 1.0], rank=1, max_iter=1)
