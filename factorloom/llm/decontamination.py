@@ -63,7 +63,8 @@ class LeakRule:
             twice as frequent as its median one; however often it was copied, it keeps its seeds.
         min_share: an alignment worth this share of the item's words is a copy,
         min_words: provided that it is worth this many words or the whole item.
-        enough_words: an alignment worth this many words is a copy, even of a much longer item.
+        enough_words: an alignment worth this many words is a copy even of a much longer item, if
+            its passage holds half as many seeds. A stock phrase that the item shares has none.
     """
 
     seed_words: int = 3
@@ -78,10 +79,11 @@ class LeakRule:
             1, seed_words=self.seed_words, min_words=self.min_words, enough_words=self.enough_words
         )
 
-    def least_score(self, item_words: np.ndarray) -> np.ndarray:
-        """The alignment score from which a passage is a copy of items of these lengths."""
+    def least_score(self, item_words: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+        """The score from which passages with so many seeds are copies of items of these lengths."""
         needed = np.maximum(self.min_share * item_words, np.minimum(self.min_words, item_words))
-        return MATCH * np.minimum(needed, self.enough_words)
+        is_rare = 2 * seeds >= self.enough_words
+        return MATCH * np.where(is_rare, np.minimum(needed, self.enough_words), needed)
 
 
 def find_leaks(
@@ -205,9 +207,9 @@ class _SeedIndex:
             sizes = stops[part] - starts[part]
             hits = np.repeat(text[part], sizes), np.repeat(first[part], sizes)
             passages = self._passages(words, *hits, self.postings[ranges(starts[part], sizes)])
-            in_text, item, start, stop = passages
+            in_text, item, start, stop, seeds = passages
             aligned = align(self.items.select(item), Stretches(hashes, start, stop - start))
-            good = aligned[:, 0] >= rule.least_score(self.items.lengths[item])
+            good = aligned[:, 0] >= rule.least_score(self.items.lengths[item], seeds)
             copies.append(np.column_stack([in_text, item, aligned])[good])
 
         best_last = np.unique(np.concatenate(copies), axis=0)
@@ -226,7 +228,7 @@ class _SeedIndex:
         self, words: Words, text: np.ndarray, first: np.ndarray, postings: np.ndarray
     ) -> tuple[np.ndarray, ...]:
         """Where each hit's item would lie if it had grown to twice its length, merged where such
-        places overlap: the text, the item, and the passage's first word and the one after it."""
+        places overlap: text, item, first word, the word after the last, and the number of hits."""
         _, item, earliest, latest = postings.T.astype(np.int64)
         start = np.maximum(first - 2 * latest, words.bounds[text])
         stop = np.minimum(first + 2 * (self.items.lengths[item] - earliest), words.bounds[text + 1])
@@ -234,7 +236,8 @@ class _SeedIndex:
         text, item, start, stop = text[ordered], item[ordered], start[ordered], stop[ordered]
         reach = np.maximum.accumulate(item << 32 | stop)
         opens = np.flatnonzero(np.append(True, (item << 32 | start)[1:] >= reach[:-1]))
-        return text[opens], item[opens], start[opens], np.maximum.reduceat(stop, opens)
+        hits = np.diff(opens, append=len(item))
+        return text[opens], item[opens], start[opens], np.maximum.reduceat(stop, opens), hits
 
     @cached_property
     def _posting_bounds(self) -> np.ndarray:
