@@ -26,15 +26,9 @@ from factorloom.arguments import require_at_least
 from factorloom.functions.arrow import from_blobs, prepare_worker, to_blobs
 from factorloom.functions.columns import column, total
 from factorloom.llm.arrays import offsets, run_sums
-from factorloom.llm.batches import (
-    count_groups,
-    dealt_out,
-    in_groups,
-    share,
-    text_of,
-    with_text_fields,
-)
+from factorloom.llm.batches import count_groups, dealt_out, in_groups, text_of, with_text_fields
 from factorloom.llm.count_filter import CountFilter
+from factorloom.llm.mapped_broadcast import MappedBroadcast
 from factorloom.llm.ngram_counts import MAX_ORDER, Shard, Tokens, count_ngrams, shard_of, shard_runs
 from factorloom.llm.words import number_hashes
 from factorloom.plans.lineage import materialize
@@ -130,7 +124,7 @@ def _score_in_place(texts: DataFrame, model: LanguageModel) -> DataFrame:
     spark, summary = texts.sparkSession, model.summary
     # One broadcast per shard, so that the whole model is never in this process at once.
     shared = {
-        row.shard: share(spark, Shard.of(pa.Table.from_pylist([row.asDict()])))
+        row.shard: MappedBroadcast(spark, [row[name] for name in Shard._fields])
         for row in model.shards.toLocalIterator(prefetchPartitions=True)
     }
 
@@ -139,8 +133,8 @@ def _score_in_place(texts: DataFrame, model: LanguageModel) -> DataFrame:
         shards, sizes = shard_runs(shard_of(keys, summary.n_shards))
         for shard, start, size in zip(shards.tolist(), offsets(sizes), sizes):
             if shard in shared:
-                own = slice(start, start + size)
-                answers[own] = shared[shard].value.answer(keys[own], summary.coding, summary.order)
+                own, held = slice(start, start + size), Shard(*shared[shard].arrays)
+                answers[own] = held.answer(keys[own], summary.coding, summary.order)
         return answers
 
     def score(part: pa.StringArray) -> Mapping[str, np.ndarray]:

@@ -8,7 +8,6 @@ and much smaller shuffle adds up how many different words follow each context.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -33,7 +32,6 @@ _TALLY_BYTES = 2**22
 _TALLIES = (
     "shard int, words binary, word_counts binary, contexts binary, endings binary, counts binary"
 )
-_SHARD_FIELDS = ("words", "word_counts", "count_filter", "successor_filter")
 
 
 class Tokens(NamedTuple):
@@ -83,8 +81,7 @@ def shard_runs(ascending_shards: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ascending_shards[starts], np.diff(starts, append=len(ascending_shards))
 
 
-@dataclass(frozen=True)
-class Shard:
+class Shard(NamedTuple):
     """Filters of n-gram counts and of successor counts, and the exact counts of single words."""
 
     words: np.ndarray
@@ -95,12 +92,13 @@ class Shard:
     @classmethod
     def of(cls, row: pa.Table) -> Shard:
         """From its row in the table of shards. A shard without any key has no row."""
-        words, counts, *filters = (from_blobs(row[name], np.uint64) for name in _SHARD_FIELDS)
-        return cls(words, counts, *(bits if len(bits) else np.zeros(1, np.uint64) for bits in filters))
+        return cls(*(from_blobs(row[name], np.uint64) for name in cls._fields))
 
     def answer(self, keys: np.ndarray, coding: CountFilter, order: int) -> np.ndarray:
         """A row per key: its approximate count and number of successors, and a word's exact count."""
         answers = np.zeros((len(keys), 3))
+        if not len(self.count_filter):
+            return answers
         answers[:, 0] = coding.look_up(self.count_filter, keys)
         contexts = np.flatnonzero(keys & MAX_ORDER < order)
         answers[contexts, 1] = coding.look_up(self.successor_filter, keys[contexts])
@@ -118,7 +116,7 @@ def count_ngrams(texts: DataFrame, order: int, shards: int, coding: CountFilter)
             for part in text_slices(batch["text"], _TALLY_BYTES):
                 yield from _tally(Tokens.of(part), order, shards)
 
-    blobs = ", ".join(f"{name} binary" for name in _SHARD_FIELDS)
+    blobs = ", ".join(f"{name} binary" for name in Shard._fields)
     tallies = dealt_out(texts.select("text").mapInArrow(tally, _TALLIES), "shard", shards)
     counted = tallies.groupBy("shard").applyInArrow(
         lambda received: _count(received, shards, coding), f"{_TALLIES}, count_filter binary"
@@ -179,7 +177,7 @@ def _complete(received: pa.Table, coding: CountFilter) -> pa.Table:
     contexts, successors = _sum_by_key(
         from_blobs(received["contexts"], np.uint64), from_blobs(received["counts"], np.uint32)
     )
-    arrays = {name: from_blobs(received[name], np.uint64) for name in _SHARD_FIELDS[:-1]}
+    arrays = {name: from_blobs(received[name], np.uint64) for name in Shard._fields[:-1]}
     arrays["successor_filter"] = coding.build(contexts, successors)
     return pa.table(
         {
