@@ -6,13 +6,20 @@ Every sequence starts from and ends in label 0. A token's evidence is given as a
 
 from __future__ import annotations
 
+import math
+from collections import deque
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 
 from factorloom.llm.arrays import offsets
 
 Emitter = Callable[[np.ndarray], np.ndarray]
+# The earlier steps from which L-BFGS estimates the curvature.
+_REMEMBERED_STEPS = 12
+# More than the rounding error of a running sum of scores.
+_ROUNDING = 1e-3
 
 
 def fit_chain(
@@ -23,9 +30,9 @@ def fit_chain(
     lengths: np.ndarray,
     *,
     penalty: float = 0.1,
-    steps: int = 80,
+    steps: int = 100,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Maximise the penalised conditional likelihood of labelled sequences by Adam.
+    """Maximise the penalised conditional likelihood of labelled sequences by L-BFGS.
 
     Args:
         emit: the linear map from weights of the given ``shape`` to emissions.
@@ -39,65 +46,85 @@ def fit_chain(
     observed_labels = np.eye(kinds)[labels]
     chain = np.insert(labels, bounds, 0)
     observed_pairs = np.bincount(chain[:-1] * kinds + chain[1:], minlength=kinds**2)
-    parameters = [np.zeros(shape), np.zeros((kinds, kinds))]
-    means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
-    for step in range(1, steps + 1):
-        expected_labels, expected_pairs = marginals(emit(parameters[0]), parameters[1], lengths)
-        ascents = (
-            pull_back(observed_labels - expected_labels),
-            observed_pairs.reshape(kinds, kinds) - expected_pairs,
-        )
-        for values, ascent, mean, square in zip(parameters, ascents, means, squares):
-            gradient = ascent - penalty * values
-            mean += 0.2 * (gradient - mean)
-            square += 0.1 * (gradient**2 - square)
-            spread = np.sqrt(square / (1 - 0.9**step)) + 1e-6
-            values += 0.3 * (1 - (step - 1) / steps) * mean / (1 - 0.8**step) / spread
-    return parameters[0], parameters[1]
+    size = math.prod(shape)
+
+    def unpacked(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return parameters[:size].reshape(shape), parameters[size:].reshape(kinds, kinds)
+
+    def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
+        weights, transitions = unpacked(parameters)
+        expected_labels, expected_pairs, log_total = marginals(emit(weights), transitions, lengths)
+        expected = np.append(pull_back(expected_labels), expected_pairs)
+        value = log_total - parameters @ observed + penalty / 2 * parameters @ parameters
+        return value, expected - observed + penalty * parameters
+
+    observed = np.append(pull_back(observed_labels), observed_pairs)
+    return unpacked(_minimise(loss, np.zeros(len(observed)), steps))
+
+
+def _minimise(
+    loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int
+) -> np.ndarray:
+    """Limited-memory BFGS (Nocedal, 1980) on a strictly convex loss with its gradient."""
+    value, gradient = loss(point)
+    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
+    scale = 1 / max(1.0, np.linalg.norm(gradient))
+    for _ in range(steps):
+        direction, shares = -gradient, []
+        for moved, changed in reversed(history):
+            shares.append(moved @ direction / (moved @ changed))
+            direction = direction - shares[-1] * changed
+        direction = scale * direction
+        for (moved, changed), share in zip(history, reversed(shares)):
+            direction += (share - changed @ direction / (moved @ changed)) * moved
+        while (trial := loss(point + direction))[0] >= value + 1e-4 * gradient @ direction:
+            direction /= 2
+            if np.abs(direction).max() < 1e-6:
+                return point
+        changed = trial[1] - gradient
+        history.append((direction, changed))
+        point, (value, gradient) = point + direction, trial
+        scale = direction @ changed / (changed @ changed)
+    return point
 
 
 def marginals(
     emissions: np.ndarray, transitions: np.ndarray, lengths: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's label probabilities and the expected count of each transition.
-
-    This is the forward-backward algorithm, on all sequences at once.
-    """
-    bounds = offsets(lengths)
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """Each token's label probabilities, each transition's expected count, and the logarithm of the
+    sum over all paths. This is the forward-backward algorithm, on all sequences at once."""
+    bounds, peaks = offsets(lengths), emissions.max(axis=1, keepdims=True)
     first, last = bounds[:-1], bounds[1:] - 1
-    evidence, moves = np.exp(emissions - emissions.max(axis=1, keepdims=True)), np.exp(transitions)
-    forward, backward = np.empty_like(evidence), np.empty_like(evidence)
-    forward[first], backward[last] = _normalised(evidence[first] * moves[0]), moves[:, 0]
-    later = list(_time_steps(first, lengths))[1:]
-    for tokens in later:
-        forward[tokens] = _normalised(forward[tokens - 1] @ moves * evidence[tokens])
+    evidence, moves = np.exp(emissions - peaks), np.exp(transitions)
+    forward, backward, scales = map(np.empty_like, (evidence, evidence, peaks))
+    steps = list(_time_steps(first, lengths))
+    for step, tokens in enumerate(steps):
+        reached = (forward[tokens - 1] @ moves if step else moves[0]) * evidence[tokens]
+        scales[tokens] = reached.sum(axis=1, keepdims=True)
+        forward[tokens] = reached / scales[tokens]
+    closing = forward[last] @ moves[:, :1]
+    backward[last] = moves[:, 0] / closing
     pairs = np.zeros_like(moves)
-    for tokens in reversed(later):
-        ahead = evidence[tokens] * backward[tokens]
-        behind, onward = forward[tokens - 1], ahead @ moves.T
-        pairs += moves * (behind.T @ (ahead / (behind * onward).sum(axis=1, keepdims=True)))
-        backward[tokens - 1] = _normalised(onward)
-    probabilities = _normalised(forward * backward)
+    for tokens in reversed(steps[1:]):
+        ahead = evidence[tokens] * backward[tokens] / scales[tokens]
+        pairs += moves * (forward[tokens - 1].T @ ahead)
+        backward[tokens - 1] = ahead @ moves.T
+    probabilities = forward * backward
     pairs[0] += probabilities[first].sum(axis=0)
     pairs[:, 0] += probabilities[last].sum(axis=0)
-    return probabilities, pairs
+    return probabilities, pairs, peaks.sum() + np.log(scales).sum() + np.log(closing).sum()
 
 
 def best_labels(emissions: np.ndarray, transitions: np.ndarray, is_first: np.ndarray) -> np.ndarray:
     """The most likely labels of sequences that lie end to end, by the Viterbi algorithm.
 
-    Where label 0 leads by more than any two transitions can make up, every best path passes through
-    it. The chains are cut at those tokens, so that a long sequence becomes a batch of short ones.
+    Most tokens provably get label 0. The chains are cut at those, so that even a very long sequence
+    becomes a batch of short ones.
 
     Args:
         is_first: true for the tokens that start a sequence.
     """
-    entering = (transitions - transitions[:, :1]).max(axis=0)
-    leaving = (transitions - transitions[:1]).max(axis=1)
-    in_doubt = np.zeros(len(emissions), bool)
-    for label in range(1, len(transitions)):
-        in_doubt |= emissions[:, label] + (entering + leaving)[label] >= emissions[:, 0]
-    doubtful = np.flatnonzero(in_doubt)
+    doubtful = np.flatnonzero(_may_be_labelled(emissions, transitions))
     opening = np.flatnonzero((np.diff(doubtful, prepend=-2) > 1) | is_first[doubtful])
     labels = np.zeros(len(emissions), np.intp)
     lengths = np.diff(opening, append=len(doubtful))
@@ -105,6 +132,23 @@ def best_labels(emissions: np.ndarray, transitions: np.ndarray, is_first: np.nda
     return labels
 
 
+def _may_be_labelled(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """True for the tokens in a run that might score no less with other labels than with label 0.
+
+    What a run gains is at most a constant for its two ends plus a term per token, so the best run
+    through each token follows from the running sum of those terms.
+    """
+    if len(transitions) == 1:
+        return np.zeros(len(emissions), bool)
+    moves = transitions - transitions[0, 0]
+    arriving = moves[1:, 1:].max(axis=0)
+    ends = (moves[0, 1:] - arriving).max() + moves[1:, 0].max()
+    terms = reduce(np.maximum, map(np.add, emissions.T[1:], arriving)) - emissions[:, 0]
+    sums = np.append(0, np.cumsum(terms))
+    best_ending, best_beginning = np.maximum.accumulate(sums[:0:-1]), np.minimum.accumulate(sums)
+    return best_ending[::-1] - best_beginning[:-1] + ends > -_ROUNDING
+
+
 def _viterbi(
     emissions: np.ndarray, transitions: np.ndarray, first: np.ndarray, lengths: np.ndarray
 ) -> np.ndarray:
@@ -126,7 +170,3 @@ def _time_steps(first: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
     first, lengths = first[by_length], lengths[by_length]
     for step in range(lengths.max(initial=0)):
         yield first[np.searchsorted(lengths, step, "right") :] + step
-
-
-def _normalised(rows: np.ndarray) -> np.ndarray:
-    return rows / rows.sum(axis=1, keepdims=True)

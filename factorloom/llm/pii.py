@@ -78,7 +78,7 @@ def redact_personal_data(docs: DataFrame, tagger: Tagger, *, text_col: str = "te
 
     def redact(texts: pa.StringArray) -> dict[str, list[str | None]]:
         found = zip(texts, _spans(texts, tagger))
-        return {changed: [_redacted(text.as_py(), spans) if spans else None for text, spans in found]}
+        return {changed: [_redacted(text.as_py(), own) if own else None for text, own in found]}
 
     redacted = with_text_fields(docs, text_col, f"{changed} string", redact)
     return redacted.withColumn(text_col, F.coalesce(changed, column(text_col))).drop(changed)

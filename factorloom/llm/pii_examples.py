@@ -1,7 +1,7 @@
 """A small labelled table for the tagger, for corpora that have none of their own.
 
-Every name, number and credential in it is made up from the templates below. Each example sets one
-or two phrases among filler words, so that shapes and cues are learned and not a vocabulary.
+Every name, number and credential in it is made up from the templates below. Each example sets a
+few phrases among filler words, so that shapes and cues are learned and not a vocabulary.
 """
 
 from __future__ import annotations
@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.llm.pii_tagger import CUES, OUTSIDE
 
-# In a template, # is a digit and ^ a capital. {word} and {Word} are filler words, {hex}, {mixed}
-# and {short} are random strings, and any other name is a word of that class of cues.
+# In a template, # is a digit and ^ a capital. {word} and {Word} are filler words, {hex}, {mixed},
+# {capitals} and {short} are random strings, and any other name is a word of that class of cues.
+_DATES = ["####-##-##", "##/##/####", "##.##.####", "## {Month} ####", "{Month} ##, ####"]
 # For each label: what may stand before a value, and the values.
 _PHRASES = {
     "name": [
-        (["{Title}.", "{Title}", "Dear {Title}."], ["{Word}", "{Word} {Word}", "{Given} {Word}"]),
+        (["{Title}.", "{Title}", "Dear {Title}."], ["{Word}"]),
+        (["{Title}.", "{Title}", "Dear {Title}."], ["{Word} {Word}", "{Given} {Word}"]),
         (
             ["my name is", "{Naming}:", "{naming}", "{Greeting}", "{Greeting},", "signed by"],
             ["{Word} {Word}", "{Given} {Word}", "{Word} ^. {Word}", "{Word} {Word}-{Word}"],
@@ -45,12 +47,16 @@ _PHRASES = {
         (
             ["", "Email:", "write to"],
             ["{word} [at] {word} [dot] com", "{word}(at){word}(dot)org", "{word}[at]{word}.net"]
-            + ["{word}.{word} (at) {word}.com", "{word}.{word} at {word} dot com"],
+            + ["{word}.{word} (at) {word}.com", "{word}.{word} at {word} dot com"]
+            + ["{word}@{word}.com", "{word}.##@{word}#.{word}.org"],
         )
     ],
     "id_number": [
         (["", "SSN:", "social security number"], ["###-##-####"]),
-        (["{Identity}:", "{identity}", "{identity} number"], ["^########", "#########", "^^######^"]),
+        (
+            ["{Identity}:", "{identity}", "{identity} number"],
+            ["^########", "#########", "^^######^"],
+        ),
     ],
     "account": [
         (
@@ -66,13 +72,14 @@ _PHRASES = {
             ['"{hex}"', '"{mixed}"', "'{mixed}'", "{hex}", "{mixed}", "{short}", '"{short}"'],
         ),
         (["password is"], ["{short}"]),
+        ([""], ["{secret}={hex}", "{secret}={short}", "{SECRET}_{SECRET}={mixed}"]),
         ([""], ["{secret}={mixed}", '{secret}_{secret}="{hex}"', "sk-{mixed}", "{word}_{mixed}"]),
-        ([""], ["^^^^#^^##^^^#^^^^#^^", "^^^^^^^^^^^^#^^^^^^^", "^^^^^#^#^^##^^^^^#^#"]),
+        ([""], ["^^^^{capitals}"]),
     ],
     "birth_date": [
         (
             ["born on", "born", "DOB:", "date of birth:", "{Birth}:"],
-            ["####-##-##", "##/##/####", "##.##.####", "## {Month} ####", "{Month} ##, ####"],
+            _DATES,
         )
     ],
     OUTSIDE: [
@@ -80,21 +87,23 @@ _PHRASES = {
             ["", "on", "at", "is", "version", "page", "{Word}:", "{word} =", "{Word} {Word}"],
             ["#", "##", "###", "####", "#####", "########", "##########", "################"]
             + ["#.#", "#.#.#", "v#.##.#", "###.###.#.###", "$##.##", "##%", "#,###,###", "##:##"]
-            + ["####-##-##", "##/##/####", "## {Month} ####", "{Month} ##, ####", "####-####"]
-            + ["(####)", "[##]", "###-#-##-######-#", "#### #### #### ####", "## ## ###", "^^-####"],
+            + ["(####)", "[##]", "###-#-##-######-#", "#### #### #### ####", "## ## ###", "^^-###"],
         ),
+        (["", "on", "{word} on", "{Word}:"], [*_DATES, "####-####"]),
         (
             ["", "the", "under the", "at", "is", "by", "##", "###", "{word}."],
             ["{Word} {Word}", "{Word} {Word} {Word}", "{WORD} {Word} {Word} {Word}, {word} #."]
             + ["{Word} {Word}, {Word} #.#.", "^^ ^^-^^ #.#.", "{WORD} {WORD}", "{Word} ^. {Word}"],
         ),
         (["commit", "checksum", "sha256:", "{word}"], ["{hex}"]),
-        (["", "see"], ["https://{word}.org/{word}/####", "{word}_{word}.txt", "{word}={word}", "a#"]),
+        (["", "see"], ["https://{word}.org/{word}/##", "{word}_{word}.txt", "{word}={word}", "a#"]),
         (
             ["", "the", "{Word}", "{word}.", "{word}. {Word}"],
             [f"{{{cue}}}" for name in CUES for cue in (name, name.title())] + ["at {word} at"],
         ),
-        ([""], [" ".join([word] * count) for word in ("{Word}", "{WORD}") for count in (5, 12)]),
+        ([""], [f"{{{name}}} " * count for name in ("Word", "WORD") for count in (5, 12)]),
+        (["", "at", "{word} at"], ["{word}.{word}", "{Word}.{word}"]),
+        ([""], [f"{{word}}{sign}{{word}}" for sign in ".,-'/"]),
         (["", "{word}."], ["^. {Word}", "^ {Word}", "{Word}. {Word}", "{Word}, {Word}."]),
         (["", "{word}."], ["{Street}", "{Word} {Street}", "{Word} {street}", "{Street}. {Word}"]),
     ],
@@ -103,7 +112,7 @@ _FILLERS = ["{word}"] * 14 + ["{word},", "{word}.", "{word}. {Word}", "{Word}",
 _ODD_FILLERS = ["{WORD}", "{WORD}!!", "{word}***", "{Word}.&&&", "{word}%%%", "|", "-", "^", "^."]
 
 
-def seed_examples(spark: SparkSession, count: int = 2400, seed: int = 0) -> DataFrame:
+def seed_examples(spark: SparkSession, count: int = 4000, seed: int = 0) -> DataFrame:
     """``count`` made-up examples as rows ``(words, labels)``, the same for the same ``seed``."""
     words, labels = make_examples(count, seed)
     lists = pa.list_(pa.string())
@@ -117,18 +126,23 @@ def make_examples(count: int, seed: int) -> tuple[list[list[str]], list[list[str
     kinds = [*_PHRASES, *[OUTSIDE] * (len(_PHRASES) - 2)]
     lines = []
     for _ in range(count):
-        line = _filler(rng, rng.randrange(4))
-        for _ in range(rng.choice((1, 1, 2))):
+        line = _filler(rng, rng.randrange(3))
+        for _ in range(rng.choice((1, 2, 3))):
             label = rng.choice(kinds)
             lead, value = (_expand(rng.choice(own), rng) for own in rng.choice(_PHRASES[label]))
-            ending = rng.choice(["", "", "", ",", "."])
+            ending = rng.choice(["", "", "", "", ",", ".", rng.choice(":;!?")])
             line += [(word, OUTSIDE) for word in lead.split()]
-            line += [(word, label) for word in (value + ending).split()]
+            line += [(word, label) for word in (value.strip() + ending).split()]
             if rng.random() < 0.2:
                 break
             if ending == ".":
                 line.append((_expand("{Word}", rng), OUTSIDE))
-            line += _filler(rng, rng.randrange(1, 4))
+            line += _filler(rng, rng.randrange(not ending, 3))
+        harmless = [place for place, (_, label) in enumerate(line) if label == OUTSIDE]
+        if harmless and rng.random() < 0.1:
+            # Long runs of like words teach that a span needs evidence at each of its words.
+            place = rng.choice(harmless)
+            line[place:place] = [(rng.choice([str, str.title])(line[place][0]), OUTSIDE)] * 20
         lines.append(line)
     return tuple([[pair[side] for pair in line] for line in lines] for side in (0, 1))
 
@@ -147,9 +161,11 @@ def _expand(template: str, rng: random.Random) -> str:
         if name in ("#", "^"):
             return draw(string.digits if name == "#" else string.ascii_uppercase, 1, 1)
         if name == "hex":
-            return draw("0123456789abcdef", 24, 64)
+            return draw("0123456789abcdef", 16, 48)
         if name == "mixed":
             return draw(string.ascii_letters + string.digits, 20, 48)
+        if name == "capitals":
+            return draw(string.ascii_uppercase + string.digits, 16, 16)
         if name == "short":
             return draw(string.ascii_letters, 4, 9) + draw(string.digits, 1, 4) + draw("!*", 0, 1)
         cues = CUES.get(name.lower())

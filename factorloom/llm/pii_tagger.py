@@ -7,6 +7,7 @@ A batch of text has few distinct forms, so features are worked out once per form
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -27,7 +28,7 @@ CUES = {
     "greeting": "dear hello hi regards sincerely thanks",
     "naming": "name named author contact patient customer signed attn",
     "given": (
-        "alice anna barbara carlos charles claire daniel david elena elizabeth emily emma hans james "
+        "alice anna barbara carlos charles claire daniel david elena emily emma hans james "
         "jane jean jennifer john jose juan julia laura linda maria marie mary michael olivia paul "
         "peter pierre richard robert sarah sofia susan thomas william"
     ),
@@ -37,7 +38,9 @@ CUES = {
     "secret": "token key apikey api secret password passwd pwd bearer auth access",
     "birth": "born dob birth birthday birthdate",
     "street": "street st avenue ave road rd lane ln drive boulevard blvd way court square",
-    "month": "january february march april may june july august september october november december",
+    "month": (
+        "january february march april may june july august september october november december"
+    ),
     "at": "at",
     "dot": "dot",
     "is": "is",
@@ -114,7 +117,7 @@ class _Sequences:
 
     def emissions(self, form_scores: np.ndarray) -> np.ndarray:
         """Each word's score per label, from scores by neighbour, form and label."""
-        return sum(scores.take(forms, axis=0) for scores, forms in zip(form_scores, self.neighbours))
+        return sum(table.take(forms, axis=0) for table, forms in zip(form_scores, self.neighbours))
 
 
 @dataclass(frozen=True)
@@ -158,7 +161,7 @@ class Tagger:
 
 
 def fit_tagger(sentences: Sequence[Sequence[str]], labels: Sequence[Sequence[str]]) -> Tagger:
-    """Train on sentences of blank-free words with one label per word. Without any, nothing is found."""
+    """Train on sentences of blank-free words with one label per word."""
     if any(len(words) != len(own) for words, own in zip(sentences, labels, strict=True)):
         raise ValueError("every example needs exactly one label per word")
     names = (OUTSIDE, *sorted({label for own in labels for label in own} - {OUTSIDE}))
@@ -170,10 +173,15 @@ def fit_tagger(sentences: Sequence[Sequence[str]], labels: Sequence[Sequence[str
         raise ValueError("the words of an example must not be empty or hold blanks")
 
     described = [form.features() for form in sequences.forms]
-    features = {name: n for n, name in enumerate(sorted({f for own in described for f in own}))}
-    incidence = np.zeros((len(described), len(features)), np.float32)
+    uses = Counter(name for form in sequences.neighbours[_REACH] for name in described[form])
+    recurring = sorted({name for name, count in uses.items() if count > 1}.union(described[0]))
+    features = {name: number for number, name in enumerate(recurring)}
+    incidence = np.zeros((len(described), len(features)))
     for row, own in zip(incidence, described):
-        row[[features[name] for name in own]] = 1
+        row[[features[name] for name in own if name in features]] = 1
+
+    def emit(weights: np.ndarray) -> np.ndarray:
+        return sequences.emissions(np.tensordot(incidence, weights, (1, 1)).swapaxes(0, 1))
 
     def pull_back(by_word: np.ndarray) -> np.ndarray:
         by_label = by_word.T.copy()
@@ -181,10 +189,10 @@ def fit_tagger(sentences: Sequence[Sequence[str]], labels: Sequence[Sequence[str
             [np.bincount(forms, terms, len(incidence)) for terms in by_label]
             for forms in sequences.neighbours
         ]
-        return (np.array(by_form, np.float32) @ incidence).transpose(0, 2, 1)
+        return np.tensordot(by_form, incidence, 1).swapaxes(1, 2)
 
     weights, transitions = fit_chain(
-        lambda weights: sequences.emissions(incidence @ weights.astype(np.float32)).astype(float),
+        emit,
         pull_back,
         (2 * _REACH + 1, len(features), len(names)),
         targets,

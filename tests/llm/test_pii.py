@@ -69,18 +69,20 @@ def test_viterbi_and_marginals_equal_trying_every_path(lead):
     rng, lengths = np.random.default_rng(lead), np.array([1, 6, 3, 5, 2, 6])
     emissions, transitions = 3 * rng.normal(size=(lengths.sum(), 3)), rng.normal(size=(3, 3))
     emissions[::2, 0] += lead
-    best, by_token, by_pair = [], [], np.zeros((3, 3))
+    best, by_token, by_pair, log_total = [], [], np.zeros((3, 3)), 0
     for own in np.split(emissions, np.cumsum(lengths)[:-1]):
         paths = np.array([(0, *path, 0) for path in product(range(3), repeat=len(own))])
         moves, inner = (paths[:, :-1], paths[:, 1:]), paths[:, 1:-1]
         scores = own[np.arange(len(own)), inner].sum(axis=1) + transitions[moves].sum(axis=1)
         chances = np.exp(scores) / np.exp(scores).sum()
+        log_total += np.log(np.exp(scores).sum())
         best += inner[scores.argmax()].tolist()
         by_token += np.tensordot(chances, np.eye(3)[inner], 1).tolist()
         np.add.at(by_pair, moves, chances[:, None])
     is_first = np.isin(np.arange(lengths.sum()), np.cumsum(lengths) - lengths)
     assert best_labels(emissions, transitions, is_first).tolist() == best
-    for found, wanted in zip(marginals(emissions, transitions, lengths), (by_token, by_pair)):
+    computed = marginals(emissions, transitions, lengths)
+    for found, wanted in zip(computed, (by_token, by_pair, log_total), strict=True):
         np.testing.assert_allclose(found, wanted, atol=1e-12)
 
 
@@ -113,10 +115,10 @@ def test_spans_of_odd_rows(spark, tagger):
 
 
 def test_redaction_merges_overlaps_and_changes_nothing_else(spark, tagger):
-    text = "é Mr. Vexley: 1.2.3.4@example.org or +1 (555) 010-9999."
+    text = "é Mr. Vexley reads 1.2.3.4@example.org or +1 (555) 010-9999."
     docs = with_clashes(documents(spark, [*odd_rows(), (100, text)]), "spans")
     redacted = redact_personal_data(docs, tagger)
-    wanted = [*odd_rows(), (100, "é Mr. [NAME]: [EMAIL] or [PHONE].")]
+    wanted = [*odd_rows(), (100, "é Mr. [NAME] reads [EMAIL] or [PHONE].")]
     assert redacted.columns == docs.columns
     assert by_id(row[:2] for row in redacted.collect()) == by_id(wanted)
 
