@@ -86,7 +86,7 @@ def find_near_duplicates(
         return lookup(rows, copied, "fingerprint", "left", signed).withColumn("original", original)
 
     originals = with_original(comparable).where("node = original")
-    originals = materialize(originals.select("node", "signature", "weight"))
+    originals = materialize(originals.select("node", "signature", "weight").distinct())
     components = _components(originals, texts, rule, tile_bytes).toDF("original", "component")
     everyone = materialize(with_original(signed).select("node", "n_shingles", "original"))
     component = F.coalesce("component", "original")
@@ -98,7 +98,9 @@ def find_near_duplicates(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, groups: DataFrame, *, id_col: str = "doc_id") -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, groups: DataFrame, *, id_col: str = "doc_id"
+) -> DataFrame:
     """The rows of ``docs`` that :func:`find_near_duplicates` kept, with all their columns.
 
     Of several rows with the same id one stays, and all rows without an id do.
@@ -183,12 +185,13 @@ def _components(signed: DataFrame, texts: DataFrame, rule: LinkRule, tile_bytes:
         .groupBy("node")
         .agg(F.expr("collect_set(struct(pivot, coalesce(blocks, 1) AS blocks)) AS seats"))
     )
-    own_seats = materialize(own_seats.join(signed, "node").distinct())
-    candidates = materialize(texts.join(own_seats, "node"))
+    own_seats = materialize(own_seats.join(signed.drop("weight"), "node"))
+    candidates = materialize(lookup(texts, own_seats, "node").distinct())
 
     # A pivot sits in every tile of its circle, and so ties together what the tiles find.
     blocks = "if(node = pivot, sequence(0, blocks - 1), array(pmod(xxhash64(pivot, node), blocks)))"
-    seated = candidates.selectExpr("*", "inline(seats)").selectExpr("*", f"explode({blocks}) AS block")
+    seated = candidates.selectExpr("*", "inline(seats)")
+    seated = seated.selectExpr("*", f"explode({blocks}) AS block")
     seated = seated.selectExpr("*", "xxhash64(pivot, block) AS tile", "0 AS side")
     components = connected_components(materialize(link_tiles(seated, rule)))
     if crowded.isEmpty():
