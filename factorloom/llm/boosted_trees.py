@@ -112,7 +112,8 @@ class _Grower:
         left = np.array([[np.bincount(bins, terms, size) for bins in binned] for terms in sums])
         left = left.cumsum(axis=2)
         right = left[:, :, -1:] - left
-        (left_value, left_gain), (right_value, right_gain) = _leaf(left, limits), _leaf(right, limits)
+        left_value, left_gain = _leaf(left, limits)
+        right_value, right_gain = _leaf(right, limits)
         allowed = np.minimum(left[2], right[2]) >= self.min_leaf_rows
         allowed &= self.directions[:, None] * (right_value - left_value) >= 0
         gains = np.where(allowed, left_gain + right_gain - _leaf(sums.sum(axis=1), limits)[1], 0)

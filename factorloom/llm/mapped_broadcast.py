@@ -17,7 +17,7 @@ _MARKER = b"numbers follow ->"
 
 
 class MappedBroadcast:
-    """Read-only arrays of unsigned 64-bit numbers, given as bytes, whose size the caller has checked.
+    """Read-only arrays of unsigned 64-bit numbers, given as bytes of a checked size.
 
     Spark delivers a Python broadcast as a file on each executor, which every worker would load for
     itself. Mapping that file lets them share it. An encrypted broadcast is loaded the usual way.

@@ -95,7 +95,7 @@ class Shard(NamedTuple):
         return cls(*(from_blobs(row[name], np.uint64) for name in cls._fields))
 
     def answer(self, keys: np.ndarray, coding: CountFilter, order: int) -> np.ndarray:
-        """A row per key: its approximate count and number of successors, and a word's exact count."""
+        """Per key: its approximate count and number of successors, and a word's exact count."""
         answers = np.zeros((len(keys), 3))
         if not len(self.count_filter):
             return answers
@@ -158,7 +158,8 @@ def _count(tallies: pa.Table, shards: int, coding: CountFilter) -> pa.Table:
     contexts = from_blobs(tallies["contexts"], np.uint64)
     keys = ngram_keys(contexts, from_blobs(tallies["endings"], np.uint32))
     ordered, starts = _group(keys)
-    counts = np.add.reduceat(from_blobs(tallies["counts"], np.uint32)[ordered], starts, dtype=np.uint64)
+    terms = from_blobs(tallies["counts"], np.uint32)[ordered]
+    counts = np.add.reduceat(terms, starts, dtype=np.uint64)
     keys, contexts = keys[ordered[starts]], contexts[ordered[starts]]
     bits = coding.build(np.concatenate([words, keys]), np.concatenate([word_counts, counts]))
 

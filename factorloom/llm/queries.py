@@ -106,7 +106,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_for_training(docs: DataFrame) -> DataFrame:
-    """The pieces of ``docs`` in sequences of 2,048 tokens, with their ids and a checksum of them."""
+    """The pieces of ``docs`` in sequences of 2,048 tokens, with their ids and their checksum."""
     pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), end_id=PACKING_END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(

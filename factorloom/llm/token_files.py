@@ -136,7 +136,7 @@ class TokenFile:
         blocks, docs, without_id, _ = struct.unpack(_FOOTER, footer)
         size = _LONG.itemsize * (blocks + 2 * docs + 2)
         indexes = np.frombuffer(source.read_at(size, footer_start - size), _LONG)
-        self._block_starts, ids, self.doc_bounds = np.split(indexes, [blocks + 1, blocks + 1 + docs])
+        self._block_starts, ids, self.doc_bounds = np.split(indexes, [blocks + 1, -(docs + 1)])
         self.doc_ids = pa.array(ids, mask=np.arange(docs) < without_id)
 
     def tokens(self, start: int, stop: int) -> np.ndarray:

@@ -49,12 +49,13 @@ def page_record(page: Page, date: str) -> bytes:
     task writes.
     """
     url = NO_URL if page.url is None else page.url
+    digest = base64.b32encode(bytes.fromhex(page.payload_digest)).decode()
     headers = {
         "WARC-Type": page.record_type,
         "WARC-Record-ID": _record_id(date, page.page_id, page.payload_digest),
         "WARC-Date": date,
         "WARC-Target-URI": _UNFIT_FOR_HEADERS.sub(lambda found: quote(found[0]), url),
-        "WARC-Payload-Digest": f"sha1:{base64.b32encode(bytes.fromhex(page.payload_digest)).decode()}",
+        "WARC-Payload-Digest": f"sha1:{digest}",
         "Page-ID": page.page_id,
         "Content-Type": "application/http; msgtype=response",
     }

@@ -23,7 +23,7 @@ def not_blank(data: np.ndarray) -> np.ndarray:
 
 
 def letter_or_digit(data: np.ndarray) -> np.ndarray:
-    """True for ASCII letters and digits, and for other characters that are no common punctuation."""
+    """True for ASCII letters and digits, and for all other characters but common punctuation."""
     inside = (data >= 0x80) | ((data | 0x20) - ord("a") < 26) | (data - ord("0") < 10)
     signs = np.flatnonzero(data == 0xC2)  # U+0080 to U+00BF
     wide = np.flatnonzero(data | 1 == 0xE3)

@@ -103,7 +103,8 @@ def _tokenizer(name):
 
 def token_ids(texts, name, end_id):
     """Each text's ids as little-endian unsigned 32-bit integers."""
-    encoded = _tokenizer(name).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    texts = [text or "" for text in texts]
+    encoded = _tokenizer(name).encode_batch(texts, add_special_tokens=False)
     return [np.array([*encoding.ids, end_id], "<u4").tobytes() for encoding in encoded]
 
 

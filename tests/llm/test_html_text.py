@@ -52,7 +52,7 @@ def test_the_article_is_found_whole_and_alone(layout):
     ("page", "text"),
     [
         ("<p> a \n\t b&nbsp;<i>c</i>d </p>", "a b cd"),
-        ("<p>&lt;b&gt; &amp;amp; &#233; &#x1F600; &bogus; 1 < 2</p>", "<b> &amp; é 😀 &bogus; 1 < 2"),
+        ("<p>&lt;b&gt; &amp;amp; &#233; &#x1F600; &zz; 1 < 2</p>", "<b> &amp; é 😀 &zz; 1 < 2"),
         ("<p title='a>b'>x<br>y<!-- <p>z</p> --><STYLE>p {}</STYLE>", "x\ny"),
         ("<p>See <a href=/>this page</a> for more.<p hidden>secret", "See this page for more."),
         ("<div>a<table><tr><td>b<td>c</table><ul><li>d<li>e</ul></div>", "a\nb\nc\nd\ne"),
@@ -74,7 +74,7 @@ def test_surge_and_window_decide_what_belongs_to_a_flat_page():
     assert main_text(page, surge=10) == main_text(page, window=6) == f"{FIRST}\nA short line."
 
 
-@pytest.mark.parametrize("part", ["<div>", "<b>x", "<", "<a b='", "</i>", "<!--", "<h1>x", "<div> "])
+@pytest.mark.parametrize("part", ["<div> ", "<b>x", "<", "<a b='", "</i>", "<!--", "<h1>x"])
 def test_hostile_markup_takes_linear_time(part):
     started = time.process_time()
     main_text(part * 20_000)

@@ -40,7 +40,8 @@ def test_page_texts_are_the_blocks_of_the_article(spark, small_dir):
 def test_quality_verdicts(spark, data_dir):
     judged = materialize(queries.quality_verdicts(spark, data_dir))
     assert_matches_sql(judged.drop("kept", "quality_score"), data_dir, queries_sql.TEXT_STATISTICS)
-    rows = judged.where("NOT base_failed").toPandas().join(given(data_dir, "labels"), "doc_id", "inner")
+    labels = given(data_dir, "labels")
+    rows = judged.where("NOT base_failed").toPandas().join(labels, "doc_id", "inner")
     assert (rows.kept == rows.quality).mean() > 0.98
 
 
@@ -52,7 +53,8 @@ def test_language_scores(spark, data_dir):
 
 
 def test_archived_pages(spark, small_dir):
-    assert_matches_sql(queries.archived_pages(spark, small_dir), small_dir, queries_sql.PAGE_RECORDS)
+    records = queries.archived_pages(spark, small_dir)
+    assert_matches_sql(records, small_dir, queries_sql.PAGE_RECORDS)
 
 
 def test_personal_data(spark, data_dir):
@@ -89,7 +91,8 @@ def test_benchmark_leaks_are_the_documents_that_quote_an_item(spark, data_dir):
     items = given(data_dir, "benchmark").text.map(normal)
     texts = given(data_dir, "documents").text.map(normal)
     quotes = texts.map(lambda text: any(item in text for item in items))
-    assert quotes.any() and (result(queries.benchmark_leaks, spark, data_dir).contaminated == quotes).all()
+    found = result(queries.benchmark_leaks, spark, data_dir)
+    assert quotes.any() and (found.contaminated == quotes).all()
 
 
 def test_quality_scores_predict_the_held_out_labels(spark, data_dir):
@@ -127,12 +130,14 @@ def test_every_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, data_
     for row in docs.collect():
         assert (row.text, row.n_chars, row.kept) == (texts[row.doc_id], len(row.text), "mine")
     pieces = pack(spark, docs, data_dir).where("doc_id = 5").orderBy("start").collect()
-    assert [b"".join(p.ids for p in pieces)] == plain.token_ids([texts[5]], queries.PACKING_TOKENIZER, 1)
+    [ids] = plain.token_ids([texts[5]], queries.PACKING_TOKENIZER, 1)
+    assert b"".join(piece.ids for piece in pieces) == ids
 
 
 def test_the_pipeline_on_empty_tables(spark, small_dir, tmp_path, tokenizers):
     for name in ("documents", "labels", "benchmark"):
-        queries.corpus_table(spark, small_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+        rows = queries.corpus_table(spark, small_dir, name)
+        rows.limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
 
 

@@ -53,7 +53,8 @@ def test_both_plans_agree_on_a_very_long_text_and_on_far_more_text_than_was_coun
     model = train_language_model(documents(spark, [(1, prose(1, 5000))]))
     long = prose("long", 100_000)
     docs = documents(spark, [(n, long) for n in range(24)] + [(24, prose(1))])
-    here, routed = (by_id(score_documents(docs, model, broadcast_bytes=n).collect()) for n in (2**20, 0))
+    plans = (score_documents(docs, model, broadcast_bytes=limit) for limit in (2**20, 0))
+    here, routed = (by_id(scored.collect()) for scored in plans)
     assert here == routed and here[0][1] == 100_001
 
 
@@ -61,7 +62,8 @@ def test_unseen_text_scores_above_its_shuffled_words(spark):
     model = train_language_model(documents(spark, [(n, " ".join(chained(n))) for n in range(100)]))
     words = chained("unseen")
     texts = [" ".join(words), " ".join(random.Random(0).sample(words, len(words)))]
-    natural, shuffled = sorted(score_documents(documents(spark, list(enumerate(texts))), model).collect())
+    docs = documents(spark, list(enumerate(texts)))
+    natural, shuffled = sorted(score_documents(docs, model).collect())
     assert natural.base_score == pytest.approx(shuffled.base_score)
     assert shuffled.score < natural.base_score < 2 * natural.score < 0
 

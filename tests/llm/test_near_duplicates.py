@@ -18,7 +18,8 @@ from tests.support.dense import table
 def wanted_groups(rows, width):
     roots = plain.duplicate_groups({key: text for key, text in rows if key is not None}, width)
     sizes = (len(plain.shingles(text, width)) for _, text in rows)
-    return by_id((key, n, roots.get(key), key == roots.get(key)) for (key, _), n in zip(rows, sizes))
+    ids = (key for key, _ in rows)
+    return by_id((key, n, roots.get(key), key == roots.get(key)) for key, n in zip(ids, sizes))
 
 
 def test_signatures_estimate_similarity_with_independent_symbols():
@@ -79,7 +80,8 @@ def test_odd_rows_ties_and_chains(spark):
 
     remaining = drop_near_duplicates(docs, groups)
     assert remaining.columns == docs.columns
-    assert by_id(r[:2] for r in remaining.collect()) == by_id({r for r in rows if roots[r[0]] == r[0]})
+    kept = {row for row in rows if roots[row[0]] == row[0]}
+    assert by_id(row[:2] for row in remaining.collect()) == by_id(kept)
 
 
 def test_crowded_circles_are_cut_into_tiles_and_lose_no_link(spark, large_scale, monkeypatch):

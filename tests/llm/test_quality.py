@@ -24,7 +24,7 @@ CORRUPTIONS = [
 def labelled(spark):
     """400 documents, of which every third is junk, and the labels of the first 300."""
     texts = [prose(seed, 60 + seed) for seed in range(400)]
-    rows = [(n, text if n % 3 else CORRUPTIONS[n % 4](text.split())) for n, text in enumerate(texts)]
+    rows = [(n, own if n % 3 else CORRUPTIONS[n % 4](own.split())) for n, own in enumerate(texts)]
     return documents(spark, rows), table(spark, [(n, int(n % 3 > 0)) for n in range(300)], LABELS)
 
 
@@ -62,7 +62,7 @@ def test_flat_arrays_score_like_walking_each_tree():
         goes_left = row[forest.feature[node]] <= forest.threshold[node]
         return leaf((forest.left if goes_left else forest.right)[node], row)
 
-    margins = [forest.bias + sum(leaf(root, row) for root in forest.roots) for row in features[1500:]]
+    margins = [forest.bias + sum(leaf(top, row) for top in forest.roots) for row in features[1500:]]
     scores = forest.probability(features[1500:])
     np.testing.assert_allclose(scores, 1 / (1 + np.exp(-np.array(margins))))
     assert np.mean((scores > 0.5) == labels[1500:]) > 0.98
@@ -111,7 +111,8 @@ def test_all_tied_examples_vote_and_odd_labels_do_not(spark):
     labels = [(0, 1), (0, 1), (1, 0), (2, 0), (3, 0), (4, None), (5, 7), (6, 0), (6, 1), (None, 1)]
     docs = with_clashes(documents(spark, rows), "quality", "terms")
     model = train_neighbour_model(docs, with_clashes(table(spark, labels, LABELS), "text"))
-    assert {row.score for row in classify_by_neighbours(docs, model, neighbours=1).collect()} == {0.25}
+    scored = classify_by_neighbours(docs, model, neighbours=1)
+    assert {row.score for row in scored.collect()} == {0.25}
 
 
 def test_the_sample_is_bounded_and_ignores_partitioning(labelled):

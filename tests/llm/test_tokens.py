@@ -80,7 +80,8 @@ def test_packing_of_odd_rows_places_every_id_once(spark, capacity):
     options = {"end_id": 1, "capacity": capacity, "pool_bytes": 300_000}
     pieces = pack_documents(docs, tokenizer_file(BYTES), **options).collect()
     wanted = dict(zip((key for key, _ in rows), plain.token_ids((t for _, t in rows), BYTES, 1)))
-    covered, sequences = {key: np.zeros(len(ids) // 4) for key, ids in wanted.items()}, defaultdict(list)
+    covered = {key: np.zeros(len(ids) // 4) for key, ids in wanted.items()}
+    sequences = defaultdict(list)
     for piece in pieces:
         assert piece.ids == wanted[piece.doc_id][4 * piece.start : 4 * (piece.start + piece.length)]
         assert piece.doc_tokens == len(covered[piece.doc_id]) and piece.length > 0
@@ -106,9 +107,11 @@ def test_packing_ignores_partitioning_and_spreads_copies(spark):
 
 @pytest.mark.parametrize(("text", "padding"), [("a b c", 0), ("a b c d", 11)])
 def test_sequences_are_padded_except_at_a_power_of_two(spark, text, padding):
-    pieces = pack_documents(documents(spark, [(1, text)]), tokenizer_file(BYTES), end_id=1, capacity=16)
-    [sequence], [ids] = assemble_sequences(pieces, capacity=16, pad_id=5).collect(), plain.token_ids([text], BYTES, 1)
-    assert sequence.ids == ids + bytes([5, 0, 0, 0]) * padding and sequence.lengths == [len(ids) // 4]
+    docs, [ids] = documents(spark, [(1, text)]), plain.token_ids([text], BYTES, 1)
+    pieces = pack_documents(docs, tokenizer_file(BYTES), end_id=1, capacity=16)
+    [sequence] = assemble_sequences(pieces, capacity=16, pad_id=5).collect()
+    assert sequence.ids == ids + bytes([5, 0, 0, 0]) * padding
+    assert sequence.lengths == [len(ids) // 4]
 
 
 @thorough

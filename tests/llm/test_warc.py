@@ -44,7 +44,8 @@ def test_round_trip_of_odd_rows(spark, pages, tmp_path, request, shuffled):
     for (key, url, html), original in CASES:
         payload = (html or "").encode()
         kind, text = ("revisit", None) if original else ("response", html or "")
-        wanted.append((key, url, kind, original, len(payload), hashlib.sha1(payload).hexdigest(), text))
+        digest = hashlib.sha1(payload).hexdigest()
+        wanted.append((key, url, kind, original, len(payload), digest, text))
     assert sorted(rows_of(read_warc(spark, path)), key=repr) == sorted(wanted, key=repr)
 
 
@@ -56,7 +57,8 @@ def test_files_are_plain_gzipped_warc_and_the_index_points_into_them(spark, page
         record = gzip.decompress(files[row.file][row.offset : row.offset + row.length])
         head, _, block = record.partition(b"\r\n\r\n")
         assert head.startswith(b"WARC/1.1\r\nWARC-Type: " + row.record_type.encode())
-        assert head.endswith(b"Content-Length: %d" % (len(block) - 4)) and block.endswith(b"\r\n\r\n")
+        assert head.endswith(b"Content-Length: %d" % (len(block) - 4))
+        assert block.endswith(b"\r\n\r\n")
     everything = b"".join(map(gzip.decompress, files.values()))
     assert everything.count(b"WARC-Type: warcinfo") == len(files)
     [referred] = set(re.findall(rb"WARC-Refers-To: (\S+)", everything))
