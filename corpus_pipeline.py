@@ -7,6 +7,8 @@ given. A null text counts as empty, and an empty table passes through every stag
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from factorloom.llm.pii_examples import seed_examples
 from factorloom.llm.quality_rules import apply_quality_rules, train_quality_rules
 from factorloom.llm.queries import corpus_table, pack_for_training
 from factorloom.plans.lineage import materialize
+from factorloom.session import start_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +47,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders. Every row stays; ``n_chars`` follows a changed text."""
+    """Replace personal data by placeholders. All rows stay; ``n_chars`` follows a changed text."""
     redacted = redact_personal_data(_beside_text(docs), train_tagger(seed_examples(spark)))
     changed = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -79,3 +82,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _beside_text(docs: DataFrame) -> DataFrame:
     """``text``, and all columns within ``row``, where an operator's output cannot replace them."""
     return docs.select("text", F.struct("*").alias("row"))
+
+
+def main() -> None:
+    """Run the pipeline on a data folder and write the packed pieces as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the pieces")
+    options = parser.parse_args()
+    run(start_session("corpus-pipeline"), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
