@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 
 # Spark's storage levels by name. PySpark's are all serialized, so it lacks the names that say so.
 STORAGE_LEVELS = {
-    **{name: level for name, level in vars(StorageLevel).items() if isinstance(level, StorageLevel)},
+    **{name: level for name, level in vars(StorageLevel).items() if name.isupper()},
     "MEMORY_ONLY_SER": StorageLevel.MEMORY_ONLY,
     "MEMORY_ONLY_SER_2": StorageLevel.MEMORY_ONLY_2,
     "MEMORY_AND_DISK_SER": StorageLevel.MEMORY_AND_DISK,
@@ -25,7 +25,7 @@ def cache_level(level: StorageLevel | str) -> StorageLevel:
     """The storage level, given as such or by name, at which training caches its ratings."""
     if not isinstance(level, StorageLevel):
         if level not in STORAGE_LEVELS:
-            raise ValueError(f"unknown storage level {level!r}; choose from {sorted(STORAGE_LEVELS)}")
+            raise ValueError(f"the storage level {level!r} is none of {sorted(STORAGE_LEVELS)}")
         level = STORAGE_LEVELS[level]
     if level == StorageLevel.NONE:
         raise ValueError("training needs its ratings cached; the storage level cannot be NONE")

@@ -158,7 +158,8 @@ class Block:
     def condense(self, messages: pa.Table) -> pa.Table:
         """Keep one sum per id instead of one per id and sender. If shares of the moments came,
         send their sum to every block."""
-        sent = [self._address("summed", self.receive(messages).products, [self.number], [self.size])]
+        products = self.receive(messages).products
+        sent = [self._address("summed", products, [self.number], [self.size])]
         if len(shares := _of_kind(messages, "shares")):
             terms = _read(shares, "shares", self.rank).reshape(len(shares), -1, self.rank)
             sent.append(self._to_everyone(terms.sum(axis=0)))

@@ -11,7 +11,7 @@ user are stored with their items instead, where the same holds for that user.
 
 Every block also needs the other side's Gram matrix. A handful of blocks just send each other their
 shares of it. More blocks take a second stage per half-step, in which the shares are added up once
-and each block is sent the sum, so that this traffic grows with the blocks and not with their square.
+and each block is sent the sum, so that this traffic grows only linearly with the blocks.
 """
 
 from __future__ import annotations

@@ -17,7 +17,7 @@ _companions: dict[str, tuple[SparkSession, dict[str, str]]] = {}
 
 
 def fixed_plan_session(spark: SparkSession) -> SparkSession:
-    """A session with the present settings and the caches of ``spark``, but without adaptive plans."""
+    """A session with the present settings and the caches of ``spark``, but no adaptive plans."""
     wanted, key = {**spark.conf.getAll, **_FIXED_PLANS}, spark._jsparkSession.sessionUUID()
     with _lock:
         if key in _companions:

@@ -82,7 +82,7 @@ def _purchases_file(spark: SparkSession, data_dir: str) -> str:
 def partition_scaling(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Log both algorithms in 4, 10 and 20 partitions: the time depends on them, the errors do not."""
+    """Log both algorithms in 4, 10 and 20 partitions, which change the time but not the errors."""
     path, log = table_path(data_dir, "ratings"), output_dir or output_folder(spark, "scaling")
     for name, partitions in product(ALGORITHMS, (4, 10, 20)):
         # The one trial, number 1, adds its number to the seed.

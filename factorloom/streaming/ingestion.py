@@ -48,7 +48,8 @@ def count_events(
     )
 
     def apply(delivered: DataFrame, name: str) -> None:
-        new = delivered.where("is_new").selectExpr("user", "item", "1L AS events", "time AS last_time")
+        new = delivered.where("is_new")
+        new = new.selectExpr("user", "item", "1L AS events", "time AS last_time")
         if matrix.exists():
             new = materialize(new)
             new = new.unionByName(matrix.fetch(new))

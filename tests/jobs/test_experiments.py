@@ -72,7 +72,8 @@ def test_errors_do_not_depend_on_the_partitions(spark, small_dir):
     assert [row[:2] for row in rows] == [(name, n) for name in ("ALS", "HALS") for n in (4, 10, 20)]
     for first, *others in (rows[:3], rows[3:]):
         assert all(row[-2:] == pytest.approx(first[-2:], rel=1e-8) for row in others)
-    assert rows[0].relative_error < 0.65 * error_of_the_mean(run_sql(small_dir, RATINGS)[2].to_numpy())
+    ratings = run_sql(small_dir, RATINGS)[2].to_numpy()
+    assert rows[0].relative_error < 0.65 * error_of_the_mean(ratings)
     assert_explains(rows[-1], matrix_of(small_dir, RATINGS), 10, 0.85)
 
 
@@ -97,7 +98,7 @@ def test_the_model_with_more_hits_is_current(spark, small_dir):
     movies, vectors = stored_vectors(small_dir, "movie_factors")
     served = hits = 0
     for user, vector in zip(*stored_vectors(small_dir, "user_factors")):
-        ranked = sorted((-score, movie) for score, movie in zip(vectors @ vector, movies) if score > 0)
+        ranked = sorted((-dot, movie) for dot, movie in zip(vectors @ vector, movies) if dot > 0)
         listed = [movie for _, movie in ranked if movie not in seen.get(user, ())][:10]
         if user in wanted.index:
             served, hits = served + bool(listed), hits + len(wanted[user].intersection(listed))

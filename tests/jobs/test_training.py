@@ -59,7 +59,8 @@ def test_estimator_fits_the_good_rows_and_quarantines_the_rest(spark, data_dir,
 def test_play_model_scores_the_requests_it_knows_like_dense_training(spark, small_dir):
     matrix = matrix_of(small_dir, PLAYS)
     plays = to_ratings(distinct_plays(spark, small_dir), "user_id", "movie_id", rating_col="")
-    users, items = dense.hals(matrix.values, *dense.arrays_of(initialize(plays, 10), matrix), 10, 10)
+    start = dense.arrays_of(initialize(plays, 10), matrix)
+    users, items = dense.hals(matrix.values, *start, iterations=10, sweeps=10)
     users, items = dict(zip(matrix.users, users)), dict(zip(matrix.items, items))
     rows = training.predict_play_counts(spark, small_dir).collect()
     assert len(rows) == len(run_sql(small_dir, "FROM score_requests"))

@@ -159,9 +159,9 @@ def test_training_resumes_from_the_last_complete_save(spark, tmp_path, monkeypat
         np.testing.assert_allclose(found, wanted, atol=1e-10)
 
 
-def test_only_a_better_model_is_promoted_and_a_stop_leaves_the_old_one(spark, tmp_path, monkeypatch):
+def test_only_a_better_model_is_promoted_and_a_stop_changes_nothing(spark, tmp_path, monkeypatch):
     old, better = (model_of(spark, [[1]], items) for items in ([[3], [2], [1]], [[3], [1], [2]]))
-    split = ratings_table(spark, [(0, 0, 5.0)]), ratings_table(spark, [(0, 2, 4.0), (7, 1, 4.0)] * 2)
+    split = [ratings_table(spark, rows) for rows in ([(0, 0, 5.0)], [(0, 2, 4.0), (7, 1, 4.0)] * 2)]
     registry = ModelRegistry(spark, str(tmp_path))
     registry.add("old", old)
     tied = promote(registry, "same", old, *split, count=1)

@@ -232,7 +232,7 @@ def test_gram_rows_grow_linearly_with_the_blocks(spark, monkeypatch, blocks):
     assert rows == [3 * blocks, 3 * blocks]
 
 
-@pytest.mark.parametrize("fit", [lambda ratings: train(ratings, 2, 1).model, partial(train_als, max_iter=1)])
+@pytest.mark.parametrize("fit", [lambda rows: train(rows, 2, 1).model, partial(train_als, rank=1)])
 def test_training_never_touches_the_callers_settings(spark, monkeypatch, fit):
     before, during, take = spark.conf.getAll, [], RollingCheckpoint.take
 

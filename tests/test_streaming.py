@@ -148,4 +148,5 @@ def test_a_batch_reads_only_the_parts_that_it_touches(spark, tmp_path, monkeypat
     assert len(files) == 24 and max(files) == 4
     written = [len(list(Path(commit.folder).rglob("*.parquet"))) for commit in users.commits()]
     assert written[0] == 8 and set(written[1:]) == {1}
-    assert rows_of(users.read().select("id", "entries")) == [(n, 1 + 12 * (n < 2)) for n in range(200)]
+    entries = rows_of(users.read().select("id", "entries"))
+    assert entries == [(n, 1 + 12 * (n < 2)) for n in range(200)]
