@@ -56,7 +56,7 @@ _MESSAGES = (
 _CELLS = ", ".join(f"{name} binary" for name in CELL_FIELDS)
 _LAYOUT = f"struct<size int, {_CELLS}, requested binary, requesters binary, request_counts binary>"
 # Batches of narrow rows need no byte limit, and checking one after each row triples their cost.
-_BATCHES_BY_ROW_COUNT = ("spark.sql.execution.arrow.maxBytesPerBatch", str(2**31 - 1))
+BATCHES_BY_ROW_COUNT = ("spark.sql.execution.arrow.maxBytesPerBatch", str(2**31 - 1))
 # A task with fewer ratings than this spends more time starting than computing.
 _FEWEST_BLOCK_RATINGS = 50_000
 
@@ -91,7 +91,7 @@ class BlockedMatrix:
         with_users = self._pack(ordinary, "user")
         with_items = self._pack(hot_cells.agg(F.sum("rating").alias("rating")), "item")
         # A block that is lost with its executor is rebuilt from here, position for position.
-        with overridden(self.spark, *_BATCHES_BY_ROW_COUNT):
+        with overridden(self.spark, *BATCHES_BY_ROW_COUNT):
             packed = {
                 "user": self.new_checkpoint().take(with_users),
                 "item": self.new_checkpoint().take(with_items) if hot else _empty_like(with_items),
