@@ -1,7 +1,7 @@
 """Connected components of a graph that is a table of edges.
 
 Large-star and small-star steps (Kiveris et al., 2014) alternate until every component is a star
-around its smallest id, which takes a number of rounds that is polylogarithmic in its size. After
+around its smallest id, which takes a number of steps that is polylogarithmic in its size. After
 each step every task also contracts the edges that it holds, which usually settles most components
 at once. No step gathers a node's neighbours in one place.
 """

@@ -55,15 +55,17 @@ _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{20})0*([0-9]{1,8})[0-9]*")
 class Element:
     """An element, with the words of its class, id and role as ``names``.
 
-    Its content is the runs of text from ``first`` up to ``last``.
+    Its content is the runs of text from ``first`` up to ``last``, and ``blocks`` counts the blocks
+    that begin directly within it.
     """
 
     tag: str
+    classes: str
     names: frozenset[str]
     parent: Element | None
     first: int
     last: int = 0
-    has_blocks: bool = False
+    blocks: int = 0
 
 
 class Run(NamedTuple):
@@ -96,7 +98,7 @@ def strip_markup(page: str) -> tuple[list[Element], list[Run]]:
 
 class _Reader:
     def __init__(self) -> None:
-        self.elements = [Element("body", frozenset(), None, 0, has_blocks=True)]
+        self.elements = [Element("body", "", frozenset(), None, 0)]
         self.runs: list[Run] = []
         self._open = self.elements[:]
         self._open_tags: Counter[str] = Counter()
@@ -115,7 +117,7 @@ class _Reader:
             closed = () if tag == "br" else ("p", *_CLOSED_BY.get(tag, ()))
             while self._open[self._block_depths[-1]].tag in closed:
                 self.close_from(self._block_depths[-1])
-            self._open[self._block_depths[-1]].has_blocks = True
+            self._open[self._block_depths[-1]].blocks += 1
         elif tag == "a":
             self.end(tag)
         elif attributes.endswith("/"):
@@ -123,8 +125,9 @@ class _Reader:
         if tag not in _NEVER_OPENED and len(self._open) < _DEEPEST:
             if is_block:
                 self._block_depths.append(len(self._open))
-            self.elements.append(Element(tag, _names(attributes), self._open[-1], len(self.runs)))
-            self._open.append(self.elements[-1])
+            element = Element(tag, *_described(attributes), self._open[-1], len(self.runs))
+            self.elements.append(element)
+            self._open.append(element)
             self._open_tags[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -146,14 +149,16 @@ class _Reader:
             self._block_depths.pop()
 
 
-def _names(attributes: str) -> frozenset[str]:
-    """The lower-case words of class, id and role, and ``hidden`` if the element is not shown."""
-    words = []
+def _described(attributes: str) -> tuple[str, frozenset[str]]:
+    """The class, and the lower-case words of class, id and role, with ``hidden`` if it applies."""
+    classes, words = "", []
     for key, *values in _ATTRIBUTE.findall(attributes):
         key, value = key.lower(), "".join(values)
+        if key == "class":
+            classes = value
         if key in ("class", "id", "role", "itemprop"):
             naming = (name for name in value.split() if not _DESCRIBING_NAME.search(name))
             words += _NAME_WORD.findall(" ".join(naming))
         elif key == "hidden" or (key == "style" and _INVISIBLE.search(value)):
             words.append("hidden")
-    return frozenset(word.lower() for word in words)
+    return classes, frozenset(word.lower() for word in words)

@@ -4,7 +4,7 @@ Markup is stripped to one line per block. What the markup itself calls a menu, a
 the like is removed, lines of links are blanked, and blank lines stand wherever the page moves on to
 another part. The lengths of the lines are then summed over a sliding window. Running text shows as
 a stretch in which that sum surges above a threshold and which ends where it dives to zero. The
-text from the first surge to the last dive of the strongest stretch's part is the result.
+text from the first surge to the last dive of the strongest stretch and its like is the result.
 """
 
 from __future__ import annotations
@@ -44,16 +44,23 @@ _AFTERMATTER = re.compile(
     r"|related (?:articles|posts|stories)",
     re.IGNORECASE,
 )
+# Labels that open an advert.
+_ADVERT_LABEL = re.compile(r"(?:ad|advert|advertisement|sponsored)\s*(?::|$)", re.IGNORECASE)
 # A line with more of its letters in links than this is a line of links.
 _MOST_LINKED = 0.8
-# How much more a stretch counts for having a headline, and again for being marked as an article.
-_HINT_FACTOR = 3
+# How much more a stretch counts for following a headline, and for being marked as an article.
+_HEADLINE_FACTOR, _MARK_FACTOR = 5, 3
 
 
 class _Setting(NamedTuple):
-    """What an element's text inherits. Text of the same ``part`` reads as one flow."""
+    """What an element's text inherits.
+
+    Text of the same ``part`` reads as one flow. Parts of the same ``family`` are sibling containers
+    of one kind, which may be the sections of one text.
+    """
 
     part: object
+    family: object
     container: Element
     article: Element | None = None
     link: Element | None = None
@@ -108,31 +115,37 @@ def main_text(page: str, window: int = 3, surge: int = 80) -> str:
         return ""
     needed = min(surge, max(peak for _, peak in stretches))
 
+    def headline_before(span: slice) -> _Line | None:
+        """A headline may stand apart from its text, but next to it and not atop the whole page."""
+        earlier = (lines[place] for place in range(span.start - 1, -1, -1))
+        line, container = next(filter(None, earlier), None), lines[span.start].setting.container
+        if line and line.is_headline and line.length:
+            home = line.setting.container
+            if home.parent and container.parent in (home, home.parent):
+                return line
+        return None
+
     def strength(stretch: tuple[slice, int]) -> tuple[bool, bool, int]:
         span, peak = stretch
         own, setting = [line for line in lines[span] if line], lines[span.start].setting
-        has_headline = any(line.is_headline for line in own)
-        weight = sum(line.length for line in own) * _HINT_FACTOR ** (has_headline + setting.marked)
-        is_article = has_headline and setting.article is not None
-        return is_article, peak >= needed, weight
+        is_headed = any(line.is_headline for line in own) or bool(headline_before(span))
+        factor = _HEADLINE_FACTOR**is_headed * _MARK_FACTOR**setting.marked
+        weight = sum(line.length for line in own if not line.is_headline) * factor
+        return is_headed and setting.article is not None, peak >= needed, weight
 
     strongest = max(stretches, key=strength)[0]
     setting = lines[strongest.start].setting
     # Directly in the body only a surge tells text from its surroundings; a part has its own ends.
     least = needed if setting.container.parent is None else 0
-    own = [
-        span
-        for span, peak in stretches
-        if lines[span.start].setting.part == setting.part and (peak >= least or span == strongest)
-    ]
-    start, stop = _widened(lines, own[0].start, own[-1].stop)
-    kept = [line for line in lines[start:stop] if line]
-    before = next((line for line in reversed(lines[:start]) if line), None)
-    if before and before.is_headline and not any(line.is_headline for line in kept):
-        # A headline may stand apart, but next to the text's container and not atop the whole page.
-        home = before.setting.container
-        if before.length and setting.container.parent in (home, home.parent) and home.parent:
-            kept.insert(0, before)
+    surging = (span for span, peak in stretches if peak >= least or span == strongest)
+    own = [span for span in surging if lines[span.start].setting.family == setting.family]
+    if setting.container.tag != "section" and lines[strongest.start].is_headline:
+        # A division that opens with the headline is the whole text, whatever its siblings are.
+        own = [span for span in own if lines[span.start].setting.part == setting.part]
+    whole = _widened(lines, own[0].start, own[-1].stop)
+    kept = [line for line in lines[whole] if line]
+    if not any(line.is_headline for line in kept) and (headline := headline_before(whole)):
+        kept.insert(0, headline)
     return "\n".join(line.text for line in kept)
 
 
@@ -148,14 +161,14 @@ def _stretches(lengths: Sequence[int], window: int) -> Iterator[tuple[slice, int
         start += len(heights)
 
 
-def _widened(lines: Sequence[_Line | None], start: int, stop: int) -> tuple[int, int]:
+def _widened(lines: Sequence[_Line | None], start: int, stop: int) -> slice:
     """Within an article, also take in the linked headings and paragraphs at either end."""
     if lines[start].setting.article:
         while start and lines[start - 1]:
             start -= 1
         while stop < len(lines) and lines[stop]:
             stop += 1
-    return start, stop
+    return slice(start, stop)
 
 
 def _spaced(lines: Iterator[_Line | None], window: int) -> Iterator[_Line | None]:
@@ -197,7 +210,7 @@ def _letters(text: str) -> int:
 def _settings(elements: list[Element], runs: list[Run]) -> dict[Element, _Setting]:
     """Pass each element's meaning down to the elements within it."""
     page, wrappers = elements[0], _wrappers(elements, runs)
-    settings = {page: _Setting(page, page)}
+    settings = {page: _Setting(page, page, page)}
     for element in elements[1:]:
         setting, tag, names = settings[element.parent], element.tag, element.names
         is_wrapper = element in wrappers
@@ -221,21 +234,25 @@ def _settings(elements: list[Element], runs: list[Run]) -> dict[Element, _Settin
 def _entered(outer: _Setting, container: Element) -> _Setting:
     """The setting within a container, which starts a new part unless it continues a flow."""
     tag, named = container.tag, bool(container.names & _ARTICLE_NAMES)
+    inner = outer._replace(part=container, family=container, container=container)
     if tag == "article":
-        return outer._replace(part=container, container=container, article=container, marked=True)
-    is_cell = tag == "td" and not container.has_blocks
+        return inner._replace(article=container, marked=True)
+    is_cell = tag == "td" and not container.blocks
     if outer.article or outer.in_header or is_cell:
         return outer
-    if outer.marked and (tag == "section" or (named and not container.has_blocks)):
+    if outer.marked and (tag == "section" or (named and not container.blocks)):
         return outer
-    # Sibling containers of one kind may be the paragraphs or the sections of one text.
-    is_one_of_many = named or tag == "section" or not container.has_blocks
-    part = (outer.container, tag, container.names) if is_one_of_many else container
-    return outer._replace(part=part, container=container, marked=named or tag == "main")
+    kind = (outer.container, tag, container.classes)
+    wraps_a_block = container.blocks == 1 and outer.container.parent is not None
+    if named or not container.blocks:
+        inner = inner._replace(part=kind, family=kind)
+    elif container.classes or wraps_a_block or tag == "section":
+        inner = inner._replace(family=kind)
+    return inner._replace(marked=named or tag == "main")
 
 
 def _surrounds(element: Element, runs: list[Run]) -> bool:
-    """Whether its tag, its names or its opening heading say that an element is no article text."""
+    """Whether its tag, its names or its opening words say that an element is no article text."""
     if element.tag in _SURROUNDING_TAGS:
         return True
     if element.tag in HEADINGS:
@@ -246,8 +263,11 @@ def _surrounds(element: Element, runs: list[Run]) -> bool:
         return False
     inside = (runs[number] for number in range(element.first, element.last))
     opening = next((run for run in inside if run.text.strip()), None)
-    is_heading = opening is not None and opening.element.tag in HEADINGS
-    return is_heading and bool(_AFTERMATTER.fullmatch(opening.text.strip()))
+    if opening is None:
+        return False
+    text, is_heading = opening.text.strip(), opening.element.tag in HEADINGS
+    is_advert = element.blocks <= 2 and _ADVERT_LABEL.match(text)
+    return bool(is_advert or (is_heading and _AFTERMATTER.fullmatch(text)))
 
 
 def _wrappers(elements: list[Element], runs: list[Run]) -> set[Element]:

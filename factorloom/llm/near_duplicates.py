@@ -58,7 +58,7 @@ def find_near_duplicates(
 
     Texts are linked if the Jaccard similarity of their shingle sets is at least ``similarity``; a
     tie with it links. Only a pair whose signatures lie too far apart can be missed, which with the
-    default layout happens to one in 300,000 pairs at exactly 0.8 (``Signatures.miss_probability``).
+    default layout happens to one in 280,000 pairs at exactly 0.8 (``Signatures.miss_probability``).
 
     Null, empty and blank texts have no shingles and are linked with nothing. So are rows without an
     id, which are kept. A repeated row gets the same answer each time.

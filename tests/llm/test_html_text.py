@@ -38,6 +38,12 @@ LAYOUTS = {
     .join(["<main><section>", f"</section></main><div>{OTHER}</div>"]),
     "divisions as paragraphs": BODY.replace("p>", "div>").join(["<div id=z>", "</div>" + LINKS]),
     "unclosed": "<nav><a>Home</nav><article>" + BODY.replace("</p>", "").replace("<p>", "<P><b>"),
+    "wrapped paragraphs": BODY.replace("<p>", "<div><p>").replace("</p>", "</p></div>")
+    .join(["<div>", f"</div><div><div><p>{OTHER * 2}</p></div></div>"]),
+    "chunks around an advert": f"""<div class=c1><h1>Headline</h1>
+        <div class=c2><p>{FIRST}<p>Short.</div><div class=c3>Sponsored: {OTHER}</div>
+        <div class=c2><p>{SECOND}<p>End.</div><div class=c4><p>{OTHER * 3}</div></div>""",
+    "equal boxes": "".join(f"<div class=box>{x}</div>" for x in (f"<p>{OTHER}", BODY, "<p>Bye")),
     "teasers": f"<div><article><p>{OTHER}</p></article></div><div>{BODY}</div>",
 }
 
