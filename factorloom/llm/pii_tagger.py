@@ -55,6 +55,7 @@ _REMEMBERED_FORMS = 2**16
 # Shapes of words that are longer than this differ in nothing that could be learned.
 _LONGEST_SHAPE = 48
 _EDGE_PUNCTUATION = "\"'([{<>}]).,;:!?"
+_DECORATION = "#*$%&|"
 _CUE_NAMES = ["", *CUES]
 _CUE_WORDS = Words.of(pa.array(list(CUES.values())))
 _CUE_HASHES, _CUE_CLASSES = pa.array(_CUE_WORDS.hashes()), owners(_CUE_WORDS.counts) + 1
@@ -217,7 +218,7 @@ def _cue_classes(words: Words) -> np.ndarray:
 
 def _trimmed(run: bytes) -> tuple[int, int]:
     """How many bytes to leave out before and after; a bracket that closes within the run stays."""
-    signs = _EDGE_PUNCTUATION.encode()
+    signs = (_EDGE_PUNCTUATION + _DECORATION).encode()
     body = run.rstrip(signs) or run
     opening = signs.replace(b"(", b"") if b")" in body else signs
     return len(body) - len(body.lstrip(opening) or body), len(run) - len(body)
