@@ -8,6 +8,7 @@ puts them together. The ids are those that the library gives for the whole text.
 from __future__ import annotations
 
 import os
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from factorloom.functions.arrow import to_lists
-from factorloom.llm.arrays import bounded_slices
+from factorloom.llm.arrays import bounded_slices, offsets
 from factorloom.llm.batches import share, text_slices
 from factorloom.llm.words import not_blank, text_bytes
 
@@ -29,8 +30,8 @@ TOKENIZER_DIR = "TOKENIZER_DIR"
 _SLICE_BYTES = 2**22
 # What a worker may remember; it starts afresh beyond that.
 _MEMORY_BYTES = 2**26
-# The library is fastest on a few hundred pieces at a time.
-_CALL_BYTES = 2**12
+# The library is fastest on about a hundred pieces at a time.
+_CALL_CHARACTERS = 2**10
 # The characters beyond ASCII that regular expressions may take for white space.
 _WIDE_BLANKS = (
     "\u0085  ᠎           "
@@ -40,6 +41,7 @@ _WIDE_BLANK_ENDINGS = [int.from_bytes(blank.encode()[-2:]) for blank in _WIDE_BL
 # Texts on which a tokenizer whose tokens reach across the cuts gives itself away.
 _PROBES = [
     "It's a test, isn't it?\nYes.\n\n  New  lines;\tand tabs. \r\n Of the 12,345.60 in U.S.A. ",
+    'a! b" c# d$ e% f& g(h) i* j+ well-known and/or example.com',
     " Größe, déjà vu.  　 ΟΔΟΣ. é. 漢字 , end...\n",
 ]
 
@@ -67,9 +69,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._forget()
-        probes = pa.array(_PROBES)
-        whole, by_piece = (self._ask(texts).flatten() for texts in (probes, _cut(probes)[0]))
-        self._can_cut = whole.equals(by_piece)
+        self._can_cut = self._tokenizer.pre_tokenizer is not None and self._passes_probes()
 
     def __reduce__(self) -> tuple[type[TextEncoder], tuple[str, int]]:
         return type(self), (self._definition, self._end_id)
@@ -83,7 +83,7 @@ class TextEncoder:
                 numbered = pieces.dictionary_encode()
                 encoded = self._recall(numbered.dictionary).take(numbered.indices)
             else:
-                encoded, first_pieces = self._ask(part), np.arange(len(part) + 1)
+                encoded, first_pieces = self._whole(part), np.arange(len(part) + 1)
             bounds = encoded.offsets.to_numpy()[first_pieces]
             ids.append(np.insert(encoded.values.to_numpy(), bounds[1:], self._end_id))
             lengths.append(np.diff(bounds) + 1)
@@ -98,26 +98,40 @@ class TextEncoder:
         places = np.full(len(pieces), -1)
         places[wanted[remembered]] = remembered
         unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._pieces) + np.arange(len(unknown))
-        fresh = pieces.take(unknown)
-        self._ids = pa.concat_arrays([self._ids, self._ask(fresh)])
-        self._pieces = pa.concat_arrays([self._pieces, fresh])
+        is_word = _stands_anywhere(pieces.take(unknown))
+        new = np.concatenate([unknown[is_word], unknown[~is_word]])
+        places[new] = len(self._pieces) + np.arange(len(new))
+        words, others = pieces.take(unknown[is_word]), pieces.take(unknown[~is_word])
+        self._ids = pa.concat_arrays([self._ids, self._joined(words), self._whole(others)])
+        self._pieces = pa.concat_arrays([self._pieces, words, others])
         return self._ids.take(places)
 
-    def _ask(self, pieces: pa.StringArray) -> pa.ListArray:
-        """The library's ids for each piece on its own."""
-        strings = pieces.to_numpy(zero_copy_only=False).tolist()
+    def _whole(self, texts: pa.StringArray) -> pa.ListArray:
+        """The library's ids for each text on its own."""
+        encode = self._tokenizer.encode
+        ids = [encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
+        return pa.array(ids, pa.list_(pa.uint32()))
+
+    def _joined(self, words: pa.StringArray) -> pa.ListArray:
+        """The same for pieces that may stand anywhere, which is faster as one text for many."""
+        strings = words.to_numpy(zero_copy_only=False).tolist()
+        bounds = offsets(pc.utf8_length(words).to_numpy())
         ids: list[int] = []
-        lengths = np.zeros(len(strings), np.int64)
-        for part in bounded_slices(pc.binary_length(pieces).to_numpy(), _CALL_BYTES):
-            encoding = self._tokenizer.encode(
-                strings[part], is_pretokenized=True, add_special_tokens=False
-            )
+        positions = [np.empty(0, np.int64)]
+        for part in bounded_slices(np.diff(bounds), _CALL_CHARACTERS):
+            encoding = self._tokenizer.encode("".join(strings[part]), add_special_tokens=False)
             ids += encoding.ids
-            piece_of_id = np.array(encoding.word_ids, np.intp)
-            lengths[part] = np.bincount(piece_of_id, minlength=part.stop - part.start)
+            starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+            positions.append(bounds[part.start] + starts)
+        lengths = np.diff(np.searchsorted(np.concatenate(positions), bounds))
         return to_lists(np.array(ids, np.uint32), lengths)
 
+    def _passes_probes(self) -> bool:
+        probes = pa.array(_PROBES)
+        pieces = _cut(probes)[0].dictionary_encode()
+        by_piece = self._recall(pieces.dictionary).take(pieces.indices)
+        return by_piece.flatten().equals(self._whole(probes).flatten())
+
     def _forget(self) -> None:
         self._pieces = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
@@ -133,20 +147,35 @@ def shared_encoder(spark: SparkSession, tokenizer: str, end_id: int) -> Broadcas
 
 
 def _cut(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
-    """Cut before each run of white space, and between an ASCII letter and a comma or full stop.
+    """Cut before each run of white space, and between an ASCII letter and a sign from ``!`` to
+    ``/`` other than the apostrophe.
 
     Returns the pieces, and the number of each text's first piece followed by their count.
     """
     data, bounds = text_bytes(texts)
     before, after = data[:-1], data[1:]
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = (before > 0x20) & ~not_blank(after)
-    doubtful = np.flatnonzero(cuts[1:-1] & (before >= 0x80)) + 1
-    endings = data[doubtful - 2].astype(np.int64) << 8 | data[doubtful - 1]
-    cuts[doubtful[np.isin(endings, _WIDE_BLANK_ENDINGS)]] = False
-    cuts[1:-1] |= ((before | 0x20) - ord("a") < 26) & ((after == ord(",")) | (after == ord(".")))
+    blanks = np.flatnonzero(~not_blank(after)) + 1
+    cuts[blanks] = _ends_a_word(data, blanks)
+    is_sign = (after - ord("!") <= ord("/") - ord("!")) & (after != ord("'"))
+    cuts[1:-1] |= ((before | 0x20) - ord("a") < 26) & is_sign
     cuts[bounds] = True
     starts = np.flatnonzero(cuts)
     buffers = [None, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data)]
     pieces = pa.Array.from_buffers(pa.string(), len(starts) - 1, buffers)
     return pieces, np.searchsorted(starts, bounds)
+
+
+def _stands_anywhere(pieces: pa.StringArray) -> np.ndarray:
+    """True for the pieces between which :func:`_cut` cuts in whatever order they are joined."""
+    data, bounds = text_bytes(pieces)
+    return ~not_blank(data[bounds[:-1]]) & _ends_a_word(data, bounds[1:])
+
+
+def _ends_a_word(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """True where the character before the position is no white space of any kind."""
+    last = data[ends - 1]
+    is_word, wide = last > 0x20, np.flatnonzero(last >= 0x80)
+    endings = data[ends[wide] - 2].astype(np.int64) << 8 | last[wide]
+    is_word[wide] = ~np.isin(endings, _WIDE_BLANK_ENDINGS)
+    return is_word
