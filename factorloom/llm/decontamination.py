@@ -46,6 +46,8 @@ from factorloom.llm.words import Words, letter_or_digit
 from factorloom.plans.lineage import materialize
 from factorloom.plans.skew import lookup
 
+# Longer items are matched in sections of this many words that overlap by half.
+_SECTION_WORDS = 256
 # Pairs of a passage's seed and an item that are worked on at a time.
 _HITS_AT_A_TIME = 2**20
 
@@ -99,7 +101,8 @@ def find_leaks(
     """Add ``leaks``: an ``(item_id, score, start, end)`` for each item that a whole text copies.
 
     ``score`` is 1 for a complete, unchanged copy. ``start`` and ``end`` delimit the best copy in
-    characters; of equally good ones it is the last. Leaks are in order of item id.
+    characters; of equally good ones it is the last. An item of over 256 words is matched section by
+    section, and its best section stands for it. Leaks are in order of item id.
 
     Every row comes back, repeated ones too. Null and empty texts have no leaks, null and empty
     items match nothing, and repeated items count once. Other columns pass through, except that one
@@ -152,6 +155,8 @@ class _SeedIndex:
     """A block of items and an inverted index of their n-grams.
 
     Attributes:
+        items: the words of each item or, for a long one, of each of its sections.
+        origins: for each of those, the place of its id in ``ids``.
         seeds: the hashes of the n-grams, ascending.
         postings: rows ``(seed, item, first, last)`` in order of seed, with the first and the last
             word of the item at which the seed starts.
@@ -160,23 +165,29 @@ class _SeedIndex:
     width: int
     ids: pa.Array
     items: Stretches
+    origins: np.ndarray
     seeds: np.ndarray
     postings: np.ndarray
 
     @classmethod
     def of(cls, items: pa.Table, width: int) -> _SeedIndex:
         words = _normal_words(items["text"].cast(pa.string()).combine_chunks())
-        hashes = words.hashes()
+        hashes, half = words.hashes(), _SECTION_WORDS // 2
+        sections = np.maximum((words.counts - 1) // half, 1)
+        origins = owners(sections)
+        starts = words.bounds[origins] + half * ranges(0, sections)
+        lengths = np.minimum(words.bounds[origins + 1] - starts, _SECTION_WORDS)
         first, ngrams = words.windows(hashes, width)
+        sizes = np.maximum(lengths - width + 1, 0)
+        ngrams = ngrams[ranges(np.searchsorted(first, starts), sizes)]
         seeds, seed = np.unique(ngrams, return_inverse=True)
         ordered = np.argsort(seed, stable=True)
-        seed, item = seed[ordered], owners(words.counts)[first[ordered]]
-        place = first[ordered] - words.bounds[item]
+        seed, item, place = seed[ordered], owners(sizes)[ordered], ranges(0, sizes)[ordered]
         opens = np.flatnonzero(differs_from_previous(seed) | differs_from_previous(item))
         last = np.maximum.reduceat(place, opens)
         postings = np.column_stack([seed[opens], item[opens], place[opens], last]).astype(np.int32)
-        stretches = Stretches(hashes, words.bounds[:-1], words.counts)
-        return cls(width, items["id"].combine_chunks(), stretches, seeds, postings)
+        stretches = Stretches(hashes, starts, lengths)
+        return cls(width, items["id"].combine_chunks(), stretches, origins, seeds, postings)
 
     def with_rare_seeds(self, holders: np.ndarray, docs: int, rule: LeakRule) -> _SeedIndex:
         """Keep the postings of rare seeds, given how many of the ``docs`` hold each seed."""
@@ -202,7 +213,7 @@ class _SeedIndex:
         hashes = words.hashes()
         text, first, seed = self.occurrences(words, hashes)
         starts, stops = self._posting_bounds[seed], self._posting_bounds[seed + 1]
-        copies = [np.empty((0, 5), np.int64)]
+        copies = [np.empty((0, 6), np.int64)]
         for part in bounded_slices(stops - starts, _HITS_AT_A_TIME):
             sizes = stops[part] - starts[part]
             hits = np.repeat(text[part], sizes), np.repeat(first[part], sizes)
@@ -210,13 +221,13 @@ class _SeedIndex:
             in_text, item, start, stop, seeds = passages
             aligned = align(self.items.select(item), Stretches(hashes, start, stop - start))
             good = aligned[:, 0] >= rule.least_score(self.items.lengths[item], seeds)
-            copies.append(np.column_stack([in_text, item, aligned])[good])
+            copies.append(np.column_stack([in_text, self.origins[item], aligned, item])[good])
 
         best_last = np.unique(np.concatenate(copies), axis=0)
         is_best = np.roll(differs_from_previous(best_last[:, 0] << 32 | best_last[:, 1]), -1)
-        text, item, score, start, stop = best_last[is_best].T
+        text, origin, score, start, stop, item = best_last[is_best].T
         fields = {
-            "item_id": self.ids.take(item),
+            "item_id": self.ids.take(origin),
             "score": score / (MATCH * self.items.lengths[item]),
             "start": words.code_points(text, words.starts[start]),
             "end": words.code_points(text, words.ends[stop - 1]),

@@ -76,6 +76,16 @@ def test_an_item_keeps_its_seeds_however_often_it_is_copied(spark):
     assert by_id(found.collect()) == [(n, [] if n % 3 else [0]) for n in range(300)]
 
 
+def test_a_very_long_item_is_found_by_any_of_its_parts(spark):
+    long = item("long", 30_000)
+    words = long.split()
+    parts = [long, *(" ".join(words[start : start + 20]) for start in (0, 246, 29_980))]
+    rows = list(enumerate([*map(planted, parts), prose("clean", 3000)]))
+    found = find_leaks(documents(spark, rows), table(spark, [(7, long)], ITEMS))
+    listed = [row.item_id for row in sorted(found.select("doc_id", "leaks.item_id").collect())]
+    assert listed == [[7], [7], [7], [7], []]
+
+
 def test_empty_tables(spark):
     docs, items = documents(spark, [(1, item(1))]), table(spark, [(1, item(1))], ITEMS)
     assert find_leaks(docs, items.limit(0)).first().leaks == []
