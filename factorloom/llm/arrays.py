@@ -67,6 +67,17 @@ def find(keys: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return np.where(ordered[places] == keys, places, -1)
 
 
+def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each 64-bit hash. Ascending hashes have ascending shards."""
+    return ((keys >> 32) * shards >> 32).astype(np.int32)
+
+
+def shard_runs(ascending_shards: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shards, and how many elements each has."""
+    starts = np.flatnonzero(differs_from_previous(ascending_shards))
+    return ascending_shards[starts], np.diff(starts, append=len(ascending_shards))
+
+
 def bounded_slices(sizes: ArrayLike, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to at most ``limit``, or that hold one element."""
     bounds, start = offsets(sizes), 0

@@ -7,7 +7,8 @@
    bucket per common key.
 3. Circles are cut into tiles of a bounded size, where links are confirmed on the full sets.
 4. Of a circle with several tiles, the pairs that have not met are still compared, unless both texts
-   already belong to the circle's largest component. A flood of close copies needs no such pairs.
+   already belong to the circle's largest component, or one has too many shingles of its own to be
+   linked. So neither a flood of close copies nor a passage in very many texts needs such pairs.
 
 Nothing is capped, and neither pairs nor a whole group of copies are ever gathered.
 """
@@ -25,6 +26,7 @@ from factorloom.functions.arrow import from_matrix
 from factorloom.functions.columns import column
 from factorloom.llm.batches import id_of, private_name, text_of, with_text_fields
 from factorloom.llm.components import connected_components
+from factorloom.llm.lone_shingles import count_lone_shingles
 from factorloom.llm.minhash import Signatures, fingerprint, shingle_sets
 from factorloom.llm.tile_links import LinkRule, link_tiles
 from factorloom.plans.lineage import materialize
@@ -86,7 +88,7 @@ def find_near_duplicates(
         return lookup(rows, copied, "fingerprint", "left", signed).withColumn("original", original)
 
     originals = with_original(comparable).where("node = original")
-    originals = materialize(originals.select("node", "signature", "weight").distinct())
+    originals = materialize(originals.drop("fingerprint", "original").distinct())
     components = _components(originals, texts, rule, tile_bytes).toDF("original", "component")
     everyone = materialize(with_original(signed).select("node", "n_shingles", "original"))
     component = F.coalesce("component", "original")
@@ -185,7 +187,7 @@ def _components(signed: DataFrame, texts: DataFrame, rule: LinkRule, tile_bytes:
         .groupBy("node")
         .agg(F.expr("collect_set(struct(pivot, coalesce(blocks, 1) AS blocks)) AS seats"))
     )
-    own_seats = materialize(own_seats.join(signed.drop("weight"), "node"))
+    own_seats = materialize(own_seats.join(signed, "node"))
     candidates = materialize(lookup(texts, own_seats, "node").distinct())
 
     # A pivot sits in every tile of its circle, and so ties together what the tiles find.
@@ -197,20 +199,30 @@ def _components(signed: DataFrame, texts: DataFrame, rule: LinkRule, tile_bytes:
     if crowded.isEmpty():
         return components
 
-    crowd = lookup(seats, crowded.select("pivot"), "pivot", "left_semi")
+    crowd = _linkable(candidates.where("exists(seats, seat -> seat.blocks > 1)"), rule)
     crowd = lookup(crowd, components, "node", "left")
     crowd = materialize(crowd.withColumn("component", F.coalesce("component", "node")))
-    further = link_tiles(_seat_unmet(crowd, candidates, tile_bytes), rule)
+    further = link_tiles(_seat_unmet(crowd, tile_bytes), rule)
     return connected_components(materialize(further.union(components)))
 
 
-def _seat_unmet(crowd: DataFrame, candidates: DataFrame, tile_bytes: int) -> DataFrame:
+def _linkable(crowd: DataFrame, rule: LinkRule) -> DataFrame:
+    """The texts that share enough shingles with all others together to be linked with one."""
+    crowd = crowd.withColumn("id", F.xxhash64("node", "signature", "text"))
+    lone = materialize(count_lone_shingles(crowd, rule.shingle_words))
+    shared = F.expr("n_shingles - coalesce(lone, 0)") * rule.similarity.denominator
+    needed = F.col("n_shingles") * rule.similarity.numerator
+    return lookup(crowd, lone, "id", "left").where(shared >= needed)
+
+
+def _seat_unmet(crowd: DataFrame, tile_bytes: int) -> DataFrame:
     """Tiles in which each text outside of its circle's largest component meets all the others.
 
     Those texts fill the first ``outer`` blocks of the circle and the component fills the rest.
     A tile is a pair of blocks of which at least one is outer.
     """
-    sizes = crowd.groupBy("pivot", "component").agg(
+    seated = crowd.selectExpr("*", "inline(seats)").where("blocks > 1")
+    sizes = seated.groupBy("pivot", "component").agg(
         F.sum("weight").alias("weight"), F.count("*").alias("texts")
     )
     core = F.max(F.struct("weight", "texts", "component"))
@@ -224,25 +236,18 @@ def _seat_unmet(crowd: DataFrame, candidates: DataFrame, tile_bytes: int) -> Dat
         )
         .where("outer_blocks > 0")
     )
-    places = lookup(crowd, plans, "pivot").selectExpr(
-        "node",
-        "component",
-        "pivot",
+    places = lookup(seated, plans, "pivot").selectExpr(
+        "*",
         "if(component = core, outer_blocks + pmod(xxhash64(node), core_blocks), "
         "pmod(xxhash64(node), outer_blocks)) AS block",
         "outer_blocks + if(component = core, 0, core_blocks) AS partners",
     )
-    return (
-        candidates.where("exists(seats, seat -> seat.blocks > 1)")
-        .join(places, "node")
-        .selectExpr("*", "explode(sequence(0, partners - 1)) AS partner")
-        .selectExpr(
-            "xxhash64(pivot, least(block, partner), greatest(block, partner)) AS tile",
-            "int(block > partner) AS side",
-            "component AS node",
-            "signature",
-            "text",
-        )
+    return places.selectExpr("*", "explode(sequence(0, partners - 1)) AS partner").selectExpr(
+        "xxhash64(pivot, least(block, partner), greatest(block, partner)) AS tile",
+        "int(block > partner) AS side",
+        "component AS node",
+        "signature",
+        "text",
     )
 
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from factorloom.functions.arrow import from_blobs, one_blob, prepare_worker, to_blobs
-from factorloom.llm.arrays import differs_from_previous, find, ranges
+from factorloom.llm.arrays import differs_from_previous, find, ranges, shard_of, shard_runs
 from factorloom.llm.batches import dealt_out, text_slices
 from factorloom.llm.count_filter import CountFilter
 from factorloom.llm.words import Words, extend_hashes, number_hashes
@@ -70,17 +70,6 @@ def ngram_keys(contexts: np.ndarray, endings: np.ndarray) -> np.ndarray:
     return extend_hashes(contexts, endings) & _WITHOUT_ORDER | (contexts & MAX_ORDER) + 1
 
 
-def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    """The shard of each key. Ascending keys have ascending shards."""
-    return ((keys >> 32) * shards >> 32).astype(np.int32)
-
-
-def shard_runs(ascending_shards: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shards, and how many elements each has."""
-    starts = np.flatnonzero(differs_from_previous(ascending_shards))
-    return ascending_shards[starts], np.diff(starts, append=len(ascending_shards))
-
-
 class Shard(NamedTuple):
     """Filters of n-gram counts and of successor counts, and the exact counts of single words."""
 

@@ -102,8 +102,9 @@ def test_crowded_circles_are_cut_into_tiles_and_lose_no_link(spark, large_scale,
     assert len(tiles) == 2 and max(tiles) < 64
 
 
-def test_a_flood_of_close_copies_needs_no_tile_of_pairs(spark, monkeypatch):
+def test_close_copies_and_a_shared_passage_need_no_tile_of_pairs(spark, monkeypatch):
     rows = [(n, edited(prose("base", 400), 1, n)) for n in range(200)]
+    rows += [(n, f"{prose('passage', 150)} {prose(n, 50)}") for n in range(200, 400)]
     seats, link_tiles = defaultdict(int), near_duplicates.link_tiles
 
     def recording(seated, rule):
@@ -112,8 +113,8 @@ def test_a_flood_of_close_copies_needs_no_tile_of_pairs(spark, monkeypatch):
 
     monkeypatch.setattr(near_duplicates, "link_tiles", recording)
     found = find_near_duplicates(documents(spark, rows), tile_bytes=2**15)
-    assert {row.component_id for row in found.collect()} == {0}
-    assert seats[0] < 10 * len(rows) and seats[1] == 0
+    assert {row.component_id for row in found.collect()} == {0, *range(200, 400)}
+    assert seats[0] < 15 * len(rows) and seats[1] == 0
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (None, None)]])
