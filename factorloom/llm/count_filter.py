@@ -15,8 +15,10 @@ import numpy as np
 
 from factorloom.llm.arrays import GOLDEN, mix
 
-# The bits of one probe all lie in one 64-bit word, so a probe touches memory once.
-_BITS_PER_PROBE = 5
+# The five bits of one probe all lie in one 64-bit word, so a probe touches memory once.
+# This table turns two bit numbers at a time into their mask.
+_ONE_BIT = 1 << np.arange(64, dtype=np.uint64)
+_TWO_BITS = (_ONE_BIT[:, None] | _ONE_BIT).ravel()
 
 
 @dataclass(frozen=True)
@@ -55,13 +57,15 @@ class CountFilter:
 
     def look_up(self, words: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """The approximate count of each key; 0 if its first probe fails."""
-        levels, alive = np.zeros(len(keys), np.intp), np.arange(len(keys))
-        for level in range(1, len(self._least_counts)):
-            places, bits = _probe(keys[alive], level, len(words))
-            alive = alive[words[places] & bits == bits]
-            if not len(alive):
-                break
-            levels[alive] = level
+        levels, alive, done = np.zeros(len(keys), np.intp), np.arange(len(keys)), 0
+        highest = len(self._least_counts) - 1
+        # Few keys get far, so ever more levels are probed in one go.
+        while len(alive) and done < highest:
+            probed = np.arange(done + 1, min(2 * done + 2, highest) + 1)
+            places, bits = _probe(keys[alive], probed[:, None], len(words))
+            unbroken = np.logical_and.accumulate(words[places] & bits == bits)
+            levels[alive] += unbroken.sum(axis=0)
+            alive, done = alive[unbroken[-1]], probed[-1]
         return self._count_of(levels)
 
     def _level_of(self, counts: np.ndarray) -> np.ndarray:
@@ -73,10 +77,9 @@ class CountFilter:
         return np.concatenate([[0], (least[:-1] + least[1:] - 1) / 2])[levels]
 
 
-def _probe(keys: np.ndarray, level: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _probe(keys: np.ndarray, level: np.ndarray | int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The word of a filter with ``size`` words, and the bits in it, for each key at ``level``."""
-    hashes = mix(keys + np.uint64(level * int(GOLDEN) % 2**64))
-    bits = np.zeros(len(keys), np.uint64)
-    for field in range(_BITS_PER_PROBE):
-        bits |= np.uint64(1) << (hashes >> 6 * field & 63)
+    hashes = mix(keys + np.multiply(level, GOLDEN, dtype=np.uint64, casting="unsafe"))
+    fields = hashes.view(np.int64)
+    bits = _TWO_BITS[fields & 4095] | _TWO_BITS[fields >> 12 & 4095] | 1 << (hashes >> 24 & 63)
     return ((hashes >> 32) * size >> 32).view(np.int64), bits

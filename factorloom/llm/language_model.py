@@ -25,12 +25,11 @@ from pyspark.sql import functions as F
 from factorloom.arguments import require_at_least
 from factorloom.functions.arrow import from_blobs, prepare_worker, to_blobs
 from factorloom.functions.columns import column, total
-from factorloom.llm.arrays import offsets, run_sums
+from factorloom.llm.arrays import offsets, run_sums, shard_of, shard_runs
 from factorloom.llm.batches import count_groups, dealt_out, in_groups, text_of, with_text_fields
 from factorloom.llm.count_filter import CountFilter
 from factorloom.llm.mapped_broadcast import MappedBroadcast
-from factorloom.llm.ngram_counts import MAX_ORDER, Shard, Tokens, count_ngrams, shard_of, shard_runs
-from factorloom.llm.words import number_hashes
+from factorloom.llm.ngram_counts import MAX_ORDER, Shard, Tokens, count_ngrams
 from factorloom.plans.lineage import materialize
 
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
@@ -169,15 +168,16 @@ def _score_by_shuffle(texts: DataFrame, model: LanguageModel) -> DataFrame:
     groups = count_groups(texts, _GROUP_BYTES)
     grouped = dealt_out(in_groups(texts, groups), "group", groups).groupBy("group")
     asked = grouped.applyInArrow(ask, "group int, shard int, keys binary")
-    # Where far more text is scored than was counted, each shard answers from several tasks.
+    # Where far more text is scored than was counted, a shard answers at several "desks".
     copies = -(-groups // (_GROUPS_PER_DESK * summary.n_shards))
     desks = copies * summary.n_shards
     asked = asked.withColumn("desk", F.col("shard") * copies + F.col("group") % copies)
     own_desks = F.expr(f"explode(sequence(shard * {copies}, (shard + 1) * {copies} - 1))")
+    staffed = model.shards.withColumn("desk", own_desks)
     replies = (
         dealt_out(asked, "desk", desks)
         .groupBy("desk")
-        .cogroup(dealt_out(model.shards.withColumn("desk", own_desks), "desk", desks).groupBy("desk"))
+        .cogroup(dealt_out(staffed, "desk", desks).groupBy("desk"))
         .applyInArrow(answer, "group int, shard int, answers binary")
     )
     schema = f"id {dict(texts.dtypes)['id']}, {_SCORES}"
@@ -193,11 +193,8 @@ class _Questions:
         self._summary, self._bounds = summary, tokens.bounds
         longer = [(keys, too_early) for _, keys, too_early in tokens.ngrams(summary.order)]
         self._too_early = [too_early for _, too_early in longer]
-        keys, numbers = number_hashes(np.concatenate([tokens.keys, *(keys for keys, _ in longer)]))
-        ordered = np.argsort(keys)
-        places = np.empty_like(ordered)
-        places[ordered] = np.arange(len(keys))
-        self.keys, self._places = keys[ordered], places[numbers].reshape(summary.order, -1)
+        every_key = np.stack([tokens.keys, *(keys for keys, _ in longer)])
+        self.keys, self._places = np.unique(every_key, return_inverse=True)
 
     def scores(self, look_up: Callable[[np.ndarray], np.ndarray]) -> dict[str, np.ndarray]:
         """The figures of each text, given a function that answers ``keys`` as a shard does."""
