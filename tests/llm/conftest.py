@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from factorloom.llm import pii
 from factorloom.llm.tokenization import TOKENIZER_DIR
 
 
@@ -9,3 +10,18 @@ from factorloom.llm.tokenization import TOKENIZER_DIR
 def tokenizers():
     if TOKENIZER_DIR not in os.environ:
         pytest.skip(f"{TOKENIZER_DIR} does not name a folder of tokenizer files")
+
+
+@pytest.fixture(scope="session", autouse=True)
+def taggers_are_trained_once():
+    """Training is deterministic, so tests with the same examples share its result."""
+    trained, fit = {}, pii.fit_tagger
+
+    def remembering(*examples):
+        if (key := repr(examples)) not in trained:
+            trained[key] = fit(*examples)
+        return trained[key]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(pii, "fit_tagger", remembering)
+        yield
