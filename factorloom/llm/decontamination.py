@@ -61,8 +61,9 @@ class LeakRule:
     Attributes:
         seed_words: the length of a seed. Shorter items are never found.
         rare_share: an n-gram in at most this share of the documents is rare.
-        rare_docs: so is one in at most this many documents. So is, for an item, any n-gram at most
-            twice as frequent as its median one; however often it was copied, it keeps its seeds.
+        rare_docs: so is one in at most this many documents. Being copied must not cost an item its
+            seeds, so it also keeps those at most twice as frequent as its copies may be.
+        stock_items: n-grams that more items than this share are a stock phrase and show no copying.
         min_share: an alignment worth this share of the item's words is a copy,
         min_words: provided that it is worth this many words or the whole item.
         enough_words: an alignment worth this many words is a copy even of a much longer item, if
@@ -72,6 +73,7 @@ class LeakRule:
     seed_words: int = 3
     rare_share: float = 1e-5
     rare_docs: int = 8
+    stock_items: int = 8
     min_share: float = 0.5
     min_words: int = 7
     enough_words: int = 13
@@ -191,10 +193,15 @@ class _SeedIndex:
 
     def with_rare_seeds(self, holders: np.ndarray, docs: int, rule: LeakRule) -> _SeedIndex:
         """Keep the postings of rare seeds, given how many of the ``docs`` hold each seed."""
-        seed, item = self.postings[:, 0], self.postings[:, 1]
-        counts, sizes = holders[seed], np.bincount(item)
-        median = counts[np.lexsort((counts, item))][(offsets(sizes)[:-1] + sizes // 2)[item]]
-        most = np.maximum(2 * median, max(rule.rare_docs, rule.rare_share * docs))
+        seed, item, place, _ = self.postings.T
+        counts, is_stock = holders[seed], np.bincount(seed)[seed] > rule.stock_items
+        sizes = np.bincount(item)
+        # A copy of most of an item raises its median count, and a copied passage a run of counts.
+        whole = counts[np.lexsort((counts, item))][(offsets(sizes)[:-1] + sizes // 2)[item]]
+        in_order = np.where(is_stock, 0, counts)[np.lexsort((place, item))]
+        in_part = _highest_run(in_order, sizes, max(1, rule.enough_words - self.width + 1))[item]
+        rare = max(rule.rare_docs, rule.rare_share * docs)
+        most = np.maximum(2 * np.maximum(whole, in_part), rare)
         postings = self.postings[(counts > 0) & (counts <= most)]
         kept, postings[:, 0] = np.unique(postings[:, 0], return_inverse=True)
         return replace(self, seeds=self.seeds[kept], postings=postings)
@@ -262,6 +269,16 @@ class _SeedIndex:
         return sieve
 
 
+def _highest_run(values: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
+    """For each group of values, the most that ``length`` of them in a row all reach; else 0."""
+    runs = np.maximum(sizes - length + 1, 0)
+    starts = ranges(offsets(sizes)[:-1], runs)
+    highest = np.zeros(len(sizes), values.dtype)
+    floors = reduce(np.minimum, (values[starts + shift] for shift in range(length)))
+    np.maximum.at(highest, owners(runs), floors)
+    return highest
+
+
 def _count_documents(texts: DataFrame, index: _SeedIndex) -> tuple[np.ndarray, int]:
     """How many texts hold each seed, and how many texts there are."""
     shared, seeds = share(texts.sparkSession, index), len(index.seeds)

@@ -68,10 +68,11 @@ def test_edited_copies_are_found_and_other_rows_are_left_alone(spark, block_byte
                 assert row.text[leak.start : leak.end] == item(leak.item_id)
 
 
-def test_an_item_keeps_its_seeds_however_often_it_is_copied(spark):
+@pytest.mark.parametrize("copy", [item(0), " ".join(item(0).split()[20:34])], ids=["all", "part"])
+def test_an_item_keeps_its_seeds_however_often_it_is_copied(spark, copy):
     lead = "read the text below with care and then choose which of the following is true"
     items = table(spark, [(n, f"{lead} {item(n)}") for n in range(20)], ITEMS)
-    rows = [(n, planted(f"{lead} {item(0) if n % 3 == 0 else ''}", n)) for n in range(300)]
+    rows = [(n, planted(f"{lead} {copy if n % 3 == 0 else ''}", n)) for n in range(300)]
     found = find_leaks(documents(spark, rows), items).selectExpr("doc_id", "leaks.item_id")
     assert by_id(found.collect()) == [(n, [] if n % 3 else [0]) for n in range(300)]
 
