@@ -21,7 +21,7 @@ from factorloom.sources.models import ModelStore
 from factorloom.streaming.learning import refit_all
 from factorloom.streaming.runner import read_parquet_stream
 from factorloom.streaming.user_tracking import track_users
-from tests.support.compare import assert_matches_sql, run_sql
+from tests.support.compare import assert_matches_sql, rows_of, run_sql
 from tests.support.dense import dense, factor_table, ratings_table
 from tests.support.matrices import RATINGS, assert_good_fit, matrix_of, sides_of
 
