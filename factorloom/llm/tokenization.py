@@ -33,16 +33,13 @@ _MEMORY_BYTES = 2**26
 # The library is fastest on about a hundred pieces at a time.
 _CALL_CHARACTERS = 2**10
 # The characters beyond ASCII that regular expressions may take for white space.
-_WIDE_BLANKS = (
-    "\u0085  ᠎           "
-    "    　"
-)
+_WIDE_BLANKS = [chr(0x180E), *filter(str.isspace, map(chr, range(0x80, 0x3001)))]
 _WIDE_BLANK_ENDINGS = [int.from_bytes(blank.encode()[-2:]) for blank in _WIDE_BLANKS]
 # Texts on which a tokenizer whose tokens reach across the cuts gives itself away.
 _PROBES = [
     "It's a test, isn't it?\nYes.\n\n  New  lines;\tand tabs. \r\n Of the 12,345.60 in U.S.A. ",
     'a! b" c# d$ e% f& g(h) i* j+ well-known and/or example.com',
-    " Größe, déjà vu.  　 ΟΔΟΣ. é. 漢字 , end...\n",
+    " Größe, déjà vu.\xa0 \u3000 ΟΔΟΣ. e\u0301. 漢字 , end...\n",
 ]
 
 

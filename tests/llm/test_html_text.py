@@ -64,7 +64,7 @@ def test_the_article_is_found_whole_and_alone(layout):
         ("<div>a<table><tr><td>b<td>c</table><ul><li>d<li>e</ul></div>", "a\nb\nc\nd\ne"),
         (f"<div>{OTHER}</div><article><h1>Hi</h1><p>Tiny.</article>", "Hi\nTiny."),
         ("<p>cut off <a href='", "cut off"),
-        ("<p>&#" + "9" * 5000 + ";", "�"),
+        ("<p>&#" + "9" * 5000 + ";", "\ufffd"),
         ("no markup at all", "no markup at all"),
         (f"<nav>{OTHER}</nav>{LINKS}<script>", ""),
         ("<div><p>tie one</p></div><div><p>tie two</p></div>", "tie one"),

@@ -22,7 +22,7 @@ from tests.support.compare import rows_of
 
 pytestmark = pytest.mark.usefixtures("tokenizers")
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
-PARTS = [*"aZ9.,' \t\n\r\x0b\x1c\x85\xa0 　​́éΣ漢😀", "'s", "the", "<|endoftext|>"]
+PARTS = [*"aZ9.,' \t\n\r\x0b\x1c\x85\xa0 \u3000\u200b\u0301éΣ漢😀", "'s", "the", "<|endoftext|>"]
 thorough = settings(max_examples=300, deadline=None, database=None, derandomize=True)
 
 
