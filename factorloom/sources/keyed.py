@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.arguments import require_at_least
-from factorloom.plans.skew import shuffle_partitions
 from factorloom.sources.committed import Commit, CommittedFolder
 from factorloom.sources.filesystem import child, create_marker, list_names
 
@@ -16,6 +15,7 @@ _SNAPSHOT = "snapshot"
 # Holds one empty file, whose name is the table's number of parts.
 _PART_COUNT = "_parts"
 _PART = "_part"
+_FEWEST_PARTS = 8
 
 
 class KeyedTable(CommittedFolder):
@@ -26,7 +26,7 @@ class KeyedTable(CommittedFolder):
     reads and rewrites only the parts that its keys fall into, in a bounded number of files each.
 
     Args:
-        parts: fixed by the first write; by default the session's number of shuffle partitions.
+        parts: fixed by the first write; by default one per core of the cluster, and at least 8.
     """
 
     def __init__(
@@ -49,7 +49,8 @@ class KeyedTable(CommittedFolder):
         if self.has(name):
             return
         if not list_names(self.spark, child(self.path, _PART_COUNT)):
-            parts = self._wanted_parts or shuffle_partitions(rows)
+            cores = self.spark.sparkContext.defaultParallelism
+            parts = self._wanted_parts or max(cores, _FEWEST_PARTS)
             create_marker(self.spark, child(self.path, _PART_COUNT, str(parts)))
         touched = self._write(name, rows)
         commits = self.commits()

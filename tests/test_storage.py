@@ -42,7 +42,7 @@ def test_appends_keep_earlier_rows_count_once_and_count_only_when_complete(spark
 
 
 def test_upserts_keep_the_newest_row_across_snapshots(spark, tmp_path):
-    keyed = KeyedTable(spark, tmp_path, ["key"], snapshot_every=2)
+    keyed = KeyedTable(spark, tmp_path, ["key"], snapshot_every=2, parts=8)
     keyed.upsert("a", pairs(spark, (1, "a"), (2, "a")))
     keyed.upsert("b", pairs(spark, (2, "b"), (3, "b")))
     keyed.upsert("c", pairs(spark, (2, None)))

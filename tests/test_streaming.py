@@ -135,7 +135,7 @@ def test_a_batch_reads_only_the_parts_that_it_touches(spark, tmp_path, monkeypat
         rows = {"user": ids, "item": [0] * len(ids), "rating": [1.0] * len(ids)}
         pq.write_table(pa.table(rows), inbox / f"{number}.parquet")
         os.utime(inbox / f"{number}.parquet", (number, number))
-    users, files = KeyedTable(spark, tmp_path / "out", ["id"], snapshot_every=4), []
+    users, files = KeyedTable(spark, tmp_path / "out", ["id"], snapshot_every=4, parts=8), []
 
     def fetch(wanted):
         found = KeyedTable.fetch(users, wanted)
