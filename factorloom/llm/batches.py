@@ -68,6 +68,8 @@ class _Pickled:
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.StringArray]:
     """Consecutive slices of whole texts, each of at most ``limit`` bytes or of a single text."""
     prepare_worker()
+    # A reused worker would otherwise keep the peak of every operator that it has run.
+    pa.default_memory_pool().release_unused()
     for part in bounded_slices(pc.binary_length(texts).to_numpy() + _ROW_BYTES, limit):
         yield texts[part].cast(pa.string())
 
