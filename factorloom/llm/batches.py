@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 import math
 import pickle
+import sys
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from typing import TypeVar
@@ -65,11 +67,21 @@ class _Pickled:
         return pickle.loads, (self._data,)
 
 
+def release_memory() -> None:
+    """Hand the memory that this process has freed back to the system.
+
+    Arrow and the GNU C library both keep it for later, so a reused worker would otherwise hold the
+    peaks of both, and of every operator that it has run.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.StringArray]:
     """Consecutive slices of whole texts, each of at most ``limit`` bytes or of a single text."""
     prepare_worker()
-    # A reused worker would otherwise keep the peak of every operator that it has run.
-    pa.default_memory_pool().release_unused()
+    release_memory()
     for part in bounded_slices(pc.binary_length(texts).to_numpy() + _ROW_BYTES, limit):
         yield texts[part].cast(pa.string())
 

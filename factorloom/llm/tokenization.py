@@ -20,14 +20,14 @@ from tokenizers import Tokenizer
 
 from factorloom.functions.arrow import to_lists
 from factorloom.llm.arrays import bounded_slices, offsets
-from factorloom.llm.batches import share, text_slices
+from factorloom.llm.batches import release_memory, share, text_slices
 from factorloom.llm.words import not_blank, text_bytes
 
 # The environment variable that names the folder of tokenizer files.
 TOKENIZER_DIR = "TOKENIZER_DIR"
 
-# Large slices repeat more of their pieces.
-_SLICE_BYTES = 2**22
+# Large slices repeat more of their pieces, but need some fifteen times their size in memory.
+_SLICE_BYTES = 2**21
 # What a worker may remember; it starts afresh beyond that.
 _MEMORY_BYTES = 2**26
 # The library is fastest on about a hundred pieces at a time.
@@ -75,17 +75,22 @@ class TextEncoder:
         """The ids of texts without nulls, end to end, and how many each text has."""
         ids, lengths = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
         for part in text_slices(texts, _SLICE_BYTES):
-            if self._can_cut:
-                pieces, first_pieces = _cut(part)
-                numbered = pieces.dictionary_encode()
-                encoded = self._recall(numbered.dictionary).take(numbered.indices)
-            else:
-                encoded, first_pieces = self._whole(part), np.arange(len(part) + 1)
-            bounds = encoded.offsets.to_numpy()[first_pieces]
-            ids.append(np.insert(encoded.values.to_numpy(), bounds[1:], self._end_id))
-            lengths.append(np.diff(bounds) + 1)
+            own_ids, own_lengths = self._encode_slice(part)
+            ids.append(own_ids)
+            lengths.append(own_lengths)
+            release_memory()
         return np.concatenate(ids), np.concatenate(lengths)
 
+    def _encode_slice(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        if self._can_cut:
+            pieces, first_pieces = _cut(texts)
+            pieces = pieces.dictionary_encode()
+            encoded = self._recall(pieces.dictionary).take(pieces.indices)
+        else:
+            encoded, first_pieces = self._whole(texts), np.arange(len(texts) + 1)
+        bounds = encoded.offsets.to_numpy()[first_pieces]
+        return np.insert(encoded.values.to_numpy(), bounds[1:], self._end_id), np.diff(bounds) + 1
+
     def _recall(self, pieces: pa.StringArray) -> pa.ListArray:
         """The ids of distinct pieces; only those not yet remembered go to the library."""
         if self._pieces.nbytes + self._ids.nbytes > _MEMORY_BYTES:
