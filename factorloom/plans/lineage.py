@@ -80,6 +80,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession))
 
 
+def materialize_and_free(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, and then have Spark drop the shuffle output that led to the table.
+
+    Spark would keep it until some garbage collection, on disks that the next large step needs.
+    """
+    spark, computed = rows.sparkSession, rows._jdf.queryExecution().toRdd()
+    same_rows = spark._jsparkSession.internalCreateDataFrame(computed, rows._jdf.schema(), False)
+    table = materialize(DataFrame(same_rows, spark))
+    computed.cleanShuffleDependencies(True)
+    return table
+
+
 class RollingCheckpoint:
     """The latest checkpoint of a loop. Taking the next one removes the files of the last."""
 

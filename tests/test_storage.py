@@ -7,7 +7,13 @@ import pytest
 
 from factorloom.operators.maintenance import merge_latest
 from factorloom.plans.concurrency import concurrently
-from factorloom.plans.lineage import RollingCheckpoint, materialize, scratch_scope, shared_folder
+from factorloom.plans.lineage import (
+    RollingCheckpoint,
+    materialize,
+    materialize_and_free,
+    scratch_scope,
+    shared_folder,
+)
 from factorloom.queries import factors, factors_sql, preparation, preparation_sql
 from factorloom.queries.inputs import usable_ratings
 from factorloom.settings import overridden
@@ -120,3 +126,15 @@ def test_an_overridden_option_is_restored(spark):
         assert spark.conf.get(key) == "false"
         raise KeyboardInterrupt
     assert spark.conf.get(key) == before
+
+
+def test_a_freed_table_keeps_its_rows_and_leaves_no_shuffle_output(spark):
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+
+    def shuffles():
+        return set(tracker.shuffleStatuses().keys().mkString(" ").split())
+
+    earlier = shuffles()
+    table = materialize_and_free(spark.range(100).selectExpr("id % 4 AS id").groupBy("id").count())
+    assert shuffles() <= earlier
+    assert sorted(table.collect()) == [(key, 25) for key in range(4)]
