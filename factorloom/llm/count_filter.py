@@ -42,9 +42,14 @@ class CountFilter:
         """The least count of level 1, 2 and so on."""
         return np.unique(np.ceil(self.base ** np.arange(math.log(2**63, self.base) + 1)))
 
+    @property
+    def level_type(self) -> np.dtype:
+        """The smallest type that holds every level."""
+        return np.min_scalar_type(len(self._least_counts))
+
     def quantised(self, counts: np.ndarray) -> np.ndarray:
         """What a lookup without false positives returns for these counts."""
-        return self._count_of(self._level_of(counts))
+        return self.count_of(self._level_of(counts))
 
     def build(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """A filter of just the size that these distinct keys and their counts need."""
@@ -57,6 +62,10 @@ class CountFilter:
 
     def look_up(self, words: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """The approximate count of each key; 0 if its first probe fails."""
+        return self.count_of(self.levels(words, keys))
+
+    def levels(self, words: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """How many probes in a row succeed for each key."""
         levels, alive, done = np.zeros(len(keys), np.intp), np.arange(len(keys)), 0
         highest = len(self._least_counts) - 1
         # Few keys get far, so ever more levels are probed in one go.
@@ -66,16 +75,16 @@ class CountFilter:
             unbroken = np.logical_and.accumulate(words[places] & bits == bits)
             levels[alive] += unbroken.sum(axis=0)
             alive, done = alive[unbroken[-1]], probed[-1]
-        return self._count_of(levels)
-
-    def _level_of(self, counts: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self._least_counts, counts, "right")
+        return levels.astype(self.level_type)
 
-    def _count_of(self, levels: np.ndarray) -> np.ndarray:
+    def count_of(self, levels: np.ndarray) -> np.ndarray:
         """The middle of the whole numbers that share each level."""
         least = self._least_counts
         return np.concatenate([[0], (least[:-1] + least[1:] - 1) / 2])[levels]
 
+    def _level_of(self, counts: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self._least_counts, counts, "right")
+
 
 def _probe(keys: np.ndarray, level: np.ndarray | int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The word of a filter with ``size`` words, and the bits in it, for each key at ``level``."""

@@ -13,7 +13,7 @@ the model grows with the corpus.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,10 +29,12 @@ from factorloom.llm.arrays import offsets, run_sums, shard_of, shard_runs
 from factorloom.llm.batches import count_groups, dealt_out, in_groups, text_of, with_text_fields
 from factorloom.llm.count_filter import CountFilter
 from factorloom.llm.mapped_broadcast import MappedBroadcast
-from factorloom.llm.ngram_counts import MAX_ORDER, Shard, Tokens, count_ngrams
-from factorloom.plans.lineage import materialize
+from factorloom.llm.ngram_counts import MAX_ORDER, Answers, Shard, Tokens, count_ngrams, length_of
+from factorloom.plans.lineage import materialize_and_free
 
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
+_PROBES = "group int, shard int, lower_halves binary, upper_halves binary"
+_REPLIES = "group int, shard int, count_levels binary, successor_levels binary, word_counts binary"
 # The text whose distinct n-grams are looked up together.
 _GROUP_BYTES = 2**21
 # A task that holds a shard answers about as many keys as this many groups ask in all.
@@ -77,14 +79,15 @@ def train_language_model(
     table comes a model that knows nothing and scores every text 0.
 
     Args:
-        shard_bytes: the amount of text per shard and n-gram length, which sizes the tasks.
+        shard_bytes: the amount of text per shard and n-gram length, which sizes the tasks. It also
+            sets how often the filters mistake an n-gram for another: by default about one in 500.
     """
     require_at_least(1, order=order, shard_bytes=shard_bytes)
     if order > MAX_ORDER:
         raise ValueError(f"order must be at most {MAX_ORDER}, not {order}")
     texts = docs.select(text_of(docs, text_col).alias("text"))
     count = count_groups(texts, shard_bytes) * max(1, order - 1)
-    shards = materialize(count_ngrams(texts, order, count, coding))
+    shards = materialize_and_free(count_ngrams(texts, order, count, coding))
     size = sum(F.length(name).cast("long") for name, kind in shards.dtypes if kind == "binary")
     totals = shards.agg(total("n_tokens"), total("n_words"), total(size)).first()
     return LanguageModel(shards, ModelSummary(order, coding, count, *totals))
@@ -127,17 +130,18 @@ def _score_in_place(texts: DataFrame, model: LanguageModel) -> DataFrame:
         for row in model.shards.toLocalIterator(prefetchPartitions=True)
     }
 
-    def look_up(keys: np.ndarray) -> np.ndarray:
-        answers = np.zeros((len(keys), 3))
-        shards, sizes = shard_runs(shard_of(keys, summary.n_shards))
-        for shard, start, size in zip(shards.tolist(), offsets(sizes), sizes):
-            if shard in shared:
-                own, held = slice(start, start + size), Shard(*shared[shard].arrays)
-                answers[own] = held.answer(keys[own], summary.coding, summary.order)
-        return answers
+    def held(shard: int) -> Shard:
+        nothing = [np.empty(0, np.uint64)] * len(Shard._fields)
+        return Shard(*(shared[shard].arrays if shard in shared else nothing))
 
     def score(part: pa.StringArray) -> Mapping[str, np.ndarray]:
-        return _Questions(part, summary).scores(look_up)
+        questions = _Questions(part, summary)
+        shards, sizes = shard_runs(shard_of(questions.keys, summary.n_shards))
+        replies = [
+            held(shard).answer(keys, summary.coding, summary.order)
+            for shard, keys in zip(shards.tolist(), np.split(questions.keys, sizes.cumsum()))
+        ]
+        return questions.scores(Answers(*map(np.concatenate, zip(*replies))))
 
     return with_text_fields(texts, "text", _SCORES, score, _GROUP_BYTES).drop("text")
 
@@ -149,25 +153,38 @@ def _score_by_shuffle(texts: DataFrame, model: LanguageModel) -> DataFrame:
     def ask(group: pa.Table) -> pa.Table:
         keys = _Questions(group["text"].combine_chunks(), summary).keys
         shards, sizes = shard_runs(shard_of(keys, summary.n_shards))
-        asker = pa.repeat(group["group"][0], len(shards))
-        return pa.table({"group": asker, "shard": shards, "keys": to_blobs(keys, sizes)})
+        is_word = length_of(keys) == 1
+        upper_halves = (keys[is_word] >> 32).astype(np.uint32)
+        return pa.table(
+            {
+                "group": pa.repeat(group["group"][0], len(shards)),
+                "shard": shards,
+                "lower_halves": to_blobs(keys.astype(np.uint32), sizes),
+                "upper_halves": to_blobs(upper_halves, run_sums(is_word, offsets(sizes))),
+            }
+        )
 
     def answer(asked: pa.Table, row: pa.Table) -> pa.Table:
         prepare_worker()
-        keys = from_blobs(asked["keys"], np.uint64)
+        keys = from_blobs(asked["lower_halves"], np.uint32).astype(np.uint64)
+        is_word, is_context = length_of(keys) == 1, length_of(keys) < summary.order
+        keys[is_word] |= from_blobs(asked["upper_halves"], np.uint32).astype(np.uint64) << 32
         answers = Shard.of(row).answer(keys, summary.coding, summary.order)
-        sizes = pc.binary_length(asked["keys"]).to_numpy() // keys.itemsize
-        blobs = to_blobs(answers.ravel(), sizes * answers.shape[1])
-        return asked.select(["group", "shard"]).append_column("answers", blobs)
+        bounds = offsets(pc.binary_length(asked["lower_halves"]).to_numpy() // 4)
+        sizes = np.diff(bounds), run_sums(is_context, bounds), run_sums(is_word, bounds)
+        blobs = dict(zip(Answers._fields, map(to_blobs, answers, sizes)))
+        return pa.table({"group": asked["group"], "shard": asked["shard"], **blobs})
 
     def score(group: pa.Table, replies: pa.Table) -> pa.Table:
-        answers = from_blobs(replies.sort_by("shard")["answers"], np.float64).reshape(-1, 3)
-        scores = _Questions(group["text"].combine_chunks(), summary).scores(lambda _: answers)
+        blobs = replies.sort_by("shard").select(Answers._fields).columns
+        types = summary.coding.level_type, summary.coding.level_type, np.uint64
+        answers = Answers(*map(from_blobs, blobs, types))
+        scores = _Questions(group["text"].combine_chunks(), summary).scores(answers)
         return pa.table({"id": group["id"], **scores})
 
     groups = count_groups(texts, _GROUP_BYTES)
     grouped = dealt_out(in_groups(texts, groups), "group", groups).groupBy("group")
-    asked = grouped.applyInArrow(ask, "group int, shard int, keys binary")
+    asked = grouped.applyInArrow(ask, _PROBES)
     # Where far more text is scored than was counted, a shard answers at several "desks".
     copies = -(-groups // (_GROUPS_PER_DESK * summary.n_shards))
     desks = copies * summary.n_shards
@@ -178,7 +195,7 @@ def _score_by_shuffle(texts: DataFrame, model: LanguageModel) -> DataFrame:
         dealt_out(asked, "desk", desks)
         .groupBy("desk")
         .cogroup(dealt_out(staffed, "desk", desks).groupBy("desk"))
-        .applyInArrow(answer, "group int, shard int, answers binary")
+        .applyInArrow(answer, _REPLIES)
     )
     schema = f"id {dict(texts.dtypes)['id']}, {_SCORES}"
     answered = dealt_out(replies, "group", groups).groupBy("group")
@@ -196,9 +213,13 @@ class _Questions:
         every_key = np.stack([tokens.keys, *(keys for keys, _ in longer)])
         self.keys, self._places = np.unique(every_key, return_inverse=True)
 
-    def scores(self, look_up: Callable[[np.ndarray], np.ndarray]) -> dict[str, np.ndarray]:
-        """The figures of each text, given a function that answers ``keys`` as a shard does."""
-        counts, successors, exact = look_up(self.keys).T.copy()
+    def scores(self, answers: Answers) -> dict[str, np.ndarray]:
+        """The figures of each text, given what the shards answer to ``keys``."""
+        coding, lengths = self._summary.coding, length_of(self.keys)
+        counts = coding.count_of(answers.count_levels)
+        successors, exact = np.zeros((2, len(self.keys)))
+        successors[lengths < self._summary.order] = coding.count_of(answers.successor_levels)
+        exact[lengths == 1] = answers.word_counts
         word_counts, count = exact[self._places[0]], counts[self._places[0]]
         probability = self._summary.word_probability(count)
         for shorter, places, too_early in zip(self._places, self._places[1:], self._too_early):

@@ -3,6 +3,8 @@
 An n-gram is known by a 64-bit hash, whose leading bits also choose its shard. Tasks add up their
 own n-grams first, so even the most frequent one reaches its shard as one entry per sender. A second
 and much smaller shuffle adds up how many different words follow each context.
+
+A shard's filters know a key by its lower half only, so that half is all that a probe must carry.
 """
 
 from __future__ import annotations
@@ -70,6 +72,29 @@ def ngram_keys(contexts: np.ndarray, endings: np.ndarray) -> np.ndarray:
     return extend_hashes(contexts, endings) & _WITHOUT_ORDER | (contexts & MAX_ORDER) + 1
 
 
+def length_of(keys: np.ndarray) -> np.ndarray:
+    """The number of tokens in each n-gram, which the lower half of its key also tells."""
+    return keys & MAX_ORDER
+
+
+def _lower_half(keys: np.ndarray) -> np.ndarray:
+    return keys & 2**32 - 1
+
+
+class Answers(NamedTuple):
+    """What shards know about some keys, in their order.
+
+    Attributes:
+        count_levels: the quantised count of every key.
+        successor_levels: the quantised number of successors of each that can be a context.
+        word_counts: the exact count of each that is a single word.
+    """
+
+    count_levels: np.ndarray
+    successor_levels: np.ndarray
+    word_counts: np.ndarray
+
+
 class Shard(NamedTuple):
     """Filters of n-gram counts and of successor counts, and the exact counts of single words."""
 
@@ -83,18 +108,20 @@ class Shard(NamedTuple):
         """From its row in the table of shards. A shard without any key has no row."""
         return cls(*(from_blobs(row[name], np.uint64) for name in cls._fields))
 
-    def answer(self, keys: np.ndarray, coding: CountFilter, order: int) -> np.ndarray:
-        """Per key: its approximate count and number of successors, and a word's exact count."""
-        answers = np.zeros((len(keys), 3))
+    def answer(self, keys: np.ndarray, coding: CountFilter, order: int) -> Answers:
+        """Look up keys, of which only those of single words need their upper half."""
+        contexts, words = keys[length_of(keys) < order], keys[length_of(keys) == 1]
+        word_counts = np.zeros(len(words), np.uint64)
         if not len(self.count_filter):
-            return answers
-        answers[:, 0] = coding.look_up(self.count_filter, keys)
-        contexts = np.flatnonzero(keys & MAX_ORDER < order)
-        answers[contexts, 1] = coding.look_up(self.successor_filter, keys[contexts])
-        words = np.flatnonzero(keys & MAX_ORDER == 1)
-        places = find(keys[words], self.words)
-        answers[words[places >= 0], 2] = self.word_counts[places[places >= 0]]
-        return answers
+            unseen = np.zeros(len(keys), coding.level_type)
+            return Answers(unseen, unseen[: len(contexts)], word_counts)
+        places = find(words, self.words)
+        word_counts[places >= 0] = self.word_counts[places[places >= 0]]
+        return Answers(
+            coding.levels(self.count_filter, _lower_half(keys)),
+            coding.levels(self.successor_filter, _lower_half(contexts)),
+            word_counts,
+        )
 
 
 def count_ngrams(texts: DataFrame, order: int, shards: int, coding: CountFilter) -> DataFrame:
@@ -150,7 +177,8 @@ def _count(tallies: pa.Table, shards: int, coding: CountFilter) -> pa.Table:
     terms = from_blobs(tallies["counts"], np.uint32)[ordered]
     counts = np.add.reduceat(terms, starts, dtype=np.uint64)
     keys, contexts = keys[ordered[starts]], contexts[ordered[starts]]
-    bits = coding.build(np.concatenate([words, keys]), np.concatenate([word_counts, counts]))
+    every_key = np.concatenate([words, keys])
+    bits = coding.build(_lower_half(every_key), np.concatenate([word_counts, counts]))
 
     contexts, successors = np.unique(contexts, return_counts=True)
     onward = _addressed(
@@ -168,7 +196,7 @@ def _complete(received: pa.Table, coding: CountFilter) -> pa.Table:
         from_blobs(received["contexts"], np.uint64), from_blobs(received["counts"], np.uint32)
     )
     arrays = {name: from_blobs(received[name], np.uint64) for name in Shard._fields[:-1]}
-    arrays["successor_filter"] = coding.build(contexts, successors)
+    arrays["successor_filter"] = coding.build(_lower_half(contexts), successors)
     return pa.table(
         {
             "shard": received["shard"][:1],

@@ -32,7 +32,16 @@ def test_the_filter_never_underestimates_and_is_rarely_wrong():
     assert bits.nbytes < 4 * len(keys)
 
 
-@pytest.mark.parametrize(("order", "broadcast_bytes"), [(1, 2**30), (2, 0), (3, 2**30), (3, 0)])
+@pytest.mark.parametrize("base", [1.05, 1.5])
+def test_the_levels_of_huge_counts_fit_their_type(base):
+    coding = CountFilter(base, bits_per_entry=2048)
+    keys, counts = np.arange(3, dtype=np.uint64), np.array([1, 2**40, 2**60], np.uint64)
+    assert (coding.look_up(coding.build(keys, counts), keys) == coding.quantised(counts)).all()
+
+
+@pytest.mark.parametrize(
+    ("order", "broadcast_bytes"), [(1, 2**30), (1, 0), (2, 0), (3, 2**30), (3, 0)]
+)
 def test_scores_of_odd_rows_equal_the_plain_model(spark, order, broadcast_bytes):
     rows = [(key, text and text[:30_000]) for key, text in odd_rows()]
     docs = with_clashes(documents(spark, rows), "score", "n_tokens", "shard")
