@@ -1,8 +1,9 @@
 """Benchmark decontamination by seed and alignment.
 
-A first pass counts in how many documents each word n-gram of the test items occurs. The rare ones
-become seeds. A second pass joins each passage that holds a seed to that seed's items and scores it
-by local alignment, which tolerates changed, added and missing words. Words are compared in lower
+Every word n-gram of the test items is a seed. A first pass counts in how many documents each one
+occurs. A second pass joins each passage that holds a seed, however frequent, to that seed's items
+and scores it by local alignment, which tolerates changed, added and missing words. The counts only
+serve to tell a copy of a small part of an item from a stock phrase. Words are compared in lower
 case and without punctuation.
 
 The items are indexed in blocks of a bounded size that are broadcast, so no text is shuffled.
@@ -32,6 +33,7 @@ from factorloom.llm.arrays import (
     offsets,
     owners,
     ranges,
+    run_sums,
 )
 from factorloom.llm.batches import (
     count_groups,
@@ -50,6 +52,8 @@ from factorloom.plans.skew import lookup
 _SECTION_WORDS = 256
 # Pairs of a passage's seed and an item that are worked on at a time.
 _HITS_AT_A_TIME = 2**20
+# A seed is in few documents, in many documents but few items, or in many of both.
+_RARE, _FREQUENT, _STOCK = range(3)
 
 
 @dataclass(frozen=True)
@@ -59,15 +63,16 @@ class LeakRule:
     An alignment is measured in the number of equal words that would earn its score.
 
     Attributes:
-        seed_words: the length of a seed. Shorter items are never found.
+        seed_words: the length of a seed. A copy must keep this many words in a row to be found.
         rare_share: an n-gram in at most this share of the documents is rare.
         rare_docs: so is one in at most this many documents. Being copied must not cost an item its
-            seeds, so it also keeps those at most twice as frequent as its copies may be.
-        stock_items: n-grams that more items than this share are a stock phrase and show no copying.
+            rare seeds, so those at most twice as frequent as its copies may be are rare too.
+        stock_items: n-grams that more items than this share are a stock phrase unless rare.
         min_share: an alignment worth this share of the item's words is a copy,
         min_words: provided that it is worth this many words or the whole item.
         enough_words: an alignment worth this many words is a copy even of a much longer item, if
-            its passage holds half as many seeds. A stock phrase that the item shares has none.
+            its passage holds half as many seeds. Those of a stock phrase do not count here, and
+            another frequent one counts once unless the item repeats it.
     """
 
     seed_words: int = 3
@@ -161,7 +166,7 @@ class _SeedIndex:
         origins: for each of those, the place of its id in ``ids``.
         seeds: the hashes of the n-grams, ascending.
         postings: rows ``(seed, item, first, last)`` in order of seed, with the first and the last
-            word of the item at which the seed starts.
+            word of the item at which the seed starts. ``with_rare_seeds`` adds the seed's kind.
     """
 
     width: int
@@ -192,9 +197,10 @@ class _SeedIndex:
         return cls(width, items["id"].combine_chunks(), stretches, origins, seeds, postings)
 
     def with_rare_seeds(self, holders: np.ndarray, docs: int, rule: LeakRule) -> _SeedIndex:
-        """Keep the postings of rare seeds, given how many of the ``docs`` hold each seed."""
+        """Mark the rare seeds, given how many of the ``docs`` hold each. All that occur stay."""
         seed, item, place, _ = self.postings.T
-        counts, is_stock = holders[seed], np.bincount(seed)[seed] > rule.stock_items
+        once_per_item = differs_from_previous(seed) | differs_from_previous(self.origins[item])
+        counts, is_stock = holders[seed], np.bincount(seed[once_per_item])[seed] > rule.stock_items
         sizes = np.bincount(item)
         # A copy of most of an item raises its median count, and a copied passage a run of counts.
         whole = counts[np.lexsort((counts, item))][(offsets(sizes)[:-1] + sizes // 2)[item]]
@@ -202,7 +208,8 @@ class _SeedIndex:
         in_part = _highest_run(in_order, sizes, max(1, rule.enough_words - self.width + 1))[item]
         rare = max(rule.rare_docs, rule.rare_share * docs)
         most = np.maximum(2 * np.maximum(whole, in_part), rare)
-        postings = self.postings[(counts > 0) & (counts <= most)]
+        kinds = np.select([counts <= most, is_stock], [_RARE, _STOCK], _FREQUENT).astype(np.int32)
+        postings = np.column_stack([self.postings, kinds])[counts > 0]
         kept, postings[:, 0] = np.unique(postings[:, 0], return_inverse=True)
         return replace(self, seeds=self.seeds[kept], postings=postings)
 
@@ -219,12 +226,9 @@ class _SeedIndex:
         words = _normal_words(texts)
         hashes = words.hashes()
         text, first, seed = self.occurrences(words, hashes)
-        starts, stops = self._posting_bounds[seed], self._posting_bounds[seed + 1]
         copies = [np.empty((0, 6), np.int64)]
-        for part in bounded_slices(stops - starts, _HITS_AT_A_TIME):
-            sizes = stops[part] - starts[part]
-            hits = np.repeat(text[part], sizes), np.repeat(first[part], sizes)
-            passages = self._passages(words, *hits, self.postings[ranges(starts[part], sizes)])
+        for hits, postings in self._hits(seed):
+            passages = self._passages(words, text[hits], first[hits], postings)
             in_text, item, start, stop, seeds = passages
             aligned = align(self.items.select(item), Stretches(hashes, start, stop - start))
             good = aligned[:, 0] >= rule.least_score(self.items.lengths[item], seeds)
@@ -242,19 +246,38 @@ class _SeedIndex:
         leaks = pa.record_batch(fields).to_struct_array()
         return to_lists(leaks, np.bincount(text, minlength=len(texts)))
 
+    def _hits(self, seed: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pair each place in ``seed`` with each posting of its seed. All pairs of an item come
+        together, so that no passage is judged by only some of its seeds."""
+        by_seed = np.argsort(seed, stable=True)
+        present, firsts, counts = np.unique(seed[by_seed], return_index=True, return_counts=True)
+        starts, stops = self._posting_bounds[present], self._posting_bounds[present + 1]
+        postings = self.postings[ranges(starts, stops - starts)]
+        by_item = np.argsort(postings[:, 1], stable=True)
+        postings, own = postings[by_item], owners(stops - starts)[by_item]
+        firsts, counts = firsts[own], counts[own]
+        bounds = offsets(np.unique(postings[:, 1], return_counts=True)[1])
+        for items in bounded_slices(run_sums(counts, bounds), _HITS_AT_A_TIME):
+            part = slice(bounds[items.start], bounds[items.stop])
+            hits = by_seed[ranges(firsts[part], counts[part])]
+            yield hits, np.repeat(postings[part], counts[part], axis=0)
+
     def _passages(
         self, words: Words, text: np.ndarray, first: np.ndarray, postings: np.ndarray
     ) -> tuple[np.ndarray, ...]:
         """Where each hit's item would lie if it had grown to twice its length, merged where such
-        places overlap: text, item, first word, the word after the last, and the number of hits."""
-        _, item, earliest, latest = postings.T.astype(np.int64)
+        places overlap: text, item, first word, the word after the last, and the hits that count."""
+        seed, item, earliest, latest, kind = postings.T.astype(np.int64)
         start = np.maximum(first - 2 * latest, words.bounds[text])
         stop = np.minimum(first + 2 * (self.items.lengths[item] - earliest), words.bounds[text + 1])
         ordered = np.lexsort((start, item))
         text, item, start, stop = text[ordered], item[ordered], start[ordered], stop[ordered]
         reach = np.maximum.accumulate(item << 32 | stop)
         opens = np.flatnonzero(np.append(True, (item << 32 | start)[1:] >= reach[:-1]))
-        hits = np.diff(opens, append=len(item))
+        passage = owners(np.diff(opens, append=len(item)))
+        kind, is_new = kind[ordered], (latest > earliest)[ordered]
+        is_new[np.unique(passage << 32 | seed[ordered], return_index=True)[1]] = True
+        hits = np.add.reduceat((kind == _RARE) | (kind == _FREQUENT) & is_new, opens)
         return text[opens], item[opens], start[opens], np.maximum.reduceat(stop, opens), hits
 
     @cached_property

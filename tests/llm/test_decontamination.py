@@ -1,10 +1,12 @@
 """Made-up test items, planted whole and with deliberate edits."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from factorloom.llm import decontamination
 from factorloom.llm.alignment import GAP, MATCH, MISMATCH, Stretches, align
 from factorloom.llm.arrays import offsets
 from factorloom.llm.decontamination import find_leaks
@@ -77,6 +79,43 @@ def test_an_item_keeps_its_seeds_however_often_it_is_copied(spark, copy):
     assert by_id(found.collect()) == [(n, [] if n % 3 else [0]) for n in range(300)]
 
 
+@pytest.mark.parametrize("holders", [1, 9, 1000])
+def test_edited_copies_are_found_however_many_documents_hold_them(spark, holders):
+    def changed(words):
+        return " ".join("other" if n % 4 == 3 else word for n, word in enumerate(words))
+
+    # Made-up edits: changed, missing and added words, a part, and a text that ten items share.
+    copies = [
+        (changed(item(0).split()), [0]),
+        (" ".join(word for n, word in enumerate(item(1).split()) if n % 5), [1]),
+        (" ".join(word + " added" * (n % 3 == 0) for n, word in enumerate(item(2).split())), [2]),
+        (changed(item(3, 200).split()[80:120]), [3]),
+        (changed(item(4).split()), list(range(4, 14))),
+    ]
+    items = [(n, item(min(n, 4), 200 if n == 3 else 40)) for n in range(14)]
+    cases = list(enumerate([*copies, (" ".join(item(0).split()[5:12]), [])] * holders))
+    docs = documents(spark, [(n, planted(copy, n)) for n, (copy, _) in cases])
+    found = find_leaks(docs, table(spark, items, ITEMS)).select("doc_id", "leaks.item_id")
+    assert by_id(found.collect()) == [(n, wanted) for n, (_, wanted) in cases]
+
+
+def test_a_repeated_common_phrase_does_not_make_a_stock_phrase_a_copy(spark):
+    lead, common = item("lead", 15), "one of the"
+    items = table(spark, [(n, f"{lead} {item(n)} {common * (n == 0)}") for n in range(20)], ITEMS)
+    rows = [(n, f"{lead} {prose(n, 30)} {f'{common} others ' * 8}") for n in range(30)]
+    assert find_leaks(documents(spark, rows), items).where("size(leaks) > 0").isEmpty()
+
+
+def test_a_passage_is_judged_whole_however_few_hits_are_worked_on_at_a_time(monkeypatch):
+    monkeypatch.setattr(decontamination, "_HITS_AT_A_TIME", 4)
+    rule, items = decontamination.LeakRule(), {"id": [0, 1], "text": [item(0), item(1)]}
+    index = decontamination._SeedIndex.of(pa.table(items), rule.seed_words)
+    index = index.with_rare_seeds(np.ones(len(index.seeds), np.int64), 1, rule)
+    text = " ".join(planted(" ".join(whole.split()[10:23])) for whole in items["text"])
+    [leaks] = index.leaks(pa.array([text]), rule).to_pylist()
+    assert [leak["item_id"] for leak in leaks] == [0, 1]
+
+
 def test_a_very_long_item_is_found_by_any_of_its_parts(spark):
     long = item("long", 30_000)
     words = long.split()
