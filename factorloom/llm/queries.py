@@ -115,7 +115,16 @@ def pack_for_training(docs: DataFrame) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for every document whether it holds a copy of a test item, and which copy is closest."""
+    """Say for every document whether it holds a copy of a test item, and which copy is closest.
+
+    ``leaks`` lists every copied item as ``item_id:start:end``, joined by commas in order of id. A
+    null id is left blank.
+    """
+
+    def described(leak: Column) -> Column:
+        item_id = F.coalesce(leak.item_id.cast("string"), F.lit(""))
+        return F.concat_ws(":", item_id, leak.start, leak.end)
+
     docs, items = (corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     score = F.array_max("leaks.score")
     closest = F.get(F.filter("leaks", lambda leak: leak.score == score), 0)
@@ -125,6 +134,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("leaks").cast("long").alias("n_items"),
         F.coalesce(score, F.lit(0.0)).alias("score"),
         *(closest[name].alias(name) for name in ("item_id", "start", "end")),
+        F.array_join(F.transform("leaks", described), ",").alias("leaks"),
     )
 
 

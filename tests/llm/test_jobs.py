@@ -95,6 +95,23 @@ def test_benchmark_leaks_are_the_documents_that_quote_an_item(spark, data_dir):
     assert quotes.any() and (found.contaminated == quotes).all()
 
 
+def test_benchmark_leaks_lists_every_item_that_a_document_copies(spark, tmp_path):
+    # The items are made up, and one of them has no id.
+    items = {key: prose(f"item {key}", 40).rstrip(".,") for key in (None, 2, 10)}
+    copies = {**items, 10: items[10].rsplit(maxsplit=10)[0].rstrip(".,")}
+    text = f" {prose('between')} ".join(reversed(copies.values()))
+    docs = table(spark, [(1, text), (2, prose("clean")), (3, None)], "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark = table(spark, list(items.items()), "item_id long, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    found = result(queries.benchmark_leaks, spark, str(tmp_path))
+    starts = {key: text.index(copy) for key, copy in copies.items()}
+    spans = [f"{key or ''}:{start}:{start + len(copies[key])}" for key, start in starts.items()]
+    assert found.leaks.tolist() == [",".join(spans), "", ""]
+    assert found.n_items.tolist() == [3, 0, 0]
+
+
 def test_quality_scores_predict_the_held_out_labels(spark, data_dir):
     rows = result(queries.quality_scores, spark, data_dir)
     assert rows.held_out.tolist() == [zlib.crc32(b"%d" % key) % 5 == 0 for key in rows.index]
