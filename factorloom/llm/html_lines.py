@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -31,8 +31,6 @@ _CLOSED_BY = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
-# Deeper elements are treated as part of their parent, which bounds the work per tag.
-_DEEPEST = 256
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -56,7 +54,7 @@ class Element:
     """An element, with the words of its class, id and role as ``names``.
 
     Its content is the runs of text from ``first`` up to ``last``, and ``blocks`` counts the blocks
-    that begin directly within it.
+    that begin directly within it. It is ``ended`` if an end tag of its own closed it.
     """
 
     tag: str
@@ -66,6 +64,7 @@ class Element:
     first: int
     last: int = 0
     blocks: int = 0
+    ended: bool = False
 
 
 class Run(NamedTuple):
@@ -79,7 +78,8 @@ class Run(NamedTuple):
 def strip_markup(page: str) -> tuple[list[Element], list[Run]]:
     """The page's elements, the first of which is the page itself, and its runs of text.
 
-    Comments, scripts, styles and the title leave nothing. Tags may be unclosed or misnested.
+    Comments, scripts, styles and the title leave nothing. Tags may be unclosed, misnested or
+    nested to any depth.
     """
     reader, position = _Reader(), 0
     for found in _MARKUP.finditer(page):
@@ -101,7 +101,7 @@ class _Reader:
         self.elements = [Element("body", "", frozenset(), None, 0)]
         self.runs: list[Run] = []
         self._open = self.elements[:]
-        self._open_tags: Counter[str] = Counter()
+        self._tag_depths: defaultdict[str, list[int]] = defaultdict(list)
         self._block_depths = [0]
         self._line = 0
 
@@ -122,28 +122,28 @@ class _Reader:
             self.end(tag)
         elif attributes.endswith("/"):
             return
-        if tag not in _NEVER_OPENED and len(self._open) < _DEEPEST:
+        if tag not in _NEVER_OPENED:
+            self._tag_depths[tag].append(len(self._open))
             if is_block:
                 self._block_depths.append(len(self._open))
             element = Element(tag, *_described(attributes), self._open[-1], len(self.runs))
             self.elements.append(element)
             self._open.append(element)
-            self._open_tags[tag] += 1
 
     def end(self, tag: str) -> None:
         """Close the innermost such element. An inline end tag never closes a block."""
         is_block = tag in _BLOCKS
         self._line += is_block
-        if self._open_tags[tag]:
-            for depth in range(len(self._open) - 1, 0 if is_block else self._block_depths[-1], -1):
-                if self._open[depth].tag == tag:
-                    self.close_from(depth)
-                    return
+        depths = self._tag_depths.get(tag)
+        if depths and (is_block or depths[-1] > self._block_depths[-1]):
+            self._open[depths[-1]].ended = True
+            self.close_from(depths[-1])
 
     def close_from(self, depth: int) -> None:
         for element in self._open[depth:]:
             element.last = len(self.runs)
-            self._open_tags[element.tag] -= 1
+            if element.parent:
+                self._tag_depths[element.tag].pop()
         del self._open[depth:]
         while self._block_depths and self._block_depths[-1] >= depth:
             self._block_depths.pop()

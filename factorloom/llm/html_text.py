@@ -10,6 +10,7 @@ text from the first surge to the last dive of the strongest stretch and its like
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from itertools import accumulate, groupby
 from typing import NamedTuple
@@ -210,20 +211,30 @@ def _letters(text: str) -> int:
 def _settings(elements: list[Element], runs: list[Run]) -> dict[Element, _Setting]:
     """Pass each element's meaning down to the elements within it."""
     page, wrappers = elements[0], _wrappers(elements, runs)
+    filled = [(number, text) for number, run in enumerate(runs) if (text := run.text.strip())]
     settings = {page: _Setting(page, page, page)}
+
+    def runs_on(element: Element, outer: Element) -> bool:
+        """Whether a division follows the text of an unclosed one like it, as its next paragraph."""
+        is_alike = (element.classes, element.names) == (outer.classes, outer.names)
+        if outer.ended or not (is_alike and element.tag == outer.tag == "div"):
+            return False
+        place = bisect_left(filled, (element.first,))
+        return place > 0 and settings[runs[filled[place - 1][0]].element].container is outer
+
     for element in elements[1:]:
         setting, tag, names = settings[element.parent], element.tag, element.names
         is_wrapper = element in wrappers
         if setting.removed:
             pass
-        elif not is_wrapper and _surrounds(element, runs):
+        elif not is_wrapper and _surrounds(element, runs, filled):
             setting = setting._replace(removed=True)
         elif tag == "a":
             setting = setting._replace(link=element)
         elif tag in CONTAINERS:
             if not is_wrapper and (tag == "header" or names & _HEADER_NAMES):
                 setting = setting._replace(in_header=True)
-            else:
+            elif not runs_on(element, setting.container):
                 setting = _entered(setting, element)
         elif tag in HEADINGS or tag in ("p", "li"):
             setting = setting._replace(block_tag=tag)
@@ -251,8 +262,11 @@ def _entered(outer: _Setting, container: Element) -> _Setting:
     return inner._replace(marked=named or tag == "main")
 
 
-def _surrounds(element: Element, runs: list[Run]) -> bool:
-    """Whether its tag, its names or its opening words say that an element is no article text."""
+def _surrounds(element: Element, runs: list[Run], filled: list[tuple[int, str]]) -> bool:
+    """Whether its tag, its names or its opening words say that an element is no article text.
+
+    ``filled`` has the number and the stripped text of each run that is not blank.
+    """
     if element.tag in _SURROUNDING_TAGS:
         return True
     if element.tag in HEADINGS:
@@ -261,11 +275,11 @@ def _surrounds(element: Element, runs: list[Run]) -> bool:
         return True
     if element.tag not in ("div", "section"):
         return False
-    inside = (runs[number] for number in range(element.first, element.last))
-    opening = next((run for run in inside if run.text.strip()), None)
-    if opening is None:
+    place = bisect_left(filled, (element.first,))
+    if place == len(filled) or filled[place][0] >= element.last:
         return False
-    text, is_heading = opening.text.strip(), opening.element.tag in HEADINGS
+    opening, text = filled[place]
+    is_heading = runs[opening].element.tag in HEADINGS
     is_advert = element.blocks <= 2 and _ADVERT_LABEL.match(text)
     return bool(is_advert or (is_heading and _AFTERMATTER.fullmatch(text)))
 
@@ -274,10 +288,11 @@ def _wrappers(elements: list[Element], runs: list[Run]) -> set[Element]:
     """The elements that are never removed, such as a form around the whole page: those around the
     main element, and those around a headline and most of the page's text."""
     sizes = [0, *accumulate(len(run.text.strip()) for run in runs)]
-    wrappers = set()
+    wrappers, visited = set(), {"main": set(), "h1": set()}
     for inner in elements:
-        element = inner if inner.tag in ("main", "h1") else None
-        while element:
+        element = inner if inner.tag in visited else None
+        while element and element not in visited[inner.tag]:
+            visited[inner.tag].add(element)
             holds_most = 2 * (sizes[element.last] - sizes[element.first]) > sizes[-1]
             if inner.tag == "main" or (holds_most and element.tag not in ("header", "nav")):
                 wrappers.add(element)

@@ -87,6 +87,29 @@ def test_hostile_markup_takes_linear_time(part):
     assert time.process_time() - started < 10
 
 
+@pytest.mark.parametrize("depth", [10, 300, 5000])
+@pytest.mark.parametrize("opening", ["<article>", "<div class=post>", ""])
+def test_surroundings_are_removed_after_any_number_of_unclosed_tags(opening, depth):
+    around = "".join(f"<{tag}>{OTHER}</{tag}>" for tag in ("nav", "aside", "footer")) + LINKS
+    page = opening + f"<div><p>{FIRST}</p>" * depth + around
+    assert main_text(page).split("\n") == [FIRST] * depth
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_a_layout_is_read_alike_at_any_depth(layout):
+    assert main_text("<span>" * 1000 + LAYOUTS[layout]) == TEXT
+
+
+@pytest.mark.parametrize(
+    "parts",
+    [("<main>x",), ("<div>", "<h1>x</h1>"), ("<div> ", "x"), ("<i><div>", "<b>", "</i>")],
+)
+def test_deep_markup_takes_linear_time(parts):
+    started = time.process_time()
+    main_text("".join(part * 50_000 for part in parts))
+    assert time.process_time() - started < 10
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = [" ".join(prose(seed, 50).split()) for seed in range(3000)]
     rows = [(1, BODY), (1, BODY), (None, BODY), (2, None), (3, ""), (4, "<p>".join(long))]
