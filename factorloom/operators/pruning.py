@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from factorloom.operators.hals import training_matrix
 from factorloom.operators.matrix import SIDES, cells
 from factorloom.plans.block_tasks import HalfStep
-from factorloom.plans.blocks import Alternation
 from factorloom.plans.lineage import materialize
 from factorloom.plans.skew import lookup
 
@@ -32,7 +31,7 @@ def dense_core(ratings: DataFrame, min_cells: int) -> DataFrame:
         return step.factors * (step.products >= min_cells)
 
     with training_matrix(matrix_cells.withColumn("rating", F.lit(1.0)), size, rank=1) as pattern:
-        flags = Alternation(pattern, *(pattern.ones(side) for side in SIDES), rank=1)
+        flags = pattern.alternate(*(pattern.ones(side) for side in SIDES), rank=1)
         flags.advance(remaining, _PASSES_PER_CHECK)
         while flags.inspect(F.sum, lambda step: np.sum(step.factors - remaining(step)))[0]:
             flags.advance(remaining, _PASSES_PER_CHECK)
