@@ -5,6 +5,7 @@ import pytest
 
 from factorloom import train
 from factorloom.operators import factors
+from factorloom.operators.als import AlsRun, AlsTrainer
 from factorloom.operators.hals import HalsRun, training_matrix
 from factorloom.operators.matrix import cells
 from factorloom.operators.pruning import dense_core
@@ -100,3 +101,18 @@ def test_no_tiles_where_one_id_would_overfill_a_task(spark, monkeypatch):
     even = spark.range(20_000).selectExpr("id % 100 AS user", "id % 99 AS item", "1D AS rating")
     assert tiles.plan_tiles(even, 20_000, 2, partitions=4) == {"user": 12, "item": 12}
     assert tiles.plan_tiles(even.replace(list(range(50)), 0, "item"), 20_000, 2, 4) is None
+
+
+def test_an_als_iteration_shuffles_nothing(spark, entries):
+    (row, col, values), matrix = map(np.array, zip(*entries)), dense.dense(entries)
+    with AlsTrainer(ratings_table(spark, entries), ENTRIES, 3, partitions=5) as trainer:
+        run = AlsRun(trainer, rank=3, seed=5)
+        users, _ = arrays_of(run.model(), matrix)
+        run.advance()
+        assert shuffled_bytes(spark, run.advance) == 0
+        found = arrays_of(run.model(), matrix)
+    for _ in range(2):
+        items = dense.als_half_step(col, row, values, users)
+        users = dense.als_half_step(row, col, values, items)
+    for side, wanted in zip(found, (users, items)):
+        np.testing.assert_allclose(side, wanted, atol=1e-6)
