@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from factorloom import train
+from factorloom.experiments.trials import _TrialRunner, plan_trials, run_trials
 from factorloom.operators import factors
 from factorloom.operators.als import AlsRun, AlsTrainer
 from factorloom.operators.hals import HalsRun, training_matrix
@@ -116,3 +117,15 @@ def test_an_als_iteration_shuffles_nothing(spark, entries):
         users = dense.als_half_step(row, col, values, items)
     for side, wanted in zip(found, (users, items)):
         np.testing.assert_allclose(side, wanted, atol=1e-6)
+
+
+@pytest.mark.parametrize("algorithm", ["HALS", "ALS"])
+def test_a_trial_is_scored_without_shuffling_its_ratings(spark, entries, algorithm):
+    ratings, trials = ratings_table(spark, entries), plan_trials(algorithm, 3, [1], trials=1)
+    with _TrialRunner(ratings, trials, 3, "MEMORY_AND_DISK") as runner:
+        _, found = runner.run(trials[0])
+        assert shuffled_bytes(spark, lambda: runner.run(trials[0])) < 4 * ENTRIES
+    spark.conf.set(TILED_RATINGS.key, str(ENTRIES + 1))
+    wanted = run_trials(ratings, trials).first()
+    for figure in ("loss", "relative_error", "cell_error", "live_components"):
+        assert found[figure] == pytest.approx(wanted[figure], rel=1e-9)
