@@ -10,6 +10,7 @@ from factorloom.operators.als import AlsRun, AlsTrainer
 from factorloom.operators.hals import HalsRun, training_matrix
 from factorloom.operators.matrix import cells
 from factorloom.operators.pruning import dense_core
+from factorloom.operators.spectrum import singular_values
 from factorloom.plans import tiles
 from factorloom.settings import TILED_RATINGS, overridden
 from tests.support import dense
@@ -129,3 +130,13 @@ def test_a_trial_is_scored_without_shuffling_its_ratings(spark, entries, algorit
     wanted = run_trials(ratings, trials).first()
     for figure in ("loss", "relative_error", "cell_error", "live_components"):
         assert found[figure] == pytest.approx(wanted[figure], rel=1e-9)
+
+
+def test_singular_values_shuffle_no_vectors(spark):
+    rng = np.random.default_rng(2)
+    values = rng.random((500, 3)) @ rng.random((3, 4))
+    ratings = ratings_table(spark, [(*at, float(value)) for at, value in np.ndenumerate(values)])
+    found = []
+    shuffled = shuffled_bytes(spark, lambda: found.extend(singular_values(ratings, 10)))
+    assert_close(found, [*np.linalg.svd(values, compute_uv=False)[:3], *[0] * 7])
+    assert shuffled < 500 * 30 * 8
