@@ -22,8 +22,10 @@ from factorloom.operators.hals import HalsRun, training_matrix
 from factorloom.operators.matrix import SIDES, cells
 from factorloom.operators.ratings import usable
 from factorloom.operators.scoring import residuals
-from factorloom.plans.blocks import BlockedMatrix
+from factorloom.plans.blocks import Layout
 from factorloom.plans.lineage import materialize
+from factorloom.plans.tile_tasks import Terms
+from factorloom.plans.tiles import TiledAlternation
 from factorloom.sources.filesystem import child
 from factorloom.sources.keyed import KeyedTable
 from factorloom.sources.models import ModelStore
@@ -39,6 +41,7 @@ class _Fit(NamedTuple):
 
     model: Factorization
     explained: float
+    run: HalsRun
 
 
 def train_online(
@@ -83,14 +86,14 @@ def refit_all(
     with training_matrix(matrix_cells, entries, last.rank) as matrix:
         best = _converge(matrix, _with_random_starts(last, matrix), sweeps, tol, max_iter)
         while True:
-            other = _converge(matrix, _reseeded(best.model, matrix_cells), sweeps, tol, max_iter)
+            other = _converge(matrix, _reseeded(best, matrix_cells), sweeps, tol, max_iter)
             if other.explained <= (1 + tol) * max(best.explained, 0):
                 return max(best, other, key=lambda fit: fit.explained).model
             best = other
 
 
 def _converge(
-    matrix: BlockedMatrix, initial: Factorization, sweeps: int, tol: float, max_iter: int
+    matrix: Layout, initial: Factorization, sweeps: int, tol: float, max_iter: int
 ) -> _Fit:
     run = HalsRun(matrix, initial.rank, sweeps, initial=initial)
     run.advance(1)
@@ -99,11 +102,11 @@ def _converge(
         run.advance(min(_ITERATIONS_PER_CHECK, max_iter - run.iterations))
         before, explained = explained, run.explained()
         if explained - before <= tol * abs(explained):
-            return _Fit(run.model(), explained)
+            return _Fit(run.model(), explained, run)
     raise RuntimeError(f"the online model did not converge in {max_iter} iterations")
 
 
-def _with_random_starts(model: Factorization, matrix: BlockedMatrix) -> Factorization:
+def _with_random_starts(model: Factorization, matrix: Layout) -> Factorization:
     """Give random weights, at the model's scale, to new and all-zero users and to dead components.
 
     No update would move a group of new users and items away from zero. The items need no start of
@@ -121,8 +124,9 @@ def _with_random_starts(model: Factorization, matrix: BlockedMatrix) -> Factoriz
     return replace(model, users=users.select("id", mixed.alias("features")))
 
 
-def _reseeded(model: Factorization, matrix_cells: DataFrame) -> Factorization:
+def _reseeded(fit: _Fit, matrix_cells: DataFrame) -> Factorization:
     """Start the weakest component again, from each user's share of what is predicted too low."""
+    model = fit.model
     squares = [collect_gram(model.side(side), model.rank).diagonal() for side in SIDES]
     weakest = np.argmin(squares[0] * squares[1])
 
@@ -130,10 +134,21 @@ def _reseeded(model: Factorization, matrix_cells: DataFrame) -> Factorization:
         kept = (weight if j == weakest else f"features[{j}]" for j in range(model.rank))
         return table.select("id", vectors.vector(kept).alias("features"))
 
-    shortfalls = (
-        residuals(matrix_cells, model)
+    users = replaced(model.users.join(_shortfalls(fit, matrix_cells), "id"), "shortfall")
+    return Factorization(users, replaced(model.items, "0D"), model.rank)
+
+
+def _shortfalls(fit: _Fit, matrix_cells: DataFrame) -> DataFrame:
+    """Each user's sum of squared positive residuals; from the run's tiles if it has any."""
+    if isinstance(fit.run.state, TiledAlternation):
+        sums = fit.run.state.sums("user", Terms(1, _shortfall_terms, needs_own=True))
+        return sums.selectExpr("id", "features[0] AS shortfall")
+    return (
+        residuals(matrix_cells, fit.model)
         .groupBy(F.col("user").alias("id"))
         .agg(F.expr("sum(pow(greatest(residual, 0), 2)) AS shortfall"))
     )
-    users = replaced(model.users.join(shortfalls, "id"), "shortfall")
-    return Factorization(users, replaced(model.items, "0D"), model.rank)
+
+
+def _shortfall_terms(ratings: np.ndarray, items: np.ndarray, users: np.ndarray) -> np.ndarray:
+    return np.maximum(ratings - np.sum(users * items, axis=0, keepdims=True), 0) ** 2

@@ -13,6 +13,7 @@ from factorloom.operators.pruning import dense_core
 from factorloom.operators.spectrum import singular_values
 from factorloom.plans import tiles
 from factorloom.settings import TILED_RATINGS, overridden
+from factorloom.streaming.learning import _Fit, _shortfalls
 from tests.support import dense
 from tests.support.compare import rows_of
 from tests.support.dense import arrays_of, factor_table, ratings_table
@@ -140,3 +141,16 @@ def test_singular_values_shuffle_no_vectors(spark):
     shuffled = shuffled_bytes(spark, lambda: found.extend(singular_values(ratings, 10)))
     assert_close(found, [*np.linalg.svd(values, compute_uv=False)[:3], *[0] * 7])
     assert shuffled < 500 * 30 * 8
+
+
+def test_shortfalls_are_summed_without_shuffling_the_cells(spark, entries):
+    matrix_cells, matrix, found = cells(ratings_table(spark, entries)), dense.dense(entries), []
+    with training_matrix(matrix_cells, ENTRIES, 3, partitions=3) as laid_out:
+        run = HalsRun(laid_out, rank=3)
+        run.advance()
+        fit = _Fit(run.model(), run.explained(), run)
+        moved = shuffled_bytes(spark, lambda: found.extend(rows_of(_shortfalls(fit, matrix_cells))))
+    users, items = arrays_of(fit.model, matrix)
+    wanted = np.square(np.maximum(matrix.values - users @ items.T, 0)).sum(axis=1)
+    assert dict(found) == pytest.approx(dict(enumerate(wanted)))
+    assert moved < 4 * ENTRIES
