@@ -12,7 +12,7 @@ from factorloom.operators.matrix import cells
 from factorloom.operators.pruning import dense_core
 from factorloom.operators.spectrum import singular_values
 from factorloom.plans import tiles
-from factorloom.settings import TILED_RATINGS, overridden
+from factorloom.settings import BLOCK_VALUES, TILED_RATINGS, overridden
 from factorloom.streaming.learning import _Fit, _shortfalls
 from tests.support import dense
 from tests.support.compare import rows_of
@@ -106,6 +106,14 @@ def test_no_tiles_where_one_id_would_overfill_a_task(spark, monkeypatch):
     assert tiles.plan_tiles(even.replace(list(range(50)), 0, "item"), 20_000, 2, 4) is None
 
 
+def test_blocks_stay_small_at_low_ranks_and_for_wide_sums(spark, entries):
+    ratings = ratings_table(spark, entries)
+    with training_matrix(ratings, 10**7, rank=1, partitions=1) as laid_out:
+        assert 10**7 / laid_out.blocks["user"] <= 2**21
+    with overridden(spark, BLOCK_VALUES.key, "10000"):
+        assert USERS * 66 / tiles.plan_tiles(ratings, ENTRIES, 66, 1)["user"] < 5500
+
+
 def test_an_als_iteration_shuffles_nothing(spark, entries):
     (row, col, values), matrix = map(np.array, zip(*entries)), dense.dense(entries)
     with AlsTrainer(ratings_table(spark, entries), ENTRIES, 3, partitions=5) as trainer:
