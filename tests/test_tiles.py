@@ -7,7 +7,7 @@ from factorloom import train
 from factorloom.experiments.trials import _TrialRunner, plan_trials, run_trials
 from factorloom.operators import factors
 from factorloom.operators.als import AlsRun, AlsTrainer
-from factorloom.operators.hals import HalsRun, training_matrix
+from factorloom.operators.hals import HalsRun, train_rank_one, training_matrix
 from factorloom.operators.matrix import cells
 from factorloom.operators.pruning import dense_core
 from factorloom.operators.spectrum import singular_values
@@ -114,6 +114,14 @@ def test_blocks_stay_small_at_low_ranks_and_for_wide_sums(spark, entries):
         assert USERS * 66 / tiles.plan_tiles(ratings, ENTRIES, 66, 1)["user"] < 5500
 
 
+def test_rank_one_in_tiles_is_the_leading_singular_pair(spark, entries):
+    positive = [entry for entry in entries if entry[2] > 0]
+    matrix = dense.dense(positive)
+    users, items = arrays_of(train_rank_one(ratings_table(spark, positive)).model, matrix)
+    left, values, right = np.linalg.svd(matrix.values)
+    assert_close(users @ items.T, values[0] * np.outer(left[:, 0], right[0]))
+
+
 def test_an_als_iteration_shuffles_nothing(spark, entries):
     (row, col, values), matrix = map(np.array, zip(*entries)), dense.dense(entries)
     with AlsTrainer(ratings_table(spark, entries), ENTRIES, 3, partitions=5) as trainer:
