@@ -40,6 +40,24 @@ def fixed_plan_session(spark: SparkSession) -> SparkSession:
 
 def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
     """The same rows, to be planned and run under the settings of ``spark``."""
+    return _rows_of(rows._jdf.queryExecution().analyzed(), spark)
+
+
+def in_place(rows: DataFrame, partitions: int, key: str) -> DataFrame:
+    """``rows.repartition(partitions, key)`` without the shuffle, for rows that already lie so.
+
+    Spark forgets a partitioning once rows pass through Python, even if none changes its partition.
+
+    The result has no size estimate. A checkpoint keeps that of its plan and a join multiplies
+    those of its inputs, so in a loop their digits would grow until planning never ends.
+    """
+    spark, computed = rows.sparkSession, rows._jdf.queryExecution().toRdd()
+    unsized = spark._jsparkSession.internalCreateDataFrame(computed, rows._jdf.schema(), False)
+    placed = DataFrame(unsized, spark).repartition(partitions, key)
+    scans = getattr(getattr(spark._jvm, "org.apache.spark.sql.execution.LogicalRDD$"), "MODULE$")
+    return _rows_of(scans.fromDataset(computed, placed._jdf, False), spark)
+
+
+def _rows_of(plan: object, spark: SparkSession) -> DataFrame:
     datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
-    plan = rows._jdf.queryExecution().analyzed()
     return DataFrame(datasets.ofRows(spark._jsparkSession, plan), spark)

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 
 from factorloom.functions.arrow import (
     elements,
+    from_matrix,
     one_blob,
     one_list,
     positions,
@@ -26,6 +27,8 @@ from factorloom.plans.block_tasks import HalfStep
 
 # Entries summed together; their terms stay in the processor's cache.
 _CHUNK_ENTRIES = 4096
+# Rows of a factor table that leave a task together.
+_BATCH_IDS = 2**15
 
 Row = dict[str, pa.Scalar]
 
@@ -134,6 +137,21 @@ def gathered(batches: Iterable[pa.RecordBatch], rank: int) -> Iterator[pa.Record
         yield vector_block(label, to_matrix(rows["features"], rank))
 
 
+def factor_rows(
+    batches: Iterable[pa.RecordBatch], width: int, adjust: Callable[[np.ndarray], np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    """Rows ``(id, features)`` from a row with a block's ``ids`` and one with its ``vectors``."""
+    if rows := list(_rows(batches)):
+        (ids,) = (row["ids"].values for row in rows if row["ids"].is_valid)
+        (blob,) = (row["vectors"] for row in rows if row["vectors"].is_valid)
+        if rows[0]["anchor"] != rows[1]["anchor"]:
+            raise RuntimeError("a block's vectors must lie in the partition of its ids")
+        vectors = matrix_of(blob, width)
+        for start in range(0, len(ids), _BATCH_IDS):
+            part = slice(start, start + _BATCH_IDS)
+            yield pa.record_batch({"id": ids[part], "features": from_matrix(adjust(vectors[part]))})
+
+
 def vector_block(label: Row, vectors: np.ndarray) -> pa.RecordBatch:
     """The row that holds a block's vectors, and its share of their Gram matrix and column sums."""
     moments = np.vstack([vectors.T @ vectors, vectors.sum(axis=0)])

@@ -6,7 +6,7 @@ block that needs it. Blocks multiply with the ratings, so that outgrows them and
 Here the ids of both sides are hashed into blocks and the ratings are cached as tiles, one per pair
 of blocks, once with their users and once with their items. A half-step is a nested-loop join: the
 task of a block reads the other side's checkpoint, one block of vectors after another, and adds up
-what each means for its own ids. Ratings and sums stay where they are.
+what each means for its own ids. Ratings, sums and the block's own vectors stay where they are.
 
 Reading the other side in every task pays only while the tasks have ratings in proportion.
 :func:`plan_tiles` checks that, and that no id is too frequent for one task.
@@ -24,16 +24,17 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from factorloom.functions.arrow import elements, from_blobs, from_matrix
+from factorloom.functions.arrow import elements, from_blobs
 from factorloom.plans.block_tasks import HalfStep, Rule, Scales, align
 from factorloom.plans.blocks import OTHER, Layout, Start
 from factorloom.plans.concurrency import concurrently
 from factorloom.plans.lineage import scratch_folder
-from factorloom.plans.sessions import in_session
+from factorloom.plans.sessions import in_place, in_session
 from factorloom.plans.tile_tasks import (
     Row,
     Terms,
     cut,
+    factor_rows,
     gathered,
     oriented,
     summed,
@@ -116,7 +117,10 @@ class TiledMatrix(Layout):
         listed = _beside_partners(pieces.drop("users"), self.members["item"])
         for side in OTHER:
             tiles = listed.mapInArrow(partial(oriented, side=side), f"{self.label(side)}, {cells}")
-            self.cached[side] = tiles.repartition(blocks[side], "anchor").persist(storage_level)
+            # Tiles are cut in the partition of their users.
+            if side == "item":
+                tiles = tiles.repartition(item_blocks, "anchor")
+            self.cached[side] = self.in_blocks(side, tiles).persist(storage_level)
 
     def ids(self, side: str) -> DataFrame:
         return in_session(self.members[side], self.caller).selectExpr("explode(ids) AS id")
@@ -134,6 +138,10 @@ class TiledMatrix(Layout):
         """SQL for the block of the id of ``side`` in that column."""
         return f"pmod(hash({id_name}), {self.blocks[side]})"
 
+    def in_blocks(self, side: str, rows: DataFrame) -> DataFrame:
+        """Rows that lie in their block's partition. A union of such tables pairs the partitions."""
+        return in_place(rows, self.blocks[side], "anchor")
+
     def by_block(self, side: str, rows: DataFrame) -> GroupedData:
         """Group rows by their ``block``, one to a task."""
         return rows.repartitionById(self.blocks[side], F.col("block")).groupBy(F.col("block"))
@@ -149,10 +157,10 @@ class TiledAlternation:
         self.matrix, self.rank, self._warm = matrix, rank, warm
         self._products = Terms(rank, np.multiply)
         self._checkpoints = {side: matrix.new_checkpoint() for side in OTHER}
-        self._vectors = {
-            side: self._checkpoints[side].take(self._start(side, start))
-            for side, start in zip(OTHER, (users, items))
-        }
+        self._vectors: dict[str, DataFrame] = {}
+        for side, start in zip(OTHER, (users, items)):
+            saved = self._checkpoints[side].take(self._start(side, start))
+            self._vectors[side] = matrix.in_blocks(side, saved)
 
     def advance(self, rule: Rule, iterations: int, terms: Terms | None = None) -> None:
         """Replace each side's vectors by what ``rule`` returns for them, ``iterations`` times.
@@ -161,7 +169,7 @@ class TiledAlternation:
         """
         for side in ("item", "user") * iterations:
             updated = self._per_id(side, terms or self._products, rule, self._warm)
-            self._vectors[side] = self._checkpoints[side].take(updated)
+            self._vectors[side] = self.matrix.in_blocks(side, self._checkpoints[side].take(updated))
 
     def user_gram(self) -> np.ndarray:
         """The Gram matrix of the users' current vectors."""
@@ -238,8 +246,8 @@ class TiledAlternation:
             own = self._vectors[side].selectExpr(
                 "block", "anchor", "size", f"{_NO_BLOCK} AS partner_block", "vectors AS own"
             )
-            # Both inputs are partitioned alike, so Spark pairs their partitions and moves no tile.
-            tiles = tiles.unionByName(own.repartition(*placing), allowMissingColumns=True)
+            # Both inputs are partitioned alike, so Spark pairs their partitions and moves nothing.
+            tiles = tiles.unionByName(own, allowMissingColumns=True)
             tiles = tiles.repartition(*placing)
             # The join follows the order of the fixed side, so a row ahead of it brings them first.
             row = "struct(block, vectors, moments)"
@@ -256,12 +264,17 @@ class TiledAlternation:
     def _table(
         self, side: str, blocks: DataFrame, width: int, adjust: Callable[[np.ndarray], np.ndarray]
     ) -> DataFrame:
-        def task(members, block):
-            vectors = adjust(from_blobs(block["vectors"], np.float64).reshape(-1, width))
-            return pa.table({"id": elements(members["ids"]), "features": from_matrix(vectors)})
-
+        members = self.matrix.members[side].selectExpr("ids[0] AS anchor", "ids")
+        ids, vectors = (
+            self.matrix.in_blocks(side, rows)
+            for rows in (members, blocks.select("anchor", "vectors"))
+        )
         schema = f"id {self.matrix.id_types[side]}, features array<double>"
-        rows = self._with_members(side, blocks.select("block", "vectors"), task, schema)
+        rows = (
+            ids.unionByName(vectors, allowMissingColumns=True)
+            .repartition(self.matrix.blocks[side], "anchor")
+            .mapInArrow(partial(factor_rows, width=width, adjust=adjust), schema)
+        )
         folder = scratch_folder(self.matrix.spark)
         rows.write.option("parquet.enable.dictionary", False).parquet(folder)
         return self.matrix.caller.read.schema(schema).parquet(folder)

@@ -12,6 +12,7 @@ from factorloom.operators.matrix import cells
 from factorloom.operators.pruning import dense_core
 from factorloom.operators.spectrum import singular_values
 from factorloom.plans import tiles
+from factorloom.plans.skew import estimated_bytes
 from factorloom.settings import BLOCK_VALUES, TILED_RATINGS, overridden
 from factorloom.streaming.learning import _Fit, _shortfalls
 from tests.support import dense
@@ -170,3 +171,24 @@ def test_shortfalls_are_summed_without_shuffling_the_cells(spark, entries):
     wanted = np.square(np.maximum(matrix.values - users @ items.T, 0)).sum(axis=1)
     assert dict(found) == pytest.approx(dict(enumerate(wanted)))
     assert moved < 4 * ENTRIES
+
+
+@pytest.mark.parametrize("given_start", [False, True])
+def test_iterations_and_their_models_shuffle_no_vectors(spark, entries, given_start):
+    ratings, matrix, rank, models = ratings_table(spark, entries), dense.dense(entries), 6, []
+    start = factors.initialize(ratings, rank, seed=7)
+    with training_matrix(ratings, ENTRIES, rank, partitions=5) as laid_out:
+        run = HalsRun(laid_out, rank, sweeps=3, seed=7, initial=start if given_start else None)
+        run.advance()
+        assert shuffled_bytes(spark, lambda: run.advance(2)) == 0
+        assert shuffled_bytes(spark, lambda: models.append(run.model())) == 0
+    wanted = dense.hals(matrix.values, *arrays_of(start, matrix), 3, sweeps=3)
+    assert_close(arrays_of(models[0], matrix), wanted)
+
+
+def test_planning_does_not_slow_down_with_the_iterations(spark, entries):
+    """The planner multiplies size estimates, which takes minutes once they have enough digits."""
+    with training_matrix(ratings_table(spark, entries), ENTRIES, 2, partitions=2) as laid_out:
+        run = HalsRun(laid_out, rank=2)
+        run.advance(2)
+        assert estimated_bytes(run.state._vectors["user"]) < 2**64
