@@ -1,6 +1,7 @@
 """How much a piece of work shuffles."""
 
 import uuid
+from pathlib import Path
 
 
 def shuffled_bytes(spark, work):
@@ -17,3 +18,9 @@ def shuffled_bytes(spark, work):
     stages = {stage for job in jobs for stage in job.stageIds}
     assert stages
     return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+
+
+def shuffle_files(spark):
+    """The shuffle output that a local session holds on disk."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}

@@ -18,7 +18,7 @@ from factorloom.streaming.learning import _Fit, _shortfalls
 from tests.support import dense
 from tests.support.compare import rows_of
 from tests.support.dense import arrays_of, factor_table, ratings_table
-from tests.support.traffic import shuffled_bytes
+from tests.support.traffic import shuffle_files, shuffled_bytes
 
 USERS, ITEMS, ENTRIES = 400, 300, 12_000
 
@@ -192,3 +192,13 @@ def test_planning_does_not_slow_down_with_the_iterations(spark, entries):
         run = HalsRun(laid_out, rank=2)
         run.advance(2)
         assert estimated_bytes(run.state._vectors["user"]) < 2**64
+
+
+@pytest.mark.parametrize("algorithm", ["HALS", "ALS"])
+def test_an_experiment_leaves_no_shuffled_ratings_on_disk(spark, entries, algorithm):
+    ratings, trials = ratings_table(spark, entries), plan_trials(algorithm, 2, [1], trials=1)
+    before = shuffle_files(spark)
+    with _TrialRunner(ratings, trials, 3, "MEMORY_AND_DISK") as runner:
+        runner.run(trials[0])
+    left = shuffle_files(spark) - before
+    assert sum(file.stat().st_size for file in left if file.exists()) < 2 * ENTRIES
