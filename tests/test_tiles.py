@@ -2,9 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from factorloom import train
 from factorloom.experiments.trials import _TrialRunner, plan_trials, run_trials
+from factorloom.experiments.validation import cross_validate_als
 from factorloom.operators import factors
 from factorloom.operators.als import AlsRun, AlsTrainer
 from factorloom.operators.hals import HalsRun, train_rank_one, training_matrix
@@ -202,3 +204,24 @@ def test_an_experiment_leaves_no_shuffled_ratings_on_disk(spark, entries, algori
         runner.run(trials[0])
     left = shuffle_files(spark) - before
     assert sum(file.stat().st_size for file in left if file.exists()) < 2 * ENTRIES
+
+
+def test_more_penalties_are_validated_without_more_shuffles(spark, entries):
+    """Lone users and items occur in one fold only, and are never scored."""
+    lone = [(-1, 1, 2.0), (1, -1, 3.0), (-2, -2, 4.0)]
+    ratings, fold, found = ratings_table(spark, entries + lone), F.expr("int(rating) % 2"), []
+
+    def validate(*penalties):
+        found.append(rows_of(cross_validate_als(ratings, fold, 2, penalties, rank=3, max_iter=1)))
+
+    one = shuffled_bytes(spark, lambda: validate(0.1))
+    assert shuffled_bytes(spark, lambda: validate(0.1, 1.0)) < 1.05 * one
+    spark.conf.set(TILED_RATINGS.key, str(2 * ENTRIES))
+    validate(0.1, 1.0)
+    np.testing.assert_allclose(found[1], found[2], rtol=1e-8)
+
+
+def test_folds_that_share_no_user_score_nothing(spark):
+    ratings = ratings_table(spark, [(0, 7, 1.0), (0, 8, 2.0), (1, 7, 3.0), (1, 8, 1.0)])
+    scores = cross_validate_als(ratings, F.col("user"), 2, [0.1], rank=2, max_iter=1)
+    assert rows_of(scores) == [(0.1, fold, 2, 0, None, None, True) for fold in (0, 1)]
