@@ -1,5 +1,8 @@
 """Training in tiles gives the results of dense NumPy, and shuffles no copies of vectors."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -225,3 +228,16 @@ def test_folds_that_share_no_user_score_nothing(spark):
     ratings = ratings_table(spark, [(0, 7, 1.0), (0, 8, 2.0), (1, 7, 3.0), (1, 8, 1.0)])
     scores = cross_validate_als(ratings, F.col("user"), 2, [0.1], rank=2, max_iter=1)
     assert rows_of(scores) == [(0.1, fold, 2, 0, None, None, True) for fold in (0, 1)]
+
+
+def test_finished_trials_keep_no_checkpoints(spark, entries, monkeypatch):
+    kept, run = [], _TrialRunner.run
+
+    def counting(runner, trial):
+        kept.append(len(list(Path(urlparse(spark.sparkContext.getCheckpointDir()).path).iterdir())))
+        return run(runner, trial)
+
+    monkeypatch.setattr(_TrialRunner, "run", counting)
+    trials = [trial for sweeps in (1, 3) for trial in plan_trials("HALS", 2, [1], 1, sweeps)]
+    run_trials(ratings_table(spark, entries), trials, partitions=2)
+    assert kept[1] == kept[0]
