@@ -69,7 +69,14 @@ def cut(entries: pa.Table, item_blocks: int, users: pa.Array | None = None) -> p
         partners = {"partner_block": np.int32([number]), "items": one_list(item_ids[first:end])}
         tables.append(pa.table({**label, **partners, **cells}))
     pa.default_memory_pool().release_unused()
-    return pa.concat_tables(tables, promote_options="default")
+    pieces = pa.concat_tables(tables, promote_options="default")
+    return pieces.select([*label, "users", "items", "partner_block", *cells])
+
+
+def cut_all(batches: Iterable[pa.RecordBatch], item_blocks: int) -> Iterator[pa.RecordBatch]:
+    """The :func:`cut` of a partition that holds one user block, a row at a time."""
+    if batches := list(batches):
+        yield from cut(pa.Table.from_batches(batches), item_blocks).to_batches()
 
 
 def cut_among(members: pa.Table, entries: pa.Table, item_blocks: int) -> pa.Table:

@@ -33,7 +33,7 @@ from factorloom.plans.sessions import in_place, in_session
 from factorloom.plans.tile_tasks import (
     Row,
     Terms,
-    cut,
+    cut_all,
     cut_among,
     factor_rows,
     gathered,
@@ -99,14 +99,11 @@ class TiledMatrix(Layout):
         self.blocks = blocks
         user, item, item_blocks = *self.id_types.values(), blocks["item"]
         self._pieces = f"{self.label('user')}, users array<{user}>, items array<{item}>, {_CELLS}"
-        entries = in_session(ratings, self.spark).selectExpr(
-            f"{self.block_of('user', 'user')} AS block", "user", "item", "double(rating) AS rating"
-        )
+        # A partition is a block, so the ratings travel without its number and need no sorting.
+        placed = ratings.select(*OTHER, "rating").repartition(blocks["user"], "user")
+        entries = self._entries(placed)
         pieces = self.new_checkpoint().take_and_free(
-            entries.repartitionById(blocks["user"], "block")
-            .withColumn("partner_block", F.expr(self.block_of("item", "item")))
-            .groupBy("block")
-            .applyInArrow(lambda table: cut(table, item_blocks), self._pieces)
+            entries.mapInArrow(partial(cut_all, item_blocks=item_blocks), self._pieces)
         )
         users = pieces.where("users IS NOT NULL").selectExpr("block", "users AS ids")
         wanted = pieces.where("size(items) > 0").selectExpr("partner_block AS block", "items")
@@ -142,14 +139,7 @@ class TiledMatrix(Layout):
 
     def tiles_of(self, ratings: DataFrame) -> DataFrame:
         """User tiles of further usable ratings: those whose user and item this matrix both has."""
-        entries = in_session(ratings, self.spark).selectExpr(
-            f"{self.block_of('user', 'user')} AS block",
-            f"{self.block_of('item', 'item')} AS partner_block",
-            "user",
-            "item",
-            "double(rating) AS rating",
-        )
-        item_blocks = self.blocks["item"]
+        entries, item_blocks = self._entries(ratings), self.blocks["item"]
         pieces = self.new_checkpoint().take_and_free(
             self.by_block("user", self.members["user"])
             .cogroup(self.by_block("user", entries))
@@ -173,6 +163,15 @@ class TiledMatrix(Layout):
         """Group rows by their ``block``, one to a task."""
         return rows.repartitionById(self.blocks[side], F.col("block")).groupBy(F.col("block"))
 
+    def _entries(self, ratings: DataFrame) -> DataFrame:
+        return in_session(ratings, self.spark).selectExpr(
+            f"{self.block_of('user', 'user')} AS block",
+            f"{self.block_of('item', 'item')} AS partner_block",
+            "user",
+            "item",
+            "double(rating) AS rating",
+        )
+
     def _oriented(self, side: str, pieces: DataFrame) -> DataFrame:
         listed = _beside_partners(pieces.drop("users"), self.members["item"])
         return listed.mapInArrow(partial(oriented, side=side), f"{self.label(side)}, {_CELLS}")

@@ -5,6 +5,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from factorloom import train
@@ -241,3 +242,14 @@ def test_finished_trials_keep_no_checkpoints(spark, entries, monkeypatch):
     trials = [trial for sweeps in (1, 3) for trial in plan_trials("HALS", 2, [1], 1, sweeps)]
     run_trials(ratings_table(spark, entries), trials, partitions=2)
     assert kept[1] == kept[0]
+
+
+def test_ratings_are_placed_by_one_shuffle_of_their_bare_columns(spark):
+    rows = spark.range(50_000, numPartitions=2)
+    ratings = rows.selectExpr(
+        "pmod(xxhash64(id), 5000) AS user", "pmod(hash(id), 20) AS item", "double(id % 5) AS rating"
+    )
+    bare = shuffled_bytes(spark, ratings.repartition(8, "user").toArrow)
+    blocks, level = {"user": 8, "item": 2}, StorageLevel.MEMORY_AND_DISK
+    moved = shuffled_bytes(spark, lambda: tiles.TiledMatrix(ratings, blocks, level).close())
+    assert moved < 1.01 * bare
