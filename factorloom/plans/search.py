@@ -5,6 +5,10 @@ visits its most promising shard. The k-th score found there rules out every shar
 lower, and the query then visits the rest. No candidate is skipped unless a bound proves that it
 cannot be listed. The queries of a popular shard are spread over as many tasks as they need.
 
+Each visit moves a query and its matches, and visits multiply with the shards. So where a few shards
+face more queries than they hold candidates, an exact search turns this around: the queries are
+placed once, and each task reads the shards one after another under the same bounds.
+
 The bounds weaken as the rank grows. Pairs are never shuffled, but at high ranks most are scored.
 """
 
@@ -12,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +27,12 @@ from pyspark.sql import functions as F
 from factorloom.arguments import require_at_least
 from factorloom.functions import vectors
 from factorloom.functions.arrow import elements, positions, prepare_worker, to_matrix
-from factorloom.plans.lineage import materialize
+from factorloom.plans.lineage import materialize, scratch_folder
 from factorloom.plans.search_tasks import BoxTree, ShardSearch, Similarity, Splits
 from factorloom.plans.skew import count_before, lookup
+from factorloom.plans.tour_tasks import packed_group, packed_shard, toured
 from factorloom.settings import SHARD_VECTORS
+from factorloom.sources.filesystem import child
 
 # Together these bound the sample and the tree that tasks carry, whatever the number of candidates.
 _MAX_SHARD_DEPTH = 15
@@ -34,6 +41,8 @@ _SAMPLE_PER_SHARD = 32
 _FEWEST_TASK_QUERIES = 500
 # The most copies of a shard that a single task may have to write.
 _MOST_COPIES = 16
+# The most shards that every task may have to read.
+_MOST_TOURED_SHARDS = 64
 
 
 def top_matches(
@@ -63,17 +72,20 @@ def top_matches(
     # A vector of zeros ties with every candidate, and would visit every shard to learn that.
     is_zero = F.expr("array_max(features) = 0")
     queries, zeros = queries.where(~is_zero), queries.where(is_zero).select("id")
+    lists_zeros = similarity.with_zeros and not zeros.isEmpty()
+    of_zeros = [_first_allowed(zeros, candidates, excluded, count)] if lists_zeros else []
+    if tasks := search.plan_tour(queries):
+        listed = (_best(matches, count) for matches in of_zeros)
+        return reduce(DataFrame.union, listed, search.tour(queries, tasks))
     first = materialize(search.visit(search.route_home(queries)))
     last_listed = first.where(F.col("place") == count).selectExpr("id", "score AS floor", "match")
     second = search.visit(search.route_onward(queries.join(last_listed, "id", "left")))
-    if similarity.with_zeros and not zeros.isEmpty():
-        second = second.union(_first_allowed(zeros, candidates, excluded, count))
+    return _best(reduce(DataFrame.union, [first, second, *of_zeros]), count)
+
+
+def _best(matches: DataFrame, count: int) -> DataFrame:
     by_score = Window.partitionBy("id").orderBy(F.desc("score"), "match")
-    return (
-        first.union(second)
-        .withColumn("place", F.row_number().over(by_score))
-        .where(F.col("place") <= count)
-    )
+    return matches.withColumn("place", F.row_number().over(by_score)).where(F.col("place") <= count)
 
 
 def _first_allowed(
@@ -112,13 +124,59 @@ class _Search:
         self.rank, self.count, self.similarity = rank, count, similarity
         self.shard_vectors = SHARD_VECTORS.of(self.spark)
         self.tree: BoxTree | None = None
-        size = candidates.count()
+        self.size = size = candidates.count()
         if size > self.shard_vectors:
             self.shards = materialize(self._cut(candidates, size))
             self.tree = self._bound_shards()
         else:
             self.shards = candidates.withColumn("shard", F.lit(0))
-        self.excluded = None if excluded is None else self._list_by_shard(excluded)
+        self._pairs = excluded
+
+    @cached_property
+    def excluded(self) -> DataFrame | None:
+        """The ``excluded`` matches of each ``id`` in each ``shard``."""
+        return None if self._pairs is None else self._list_by_shard(self._pairs)
+
+    def plan_tour(self, queries: DataFrame) -> int | None:
+        """The tasks of a :meth:`tour`, if one suits these queries."""
+        if self._pairs is None or self.similarity.tolerance:
+            return None
+        id_types = [("id", dict(queries.dtypes)["id"]), ("match", dict(self.shards.dtypes)["id"])]
+        if self.tree.leaves > _MOST_TOURED_SHARDS or self._pairs.dtypes != id_types:
+            return None
+        size, cores = queries.count(), self.spark.sparkContext.defaultParallelism
+        return cores * math.ceil(size / self.shard_vectors / cores) if size > self.size else None
+
+    def tour(self, queries: DataFrame, tasks: int) -> DataFrame:
+        """The best matches of each query among all shards, which stream past its task."""
+        rank, (id_type, match_type) = self.rank, dict(self._pairs.dtypes).values()
+        group = {
+            "ids": f"array<{id_type}>",
+            "points": "binary",
+            "barred_for": "binary",
+            "barred": f"array<{match_type}>",
+        }
+        visitors, pairs = (
+            rows.withColumn("task", F.expr(f"int(pmod(xxhash64(id), {tasks}))"))
+            .repartitionById(tasks, "task")
+            .groupBy("task")
+            for rows in (queries, self._pairs.dropna().distinct())
+        )
+        groups = visitors.cogroup(pairs).applyInArrow(
+            lambda own, excluded: packed_group(own, excluded, rank),
+            ", ".join(["task int", *map(" ".join, group.items())]),
+        )
+        shards = self._packed_shards().withColumn("turn", F.monotonically_increasing_id())
+        first_only = (f"if(turn = 0, {name}, NULL) AS {name}" for name in group)
+        return (
+            shards.hint("shuffle_replicate_nl")
+            .crossJoin(groups)
+            .selectExpr("task", "matches", "vectors", *first_only)
+            .mapInArrow(
+                partial(toured, rank=rank, count=self.count, similarity=self.similarity),
+                f"id {id_type}, place int, match {match_type}, score double",
+            )
+        )
 
     def route_home(self, queries: DataFrame) -> DataFrame:
         """One visit per query, to its most promising shard."""
@@ -180,6 +238,21 @@ class _Search:
             f"id {id_type}, place int, match {match_type}, score double",
         )
 
+    def _packed_shards(self) -> DataFrame:
+        """A stream of one row per shard. Long vectors come first, as they rule out the most."""
+        rank, folder = self.rank, scratch_folder(self.spark)
+        columns = f"matches array<{dict(self.shards.dtypes)['id']}>, vectors binary"
+        packed = (
+            self.shards.repartitionById(self.tree.leaves, "shard")
+            .groupBy("shard")
+            .applyInArrow(lambda shard: packed_shard(shard, rank), f"shard int, {columns}")
+        )
+        packed.write.partitionBy("shard").parquet(folder)
+        order = np.argsort(-self.tree.radius[self.tree.leaves :])
+        reader = self.spark.read.schema(columns)
+        shards = (reader.parquet(child(folder, f"shard={shard}")) for shard in order)
+        return reduce(DataFrame.union, shards).coalesce(1)
+
     def _plan_tasks(self, visits: DataFrame) -> tuple[DataFrame, int]:
         """Give each visited shard a run of tasks in proportion to its visits; and the total."""
         load = visits.groupBy("shard").count().toArrow()

@@ -9,6 +9,7 @@ from factorloom.plans.search_tasks import ShardSearch, Similarity
 from factorloom.settings import SHARD_VECTORS, overridden
 from tests.support.compare import rows_of
 from tests.support.dense import factor_table, model_of, table
+from tests.support.traffic import shuffled_bytes
 
 
 def odd_vectors(rng, count):
@@ -124,3 +125,28 @@ def test_neighbours_of_tiny_tables(spark):
     assert most_similar(factor_table(spark, [], []), rank=2).isEmpty()
     factors = factor_table(spark, [1, 2, 3], [[2, 0], [0, 0], [0, 5]])
     assert rows_of(most_similar(factors, rank=2)) == [(1, 1, 3, 0.0), (3, 1, 1, 0.0)]
+
+
+@pytest.mark.parametrize(("id_type", "with_zero_scores"), [("long", False), ("string", True)])
+def test_many_users_stay_in_place_while_the_shards_pass(spark, id_type, with_zero_scores):
+    rng, listed = np.random.default_rng(3), []
+    users, items = odd_vectors(rng, 3000), odd_vectors(rng, 400)
+    names = [f"item {number:03}" if id_type == "string" else number for number in range(400)]
+    barred = rng.random((3000, 400)) < 0.003
+    barred[0], barred[1, :-3] = True, True
+    pairs = [(int(user), names[item]) for user, item in np.argwhere(barred)]
+    unknown = [(None, names[1]), (2, None), (-1, names[2])]
+    seen = table(spark, pairs + pairs[:500] + unknown, f"user long, item {id_type}")
+    model = Factorization(
+        factor_table(spark, range(3000), users), factor_table(spark, names, items, id_type), 5
+    )
+    scores = all_scores(users, items)
+    scores[barred if with_zero_scores else barred | (scores == 0)] = -np.inf
+
+    def run():
+        listed.extend(rows_of(recommend(model, seen, count=30, with_zero_scores=with_zero_scores)))
+
+    with overridden(spark, SHARD_VECTORS.key, "190"):
+        moved = shuffled_bytes(spark, run)
+    assert listed == [(u, at, names[i], score) for u, at, i, score in brute_force(scores, 30)]
+    assert moved < 8 * len(listed)
