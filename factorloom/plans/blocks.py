@@ -62,6 +62,8 @@ _LAYOUT = f"struct<size int, {_CELLS}, requested binary, requesters binary, requ
 BATCHES_BY_ROW_COUNT = ("spark.sql.execution.arrow.maxBytesPerBatch", str(2**31 - 1))
 # A task with fewer ratings than this spends more time starting than computing.
 _FEWEST_BLOCK_RATINGS = 50_000
+# While its block is packed, a rating with its ids takes about as much memory as this many values.
+_VALUES_PER_RATING = 8
 
 # The vectors that a side starts from: a factor table, or an expression over ``id``.
 Start = DataFrame | Column
@@ -72,7 +74,8 @@ def count_blocks(spark: SparkSession, entries: int, rank: int, partitions: int |
     if partitions is None:
         worthwhile = max(2, math.ceil(entries / _FEWEST_BLOCK_RATINGS))
         partitions = min(spark.sparkContext.defaultParallelism, worthwhile)
-    return partitions * math.ceil(entries * rank / BLOCK_VALUES.of(spark) / partitions)
+    values = entries * max(rank, _VALUES_PER_RATING)
+    return partitions * math.ceil(values / BLOCK_VALUES.of(spark) / partitions)
 
 
 class Layout(ABC):

@@ -27,7 +27,8 @@ class Setting:
 
 # A key with this many rows is spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.factorloom.hotKeyRows", 100_000)
-# Ratings times rank in one block of a matrix under training; with tiles, its sums and weights.
+# Ratings times rank, or times 8 if that is more, in one block of a matrix under training; with
+# tiles, its sums and weights.
 BLOCK_VALUES = Setting("spark.factorloom.blockValues", 2**24)
 # A matrix with this many ratings is trained in tiles, where those suit it.
 TILED_RATINGS = Setting("spark.factorloom.tiledRatings", 2**20)

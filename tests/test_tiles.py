@@ -253,3 +253,10 @@ def test_ratings_are_placed_by_one_shuffle_of_their_bare_columns(spark):
     blocks, level = {"user": 8, "item": 2}, StorageLevel.MEMORY_AND_DISK
     moved = shuffled_bytes(spark, lambda: tiles.TiledMatrix(ratings, blocks, level).close())
     assert moved < 1.01 * bare
+
+
+@pytest.mark.parametrize("rank", [1, 2])
+def test_blocks_stay_small_at_low_ranks_where_tiles_do_not_suit(spark, entries, rank):
+    spark.conf.set(TILED_RATINGS.key, str(10**8))
+    with training_matrix(ratings_table(spark, entries), 10**7, rank, partitions=1) as laid_out:
+        assert 10**7 / laid_out.blocks <= 2**21
