@@ -6,6 +6,15 @@ from pathlib import Path
 
 def shuffled_bytes(spark, work):
     """The bytes that the stages of ``work()`` write to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages(spark, work))
+
+
+def shuffled_rows(spark, work):
+    """The rows that the stages of ``work()`` write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages(spark, work))
+
+
+def _stages(spark, work):
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -17,7 +26,7 @@ def shuffled_bytes(spark, work):
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds}
     assert stages
-    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+    return [store.lastStageAttempt(stage) for stage in stages]
 
 
 def shuffle_files(spark):
