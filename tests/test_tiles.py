@@ -260,3 +260,11 @@ def test_blocks_stay_small_at_low_ranks_where_tiles_do_not_suit(spark, entries,
     spark.conf.set(TILED_RATINGS.key, str(10**8))
     with training_matrix(ratings_table(spark, entries), 10**7, rank, partitions=1) as laid_out:
         assert 10**7 / laid_out.blocks <= 2**21
+
+
+def test_convergence_is_checked_without_shuffling_vectors(spark, entries):
+    with training_matrix(ratings_table(spark, entries), ENTRIES, 6, partitions=2) as laid_out:
+        run = HalsRun(laid_out, rank=6)
+        run.advance()
+        for check in (run.gradient_norm, run.next_change):
+            assert shuffled_bytes(spark, check) < ITEMS
