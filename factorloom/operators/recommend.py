@@ -24,6 +24,7 @@ def recommend(
     *,
     tolerance: float = 0.0,
     with_zero_scores: bool = False,
+    stream_shards: bool = False,
 ) -> DataFrame:
     """For each id of ``side``, the ``count`` unseen partners with the highest positive score.
 
@@ -34,12 +35,15 @@ def recommend(
         tolerance: above 0, the search may miss partners that beat the last one listed by no more
             than this share of its score. Listed scores are always true.
         with_zero_scores: fill up short lists with partners that score 0.
+        stream_shards: let every task read all partners if they are the smaller side, in at most 64
+            shards. The lists are the same, for more reading and much less shuffling.
     """
     partner = other_side(side)
     excluded = seen.selectExpr(f"{side} AS id", f"{partner} AS match")
     similarity = Similarity(tolerance=tolerance, with_zeros=with_zero_scores)
+    queries, candidates = model.side(side), model.side(partner)
     found = top_matches(
-        model.side(side), model.side(partner), excluded, model.rank, count, similarity
+        queries, candidates, excluded, model.rank, count, similarity, stream_shards
     )
     return found.selectExpr(f"id AS {side}", "place", f"match AS {partner}", "score")
 

@@ -6,8 +6,8 @@ lower, and the query then visits the rest. No candidate is skipped unless a boun
 cannot be listed. The queries of a popular shard are spread over as many tasks as they need.
 
 Each visit moves a query and its matches, and visits multiply with the shards. So where a few shards
-face more queries than they hold candidates, an exact search turns this around: the queries are
-placed once, and each task reads the shards one after another under the same bounds.
+face more queries than they hold candidates, an exact search can turn this around: the queries
+are placed once, and each task reads the shards one after another under the same bounds.
 
 The bounds weaken as the rank grows. Pairs are never shuffled, but at high ranks most are scored.
 """
@@ -52,6 +52,7 @@ def top_matches(
     rank: int,
     count: int,
     similarity: Similarity = Similarity(),
+    stream_shards: bool = False,
 ) -> DataFrame:
     """The ``count`` best candidates of each query as ``(id, place, match, score)``.
 
@@ -61,6 +62,7 @@ def top_matches(
         queries, candidates: factor tables.
         excluded: pairs ``(id, match)`` that must not be listed; they may repeat. None stands for
             the pairs of each id with itself.
+        stream_shards: if that suits, keep the queries in place and let each task read all shards.
     """
     require_at_least(1, count=count)
     require_at_least(0, tolerance=similarity.tolerance)
@@ -74,7 +76,7 @@ def top_matches(
     queries, zeros = queries.where(~is_zero), queries.where(is_zero).select("id")
     lists_zeros = similarity.with_zeros and not zeros.isEmpty()
     of_zeros = [_first_allowed(zeros, candidates, excluded, count)] if lists_zeros else []
-    if tasks := search.plan_tour(queries):
+    if stream_shards and (tasks := search.plan_tour(queries)):
         listed = (_best(matches, count) for matches in of_zeros)
         return reduce(DataFrame.union, listed, search.tour(queries, tasks))
     first = materialize(search.visit(search.route_home(queries)))

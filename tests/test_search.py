@@ -144,7 +144,8 @@ def test_many_users_stay_in_place_while_the_shards_pass(spark, id_type, with_zer
     scores[barred if with_zero_scores else barred | (scores == 0)] = -np.inf
 
     def run():
-        listed.extend(rows_of(recommend(model, seen, count=30, with_zero_scores=with_zero_scores)))
+        options = {"with_zero_scores": with_zero_scores, "stream_shards": True}
+        listed.extend(rows_of(recommend(model, seen, count=30, **options)))
 
     with overridden(spark, SHARD_VECTORS.key, "190"):
         moved = shuffled_bytes(spark, run)
