@@ -3,6 +3,9 @@
 A tile holds the entries that one block of users shares with one block of items, each repeat on its
 own. It names ids by their positions in their blocks: ``rows`` on the side that it is laid out for,
 in ascending order, and ``cols`` on the other.
+
+A block's vectors are written in every half-step and read by every task of the next. Non-negative
+fits set many weights to exactly zero, so only the others are stored, with one bit for each weight.
 """
 
 from __future__ import annotations
@@ -141,12 +144,12 @@ def summed(
             steps[number] = HalfStep(*map(np.zeros, shapes))
         factors, sums, gram, fixed_sums = steps[number]
         if row["own"].is_valid:
-            factors[:] = matrix_of(row["own"], rank)
+            factors[:] = _with_zeros(row["own"], rank)
             continue
         moments = matrix_of(row["moments"], rank)
         gram += moments[:-1]
         fixed_sums += moments[-1]
-        partners, entries = matrix_of(row["vectors"], rank), _entries(row)
+        partners, entries = _with_zeros(row["vectors"], rank), _entries(row)
         for start in range(0, len(entries[0]), _CHUNK_ENTRIES):
             rows, cols, ratings = (part[start : start + _CHUNK_ENTRIES] for part in entries)
             own = [factors.take(rows, axis=0).T] if terms.needs_own else []
@@ -175,7 +178,7 @@ def factor_rows(
         (blob,) = (row["vectors"] for row in rows if row["vectors"].is_valid)
         if rows[0]["anchor"] != rows[1]["anchor"]:
             raise RuntimeError("a block's vectors must lie in the partition of its ids")
-        vectors = matrix_of(blob, width)
+        vectors = _with_zeros(blob, width)
         for start in range(0, len(ids), _BATCH_IDS):
             part = slice(start, start + _BATCH_IDS)
             yield pa.record_batch({"id": ids[part], "features": from_matrix(adjust(vectors[part]))})
@@ -188,7 +191,7 @@ def vector_block(label: Row, vectors: np.ndarray) -> pa.RecordBatch:
         {
             **{name: pa.repeat(label[name], 1) for name in ("block", "anchor")},
             "size": [len(vectors)],
-            "vectors": one_blob(vectors.ravel(), np.float64),
+            "vectors": _without_zeros(vectors),
             "moments": one_blob(moments.ravel(), np.float64),
         }
     )
@@ -199,6 +202,23 @@ def matrix_of(blob: pa.Scalar, width: int) -> np.ndarray:
     return np.frombuffer(blob.as_buffer(), np.float64).reshape(-1, width)
 
 
+def _without_zeros(vectors: np.ndarray) -> pa.BinaryArray:
+    """One blob: the number of weights, those that are not zero, and a bit for each that says so."""
+    weights = vectors.astype(np.float64, copy=False).ravel()
+    present = weights != 0
+    parts = np.int64([len(weights)]), weights.compress(present), np.packbits(present)
+    return one_blob(np.concatenate([part.view(np.uint8) for part in parts]), np.uint8)
+
+
+def _with_zeros(blob: pa.Scalar, width: int) -> np.ndarray:
+    """The inverse of :func:`_without_zeros`."""
+    header, rest = np.split(np.frombuffer(blob.as_buffer(), np.uint8), [8])
+    weights = np.zeros(header.view(np.int64))
+    values, bits = np.split(rest, [len(rest) - (len(weights) + 7) // 8])
+    weights[np.flatnonzero(np.unpackbits(bits).view(bool))] = values.view(np.float64)
+    return weights.reshape(-1, width)
+
+
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[Row]:
     prepare_worker()
     pa.default_memory_pool().release_unused()

@@ -268,3 +268,12 @@ def test_convergence_is_checked_without_shuffling_vectors(spark, entries):
         run.advance()
         for check in (run.gradient_norm, run.next_change):
             assert shuffled_bytes(spark, check) < ITEMS
+
+
+def test_checkpoints_spend_one_bit_on_a_zero_weight(spark, entries):
+    with training_matrix(ratings_table(spark, entries), ENTRIES, 10, partitions=2) as laid_out:
+        run = HalsRun(laid_out, rank=10)
+        run.advance(2)
+        written = run.state._vectors["user"].selectExpr("sum(length(vectors))").first()[0]
+        users, _ = arrays_of(run.model(), dense.dense(entries))
+    assert written < 8 * np.count_nonzero(users) + users.size / 8 + 20 < 0.9 * users.nbytes
