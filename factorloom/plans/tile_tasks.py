@@ -30,6 +30,8 @@ from factorloom.plans.block_tasks import HalfStep
 
 # Entries summed together; their terms stay in the processor's cache.
 _CHUNK_ENTRIES = 4096
+# Entries whose ids are replaced by numbers together.
+_PORTION_ENTRIES = 2**17
 # Rows of a factor table that leave a task together.
 _BATCH_IDS = 2**15
 
@@ -48,45 +50,62 @@ class Terms(NamedTuple):
     needs_own: bool = False
 
 
-def cut(entries: pa.Table, item_blocks: int, users: pa.Array | None = None) -> pa.Table:
+def cut_all(
+    batches: Iterable[pa.RecordBatch], item_blocks: int, users: pa.Array | None = None
+) -> Iterator[pa.RecordBatch]:
     """A user block's tiles, empty ones too, whose ``cols`` still refer to a list of ``items`` each.
 
     One more row, without a ``partner_block``, lists the block's ``users``: by default those of
     the entries, and else a sorted list that includes them.
+
+    Ids are numbered as they arrive and tiles leave one by one, so a task holds each id once and
+    16 bytes for each entry.
     """
     prepare_worker()
-    users = pc.unique(entries["user"]).sort() if users is None else users
-    items = entries.group_by(["partner_block", "item"], use_threads=False).aggregate([])
-    items = items.sort_by([("partner_block", "ascending"), ("item", "ascending")])
-    item_ids, blocks = items["item"].combine_chunks(), entries["partner_block"].to_numpy()
-    firsts = np.searchsorted(items["partner_block"].to_numpy(), np.arange(item_blocks + 1))
-    rows, cols = positions(entries["user"], users), positions(entries["item"], item_ids)
-    ratings = entries["rating"].to_numpy()
-
-    label = {"block": entries["block"][:1], "anchor": users[:1], "size": [len(users)]}
-    tables = [pa.table({**label, "users": one_list(users)})]
+    met_users, met_items, homes = _Numbering(), _Numbering(), np.empty(0, np.int32)
+    parts: dict[int, list[tuple[np.ndarray, ...]]] = {number: [] for number in range(item_blocks)}
+    for entries in _portions(batches):
+        block, blocks = entries["block"][0].as_py(), entries["partner_block"].to_numpy()
+        rows, cols = met_users.of(entries["user"]), met_items.of(entries["item"])
+        ratings, homes = entries["rating"].to_numpy(), np.resize(homes, len(met_items.ids))
+        homes[cols] = blocks
+        for number, found in parts.items():
+            at = np.flatnonzero(blocks == number)
+            found.append((rows[at], cols[at], ratings[at]))
+    if met_users.ids is None:
+        return
+
+    users = met_users.ids.sort() if users is None else users
+    items = pa.record_batch({"home": homes, "id": met_items.ids})
+    items = items.sort_by([("home", "ascending"), ("id", "ascending")])
+    firsts = np.searchsorted(items["home"].to_numpy(), np.arange(item_blocks + 1))
+    row_of, col_of = positions(met_users.ids, users), positions(met_items.ids, items["id"])
+    blank = {
+        "block": np.int32([block]),
+        "anchor": users[:1],
+        "size": [len(users)],
+        "users": pa.nulls(1, pa.list_(users.type)),
+        "items": pa.nulls(1, pa.list_(items["id"].type)),
+        "partner_block": pa.nulls(1, pa.int32()),
+        **dict.fromkeys(("rows", "cols", "ratings"), pa.nulls(1, pa.binary())),
+    }
+    yield pa.record_batch({**blank, "users": one_list(users)})
     for number, (first, end) in enumerate(zip(firsts, firsts[1:])):
-        at = np.flatnonzero(blocks == number)
-        at = at[_cell_order(rows[at], cols[at])]
-        cells = _cells(rows[at], cols[at] - first, ratings[at])
-        partners = {"partner_block": np.int32([number]), "items": one_list(item_ids[first:end])}
-        tables.append(pa.table({**label, **partners, **cells}))
+        rows, cols, ratings = map(np.concatenate, zip(*parts.pop(number)))
+        rows, cols = row_of[rows], col_of[cols] - first
+        order = _cell_order(rows, cols)
+        cells = _cells(rows[order], cols[order], ratings[order])
+        partners = {"partner_block": np.int32([number]), "items": one_list(items["id"][first:end])}
+        yield pa.record_batch({**blank, **partners, **cells})
     pa.default_memory_pool().release_unused()
-    pieces = pa.concat_tables(tables, promote_options="default")
-    return pieces.select([*label, "users", "items", "partner_block", *cells])
-
-
-def cut_all(batches: Iterable[pa.RecordBatch], item_blocks: int) -> Iterator[pa.RecordBatch]:
-    """The :func:`cut` of a partition that holds one user block, a row at a time."""
-    if batches := list(batches):
-        yield from cut(pa.Table.from_batches(batches), item_blocks).to_batches()
 
 
 def cut_among(members: pa.Table, entries: pa.Table, item_blocks: int) -> pa.Table:
-    """Like :func:`cut`, for those entries whose user is among the ``ids`` of ``members``."""
+    """Like :func:`cut_all`, for those entries whose user is among the ``ids`` of ``members``."""
     users = elements(members["ids"])
     known = entries.filter(pc.is_in(entries["user"], value_set=users))
-    return cut(known, item_blocks, users) if len(known) else pa.table({})
+    pieces = list(cut_all(known.to_batches(), item_blocks, users))
+    return pa.Table.from_batches(pieces) if pieces else pa.table({})
 
 
 def united(tiles: pa.Table) -> pa.Table:
@@ -96,7 +115,7 @@ def united(tiles: pa.Table) -> pa.Table:
 
 
 def oriented(batches: Iterable[pa.RecordBatch], side: str) -> Iterator[pa.RecordBatch]:
-    """The tiles of ``side``, from those of :func:`cut` beside the ``ids`` of their item block.
+    """The tiles of ``side``, from those of :func:`cut_all` beside the ``ids`` of their item block.
 
     Entries of other items are left out.
     """
@@ -202,6 +221,32 @@ def matrix_of(blob: pa.Scalar, width: int) -> np.ndarray:
     return np.frombuffer(blob.as_buffer(), np.float64).reshape(-1, width)
 
 
+class _Numbering:
+    """The distinct ``ids`` met so far, in the order of their first appearance."""
+
+    def __init__(self) -> None:
+        self.ids: pa.Array | None = None
+
+    def of(self, ids: pa.Array) -> np.ndarray:
+        """The number of each of these ids, which it keeps from here on."""
+        known = ids[:0] if self.ids is None else self.ids
+        encoded = pa.concat_arrays([known, ids]).dictionary_encode()
+        self.ids = encoded.dictionary
+        return encoded.indices[len(known) :].to_numpy()
+
+
+def _portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting, entries = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        entries += len(batch)
+        if entries >= _PORTION_ENTRIES:
+            portion, waiting, entries = pa.concat_batches(waiting), [], 0
+            yield portion
+    if entries:
+        yield pa.concat_batches(waiting)
+
+
 def _without_zeros(vectors: np.ndarray) -> pa.BinaryArray:
     """One blob: the number of weights, those that are not zero, and a bit for each that says so."""
     weights = vectors.astype(np.float64, copy=False).ravel()

@@ -45,8 +45,8 @@ from factorloom.plans.tile_tasks import (
 )
 from factorloom.settings import BLOCK_VALUES, TILED_RATINGS
 
-# The ratings of a user block are cut into tiles in one piece. An item block only ever has one of
-# its tiles in Python, so it may hold more.
+# All tiles of a user block are in Python while it is cut. An item block only ever has one of its
+# tiles there, so it may hold more.
 _BLOCK_RATINGS = {"user": 2**21, "item": 2**24}
 # One id may have as many ratings as this many blocks.
 _HOTTEST_ID_BLOCKS = 2
