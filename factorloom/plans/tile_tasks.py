@@ -108,10 +108,17 @@ def cut_among(members: pa.Table, entries: pa.Table, item_blocks: int) -> pa.Tabl
     return pa.Table.from_batches(pieces) if pieces else pa.table({})
 
 
-def united(tiles: pa.Table) -> pa.Table:
-    """One row with the sorted ``ids`` of an item block, from the ``items`` of its tiles."""
-    ids = pc.unique(pc.list_flatten(tiles["items"])).sort()
-    return pa.table({"block": tiles["block"][:1], "ids": one_list(ids)})
+def united(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row with the sorted ``ids`` of an item block, from the ``items`` of its tiles.
+
+    A common item is listed by every user block, so the lists are merged as they arrive.
+    """
+    prepare_worker()
+    met = _Numbering()
+    for tiles in batches:
+        met.of(elements(tiles["items"]))
+    if met.ids is not None:
+        yield pa.record_batch({"block": tiles["block"][:1], "ids": one_list(met.ids.sort())})
 
 
 def oriented(batches: Iterable[pa.RecordBatch], side: str) -> Iterator[pa.RecordBatch]:

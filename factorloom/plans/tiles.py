@@ -107,7 +107,8 @@ class TiledMatrix(Layout):
         )
         users = pieces.where("users IS NOT NULL").selectExpr("block", "users AS ids")
         wanted = pieces.where("size(items) > 0").selectExpr("partner_block AS block", "items")
-        items = self.by_block("item", wanted).applyInArrow(united, f"block int, ids array<{item}>")
+        wanted = wanted.repartitionById(item_blocks, F.col("block"))
+        items = wanted.mapInArrow(united, f"block int, ids array<{item}>")
         self.members = {
             side: self.new_checkpoint().take(ids) for side, ids in zip(OTHER, (users, items))
         }

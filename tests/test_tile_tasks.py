@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
+from factorloom.functions.arrow import one_list
 from factorloom.plans import tile_tasks
 
 ITEM_BLOCKS, BATCH_ROWS = 12, 10_000
@@ -73,3 +74,15 @@ def test_tiles_hold_every_entry_of_a_large_block(ids):
 def test_a_block_is_cut_without_holding_the_ids_of_all_its_entries(ids):
     list(cut(entry_batches(1, ids)))
     assert most_bytes_held(cut, entry_batches(200, ids)) < 28 * 200 * BATCH_ROWS
+
+
+def test_the_memory_for_an_item_block_does_not_grow_with_the_user_blocks():
+    def lists(user_blocks):
+        for number in reversed(range(user_blocks)):
+            items = as_text(np.arange(number, number + 5000))
+            yield pa.record_batch({"block": np.int32([2]), "items": one_list(items)})
+
+    (block,) = tile_tasks.united(lists(100))
+    assert block.to_pylist() == [{"block": 2, "ids": as_text(np.arange(5099)).to_pylist()}]
+    few, many = (most_bytes_held(tile_tasks.united, lists(count)) for count in (10, 100))
+    assert many < 1.2 * few
