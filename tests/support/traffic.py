@@ -23,10 +23,13 @@ def _stages(spark, work):
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group)]
     stages = {stage for job in jobs for stage in job.stageIds}
     assert stages
-    return [store.lastStageAttempt(stage) for stage in stages]
+    # Once its record is full, Spark forgets skipped stages first. Only those may be missing.
+    known = [stage for stage in stages if tracker.getStageInfo(stage)]
+    assert len(stages) - len(known) <= sum(store.job(job.jobId).numSkippedStages() for job in jobs)
+    return [store.lastStageAttempt(stage) for stage in known]
 
 
 def shuffle_files(spark):
