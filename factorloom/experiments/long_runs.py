@@ -61,7 +61,7 @@ def train_resumably(
                 run.advance(stretch)
                 done += stretch
                 with scratch_scope(spark):
-                    state = progress.publish(f"{_SAVE_PREFIX}{done}", run.raw_model())
+                    state = progress.publish(f"{_SAVE_PREFIX}{done}", run.raw_model(lasting=False))
     scales = final_scales(collect_sums(state.users, rank), collect_sums(state.items, rank), ridge)
     final = ModelStore(spark, child(folder, "final"))
     return final.publish(f"{_SAVE_PREFIX}{done}", rescale(state, scales))

@@ -122,15 +122,18 @@ class HalsRun:
         )
         return change / largest if largest else 0.0
 
-    def raw_model(self) -> Factorization:
+    def raw_model(self, *, lasting: bool = True) -> Factorization:
         """The current vectors at the scale of training; a run started from them continues this."""
-        return Factorization(*self.state.factor_tables(), self.rank)
+        return Factorization(*self.state.factor_tables(lasting=lasting), self.rank)
 
-    def model(self) -> Factorization:
-        """The current model, normalised unless it is still the start."""
+    def model(self, *, lasting: bool = True) -> Factorization:
+        """The current model, normalised unless it is still the start.
+
+        Unless it is ``lasting``, which takes a copy, use it before the run goes on or ends.
+        """
         if not self.iterations:
-            return self.raw_model()
-        tables = self.state.factor_tables(partial(final_scales, ridge=self.ridge))
+            return self.raw_model(lasting=lasting)
+        tables = self.state.factor_tables(partial(final_scales, ridge=self.ridge), lasting=lasting)
         return Factorization(*tables, self.rank)
 
 

@@ -95,7 +95,7 @@ class Layout(ABC):
         self.close()
 
     def close(self) -> None:
-        """Free the cache and all checkpoints. Factor tables that were handed out stay valid."""
+        """Free the cache and all checkpoints. Lasting factor tables stay valid."""
         for blocks in self.cached.values():
             blocks.unpersist()
         for checkpoint in self._checkpoints:
@@ -239,11 +239,15 @@ class Alternation:
         )
         return tuple(measured.agg(*map(aggregate, names)).first())
 
-    def factor_tables(self, scales: Scales | None = None) -> tuple[DataFrame, DataFrame]:
+    def factor_tables(
+        self, scales: Scales | None = None, *, lasting: bool = True
+    ) -> tuple[DataFrame, DataFrame]:
         """Write the current vectors as user and item factor tables.
 
         After an iteration, ``scales`` may turn the column sums of the users and of the items into
         a number per component by which the users are divided and the items multiplied.
+
+        Reading these vectors takes a shuffle, so even tables that need not be ``lasting`` are.
         """
         matrix, rank = self.matrix, self.rank
         user_ids, item_ids = (

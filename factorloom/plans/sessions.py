@@ -43,6 +43,12 @@ def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
     return _rows_of(rows._jdf.queryExecution().analyzed(), spark)
 
 
+def as_planned(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same rows for use in ``spark``, still computed by the plan of their own session."""
+    computed, schema = rows._jdf.queryExecution().toRdd(), rows._jdf.schema()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(computed, schema, False), spark)
+
+
 def in_place(rows: DataFrame, partitions: int, key: str) -> DataFrame:
     """``rows.repartition(partitions, key)`` without the shuffle, for rows that already lie so.
 

@@ -29,7 +29,7 @@ from factorloom.plans.block_tasks import HalfStep, Rule, Scales, align
 from factorloom.plans.blocks import OTHER, Layout, Start
 from factorloom.plans.concurrency import concurrently
 from factorloom.plans.lineage import free_shuffles, scratch_folder
-from factorloom.plans.sessions import in_place, in_session
+from factorloom.plans.sessions import as_planned, in_place, in_session
 from factorloom.plans.tile_tasks import (
     Row,
     Terms,
@@ -203,7 +203,7 @@ class TiledAlternation:
             self._vectors[side] = self.matrix.in_blocks(side, self._checkpoints[side].take(updated))
 
     def release(self) -> None:
-        """Remove the vectors' checkpoints. Factor tables that were handed out stay valid."""
+        """Remove the vectors' checkpoints. Lasting factor tables stay valid."""
         for checkpoint in self._checkpoints.values():
             checkpoint.release()
 
@@ -239,17 +239,24 @@ class TiledAlternation:
     def sums(self, side: str, terms: Terms) -> DataFrame:
         """Each ``id`` of ``side`` with the sums of ``terms`` over its entries as ``features``."""
         found = self._per_id(side, terms, lambda step: step.products, terms.needs_own)
-        return self._table(side, found, terms.width, lambda sums: sums)
+        return self._written(self._table(side, found, terms.width, lambda sums: sums))
 
-    def factor_tables(self, scales: Scales | None = None) -> tuple[DataFrame, DataFrame]:
-        """Write the current vectors as user and item factor tables, rescaled by ``scales``."""
+    def factor_tables(
+        self, scales: Scales | None = None, *, lasting: bool = True
+    ) -> tuple[DataFrame, DataFrame]:
+        """The current vectors as user and item factor tables, rescaled by ``scales``.
+
+        Only ``lasting`` tables are written. Others read the vectors' checkpoints, and so are valid
+        until the next iteration or :meth:`release`.
+        """
         scale = scales(*(self._moments(side)[-1] for side in OTHER)) if scales else 1.0
         scaled = {"user": lambda users: users / scale, "item": lambda items: items * scale}
 
-        def write(side: str) -> DataFrame:
-            return self._table(side, self._vectors[side], self.rank, scaled[side])
+        def table(side: str) -> DataFrame:
+            rows = self._table(side, self._vectors[side], self.rank, scaled[side])
+            return self._written(rows) if lasting else as_planned(rows, self.matrix.caller)
 
-        return tuple(concurrently(self.matrix.caller, write, OTHER))
+        return tuple(concurrently(self.matrix.caller, table, OTHER))
 
     def _start(self, side: str, start: Start) -> DataFrame:
         matrix, rank = self.matrix, self.rank
@@ -317,14 +324,16 @@ class TiledAlternation:
             for rows in (members, blocks.select("anchor", "vectors"))
         )
         schema = f"id {self.matrix.id_types[side]}, features array<double>"
-        rows = (
+        return (
             ids.unionByName(vectors, allowMissingColumns=True)
             .repartition(self.matrix.blocks[side], "anchor")
             .mapInArrow(partial(factor_rows, width=width, adjust=adjust), schema)
         )
+
+    def _written(self, rows: DataFrame) -> DataFrame:
         folder = scratch_folder(self.matrix.spark)
         rows.write.option("parquet.enable.dictionary", False).parquet(folder)
-        return self.matrix.caller.read.schema(schema).parquet(folder)
+        return self.matrix.caller.read.schema(rows.schema).parquet(folder)
 
     def _with_members(
         self, side: str, rows: DataFrame, task: Callable[..., pa.Table], schema: str

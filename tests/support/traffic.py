@@ -1,4 +1,4 @@
-"""How much a piece of work shuffles."""
+"""How much a piece of work shuffles and writes."""
 
 import uuid
 from pathlib import Path
@@ -14,6 +14,11 @@ def shuffled_rows(spark, work):
     return sum(stage.shuffleWriteRecords() for stage in _stages(spark, work))
 
 
+def written_rows(spark, work):
+    """The rows that the stages of ``work()`` write to tables."""
+    return sum(stage.outputRecords() for stage in _stages(spark, work))
+
+
 def _stages(spark, work):
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)

@@ -9,6 +9,7 @@ from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from factorloom import train
+from factorloom.experiments.long_runs import train_resumably
 from factorloom.experiments.trials import _TrialRunner, plan_trials, run_trials
 from factorloom.experiments.validation import cross_validate_als
 from factorloom.operators import factors
@@ -24,7 +25,7 @@ from factorloom.streaming.learning import _Fit, _shortfalls
 from tests.support import dense
 from tests.support.compare import rows_of
 from tests.support.dense import arrays_of, factor_table, ratings_table
-from tests.support.traffic import shuffle_files, shuffled_bytes
+from tests.support.traffic import shuffle_files, shuffled_bytes, written_rows
 
 USERS, ITEMS, ENTRIES = 400, 300, 12_000
 
@@ -277,3 +278,16 @@ def test_checkpoints_spend_one_bit_on_a_zero_weight(spark, entries):
         written = run.state._vectors["user"].selectExpr("sum(length(vectors))").first()[0]
         users, _ = arrays_of(run.model(), dense.dense(entries))
     assert written < 8 * np.count_nonzero(users) + users.size / 8 + 20 < 0.9 * users.nbytes
+
+
+def test_resumed_training_writes_each_save_once(spark, entries, tmp_path):
+    ratings, matrix, models = ratings_table(spark, entries), dense.dense(entries), []
+
+    def train_until(max_iter):
+        models.append(train_resumably(ratings, str(tmp_path), 2, max_iter, partitions=2))
+
+    train_until(1)
+    # Two saves and the final model.
+    assert written_rows(spark, lambda: train_until(3)) == 3 * (USERS + ITEMS)
+    start = arrays_of(factors.initialize(ratings, 2), matrix)
+    assert_close(arrays_of(models[1], matrix), dense.hals(matrix.values, *start, 3, sweeps=10))
