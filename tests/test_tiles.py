@@ -291,3 +291,9 @@ def test_resumed_training_writes_each_save_once(spark, entries, tmp_path):
     assert written_rows(spark, lambda: train_until(3)) == 3 * (USERS + ITEMS)
     start = arrays_of(factors.initialize(ratings, 2), matrix)
     assert_close(arrays_of(models[1], matrix), dense.hals(matrix.values, *start, 3, sweeps=10))
+
+
+def test_algorithms_are_compared_without_writing_their_models(spark, entries):
+    ratings = ratings_table(spark, entries)
+    trials = [trial for name in ("HALS", "ALS") for trial in plan_trials(name, 2, [1], trials=1)]
+    assert written_rows(spark, lambda: run_trials(ratings, trials, partitions=2)) == 0
