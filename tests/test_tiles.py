@@ -297,3 +297,22 @@ def test_algorithms_are_compared_without_writing_their_models(spark, entries):
     ratings = ratings_table(spark, entries)
     trials = [trial for name in ("HALS", "ALS") for trial in plan_trials(name, 2, [1], trials=1)]
     assert written_rows(spark, lambda: run_trials(ratings, trials, partitions=2)) == 0
+
+
+def assert_unwritten_trials_equal_those_without_tiles(spark, entries, trials):
+    ratings, found = ratings_table(spark, entries), []
+
+    def run():
+        results = run_trials(ratings, trials, partitions=2)
+        figures = "model_rank", "max_iter", "live_components", "loss", "cell_error"
+        found.append(rows_of(results.select(*figures)))
+
+    assert written_rows(spark, run) == 0
+    spark.conf.set(TILED_RATINGS.key, str(ENTRIES + 1))
+    run()
+    assert_close(*found)
+
+
+def test_ranks_are_compared_without_writing_their_models(spark, entries):
+    trials = [trial for rank in (2, 5) for trial in plan_trials("HALS", rank, [1], trials=1)]
+    assert_unwritten_trials_equal_those_without_tiles(spark, entries, trials)
