@@ -316,3 +316,8 @@ def assert_unwritten_trials_equal_those_without_tiles(spark, entries, trials):
 def test_ranks_are_compared_without_writing_their_models(spark, entries):
     trials = [trial for rank in (2, 5) for trial in plan_trials("HALS", rank, [1], trials=1)]
     assert_unwritten_trials_equal_those_without_tiles(spark, entries, trials)
+
+
+def test_an_als_sweep_writes_no_model(spark, entries):
+    trials = plan_trials("ALS", 2, [1, 2], trials=1)
+    assert_unwritten_trials_equal_those_without_tiles(spark, entries, trials)
