@@ -321,3 +321,8 @@ def test_ranks_are_compared_without_writing_their_models(spark, entries):
 def test_an_als_sweep_writes_no_model(spark, entries):
     trials = plan_trials("ALS", 2, [1, 2], trials=1)
     assert_unwritten_trials_equal_those_without_tiles(spark, entries, trials)
+
+
+def test_a_hals_sweep_writes_no_model(spark, entries):
+    trials = plan_trials("HALS", 2, [0, 2], trials=1)
+    assert_unwritten_trials_equal_those_without_tiles(spark, entries, trials)
