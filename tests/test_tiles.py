@@ -9,7 +9,7 @@ from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from factorloom import train
-from factorloom.experiments.long_runs import train_resumably
+from factorloom.experiments.long_runs import best_restart, train_resumably
 from factorloom.experiments.trials import _TrialRunner, plan_trials, run_trials
 from factorloom.experiments.validation import cross_validate_als
 from factorloom.operators import factors
@@ -280,19 +280,6 @@ def test_checkpoints_spend_one_bit_on_a_zero_weight(spark, entries):
     assert written < 8 * np.count_nonzero(users) + users.size / 8 + 20 < 0.9 * users.nbytes
 
 
-def test_resumed_training_writes_each_save_once(spark, entries, tmp_path):
-    ratings, matrix, models = ratings_table(spark, entries), dense.dense(entries), []
-
-    def train_until(max_iter):
-        models.append(train_resumably(ratings, str(tmp_path), 2, max_iter, partitions=2))
-
-    train_until(1)
-    # Two saves and the final model.
-    assert written_rows(spark, lambda: train_until(3)) == 3 * (USERS + ITEMS)
-    start = arrays_of(factors.initialize(ratings, 2), matrix)
-    assert_close(arrays_of(models[1], matrix), dense.hals(matrix.values, *start, 3, sweeps=10))
-
-
 def test_algorithms_are_compared_without_writing_their_models(spark, entries):
     ratings = ratings_table(spark, entries)
     trials = [trial for name in ("HALS", "ALS") for trial in plan_trials(name, 2, [1], trials=1)]
@@ -313,16 +300,41 @@ def assert_unwritten_trials_equal_those_without_tiles(spark, entries, trials):
     assert_close(*found)
 
 
-def test_ranks_are_compared_without_writing_their_models(spark, entries):
-    trials = [trial for rank in (2, 5) for trial in plan_trials("HALS", rank, [1], trials=1)]
+def test_an_als_sweep_writes_no_model(spark, entries):
+    trials = plan_trials("ALS", 2, [1, 2], trials=1)
     assert_unwritten_trials_equal_those_without_tiles(spark, entries, trials)
 
 
-def test_an_als_sweep_writes_no_model(spark, entries):
-    trials = plan_trials("ALS", 2, [1, 2], trials=1)
+def test_ranks_are_compared_without_writing_their_models(spark, entries):
+    trials = [trial for rank in (2, 5) for trial in plan_trials("HALS", rank, [1], trials=1)]
     assert_unwritten_trials_equal_those_without_tiles(spark, entries, trials)
 
 
 def test_a_hals_sweep_writes_no_model(spark, entries):
     trials = plan_trials("HALS", 2, [0, 2], trials=1)
     assert_unwritten_trials_equal_those_without_tiles(spark, entries, trials)
+
+
+def test_resumed_training_writes_each_save_once(spark, entries, tmp_path):
+    ratings, matrix, models = ratings_table(spark, entries), dense.dense(entries), []
+
+    def train_until(max_iter):
+        models.append(train_resumably(ratings, str(tmp_path), 2, max_iter, partitions=2))
+
+    train_until(1)
+    # Two saves and the final model.
+    assert written_rows(spark, lambda: train_until(3)) == 3 * (USERS + ITEMS)
+    start = arrays_of(factors.initialize(ratings, 2), matrix)
+    assert_close(arrays_of(models[1], matrix), dense.hals(matrix.values, *start, 3, sweeps=10))
+
+
+def test_restarts_write_each_model_once(spark, entries, tmp_path):
+    ratings, matrix, found = ratings_table(spark, entries), dense.dense(entries), []
+
+    def restart():
+        found.append(best_restart(ratings, str(tmp_path), trials=2, rank=2, max_iter=1))
+
+    # Two trials, each with a line in the log, and the winner.
+    assert written_rows(spark, restart) == 3 * (USERS + ITEMS) + 2
+    start = arrays_of(factors.initialize(ratings, 2, seed=found[0].trial), matrix)
+    assert_close(arrays_of(found[0].model, matrix), dense.hals(matrix.values, *start, 1, sweeps=10))
